@@ -1,0 +1,28 @@
+"""Days as the unit of incremental work: which ones new data touches, and how to select them."""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A date as ISO text, or None for the rows that have no date.
+Day = str | None
+
+_NO_DAY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def distinct_days(rows: DataFrame, column: str) -> list[Day]:
+    """The dates in a column. The list is bounded by the calendar, not by the number of rows."""
+    days = rows.select(column).distinct().select(F.col(column).cast("string"))
+    return sorted((day for (day,) in days.collect()), key=str)
+
+
+def on_days(column: str, days: Collection[Day]) -> Column:
+    """Whether a date column holds one of ``days``; never null. It prunes partitions."""
+    dated = F.col(column).isin([day for day in days if day is not None])
+    return F.col(column).isNull() | dated if None in days else F.col(column).isNotNull() & dated
+
+
+def day_folder(column: str, day: Day) -> str:
+    """The name of the folder to which Spark writes a day's partition."""
+    return f"{column}={day or _NO_DAY_FOLDER}"
