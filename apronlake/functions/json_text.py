@@ -41,6 +41,12 @@ def read_members(text: Column, schema: StructType) -> Column:
     return read_json(text, StructType([*schema, StructField(MISFIT, StringType())]))
 
 
+def unquote_nan(value: Column, text: Column) -> Column:
+    """Undo the quotes that Spark puts around a bare NaN of ``text`` when it reads it as text."""
+    was_bare = (value == '"NaN"') & ~text.rlike(r'\\(?:"|u0022)NaN')
+    return F.when(was_bare, "NaN").otherwise(value)
+
+
 def write_json(value: Column) -> Column:
     """Encode a struct on one line, with its nulls written out."""
     return F.to_json(value, {"ignoreNullFields": "false"})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from apronlake import schemas
 from apronlake.functions.delays import finite
-from apronlake.functions.json_text import is_blank, is_json, write_json
+from apronlake.functions.json_text import is_blank, is_json, unquote_nan, write_json
 from apronlake.functions.times import format_instant, parse_instant
 from apronlake.operators.frames import evaluate_once, with_json_object
 
@@ -28,8 +28,8 @@ def decode(messages: DataFrame, text_column: str = "payload") -> DataFrame:
     Any single JSON object is accepted. Missing keys and unusable delays give null, unknown keys
     are ignored, and times stay text. The fields of a row that is not accepted are all null.
     """
-    members = F.col("members")
-    fields = {name: members[name] for name in schemas.MESSAGE.names}
+    members, text = F.col("members"), F.col(text_column)
+    fields = {name: unquote_nan(members[name], text) for name in schemas.MESSAGE.names}
     fields["delay_minutes"] = finite(members["delay_minutes"])
     return (
         with_json_object(messages, text_column, schemas.MESSAGE)

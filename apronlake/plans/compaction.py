@@ -1,6 +1,6 @@
 """Compaction of a lake of many small files into few files under date folders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apronlake.operators.frames import look_up
@@ -55,14 +55,19 @@ def _measure(lines: DataFrame, day_column: str) -> DataFrame:
 
 
 def _into_files(lines: DataFrame, sizes: DataFrame, file_bytes: int) -> DataFrame:
-    """Deal each date's lines over its files by a hash that includes their place in the source.
+    """Give every output file a partition of its own, and deal each date's lines over its files.
 
-    Copies of one line therefore spread out too, and a retried task deals the same way.
+    The hash covers a line's place in the source, so copies of one line spread out too.
     """
     wanted = F.least(F.ceil(F.col("text_bytes") / file_bytes), "files")
-    plan = sizes.select("ingested_date", wanted.alias("_files"))
-    file_no = F.pmod(F.xxhash64(*lines.columns), F.col("_files"))
-    return look_up(lines, plan, ["ingested_date"]).repartition("ingested_date", file_no)
+    plan = sizes.select(
+        "ingested_date",
+        wanted.alias("_files"),
+        (F.sum(wanted).over(Window.orderBy("ingested_date")) - wanted).alias("_first_file"),
+    )
+    (total,) = sizes.agg(F.sum(wanted)).first()
+    file_no = F.col("_first_file") + F.pmod(F.xxhash64(*lines.columns), F.col("_files"))
+    return look_up(lines, plan, ["ingested_date"]).repartitionById(total or 1, file_no.cast("int"))
 
 
 def _verified(taken: DataFrame, written: DataFrame) -> DataFrame:

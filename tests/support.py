@@ -18,6 +18,18 @@ from apronlake.sources.lakes import TableLake
 
 START = datetime(2026, 3, 1)
 
+# How a provider would list the made-up flight of ``snapshot``.
+LISTING = {
+    "number": "A 1",
+    "status": "Expected",
+    "airline": {"name": "Airline 1", "icao": "AL1"},
+    "departure": {"airport": {"name": "Origin 1", "icao": "OR01"}},
+    "arrival": {
+        "scheduledTime": {"utc": "2026-03-01 10:00Z"},
+        "revisedTime": {"utc": "2026-03-01 10:05Z"},
+    },
+}
+
 
 def at(clock: str, day: int = 0) -> datetime:
     """A UTC time of day, ``day`` days after 1 March 2026. All times in tests are naive UTC."""
@@ -154,3 +166,10 @@ def executed_plan(result) -> str:
     """The physical plan as adaptive execution finally ran it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def forget_last_commit(progress: Path) -> None:
+    """Make a stream look as if it died after writing its last batch but before recording that."""
+    last = max(int(file.name) for file in (progress / "commits").glob("[0-9]*"))
+    (progress / f"commits/{last}").unlink()
+    (progress / f"commits/.{last}.crc").unlink(missing_ok=True)
