@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from apronlake.functions.delays import flight_counts
 from apronlake.functions.times import micros
 from apronlake.operators.frames import look_up, require
-from apronlake.operators.sequences import in_overlapping_slices
+from apronlake.operators.skew import in_overlapping_slices
 from apronlake.schemas import FLIGHT_KEY
 
 _SCHEDULE = "scheduled_arrival_utc"
@@ -38,7 +38,8 @@ def arrival_congestion(
         )
         return F.coalesce(through_last, F.lit(0)) - F.coalesce(before_first, F.lit(0))
 
-    traffic = in_overlapping_slices(instants, _SCHEDULE, max(nearby, prior)).select(
+    reach = max(nearby, prior)
+    traffic = in_overlapping_slices(instants, _SCHEDULE, reach, 4 * reach).select(
         _SCHEDULE,
         "at_home",
         (between("total_flights", -micros(nearby), micros(nearby)) - 1).alias("nearby_flights"),

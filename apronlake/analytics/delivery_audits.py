@@ -6,13 +6,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apronlake.functions.times import DAY, HOUR, SECOND, elapsed, period_start, utc_date
+from apronlake.functions.times import HOUR, SECOND, elapsed, period_start, utc_date
 from apronlake.operators.frames import require, union_all
 from apronlake.operators.polls import poll_failed
 from apronlake.operators.quantiles import quantile, rank_values
 from apronlake.operators.sequences import in_sequence
 from apronlake.operators.snapshots import PRECEDENCE, clean
 from apronlake.schemas import FLIGHT_KEY, SNAPSHOT_KEY
+from apronlake.sources.scratch import checkpoint
 from apronlake.timings import POLL_INTERVAL, REFRESH_INTERVAL
 
 
@@ -24,12 +25,11 @@ def poll_outages(polls: DataFrame, coverage: timedelta = POLL_INTERVAL) -> DataF
     """
     attempts = polls.groupBy("feed_id", "polled_at").agg(F.bool_or(~poll_failed()).alias("ok"))
     steps = in_sequence(
-        attempts,
+        checkpoint(attempts),
         ["feed_id"],
         "polled_at",
         F.col("ok"),
         starts_run=lambda _previous, succeeded: succeeded,
-        slice_length=DAY,
     )
     gaps = steps.groupBy("feed_id", "run_no").agg(
         F.max(F.when(F.col("ok"), F.col("polled_at"))).alias("last_success_at"),

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apronlake.functions.delays import FINAL_STATUSES, band, is_delayed, is_estimate
-from apronlake.functions.times import DAY, HOUR, MINUTE, elapsed, period_start, shifted
+from apronlake.functions.times import HOUR, MINUTE, elapsed, period_start, shifted
 from apronlake.operators.frames import look_up, require
 from apronlake.operators.sequences import in_sequence
-from apronlake.operators.snapshots import latest, newest_per, observations
+from apronlake.operators.snapshots import latest, newest_first, newest_per, observations
 from apronlake.schemas import FLIGHT_KEY, SNAPSHOT_KEY
+from apronlake.sources.scratch import checkpoint
 
 # Upper ends of the lead-time bands, in minutes before the scheduled arrival.
 LEAD_EDGES = (0, 15, 30, 60, 120)
@@ -37,16 +38,17 @@ def hourly_boards(staged: DataFrame) -> DataFrame:
     )
 
 
+def _poll_by_poll(staged: DataFrame, state: Column) -> DataFrame:
+    """Each flight's observations in sequence."""
+    identified, winner = require(staged, *SNAPSHOT_KEY), newest_first(SNAPSHOT_KEY)
+    return in_sequence(identified, FLIGHT_KEY, "ingested_at", state, tie_break=winner)
+
+
 def state_history(staged: DataFrame) -> DataFrame:
     """One row per version of each flight's state, with the period in which it held."""
-    steps = in_sequence(
-        observations(staged).select(*SNAPSHOT_KEY, F.struct(*_VERSIONED).alias("state")),
-        FLIGHT_KEY,
-        "ingested_at",
-        F.col("state"),
-    )
+    steps = _poll_by_poll(staged, F.struct(*_VERSIONED))
     version = [*FLIGHT_KEY, F.col("run_no").cast("int").alias("version_no")]
-    return steps.groupBy(*version, *(F.col("state")[name].alias(name) for name in _VERSIONED)).agg(
+    return steps.groupBy(*version, *_VERSIONED).agg(
         F.min("ingested_at").alias("valid_from"),
         F.max_by("next_at", "ingested_at").alias("valid_to"),
         F.count("*").alias("observations"),
@@ -55,8 +57,7 @@ def state_history(staged: DataFrame) -> DataFrame:
 
 def status_transitions(staged: DataFrame) -> DataFrame:
     """How often flights go from one status to another, or stay, between consecutive polls."""
-    observed = observations(staged).select(*SNAPSHOT_KEY, "status")
-    steps = require(in_sequence(observed, FLIGHT_KEY, "ingested_at", F.col("status")), "previous")
+    steps = require(_poll_by_poll(staged, F.col("status")), "previous")
     move = [F.col("previous.state").alias("from_status"), F.col("status").alias("to_status")]
     per_flight = steps.groupBy(*move, *FLIGHT_KEY).agg(
         F.count("*").alias("transitions"),
@@ -132,13 +133,8 @@ def delay_streaks(flights: DataFrame, min_flights: int = 3) -> DataFrame:
     """The runs in which a flight number was delayed at least ``min_flights`` times in a row."""
     number, schedule = FLIGHT_KEY
     numbered = require(flights, schedule).where(F.col(number) != "")
-    steps = in_sequence(
-        numbered.select(*FLIGHT_KEY, "delay_minutes", is_delayed().alias("delayed")),
-        [number],
-        schedule,
-        F.col("delayed"),
-        slice_length=7 * DAY,
-    )
+    outcomes = numbered.select(*FLIGHT_KEY, "delay_minutes", is_delayed().alias("delayed"))
+    steps = in_sequence(checkpoint(outcomes), [number], schedule, F.col("delayed"))
     runs = steps.groupBy(number, "run_no").agg(
         F.min(schedule).alias("first_scheduled_utc"),
         F.max(schedule).alias("last_scheduled_utc"),

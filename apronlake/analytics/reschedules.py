@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from apronlake.functions.times import DAY, MINUTE, elapsed, micros
 from apronlake.operators.frames import require
 from apronlake.operators.graphs import follow_chains
-from apronlake.operators.sequences import in_overlapping_slices
+from apronlake.operators.skew import in_overlapping_slices
 from apronlake.schemas import FLIGHT_KEY, SNAPSHOT_KEY
 
 MAX_SHIFT = timedelta(minutes=180)

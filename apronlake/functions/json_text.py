@@ -76,7 +76,7 @@ def is_json_object(text: Column, members: Column) -> Column:
     matter. Only the others are parsed a second time.
     """
     clean = members.isNotNull() & members[MISFIT].isNull()
-    flat = F.instr(text, "}") == F.length(text)
+    flat = text.endswith("}") & (F.array_size(F.split(text, r"\}", 3)) == 2)
     opens_object = text.rlike(rf"\A[{_JSON_WHITE_SPACE}]*+\{{")
     return (
         F.when(clean & flat, ~_has_bare_infinity(text))

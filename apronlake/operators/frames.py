@@ -1,9 +1,9 @@
 """General DataFrame helpers that the other operators share."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,16 @@ def require(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(Column.__and__, (F.col(name).isNotNull() for name in columns)))
 
 
+def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each group in ``order``; null keys form groups.
+
+    Spark plans the rank and its filter as a group limit on both sides of the shuffle. Each map
+    task thus sends one row per group, however large the group is.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in such a way that each is computed once per row.
 
@@ -33,10 +43,14 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def with_json_object(rows: DataFrame, text_column: str, schema: StructType) -> DataFrame:
     """Add ``members``: the declared fields of the text, or null unless it is one JSON object."""
-    text, attempt = F.col(text_column), F.col("_attempt")
-    attempted = rows.withColumn("_attempt", read_members(text, schema))
-    members = F.when(is_json_object(text, attempt), attempt)
-    return evaluate_once(attempted, members=members).drop("_attempt")
+    attempted = rows.withColumn("_attempt", read_members(F.col(text_column), schema))
+    return evaluate_once(attempted, members=_attempt_if_object(text_column)).drop("_attempt")
+
+
+@cache
+def _attempt_if_object(text_column: str) -> Column:
+    attempt = F.col("_attempt")
+    return F.when(is_json_object(F.col(text_column), attempt), attempt)
 
 
 def look_up(

@@ -1,4 +1,9 @@
-"""The JSON form in which snapshots travel on the topic and rest in the lake."""
+"""The JSON form in which snapshots travel on the topic and rest in the lake.
+
+The larger expressions are cached, because a stream asks for them again in every batch.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,21 +33,27 @@ def decode(messages: DataFrame, text_column: str = "payload") -> DataFrame:
     Any single JSON object is accepted. Missing keys and unusable delays give null, unknown keys
     are ignored, and times stay text. The fields of a row that is not accepted are all null.
     """
+    parsed = with_json_object(messages, text_column, schemas.MESSAGE)
+    return parsed.withColumns(_decoded_fields(text_column)).drop("members")
+
+
+@cache
+def _decoded_fields(text_column: str) -> dict[str, Column]:
     members, text = F.col("members"), F.col(text_column)
     fields = {name: unquote_nan(members[name], text) for name in schemas.MESSAGE.names}
     fields["delay_minutes"] = finite(members["delay_minutes"])
-    return (
-        with_json_object(messages, text_column, schemas.MESSAGE)
-        .withColumns({"accepted": members.isNotNull(), **fields})
-        .drop("members")
-    )
+    return {"accepted": members.isNotNull(), **fields}
 
 
 def parse_times(decoded: DataFrame) -> DataFrame:
     """Turn the three times into instants, null if unreadable; keep each text as ``<name>_text``."""
     texts = {name: f"{name}_text" for name in schemas.TIME_FIELDS}
-    instants = {name: parse_instant(F.col(text)) for name, text in texts.items()}
-    return evaluate_once(decoded.withColumnsRenamed(texts), **instants)
+    return evaluate_once(decoded.withColumnsRenamed(texts), **_parsed_times())
+
+
+@cache
+def _parsed_times() -> dict[str, Column]:
+    return {name: parse_instant(F.col(f"{name}_text")) for name in schemas.TIME_FIELDS}
 
 
 def accepted_snapshots(decoded: DataFrame) -> DataFrame:

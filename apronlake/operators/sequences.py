@@ -1,14 +1,14 @@
-"""Order-dependent columns for keys whose history is too long for one task."""
+"""Order-dependent columns, also for keys whose history is too long for one task."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apronlake.functions.times import period_number, shifted
+from apronlake.operators.frames import first_per
+from apronlake.operators.skew import SLICE_ROWS, split_hot_keys
 
-SLICE_LENGTH = timedelta(hours=6)
+RunRule = Callable[[Column, Column], Column]
 
 
 def state_changed(previous: Column, current: Column) -> Column:
@@ -21,63 +21,73 @@ def in_sequence(
     keys: Sequence[str],
     time: str,
     state: Column,
-    starts_run: Callable[[Column, Column], Column] = state_changed,
-    slice_length: timedelta = SLICE_LENGTH,
+    starts_run: RunRule = state_changed,
+    tie_break: Sequence[Column] = (),
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Relate each row to its neighbours in time within its key.
-
-    Keys and times must not be null, and a key may have only one row per time. The added columns:
+    """Relate each row to its neighbours in time within its key. The added columns:
 
     * ``previous``: the ``at`` (time) and ``state`` of the row before, null for the first;
     * ``next_at``: the time of the row after, null for the last;
     * ``run_no``: 1 for the first row, rising wherever ``starts_run(previous state, state)``.
 
-    A window over the key alone would sort a hot key's whole history in one task. Here the rows
-    are ordered within slices of time, which spread over the cluster. Only one summary per slice
-    is ordered across the key, to tell each slice what precedes and follows it.
+    Keys and times must not be null. If a key can have several rows at one time, give a
+    ``tie_break`` order; only the first in that order is kept.
+
+    Ordinary keys take one shuffle and one window. Hot keys are ordered in slices, which spread
+    over the cluster and are then stitched together. ``rows`` are read more than once.
     """
-    slice_key = [*keys, "_slice"]
-    step, previous = F.col("_step"), F.col("previous")
-
-    within = Window.partitionBy(*slice_key).orderBy(time)
-    inner_break = previous.isNotNull() & starts_run(previous["state"], step["state"])
-    sliced = (
-        rows.withColumn("_slice", period_number(time, slice_length))
-        .withColumn("_step", F.struct(F.col(time).alias("at"), state.alias("state")))
-        .withColumns({"previous": F.lag(step).over(within), "next_at": F.lead(time).over(within)})
-        .withColumn("_breaks", F.count_if(inner_break).over(within))
-    )
 
-    summaries = sliced.groupBy(*slice_key).agg(
-        F.min(step).alias("first"), F.max(step).alias("last"), F.max("_breaks").alias("breaks")
+    def without_ties(part: DataFrame) -> DataFrame:
+        return first_per(part, [*keys, time], tie_break) if tie_break else part
+
+    columns = [*rows.columns, "previous", "next_at", "run_no"]
+    step = F.struct(F.col(time).alias("at"), state.alias("state"))
+    ordinary, hot = split_hot_keys(rows, keys, time, slice_rows)
+
+    steps = without_ties(ordinary.repartition(*keys)).withColumn("_step", step)
+    linked = _link(steps, keys, time, starts_run).select(*columns)
+    if hot is None:
+        return linked
+    slices = _link(without_ties(hot).withColumn("_step", step), [*keys, "slice"], time, starts_run)
+    return linked.unionByName(_stitch(slices, keys, starts_run).select(*columns))
+
+
+def _link(steps: DataFrame, group: Sequence[str], time: str, starts_run: RunRule) -> DataFrame:
+    """Add the columns as if each group were a whole history."""
+    in_order = Window.partitionBy(*group).orderBy(time)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens_run = F.isnull("previous") | starts_run(F.col("previous.state"), F.col("_step.state"))
+    return steps.withColumns(
+        {"previous": F.lag("_step").over(in_order), "next_at": F.lead(time).over(in_order)}
+    ).withColumn("run_no", F.count_if(opens_run).over(so_far))
+
+
+def _stitch(slices: DataFrame, keys: Sequence[str], starts_run: RunRule) -> DataFrame:
+    """Tell each slice what precedes and follows it. Only one summary per slice is put in order."""
+    slice_key = [*keys, "slice"]
+    summaries = (
+        slices.where(F.isnull("previous") | F.isnull("next_at"))
+        .groupBy(*slice_key)
+        .agg(
+            F.min("_step").alias("first"),
+            F.max("_step").alias("last"),
+            F.max("run_no").alias("runs"),
+        )
     )
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    before = F.col("_before")
-    opens_run = before.isNull() | starts_run(before["state"], F.col("first.state"))
-    runs_so_far = F.count_if(opens_run).over(across) + F.sum("breaks").over(across)
+    across = Window.partitionBy(*keys).orderBy("slice")
+    opens_run = F.isnull("_before") | starts_run(F.col("_before.state"), F.col("first.state"))
+    runs_to_end = F.count_if(opens_run).over(across) + F.sum(F.col("runs") - 1).over(across)
     seams = summaries.withColumn("_before", F.lag("last").over(across)).select(
         *slice_key,
-        before,
+        "_before",
         F.lead("first.at").over(across).alias("_after"),
-        (runs_so_far - F.col("breaks")).alias("_first_run"),
+        (runs_to_end - F.col("runs")).alias("_earlier_runs"),
     )
-
-    return sliced.join(seams, slice_key).select(
-        *rows.columns,
-        F.coalesce(previous, before).alias("previous"),
-        F.coalesce("next_at", "_after").alias("next_at"),
-        (F.col("_first_run") + F.col("_breaks")).alias("run_no"),
+    return slices.join(seams, slice_key).withColumns(
+        {
+            "previous": F.coalesce("previous", "_before"),
+            "next_at": F.coalesce("next_at", "_after"),
+            "run_no": F.col("_earlier_runs") + F.col("run_no"),
+        }
     )
-
-
-def in_overlapping_slices(
-    rows: DataFrame, time: str, reach: timedelta, slice_length: timedelta = SLICE_LENGTH
-) -> DataFrame:
-    """Copy each row into every ``slice`` of time within ``reach``; it is ``at_home`` in one.
-
-    A range window over a slice then sees, for each row at home, all that one over the whole
-    timeline would see within that reach, but the slices are processed in parallel.
-    """
-    first, last = (period_number(shifted(time, by), slice_length) for by in (-reach, reach))
-    copies = rows.withColumn("slice", F.explode(F.sequence(first, last)))
-    return copies.withColumn("at_home", F.col("slice") == period_number(time, slice_length))

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronlake import schemas
 from apronlake.functions.delays import delay_bucket, finite
 from apronlake.functions.text import trim_white_space
 from apronlake.functions.times import utc_date, utc_hour
-from apronlake.operators.frames import require
+from apronlake.operators.frames import first_per, require
 from apronlake.schemas import FLIGHT_KEY, SNAPSHOT_KEY
 
 # Of two snapshots of a flight, the one that is greater in the first of these columns in which
@@ -54,15 +54,14 @@ def stage(raw: DataFrame) -> DataFrame:
     return with_calendar(clean(raw))
 
 
-def newest_per(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The whole winning snapshot of each group by ``PRECEDENCE``; null keys form groups.
+def newest_first(keys: Sequence[str]) -> list[Column]:
+    """The order of ``PRECEDENCE`` among snapshots that are equal in ``keys``."""
+    return [F.desc_nulls_last(name) for name in PRECEDENCE if name not in keys]
 
-    Spark plans the rank and its filter as a group limit on both sides of the shuffle. Each map
-    task thus sends one row per group, however many snapshots a stuck flight has.
-    """
-    order = [F.desc_nulls_last(name) for name in PRECEDENCE if name not in keys]
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return snapshots.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+def newest_per(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The whole winning snapshot of each group; null keys form groups."""
+    return first_per(snapshots, keys, newest_first(keys))
 
 
 def latest(staged: DataFrame) -> DataFrame:

@@ -18,6 +18,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of this folder's entries that match a glob; none if it is missing."""
         matches = self._files.globStatus((self / pattern)._path) or []

@@ -9,17 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from apronlake.analytics.congestion import arrival_congestion
+from apronlake.analytics.histories import state_history, status_transitions
 from apronlake.analytics.reschedules import rescheduled_flights
 from apronlake.operators.graphs import connected_components, follow_chains
 from apronlake.operators.quantiles import quantile, rank_values
 from apronlake.operators.sequences import in_sequence
+from apronlake.operators.skew import SLICE_ROWS, split_hot_keys
 from apronlake.schemas import DOUBLE, INSTANT, LONG, TEXT, record
 from apronlake.sources.dataset import Dataset
 from tests.support import START, assert_matches_sql, assert_same_rows, frame, land, rows, snapshot
 
 
-@pytest.mark.parametrize("slice_minutes", [1, 45, 100_000])
-def test_sequences_do_not_depend_on_the_slice_length(spark, slice_minutes):
+@pytest.mark.parametrize("slice_rows", [1, 45, 100_000])
+def test_sequences_do_not_depend_on_the_slice_size(spark, slice_rows):
     rng = random.Random(3)
     steps = sorted(
         (key, START + timedelta(minutes=minute), rng.choice(["a", "a", "a", "b", None]))
@@ -38,11 +40,38 @@ def test_sequences_do_not_depend_on_the_slice_length(spark, slice_minutes):
         ["key"],
         "time",
         F.col("value"),
-        slice_length=timedelta(minutes=slice_minutes),
+        slice_rows=slice_rows,
     ).select("key", "time", "value", "previous.*", "next_at", "run_no")
     assert_same_rows(rows(found), expected)
 
 
+def test_a_hot_key_is_cut_evenly_however_its_rows_bunch_in_time(spark):
+    burst = [("hot", START + timedelta(microseconds=n)) for n in range(900)]
+    trickle = [("hot", START + timedelta(days=n)) for n in range(1, 101)]
+    others = [(f"key {n}", START) for n in range(20)]
+    steps = frame(spark, burst + trickle + others, record(key=TEXT, time=INSTANT))
+    ordinary, hot = split_hot_keys(steps, ["key"], "time", slice_rows=100)
+    assert_same_rows(rows(ordinary), others)
+    sizes = [size for _, size in rows(hot.groupBy("slice").count())]
+    assert sum(sizes) == 1000 and max(sizes) <= 150
+    assert split_hot_keys(steps, ["key"], "time", slice_rows=1000)[1] is None
+
+
+def test_the_history_of_a_stuck_flight_equals_that_from_one_window(spark, tmp_path):
+    rng = random.Random(8)
+    stuck = [
+        snapshot(
+            ingested_at=START + timedelta(milliseconds=rng.randrange(SLICE_ROWS)),
+            status=rng.choice(["expected"] * 20 + ["delayed", "unknown", None]),
+        )
+        for _ in range(SLICE_ROWS + 1)
+    ]
+    land(tmp_path, "raw_arrivals", [*stuck, snapshot(flight_number="B 2"), {}])
+    staged = Dataset(spark, str(tmp_path)).snapshots()
+    assert_matches_sql(state_history(staged), tmp_path, "flight_state_history")
+    assert_matches_sql(status_transitions(staged), tmp_path, "status_transitions")
+
+
 def test_quantiles_are_exact(spark):
     rng = random.Random(4)
     groups = {
