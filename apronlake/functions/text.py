@@ -11,6 +11,18 @@ WHITE_SPACE = (
 )
 
 
-def trim_white_space(text: Column | str) -> Column:
-    """Strip all Unicode white space from both ends; Spark's ``trim`` only strips spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def trimmed_sql(column: str) -> str:
+    """SQL that strips all Unicode white space from both ends; ``trim`` only strips spaces.
+
+    Searching so many characters is slow, so text with printable ASCII at both ends skips it.
+    """
+    printable_ends = " AND ".join(
+        f"{end} BETWEEN '!' AND '~'" for end in (column, f"substring({column}, -1)")
+    )
+    characters = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
+    return f"if({printable_ends}, {column}, btrim({column}, '{characters}'))"
+
+
+def trim_white_space(column: str) -> Column:
+    """A column without Unicode white space at its ends."""
+    return F.expr(trimmed_sql(column))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronlake.functions.delays import has_known_bucket, is_delayed
@@ -24,10 +24,10 @@ MAX_ITERATIONS = 25
 PROBABILITY_DIGITS = 4
 
 
-def timetable_features(flights: DataFrame) -> DataFrame:
-    """Add a ``features`` vector made of number, airline, origin and scheduled time."""
+def _timetable_traits() -> dict[str, Column]:
+    """What is known of a flight before it flies: number, airline, origin and scheduled time."""
     hour = F.col("scheduled_arrival_hour")
-    traits = {
+    return {
         "_number": F.col("flight_number"),
         "_airline": F.col("airline_icao"),
         "_origin": F.col("origin_icao"),
@@ -35,27 +35,32 @@ def timetable_features(flights: DataFrame) -> DataFrame:
         "_weekday": F.weekday("scheduled_arrival_date").cast("string"),
         "_origin_at_time_of_day": F.concat_ws("@", "origin_icao", F.floor(hour / 6).cast("string")),
     }
-    hasher = FeatureHasher(
-        inputCols=list(traits), outputCol="features", numFeatures=HASHED_FEATURES
-    )
-    return hasher.transform(flights.withColumns(traits)).drop(*traits)
 
 
 def predict_delay_risk(past: DataFrame, coming: DataFrame) -> DataFrame:
     """Add ``delay_probability`` to ``coming`` flights, by logistic regression on ``past`` ones.
 
+    A timetable repeats every week, so flights with the same traits and outcome enter as one
+    weighted example: the optimiser's passes grow with the timetable, not with the history.
     Without any past flight the probability is one half.
     """
-    examples = timetable_features(past).select("features", is_delayed().cast("int").alias("label"))
-    with cached(examples):
-        count = examples.count()
-        if count == 0:
+    traits = _timetable_traits()
+    hasher = FeatureHasher(
+        inputCols=list(traits), outputCol="features", numFeatures=HASHED_FEATURES
+    )
+    outcomes = past.withColumns(traits).groupBy(*traits, is_delayed().cast("int").alias("label"))
+    with cached(hasher.transform(outcomes.count()).drop(*traits)) as examples:
+        (flights,) = examples.agg(F.sum("count")).first()
+        if not flights:
             return coming.withColumn("delay_probability", F.lit(0.5))
         model = LogisticRegression(
-            regParam=PRIOR_PRECISION / count, standardization=False, maxIter=MAX_ITERATIONS
+            weightCol="count",
+            regParam=PRIOR_PRECISION / flights,
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
         ).fit(examples)
     probability = F.round(vector_to_array("probability")[1], PROBABILITY_DIGITS)
-    scored = model.transform(timetable_features(coming))
+    scored = model.transform(hasher.transform(coming.withColumns(traits)))
     return scored.select(*coming.columns, probability.alias("delay_probability"))
 
 

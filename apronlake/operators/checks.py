@@ -1,7 +1,13 @@
-"""Declarative data checks on the warehouse's models."""
+"""Declarative data checks on the warehouse's models.
+
+A model is first reduced to *tallies*: its rows per check and offence, where a null offence stands
+for the rows that pass. Tallies of separate parts of a model add up, so a report on all history
+needs only the parts that changed to be counted again.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -21,13 +27,14 @@ class NotNull:
     column: str
 
     def violated(self) -> Column:
-        return F.col(self.column).isNull()
+        return F.isnull(self.column)
 
-    def count_failures(self) -> Column:
-        return F.count_if(self.violated())
+    def offence(self) -> Column:
+        return F.when(self.violated(), "null")
 
-    def failures(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.violated())
+    @staticmethod
+    def failures_in_tallies() -> Column:
+        return F.sum(F.when(F.isnull("offence"), 0).otherwise(F.col("row_count")))
 
 
 @dataclass(frozen=True)
@@ -42,10 +49,15 @@ class AcceptedValues:
     def violated(self) -> Column:
         return ~F.col(self.column).isin(*self.values)
 
-    def count_failures(self) -> Column:
-        return F.count_distinct(F.when(self.violated(), F.col(self.column)))
+    def offence(self) -> Column:
+        return F.when(self.violated(), F.col(self.column))
+
+    @staticmethod
+    def failures_in_tallies() -> Column:
+        return F.count_distinct("offence")
 
     def failures(self, rows: DataFrame) -> DataFrame:
+        """Each value that is not accepted, with the ``count`` of rows that have it."""
         return rows.where(self.violated()).groupBy(self.column).count()
 
 
@@ -69,26 +81,44 @@ CHECKS: tuple[Check, ...] = (
 
 
 def check_report(models: Mapping[str, DataFrame], checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """One row per check, beside its model's size. All checks of a model share one pass over it."""
-    by_model: dict[str, list[Check]] = {}
-    for check in checks:
-        by_model.setdefault(check.model, []).append(check)
-    return union_all(_check_model(models[name], own) for name, own in by_model.items())
-
-
-def _check_model(model: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    results = [
-        F.struct(
-            *_label(check),
-            F.lit(check.name).alias("check_name"),
-            check.count_failures().alias("failures"),
-            (check.count_failures() == 0).alias("passed"),
-        )
-        for check in checks
+    """One row per check, beside its model's size."""
+    return report_on_tallies(tally_checks(models, checks), checks)
+
+
+def tally_checks(
+    models: Mapping[str, DataFrame], checks: Sequence[Check] = CHECKS, per: Sequence[str] = ()
+) -> DataFrame:
+    """The tallies of the given models, kept apart ``per`` some columns. One pass reads a model."""
+
+    def tally(model: DataFrame, own: Sequence[Check]) -> DataFrame:
+        numbered = {f"_offence_{number}": check for number, check in enumerate(own)}
+        offences = [check.offence().alias(name) for name, check in numbered.items()]
+        labelled = [
+            _label(check).withField("offence", F.col(name)) for name, check in numbered.items()
+        ]
+        counted = model.groupBy(*per, *offences).agg(*control_totals(model))
+        return counted.select(F.inline(F.array(*labelled)), "row_count", "delayed_flights", *per)
+
+    return union_all(tally(model, own) for model, own in _with_checks(models, checks))
+
+
+def report_on_tallies(tallies: DataFrame, checks: Sequence[Check] = CHECKS) -> DataFrame:
+    """One row per check. A model without rows has no tallies, and passes."""
+    declared = tallies.sparkSession.tvf.inline(F.array(*map(_label, checks)))
+    kinds = {check.name: check for check in checks}
+    failures = [
+        F.when(F.col("check_name") == name, kind.failures_in_tallies())
+        for name, kind in kinds.items()
     ]
-    measured = model.agg(F.array(*results).alias("results"), *control_totals(model))
-    return measured.select(
-        F.inline("results"), F.col("row_count").alias("model_rows"), "delayed_flights"
+    return (
+        union_all([tallies, declared])
+        .groupBy("model", "column_name", "check_name")
+        .agg(
+            F.coalesce(*failures).alias("failures"),
+            (F.coalesce(*failures) == 0).alias("passed"),
+            F.zeroifnull(F.sum("row_count")).alias("model_rows"),
+            F.zeroifnull(F.sum("delayed_flights")).alias("delayed_flights"),
+        )
     )
 
 
@@ -100,13 +130,31 @@ def all_passed(report: DataFrame) -> bool:
 def not_null_failures(
     models: Mapping[str, DataFrame], checks: Sequence[Check] = CHECKS
 ) -> DataFrame:
-    """The model rows behind each not-null check, labelled with the check that they fail."""
-    return union_all(
-        check.failures(models[check.model]).select(*_label(check), "*")
-        for check in checks
-        if isinstance(check, NotNull)
-    )
+    """The model rows behind each not-null check, labelled with the check that they fail.
+
+    Rows are labelled first and filtered by label. A filter per check would be pushed into each
+    model separately, and the models could no longer share one ranking of history.
+    """
+
+    def failing(model: DataFrame, own: Sequence[Check]) -> DataFrame:
+        labels = F.array(*(F.when(check.violated(), _label(check)) for check in own))
+        return model.select(F.inline(labels), "*").where("model IS NOT NULL")
+
+    null_checks = [check for check in checks if isinstance(check, NotNull)]
+    return union_all(failing(model, own) for model, own in _with_checks(models, null_checks))
+
+
+def _with_checks(
+    models: Mapping[str, DataFrame], checks: Sequence[Check]
+) -> list[tuple[DataFrame, list[Check]]]:
+    return [
+        (model, own)
+        for name, model in models.items()
+        if (own := [check for check in checks if check.model == name])
+    ]
 
 
-def _label(check: Check) -> list[Column]:
-    return [F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name")]
+@cache
+def _label(check: Check) -> Column:
+    label = {"model": check.model, "column_name": check.column, "check_name": check.name}
+    return F.struct(*(F.lit(text).alias(name) for name, text in label.items()))

@@ -20,14 +20,19 @@ def require(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(Column.__and__, (F.col(name).isNotNull() for name in columns)))
 
 
-def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def rank_sql(keys: Sequence[str], order: Sequence[str]) -> str:
+    """SQL that numbers the rows of each group from 1, given ``order`` as SQL sort terms."""
+    return f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+
+
+def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each group in ``order``; null keys form groups.
 
     Spark plans the rank and its filter as a group limit on both sides of the shuffle. Each map
     task thus sends one row per group, however large the group is.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    ranked = rows.selectExpr("*", f"{rank_sql(keys, order)} AS _rank")
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

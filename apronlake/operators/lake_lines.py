@@ -1,5 +1,7 @@
 """Validation of lake lines on their way into the typed raw table."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
     topic's decoder: a time that is present but unreadable makes the line bad, and ``bad_field``
     names the first such time.
     """
+    parsed = parse_times(decode(lines, "line_text"))
+    return parsed.select(*lines.columns, *_checked_fields())
+
+
+@cache
+def _checked_fields() -> tuple[Column, ...]:
     unreadable = [
-        F.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), name)
-        for name in schemas.TIME_FIELDS
+        F.when(F.isnotnull(f"{name}_text") & F.isnull(name), name) for name in schemas.TIME_FIELDS
     ]
     bad_field = F.coalesce(*unreadable)
     verdict = (
@@ -29,11 +36,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(is_blank(F.col("line_text")), "blank")
         .otherwise("not_object")
     )
-    return parse_times(decode(lines, "line_text")).select(
-        *lines.columns,
+    return (
         verdict.alias("verdict"),
         bad_field.alias("bad_field"),
-        *schemas.SNAPSHOT.names,
+        *map(F.col, schemas.SNAPSHOT.names),
         utc_date("ingested_at").alias("ingested_date"),
     )
 

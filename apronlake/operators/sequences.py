@@ -22,7 +22,7 @@ def in_sequence(
     time: str,
     state: Column,
     starts_run: RunRule = state_changed,
-    tie_break: Sequence[Column] = (),
+    tie_break: Sequence[str] = (),
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Relate each row to its neighbours in time within its key. The added columns:
@@ -32,27 +32,36 @@ def in_sequence(
     * ``run_no``: 1 for the first row, rising wherever ``starts_run(previous state, state)``.
 
     Keys and times must not be null. If a key can have several rows at one time, give a
-    ``tie_break`` order; only the first in that order is kept.
+    ``tie_break`` order as SQL sort terms; only the first in that order is kept.
 
     Ordinary keys take one shuffle and one window. Hot keys are ordered in slices, which spread
     over the cluster and are then stitched together. ``rows`` are read more than once.
     """
-
-    def without_ties(part: DataFrame) -> DataFrame:
-        return first_per(part, [*keys, time], tie_break) if tie_break else part
-
     columns = [*rows.columns, "previous", "next_at", "run_no"]
     step = F.struct(F.col(time).alias("at"), state.alias("state"))
     ordinary, hot = split_hot_keys(rows, keys, time, slice_rows)
 
-    steps = without_ties(ordinary.repartition(*keys)).withColumn("_step", step)
-    linked = _link(steps, keys, time, starts_run).select(*columns)
+    if tie_break:
+        ordinary = _first_at_each_time(ordinary, keys, time, tie_break)
+    linked = _link(ordinary.withColumn("_step", step), keys, time, starts_run).select(*columns)
     if hot is None:
         return linked
-    slices = _link(without_ties(hot).withColumn("_step", step), [*keys, "slice"], time, starts_run)
+
+    if tie_break:
+        hot = first_per(hot, [*keys, time], tie_break)
+    slices = _link(hot.withColumn("_step", step), [*keys, "slice"], time, starts_run)
     return linked.unionByName(_stitch(slices, keys, starts_run).select(*columns))
 
 
+def _first_at_each_time(
+    rows: DataFrame, keys: Sequence[str], time: str, tie_break: Sequence[str]
+) -> DataFrame:
+    """Settle ties within each key's history, in the shuffle and sort that linking needs anyway."""
+    history = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join([time, *tie_break])}"
+    marked = rows.selectExpr("*", f"lag({time}) OVER ({history}) <=> {time} AS _outranked")
+    return marked.where("NOT _outranked").drop("_outranked")
+
+
 def _link(steps: DataFrame, group: Sequence[str], time: str, starts_run: RunRule) -> DataFrame:
     """Add the columns as if each group were a whole history."""
     in_order = Window.partitionBy(*group).orderBy(time)

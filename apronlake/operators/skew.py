@@ -14,7 +14,8 @@ from apronlake.functions.times import period_number, shifted
 SLICE_ROWS = 50_000
 
 # Rows are counted per bucket of their key's hash, so the counts stay few however many keys there
-# are. A bucket is hot if it holds over one in _MAX_SLICES of all rows; fewer than that many can be.
+# are. A large bucket is hot if it holds over one in _MAX_SLICES of the rows in large buckets, so
+# evenly spread data of any size has none.
 _BUCKETS = 16_384
 _MAX_SLICES = 4_096
 
@@ -29,9 +30,9 @@ def split_hot_keys(
     key columns, and one more if a key is hot.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-    sizes = rows.groupBy(bucket).count()
-    limit = sizes.select(F.greatest(F.sum("count") / _MAX_SLICES, F.lit(slice_rows))).scalar()
-    hot_sizes = dict(sizes.where(F.col("count") > limit).collect())
+    large = dict(rows.groupBy(bucket).count().where(F.col("count") > slice_rows).collect())
+    limit = sum(large.values()) / _MAX_SLICES
+    hot_sizes = {number: size for number, size in large.items() if size > limit}
     if not hot_sizes:
         return rows, None
 

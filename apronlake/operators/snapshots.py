@@ -1,17 +1,35 @@
-"""The staging model, and the reduction of snapshots to the latest state of each flight."""
+"""The staging model, and the reduction of snapshots to the latest state of each flight.
+
+The rules are SQL expressions, so that DataFrames and a catalog's views share one definition.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apronlake import schemas
-from apronlake.functions.delays import delay_bucket, finite
-from apronlake.functions.text import trim_white_space
-from apronlake.functions.times import utc_date, utc_hour
-from apronlake.operators.frames import first_per, require
+from apronlake.functions.delays import delay_bucket
+from apronlake.functions.text import trimmed_sql
+from apronlake.operators.frames import first_per, rank_sql, require
 from apronlake.schemas import FLIGHT_KEY, SNAPSHOT_KEY
 
+CLEANED = {
+    "flight_number": trimmed_sql("flight_number"),
+    "status": "lower(status)",
+    "status_bucket": "lower(status_bucket)",
+    "delay_minutes": "if(abs(delay_minutes) < double('Infinity'), double(delay_minutes), NULL)",
+}
+
+# Counted from the epoch, as to_date and hour would follow the time zone of whoever reads them.
+CALENDAR = {
+    "ingested_date": "date_from_unix_date(floor(unix_seconds(ingested_at) / 86400))",
+    "scheduled_arrival_date": (
+        "date_from_unix_date(floor(unix_seconds(scheduled_arrival_utc) / 86400))"
+    ),
+    "scheduled_arrival_hour": "pmod(floor(unix_seconds(scheduled_arrival_utc) / 3600), 24)",
+}
+
 # Of two snapshots of a flight, the one that is greater in the first of these columns in which
 # they differ wins, null being least. Naming every column makes the winner independent of order.
 PRECEDENCE = (
@@ -29,34 +47,31 @@ PRECEDENCE = (
 
 def clean(snapshots: DataFrame) -> DataFrame:
     """Trim the flight number, lower-case status and bucket, and null a non-finite delay."""
-    return snapshots.withColumns(
-        {
-            "flight_number": trim_white_space("flight_number"),
-            "status": F.lower("status"),
-            "status_bucket": F.lower("status_bucket"),
-            "delay_minutes": finite(F.col("delay_minutes").cast("double")),
-        }
-    )
+    return snapshots.withColumns({name: F.expr(rule) for name, rule in CLEANED.items()})
 
 
 def with_calendar(snapshots: DataFrame) -> DataFrame:
     """The event columns, followed by the UTC date of the poll and date and hour of the schedule."""
-    return snapshots.select(
-        *schemas.RECENT_ARRIVALS.names,
-        utc_date("ingested_at").alias("ingested_date"),
-        utc_date("scheduled_arrival_utc").alias("scheduled_arrival_date"),
-        utc_hour("scheduled_arrival_utc").alias("scheduled_arrival_hour"),
-    )
+    return snapshots.selectExpr(*_staged_columns(CALENDAR))
 
 
 def stage(raw: DataFrame) -> DataFrame:
     """Every raw snapshot, cleaned and with its calendar fields. No row is dropped."""
-    return with_calendar(clean(raw))
+    return raw.selectExpr(*_staged_columns(CLEANED | CALENDAR))
+
 
+def stage_sql(raw_table: str) -> str:
+    """``stage`` as a query on a named table."""
+    return f"SELECT {', '.join(_staged_columns(CLEANED | CALENDAR))} FROM {raw_table}"
 
-def newest_first(keys: Sequence[str]) -> list[Column]:
+
+def _staged_columns(rules: dict[str, str]) -> list[str]:
+    return [f"{rules[name]} AS {name}" if name in rules else name for name in schemas.STAGED.names]
+
+
+def newest_first(keys: Sequence[str]) -> list[str]:
     """The order of ``PRECEDENCE`` among snapshots that are equal in ``keys``."""
-    return [F.desc_nulls_last(name) for name in PRECEDENCE if name not in keys]
+    return [f"{name} DESC NULLS LAST" for name in PRECEDENCE if name not in keys]
 
 
 def newest_per(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,6 +87,13 @@ def latest(staged: DataFrame) -> DataFrame:
     return with_calendar(newest_per(staged, FLIGHT_KEY))
 
 
+def latest_sql(staging_view: str) -> str:
+    """``latest`` as a query on a named view."""
+    rank = rank_sql(FLIGHT_KEY, newest_first(FLIGHT_KEY))
+    ranked = f"SELECT *, {rank} AS _rank FROM {staging_view}"
+    return f"SELECT {', '.join(_staged_columns(CALENDAR))} FROM ({ranked}) WHERE _rank = 1"
+
+
 def observations(staged: DataFrame) -> DataFrame:
     """One snapshot per flight and poll, leaving out those without a number, schedule or time."""
     return newest_per(require(staged, *SNAPSHOT_KEY), SNAPSHOT_KEY)

@@ -17,6 +17,9 @@ CLUSTER_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Periodic jobs run the same plans again and again; let them keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # On one machine files are cheap to open and to list, and there is no data locality to wait for.
@@ -69,6 +72,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def precomputed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, for actions that start side by side.
+
+    The cache is filled first. Otherwise each action would compute the same partitions, on
+    whichever executors its own tasks happened to land.
+    """
+    with cached(rows):
+        rows.select().write.format("noop").mode("append").save()
+        yield rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Submit independent Spark actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

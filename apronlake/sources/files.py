@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -7,13 +9,15 @@ class Location:
     """A file or folder named by a Hadoop-compatible path or URI. ``/`` appends a name."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        # Naming the class in one piece spares a search of the class path for each of its packages.
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = path.rstrip("/")
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        child = copy(self)
+        child._path, child.path = self._path.suffix(f"/{name}"), f"{self.path}/{name}"
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -23,7 +23,7 @@ from apronlake.operators.messages import accepted_snapshots, decode, rejected_me
 from apronlake.operators.snapshots import PRECEDENCE, stage, with_calendar
 from apronlake.plans.incremental import SCHEDULED_DAY, by_scheduled_day, merge_into, upsert_latest
 from apronlake.schemas import DATE, DOUBLE, FLAG, FLIGHT_KEY, INSTANT, LONG, TEXT, record
-from apronlake.session import cached, run_together
+from apronlake.session import cached, precomputed, run_together
 from apronlake.sources.batches import BatchFolder
 from apronlake.sources.days import distinct_days
 from apronlake.sources.tables import VersionedTable
@@ -55,7 +55,7 @@ class LiveTable(ABC):
 
     def _on_batch(self, messages: DataFrame, batch: str) -> None:
         payload_if_rejected = F.when(~F.col("accepted"), F.col("payload"))
-        with cached(decode(messages).withColumn("payload", payload_if_rejected)) as decoded:
+        with precomputed(decode(messages).withColumn("payload", payload_if_rejected)) as decoded:
             run_together(
                 decoded.sparkSession,
                 lambda: self.rejected.append(rejected_messages(decoded), batch),

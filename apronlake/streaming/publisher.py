@@ -10,7 +10,7 @@ from apronlake.functions.delays import STRICT_THRESHOLD
 from apronlake.operators.messages import encode
 from apronlake.operators.polls import poll_counts, poll_failed, read_polls, to_snapshots
 from apronlake.schemas import INSTANT, LONG, TEXT, record
-from apronlake.session import cached, run_together
+from apronlake.session import precomputed, run_together
 from apronlake.sources.batches import BatchFolder
 from apronlake.sources.topics import Topic
 from apronlake.streaming.runs import for_each_batch
@@ -48,7 +48,7 @@ class Publisher:
         return for_each_batch(responses, self._progress, interval, self._publish)
 
     def _publish(self, responses: DataFrame, batch: str) -> None:
-        with cached(read_polls(responses)) as polls:
+        with precomputed(read_polls(responses)) as polls:
             messages = encode(to_snapshots(polls, self._threshold_minutes))
             run_together(
                 polls.sparkSession,

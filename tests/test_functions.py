@@ -79,7 +79,8 @@ def test_local_clock_follows_summer_time(apply):
 
 def test_trimming_removes_outer_unicode_white_space_only(apply):
     cases = {"\t\xa0a  1 \r\n": "a  1", " 　": "", "​A": "​A", None: None}
-    assert apply(trim_white_space, cases) == cases
+    cases |= {"A 1": "A 1", "A 1\u2003": "A 1", "\x85A 1": "A 1", "~é": "~é", "": ""}
+    assert apply(lambda _: trim_white_space("value"), cases) == cases
 
 
 def test_only_exact_provider_statuses_are_known(apply):
