@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,8 @@ from apronlake import schemas
 from apronlake.functions.delays import STRICT_THRESHOLD
 from apronlake.plans.backfills import migrate_to_iata, republish
 from apronlake.plans.compaction import compact_lake
-from apronlake.plans.raw_load import RAW_TABLE_NAME, LoadRefused, reload_raw
+from apronlake.plans.incremental_warehouse import IncrementalWarehouse
+from apronlake.plans.raw_load import RAW_TABLE_NAME, IncrementalLoad, LoadRefused, reload_raw
 from apronlake.plans.warehouse import Warehouse, build_models, refresh, run_checks
 from apronlake.queries import all_queries
 from apronlake.session import build_session
@@ -22,6 +24,7 @@ from apronlake.sources.tables import FolderTable
 from apronlake.sources.topics import FolderTopic, KafkaTopic, Topic
 from apronlake.streaming import live_tables
 from apronlake.streaming.disruptions import LiveDisruptions
+from apronlake.streaming.lake_follower import follow_lake
 from apronlake.streaming.lake_writer import DEFAULT_SUBMISSION, start_lake_writer
 from apronlake.streaming.publisher import Publisher
 from apronlake.streaming.refresher import Refresher
@@ -34,6 +37,9 @@ log = logging.getLogger(__name__)
 Settings = argparse.Namespace
 Parser = argparse.ArgumentParser
 
+# Whether a job's data checks passed; None if it has none.
+Verdict = bool | None
+
 LIVE_TABLES = {
     "arrivals": live_tables.LiveArrivals,
     "unique-snapshots": live_tables.UniqueSnapshots,
@@ -46,7 +52,7 @@ LIVE_TABLES = {
 
 def _topic(spark: SparkSession, settings: Settings) -> Topic:
     if settings.brokers:
-        return KafkaTopic(spark, settings.brokers, settings.topic)
+        return KafkaTopic(spark, settings.brokers, settings.topic, dict(settings.broker_option))
     return FolderTopic(spark, settings.topic)
 
 
@@ -76,8 +82,8 @@ def _load_raw(spark: SparkSession, settings: Settings) -> None:
 
 
 def _build_models(spark: SparkSession, settings: Settings) -> None:
-    """Replace the marts from the raw table."""
-    build_models(_warehouse(spark, settings))
+    """Publish the views and marts from the raw table, and print their control totals."""
+    build_models(_warehouse(spark, settings)).show(truncate=False)
 
 
 def _check(spark: SparkSession, settings: Settings) -> bool:
@@ -88,13 +94,34 @@ def _check(spark: SparkSession, settings: Settings) -> bool:
     return passed
 
 
-def _refresh(spark: SparkSession, settings: Settings) -> bool:
+def _at_pace(spark: SparkSession, settings: Settings, job: Callable[[], Verdict]) -> Verdict:
+    if settings.interval is CATCH_UP:
+        return job()
+    finish(Refresher(spark, job).start(settings.interval))
+    return None
+
+
+def _refresh(spark: SparkSession, settings: Settings) -> Verdict:
     """Load the raw table, build the models and run the checks."""
     lake, warehouse = FolderLake(spark, settings.lake), _warehouse(spark, settings)
-    if settings.interval is CATCH_UP:
-        return refresh(lake, warehouse, settings.max_bad_lines)
-    finish(Refresher(lake, warehouse, settings.max_bad_lines).start(settings.interval))
-    return True
+    return _at_pace(spark, settings, partial(refresh, lake, warehouse, settings.max_bad_lines))
+
+
+def _follow_lake(spark: SparkSession, settings: Settings) -> Verdict:
+    """Keep raw table, marts and checks current from the new lake files alone."""
+    warehouse = IncrementalWarehouse(spark, settings.folder, settings.max_bad_lines)
+
+    def catch_up() -> bool:
+        follow_lake(FolderLake(spark, settings.lake), f"{settings.folder}/progress", warehouse.add)
+        return warehouse.run_checks()
+
+    return _at_pace(spark, settings, catch_up)
+
+
+def _load_days(spark: SparkSession, settings: Settings) -> None:
+    """Sort new lake files into date folders, and reload only their days of a raw table."""
+    lake, load = FolderLake(spark, settings.lake), IncrementalLoad.in_folder(spark, settings.folder)
+    _at_pace(spark, settings, partial(follow_lake, lake, f"{settings.folder}/progress", load.add))
 
 
 def _live(spark: SparkSession, settings: Settings) -> None:
@@ -139,8 +166,20 @@ def _query(spark: SparkSession, settings: Settings) -> None:
 
 
 def _topic_settings(parser: Parser) -> None:
+    def option(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
     parser.add_argument("--topic", required=True, help="a folder, or with --brokers a topic name")
     parser.add_argument("--brokers", help="Kafka bootstrap servers")
+    parser.add_argument(
+        "--broker-option",
+        type=option,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="an option of Spark's Kafka connector; may be repeated",
+    )
 
 
 def _lake_settings(parser: Parser) -> None:
@@ -163,7 +202,6 @@ def _load_settings(parser: Parser) -> None:
         return None if text == "any" else int(text)
 
     _lake_settings(parser)
-    _warehouse_settings(parser)
     parser.add_argument(
         "--max-bad-lines", type=allowance, default=0, help="a number or 'any'; default: 0"
     )
@@ -203,10 +241,12 @@ def build_parser() -> Parser:
     sub = command("write-lake", _write_lake, _topic_settings, _lake_settings, _pace(COMMIT_INTERVAL))
     sub.add_argument("--submission", default=DEFAULT_SUBMISSION, help="a new name replays the topic")
 
-    command("load-raw", _load_raw, _load_settings)
+    command("load-raw", _load_raw, _load_settings, _warehouse_settings)
     command("build-models", _build_models, _warehouse_settings)
     command("check", _check, _warehouse_settings)
-    command("refresh", _refresh, _load_settings, _pace(REFRESH_INTERVAL))
+    command("refresh", _refresh, _load_settings, _warehouse_settings, _pace(REFRESH_INTERVAL))
+    command("follow-lake", _follow_lake, _load_settings, _folder_settings, _pace(REFRESH_INTERVAL))
+    command("load-days", _load_days, _lake_settings, _folder_settings, _pace(REFRESH_INTERVAL))
 
     consumer = (_topic_settings, _folder_settings, _pace(COMMIT_INTERVAL))
     command("live", _live, *consumer).add_argument("table", choices=LIVE_TABLES)

@@ -4,8 +4,7 @@ A flight's schedule is part of its key, so a flight never leaves its scheduled d
 out by that date can be brought up to date by rewriting only the dates that new snapshots touch.
 """
 
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection
 from datetime import timedelta
 from functools import partial
 
@@ -16,15 +15,11 @@ from pyspark.sql.types import StructType
 from apronlake import schemas
 from apronlake.functions.times import utc_date
 from apronlake.operators.frames import look_up
-from apronlake.operators.lake_lines import raw_rows
 from apronlake.operators.models import MARTS
-from apronlake.operators.snapshots import PRECEDENCE, latest, stage, with_calendar
-from apronlake.plans.raw_load import bad_lines, check_for_loading
+from apronlake.operators.snapshots import PRECEDENCE, latest, with_calendar
 from apronlake.schemas import FLIGHT_KEY
-from apronlake.session import cached, run_together
-from apronlake.sources.batches import BatchFolder
+from apronlake.session import precomputed, run_together
 from apronlake.sources.days import Day, distinct_days, on_days
-from apronlake.sources.lakes import Lake
 from apronlake.sources.tables import DEFAULT_RETENTION, VersionedTable
 
 SCHEDULED_DAY = "scheduled_arrival_date"
@@ -42,26 +37,21 @@ def by_scheduled_day(
     return VersionedTable(spark, path, schema, SCHEDULED_DAY, retention)
 
 
-@contextmanager
-def new_snapshots(new_files: Lake, increment: int, quarantine: BatchFolder) -> Iterator[DataFrame]:
-    """Set the bad lines of new lake files aside, and provide the good ones as staged snapshots."""
-    with cached(check_for_loading(new_files)) as checked:
-        quarantine.append(bad_lines(new_files, checked), str(increment))
-        yield stage(raw_rows(checked))
-
-
 def merge_into(
     table: VersionedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> list[Day]:
     """Rewrite the days that ``rows`` touch as ``combine`` of their stored and new rows.
 
     If ``combine`` disregards order and repeats, then so does the table: a merge can be retried,
-    and merges can come in any order. ``rows`` are read twice. Returns the touched days.
+    and merges can come in any order. ``rows`` may be read twice. Returns the touched days.
     """
+    rows = rows.select(*table.schema.names)
+    if not table.days():
+        table.replace(combine(rows))
+        return table.days()
     days = distinct_days(rows, table.day_column)
     if days:
-        both = table.read_days(days).unionByName(rows.select(*table.schema.names))
-        table.replace_days(combine(both))
+        table.replace_days(combine(table.read_days(days).unionByName(rows)))
     return days
 
 
@@ -118,7 +108,7 @@ class IncrementalMarts:
         self, flights: DataFrame, write: Callable[[VersionedTable, DataFrame], None]
     ) -> None:
         day = utc_date("scheduled_arrival_utc")
-        with cached(flights):
+        with precomputed(flights):
             marts = {name: mart.build(flights) for name, mart in MARTS.items()}
             writes = [
                 partial(write, self.tables[name], rows.withColumn(SCHEDULED_DAY, day))

@@ -1,6 +1,8 @@
 """Loading the typed raw table from the lake, whole or by day."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +29,8 @@ RAW_CLUSTERING = ("origin_icao", "status_bucket")
 class LoadRefused(Exception):
     """The lake has more bad lines than allowed. The raw table has not been touched."""
 
-    def __init__(self, bad_lines: int, allowed: int, quarantine: Table):
-        super().__init__(
-            f"bad lake lines: {bad_lines}, allowed: {allowed}; see {quarantine.location}"
-        )
+    def __init__(self, bad_lines: int, allowed: int, quarantine: str):
+        super().__init__(f"bad lake lines: {bad_lines}, allowed: {allowed}; see {quarantine}")
         self.bad_lines = bad_lines
 
 
@@ -76,12 +76,29 @@ def reload_raw(lake: Lake, raw: Table, quarantine: Table, max_bad_lines: int | N
         quarantine.replace(bad_lines(lake, checked))
         set_aside = quarantine.read().count()
         if max_bad_lines is not None and set_aside > max_bad_lines:
-            raise LoadRefused(set_aside, max_bad_lines, quarantine)
+            raise LoadRefused(set_aside, max_bad_lines, quarantine.location)
         raw.replace(raw_rows(checked))
     log.info("reloaded %s; bad lines set aside: %d", raw.location, set_aside)
     return set_aside
 
 
+@contextmanager
+def new_raw_rows(
+    new_files: Lake, increment: int | str, quarantine: BatchFolder, max_bad_lines: int | None = None
+) -> Iterator[DataFrame]:
+    """Provide the good lines of new lake files as raw-table rows, for the duration of a block.
+
+    The bad lines go to ``quarantine`` first; more than ``max_bad_lines`` raise ``LoadRefused``.
+    """
+    with cached(check_for_loading(new_files)) as checked:
+        quarantine.append(bad_lines(new_files, checked), str(increment))
+        if max_bad_lines is not None:
+            set_aside = checked.where(is_bad()).count()
+            if set_aside > max_bad_lines:
+                raise LoadRefused(set_aside, max_bad_lines, quarantine.path)
+        yield raw_rows(checked)
+
+
 @dataclass(frozen=True)
 class IncrementalLoad:
     """A raw table that is kept current from a lake laid out by ingestion date."""
@@ -98,7 +115,7 @@ class IncrementalLoad:
             BatchFolder(spark, f"{folder}/bad_lines_by_increment", schemas.BAD_LINE),
         )
 
-    def add(self, new_files: Lake, increment: int) -> list[Day]:
+    def add(self, new_files: Lake, increment: int | str) -> list[Day]:
         """Add ``new_files`` to the dated lake; reload and return the days that they touch.
 
         A day is reloaded from all of its lines so far, so late lines land in the right day.
@@ -113,13 +130,13 @@ class IncrementalLoad:
                 lambda: self.dated_lake.store(good.hint("rebalance", "ingested_date"), increment),
             )
         self.raw.replace_days(raw_rows(check_lines(self.dated_lake.lines(days))))
-        log.info("increment %d reloaded %d days of %s", increment, len(days), self.raw.location)
+        log.info("increment %s reloaded %d days of %s", increment, len(days), self.raw.location)
         return days
 
     def summary(self) -> DataFrame:
         """Per day of the raw table: what it holds, and how often and when it was loaded."""
         contents = self.raw.read().groupBy("ingested_date")
-        loads = self.dated_lake.lines().groupBy(F.col("folder_date").alias("ingested_date"))
+        loads = self.dated_lake.files().groupBy(F.col("folder_date").alias("ingested_date"))
         return look_up(
             contents.agg(
                 F.count("*").alias("row_count"),

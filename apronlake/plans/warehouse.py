@@ -1,8 +1,7 @@
 """The warehouse and its full refresh: reload the raw table, publish the models, check them."""
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,10 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apronlake import schemas
 from apronlake.operators.checks import all_passed, check_report
-from apronlake.operators.models import LATEST_VIEW, MARTS, STAGING_VIEW, define_views
+from apronlake.operators.models import (
+    LATEST_VIEW,
+    MARTS,
+    STAGING_VIEW,
+    define_views,
+    summarize_models,
+)
+from apronlake.operators.snapshots import latest_sql, stage_sql
 from apronlake.plans.raw_load import RAW_TABLE_NAME, raw_table, reload_raw
-from apronlake.session import cached, run_together
+from apronlake.session import precomputed, run_together
 from apronlake.sources.lakes import Lake
+from apronlake.sources.scratch import checkpoint
 from apronlake.sources.tables import CatalogTable, FolderTable, Table, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -21,13 +28,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The stored tables of one airport."""
+    """The stored tables of one airport, and the catalog ``database`` of its views, if any."""
 
     spark: SparkSession
     raw: Table
     bad_lines: Table
     marts: Mapping[str, Table]
     report: Table
+    database: str | None = None
 
     @classmethod
     def in_folder(
@@ -49,7 +57,7 @@ class Warehouse:
     def in_database(
         cls, spark: SparkSession, database: str, raw_name: str = RAW_TABLE_NAME
     ) -> "Warehouse":
-        """Tables of an existing catalog database, which SQL clients can find by name."""
+        """Tables and views of an existing catalog database, which SQL clients find by name."""
         return cls(
             spark,
             raw_table(spark, f"{database}.{raw_name}", CatalogTable),
@@ -59,29 +67,44 @@ class Warehouse:
                 for name, mart in MARTS.items()
             },
             CatalogTable(spark, f"{database}.check_report", schemas.CHECK_REPORT),
+            database,
         )
 
-    def publish_views(self) -> None:
-        """Define the staging and latest-state views in the session, over the raw table as it is."""
-        for name, view in define_views(self.raw.read()).items():
-            view.createOrReplaceTempView(name)
+    def publish_views(self) -> dict[str, DataFrame]:
+        """Define the staging and latest-state views, and read them by name.
 
-    def models(self) -> dict[str, DataFrame]:
-        """The five models as they are published."""
-        views = {name: self.spark.table(name) for name in (STAGING_VIEW, LATEST_VIEW)}
-        return views | {name: table.read() for name, table in self.marts.items()}
+        In a database they last, and follow the raw table. Without one they belong to the session.
+        """
+        if self.database is None:
+            return publish_in_session(define_views(self.raw.read()))
+        staging, newest = (f"{self.database}.{name}" for name in (STAGING_VIEW, LATEST_VIEW))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {staging} AS {stage_sql(self.raw.location)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {newest} AS {latest_sql(staging)}")
+        return {STAGING_VIEW: self.spark.table(staging), LATEST_VIEW: self.spark.table(newest)}
 
+    def read_marts(self) -> dict[str, DataFrame]:
+        return {name: table.read() for name, table in self.marts.items()}
 
-def build_models(warehouse: Warehouse) -> None:
-    """Publish the two views and replace the three marts."""
-    with _ranked_once(warehouse) as flights:
+
+def publish_in_session(views: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Make views available to the session's SQL, and read them by name."""
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return {name: view.sparkSession.table(name) for name, view in views.items()}
+
+
+def build_models(warehouse: Warehouse) -> DataFrame:
+    """Publish the two views and replace the three marts; return the control totals of all five."""
+    views = warehouse.publish_views()
+    with precomputed(views[LATEST_VIEW]) as flights:
         _replace_marts(warehouse, flights)
+        return checkpoint(summarize_models(views | warehouse.read_marts()))
 
 
 def run_checks(warehouse: Warehouse) -> bool:
     """Check the models, store the report and tell whether all passed. Nothing is withdrawn."""
-    warehouse.publish_views()
-    return _store_report(warehouse)
+    models = define_views(warehouse.raw.read()) | warehouse.read_marts()
+    return store_report(check_report(models), warehouse.report)
 
 
 def refresh(lake: Lake, warehouse: Warehouse, max_bad_lines: int | None = 0) -> bool:
@@ -89,20 +112,22 @@ def refresh(lake: Lake, warehouse: Warehouse, max_bad_lines: int | None = 0) ->
 
     A step that fails raises, and the later ones do not run. Failing checks hold nothing back, as
     they run after publication. Every step replaces its output, so a rerun repairs a refresh that
-    stopped anywhere.
+    stopped anywhere. Marts and checks share one ranking of history.
     """
     reload_raw(lake, warehouse.raw, warehouse.bad_lines, max_bad_lines)
-    with _ranked_once(warehouse) as flights:
+    views = warehouse.publish_views()
+    with precomputed(views[LATEST_VIEW]) as flights:
         _replace_marts(warehouse, flights)
-        return _store_report(warehouse)
+        return store_report(check_report(views | warehouse.read_marts()), warehouse.report)
 
 
-@contextmanager
-def _ranked_once(warehouse: Warehouse) -> Iterator[DataFrame]:
-    """Publish the views, and let every reader of the latest state share one ranking of history."""
-    warehouse.publish_views()
-    with cached(warehouse.spark.table(LATEST_VIEW)) as flights:
-        yield flights
+def store_report(report: DataFrame, table: Table) -> bool:
+    """Replace the stored check report, and tell whether all checks passed."""
+    table.replace(report)
+    passed = all_passed(table.read())
+    if not passed:
+        log.warning("data checks failed; see %s", table.location)
+    return passed
 
 
 def _replace_marts(warehouse: Warehouse, flights: DataFrame) -> None:
@@ -111,11 +136,3 @@ def _replace_marts(warehouse: Warehouse, flights: DataFrame) -> None:
     ]
     run_together(warehouse.spark, *writes)
     log.info("published %s", ", ".join(MARTS))
-
-
-def _store_report(warehouse: Warehouse) -> bool:
-    warehouse.report.replace(check_report(warehouse.models()))
-    passed = all_passed(warehouse.report.read())
-    if not passed:
-        log.warning("data checks failed; see %s", warehouse.report.location)
-    return passed

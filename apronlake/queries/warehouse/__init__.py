@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -9,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apronlake import schemas
 from apronlake.functions.delays import INDUSTRY_THRESHOLD
-from apronlake.operators.models import summarize_models
-from apronlake.operators.snapshots import rebucket
+from apronlake.operators.snapshots import rebucket, stage
 from apronlake.plans import incremental
 from apronlake.plans import warehouse as jobs
 from apronlake.plans.incremental import SCHEDULED_DAY
+from apronlake.plans.incremental_warehouse import IncrementalWarehouse
+from apronlake.plans.raw_load import new_raw_rows
 from apronlake.queries.lake import DEFAULT_CUTOFFS
 from apronlake.sources.batches import BatchFolder
 from apronlake.sources.dataset import Dataset
@@ -26,6 +28,7 @@ log = logging.getLogger(__name__)
 
 # A dataset's responses have all landed already, so there is no point in waiting five minutes.
 BRISK_INTERVALS = Intervals(*[timedelta(milliseconds=500)] * 3)
+DASHBOARD_INTERVAL = timedelta(seconds=2)
 
 
 def stage_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +52,7 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the two views and three marts from the raw table, and measure each."""
     raw = FolderTable(spark, Dataset(spark, data_dir).path("raw_arrivals"), schemas.SNAPSHOT)
     warehouse = replace(jobs.Warehouse.in_folder(spark, scratch_folder(spark, "models")), raw=raw)
-    jobs.build_models(warehouse)
-    return summarize_models(warehouse.models())
+    return jobs.build_models(warehouse)
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,18 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.report.read()
 
 
+def warehouse_incremental_refresh(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Feed a warehouse the lake in increments, never rereading history; return its check report."""
+    folder = scratch_folder(spark, "incremental-warehouse")
+    warehouse = IncrementalWarehouse(spark, folder, max_bad_lines=None)
+    for number, new_files in enumerate(Dataset(spark, data_dir).lake().increments(cutoffs), 1):
+        warehouse.add(new_files, number)
+    warehouse.run_checks()
+    return warehouse.report.read()
+
+
 def responses_to_dashboard(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -78,9 +92,12 @@ def refresh_beside_live_stream(
     """Run publisher, lake writer and periodic refresh at once, reading the trend mart meanwhile."""
     system = ArrivalsSystem(spark, work_dir or scratch_folder(spark, "system"))
     trend = system.warehouse.marts["delay_trend"]
-    with system.running(Dataset(spark, data_dir).stream("poll_responses"), intervals) as running:
-        running.settle()
-        log.info("the dashboard reads %d trend rows while the jobs run on", trend.read().count())
+    responses = Dataset(spark, data_dir).stream("poll_responses")
+    with ThreadPoolExecutor(max_workers=1) as pool, system.running(responses, intervals) as running:
+        settling = pool.submit(running.settle, last=True)
+        while wait([settling], DASHBOARD_INTERVAL.total_seconds()).not_done:
+            log.info("the dashboard shows %d trend rows", trend.read().count())
+        settling.result()
     return trend.read()
 
 
@@ -97,8 +114,8 @@ def latest_state_upsert(
     before = state.read()
     touched: set[Day] = set()
     for number, new_files in enumerate(data.lake().increments(cutoffs), 1):
-        with incremental.new_snapshots(new_files, number, quarantine) as staged:
-            touched.update(incremental.upsert_latest(state, staged))
+        with new_raw_rows(new_files, number, quarantine) as rows:
+            touched.update(incremental.upsert_latest(state, stage(rows)))
     return incremental.merge_actions(before, state.read(), touched).drop(SCHEDULED_DAY)
 
 
@@ -108,7 +125,7 @@ def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = BatchFolder(spark, f"{folder}/bad_lines", schemas.BAD_LINE)
     marts = incremental.IncrementalMarts(spark, folder)
     marts.rebuild(data.snapshots())
-    with incremental.new_snapshots(data.lake(), 1, quarantine) as staged:
-        touched = marts.absorb(staged)
+    with new_raw_rows(data.lake(), 1, quarantine) as rows:
+        touched = marts.absorb(stage(rows))
     distribution = marts.tables["delay_distribution"].read()
     return distribution.withColumn("rebuilt", on_days(SCHEDULED_DAY, touched)).drop(SCHEDULED_DAY)

@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 
 from apronlake.sources.files import Location
 
-# A stream works off a backlog of files in batches of about this size.
-MAX_BATCH_BYTES = 256 * 1024**3
+# A stream works off a backlog of files in batches of bounded size. By default it would also pass
+# over a new file that is a week older than the newest, such as one restored from an archive.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 1024**3, "maxFileAge": "36500d"}
 
 
 class BatchFolder:
@@ -21,6 +22,7 @@ class BatchFolder:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
     ):
+        self.path = path
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = schema
@@ -37,15 +39,11 @@ class BatchFolder:
     def read(self) -> DataFrame:
         self._root.make_folder()
         return self._spark.read.load(
-            self._root.path, self._format, self._schema, recursiveFileLookup=True
+            self.path, self._format, self._schema, recursiveFileLookup=True
         )
 
     def read_stream(self) -> DataFrame:
         self._root.make_folder()
         return self._spark.readStream.load(
-            self._root.path,
-            self._format,
-            self._schema,
-            recursiveFileLookup=True,
-            maxBytesPerTrigger=MAX_BATCH_BYTES,
+            self.path, self._format, self._schema, recursiveFileLookup=True, **FILE_STREAM_OPTIONS
         )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apronlake import schemas
 from apronlake.operators.snapshots import latest, stage
-from apronlake.sources.batches import MAX_BATCH_BYTES
+from apronlake.sources.batches import FILE_STREAM_OPTIONS
 from apronlake.sources.files import Location
 from apronlake.sources.lakes import TableLake
 
@@ -49,11 +49,10 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, present and future."""
-        reader = self.spark.readStream.schema(TABLES[name])
+        reader = self.spark.readStream.schema(TABLES[name]).options(**FILE_STREAM_OPTIONS)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        files = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
-        return self._spread(name, files)
+        return self._spread(name, reader.parquet(pattern))
 
     def lake(self) -> TableLake:
         return TableLake(self.table("lake_lines"), self.table("lake_commits"))

@@ -26,3 +26,9 @@ def on_days(column: str, days: Collection[Day]) -> Column:
 def day_folder(column: str, day: Day) -> str:
     """The name of the folder to which Spark writes a day's partition."""
     return f"{column}={day or _NO_DAY_FOLDER}"
+
+
+def folder_day(name: str) -> Day:
+    """The day whose partition a folder holds."""
+    _, day = name.split("=")
+    return None if day == _NO_DAY_FOLDER else day

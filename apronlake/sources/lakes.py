@@ -6,11 +6,13 @@ from datetime import datetime
 from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from apronlake import schemas
 from apronlake.operators.frames import look_up, union_all
+from apronlake.sources.batches import FILE_STREAM_OPTIONS
 from apronlake.sources.days import Day, on_days
 from apronlake.sources.files import Location
 
@@ -18,6 +20,10 @@ ZONE = "zone"
 ACCEPTED_ZONE = "accepted"
 REJECTED_ZONE = "rejected"
 
+Reader = DataFrameReader | DataStreamReader
+
+_VISIBLE = "[^_.]*"
+
 
 class Lake(Protocol):
     """Committed files of JSON lines."""
@@ -58,11 +64,8 @@ class TableLake:
 class _FileLake:
     """What the lakes that are real files have in common."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.root = Location(spark, path)
-
-    def number_lines(self, picked: DataFrame, lines: DataFrame) -> DataFrame:
+    @staticmethod
+    def number_lines(picked: DataFrame, lines: DataFrame) -> DataFrame:
         """Large files are read in splits, so a line's number counts the earlier splits' lines."""
         split = ["file_id", "split_start"]
         sizes = lines.groupBy(*split).agg(
@@ -74,27 +77,37 @@ class _FileLake:
             *picked.columns, (F.col("read_order") + F.col("offset")).alias("line_no")
         )
 
-    def _read(self, folder: Location, **options: bool) -> DataFrame:
-        files = self.spark.read.text(folder.path, lineSep="\n", **options)
-        return files.select(
+    @staticmethod
+    def _read(reader: Reader, folder: Location, **options: bool) -> DataFrame:
+        return reader.text(folder.path, lineSep="\n", **options).selectExpr(
             "*",
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_modification_time").alias("committed_at"),
-            F.col("_metadata.file_block_start").alias("split_start"),
+            "_metadata.file_path AS file_id",
+            "_metadata.file_modification_time AS committed_at",
+            "_metadata.file_block_start AS split_start",
         )
 
     @staticmethod
     def _as_lines(files: DataFrame, *extra: str) -> DataFrame:
-        return files.select(
+        return files.selectExpr(
             "file_id",
             "committed_at",
             "split_start",
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
+            "monotonically_increasing_id() AS read_order",
+            "value AS line_text",
             *extra,
         )
 
 
+@dataclass(frozen=True)
+class NewFiles(_FileLake):
+    """One batch of a stream from ``FolderLake.streams``, as a lake of its own."""
+
+    files: DataFrame
+
+    def lines(self) -> DataFrame:
+        return self._as_lines(self.files)
+
+
 class FolderLake(_FileLake):
     """The lake as the lake writer leaves it, or any folder of JSON lines.
 
@@ -103,20 +116,37 @@ class FolderLake(_FileLake):
     whole, except for hidden files.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.root = Location(spark, path)
+
     def lines(self) -> DataFrame:
-        submissions = self._submissions()
-        if not submissions:
-            return self._as_lines(self._read(self.root, recursiveFileLookup=True))
-        return self._as_lines(self._zone(submissions, ACCEPTED_ZONE))
+        if not self._submissions():
+            return self._as_lines(self._read(self.spark.read, self.root, recursiveFileLookup=True))
+        return self._as_lines(self._whole_zone(ACCEPTED_ZONE))
+
+    def streams(self) -> dict[str, DataFrame]:
+        """The committed files as streams by name, one for each submission that has written any."""
+
+        def reader() -> Reader:
+            return self.spark.readStream.options(**FILE_STREAM_OPTIONS)
+
+        if self._is_plain_folder():
+            return {"files": self._read(reader(), self.root, recursiveFileLookup=True)}
+        return {
+            name: self._zone(reader(), name, ACCEPTED_ZONE)
+            for name in self._submissions()
+            if (self.root / name).names(_VISIBLE)
+        }
 
     def rejected_messages(self) -> DataFrame:
         """The messages that the lake writer put in quarantine."""
-        records = self._zone(self._submissions(), REJECTED_ZONE)
+        records = self._whole_zone(REJECTED_ZONE)
         return records.select(F.inline(F.array(F.from_json("value", schemas.REJECTED_MESSAGE))))
 
     def open_submission(self, name: str) -> tuple[str, str]:
         """The output folder and the progress folder of a submission, new or resumed."""
-        if not self._submissions() and self.root.names("[^_.]*"):
+        if self._is_plain_folder():
             raise ValueError(
                 f"{self.root.path} holds other files; move them into a submission= folder first"
             )
@@ -130,18 +160,26 @@ class FolderLake(_FileLake):
     def _submissions(self) -> list[str]:
         return self.root.names("submission=*")
 
-    def _zone(self, submissions: Sequence[str], zone: str) -> DataFrame:
-        def zoned(files: DataFrame) -> DataFrame:
-            return files if ZONE in files.columns else files.withColumn(ZONE, F.lit(ACCEPTED_ZONE))
+    def _is_plain_folder(self) -> bool:
+        return bool(self.root.names(_VISIBLE)) and not self._submissions()
 
-        files = union_all(zoned(self._read(self.root / name)) for name in submissions)
-        return files.where(F.col(ZONE) == zone)
+    def _whole_zone(self, zone: str) -> DataFrame:
+        return union_all(self._zone(self.spark.read, name, zone) for name in self._submissions())
+
+    def _zone(self, reader: Reader, submission: str, zone: str) -> DataFrame:
+        """A submission that was adopted rather than written has no zones, and is all accepted."""
+        files = self._read(reader, self.root / submission)
+        return files.where((F.col(ZONE) if ZONE in files.columns else F.lit(ACCEPTED_ZONE)) == zone)
 
 
 class DatedLake(_FileLake):
     """A lake laid out as ``ingested_date=/increment=`` folders, so that a day can be read alone."""
 
-    def store(self, lines: DataFrame, increment: int) -> None:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.root = Location(spark, path)
+
+    def store(self, lines: DataFrame, increment: int | str) -> None:
         """Add lines, one file per task and day. Storing an increment again replaces its files.
 
         In valid JSON a line feed can only be spacing; it becomes a space to keep the line whole.
@@ -155,15 +193,20 @@ class DatedLake(_FileLake):
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(self.root.path)
 
     def lines(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The lines of all or some days, with the ``folder_date`` and ``increment`` they lie in."""
-        files = self._read(self.root)
-        stored = "increment" in files.columns
-        files = files.withColumns(
-            {
-                "folder_date": (F.col("ingested_date") if stored else F.lit(None)).cast("date"),
-                "increment": (F.col("increment") if stored else F.lit(None)).cast("int"),
-            }
-        )
+        """The lines of all or some days, with the ``folder_date`` that they lie in."""
+        files = self._with_folders(self._read(self.spark.read, self.root))
         if days is not None:
             files = files.where(on_days("folder_date", days))
-        return self._as_lines(files, "folder_date", "increment")
+        return self._as_lines(files, "folder_date")
+
+    def files(self) -> DataFrame:
+        """The ``folder_date`` and ``increment`` of each file, from the listing alone."""
+        listing = self.spark.read.format("binaryFile").load(self.root.path)
+        return self._with_folders(listing).select("folder_date", "increment")
+
+    @staticmethod
+    def _with_folders(files: DataFrame) -> DataFrame:
+        """An empty lake has no folders for Spark to turn into columns."""
+        if "increment" not in files.columns:
+            return files.selectExpr("*", "date(NULL) AS folder_date", "int(NULL) AS increment")
+        return files.selectExpr("*", "date(ingested_date) AS folder_date")

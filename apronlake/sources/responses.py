@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from apronlake.schemas import POLL_RESPONSE
-from apronlake.sources.batches import MAX_BATCH_BYTES
+from apronlake.sources.batches import FILE_STREAM_OPTIONS
 
 
 def stream_responses(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -13,6 +13,6 @@ def stream_responses(spark: SparkSession, path: str, file_format: str = "parquet
         file_format,
         POLL_RESPONSE,
         recursiveFileLookup=True,
-        maxBytesPerTrigger=MAX_BATCH_BYTES,
         timeZone="UTC",
+        **FILE_STREAM_OPTIONS,
     )

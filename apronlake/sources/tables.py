@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from apronlake.session import session_settings
-from apronlake.sources.days import Day, day_folder, on_days
+from apronlake.sources.days import Day, day_folder, folder_day, on_days
 from apronlake.sources.files import Location
 
 # How long a reader may keep using a version of a table after it was replaced.
@@ -63,17 +63,50 @@ class Table(ABC):
         writer = self._laid_out(rows).write
         return writer.partitionBy(self.day_column) if self.day_column else writer
 
+    def _read_folders(self, names: Collection[str]) -> DataFrame:
+        """The rows in some Parquet folders under ``location``; no other folder is even listed."""
+        if not names:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
+        stored = reader.parquet(*(f"{self.location}/{name}" for name in names))
+        return stored.select(*self.schema.names)
+
+    def _day_folders(self, days: Collection[Day]) -> set[str]:
+        return {day_folder(self.day_column, day) for day in days}
+
 
 class FolderTable(Table):
     """A plain Parquet folder that any tool can read.
 
-    It is overwritten in place, so it suits data that a rerun can rebuild from its source.
+    It is overwritten in place, so it suits data that a rerun can rebuild from its source. A table
+    is either always replaced or always appended to.
     """
 
     def read(self) -> DataFrame:
         stored = self.spark.read.schema(self.schema).parquet(self.location)
         return stored.select(*self.schema.names)
 
+    def read_days(self, days: Collection[Day]) -> DataFrame:
+        stored = Location(self.spark, self.location).names(f"{self.day_column}=*")
+        return self._read_folders(self._day_folders(days).intersection(stored))
+
+    def append(self, rows: DataFrame, batch: str) -> list[Day]:
+        """Add ``rows`` as a ``batch=`` folder in each of their days, and return those days.
+
+        A day gets its folder all at once and only once, so a batch can be retried.
+        """
+        root = Location(self.spark, self.location)
+        draft = root / f"_drafts/{uuid.uuid4().hex}"
+        self._writer(rows).parquet(draft.path)
+        days = draft.names(f"{self.day_column}=*")
+        for day in days:
+            target = root / f"{day}/batch={batch}"
+            if not target.exists():
+                (root / day).make_folder()
+                (draft / day).move_to(target)
+        draft.remove()
+        return [folder_day(day) for day in days]
+
     def replace(self, rows: DataFrame) -> None:
         self._overwrite(rows, "static")
 
@@ -136,7 +169,12 @@ class VersionedTable(Table):
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
         _, versions = self._current()
-        return self._scan({day: versions[day] for day in self._folders(days) & versions.keys()})
+        return self._scan({day: versions[day] for day in self._day_folders(days) & versions.keys()})
+
+    def days(self) -> list[Day]:
+        """The days that have rows."""
+        _, versions = self._current()
+        return [folder_day(day) for day in sorted(versions)]
 
     def replace(self, rows: DataFrame) -> None:
         number, _ = self._current()
@@ -145,7 +183,7 @@ class VersionedTable(Table):
     def replace_days(self, rows: DataFrame, emptying: Collection[Day] = ()) -> None:
         """Replace the days that occur in ``rows``; the other days in ``emptying`` lose all rows."""
         number, versions = self._current()
-        kept = {day: versions[day] for day in versions.keys() - self._folders(emptying)}
+        kept = {day: versions[day] for day in versions.keys() - self._day_folders(emptying)}
         self._switch(number + 1, kept | self._write_version(rows))
 
     def unused_versions(self) -> list[str]:
@@ -154,9 +192,6 @@ class VersionedTable(Table):
         unused = set(self._root.names("version=*")) - set(versions.values())
         return [f"{self._root.path}/{name}" for name in sorted(unused)]
 
-    def _folders(self, days: Collection[Day]) -> set[str]:
-        return {day_folder(self.day_column, day) for day in days}
-
     def _current(self) -> tuple[int, dict[str, str]]:
         """The number of the last change, and the version folder of each day folder since."""
         pointers = (self._root / "_current").names("*.json")
@@ -166,11 +201,7 @@ class VersionedTable(Table):
         return int(pointers[-1].removesuffix(".json")), versions
 
     def _scan(self, versions: dict[str, str]) -> DataFrame:
-        if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        paths = [f"{self._root.path}/{version}/{day}" for day, version in versions.items()]
-        reader = self.spark.read.schema(self.schema).option("basePath", self._root.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._read_folders([f"{version}/{day}" for day, version in versions.items()])
 
     def _write_version(self, rows: DataFrame) -> dict[str, str]:
         version = f"version=v{uuid.uuid4().hex}"

@@ -1,14 +1,14 @@
 """The periodic warehouse refresh, paced by a streaming trigger."""
 
 import logging
+import math
 import threading
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from apronlake.plans.warehouse import Warehouse, refresh
-from apronlake.sources.lakes import Lake
 from apronlake.sources.scratch import scratch_folder
 from apronlake.streaming.runs import paced
 from apronlake.timings import REFRESH_INTERVAL
@@ -17,58 +17,59 @@ log = logging.getLogger(__name__)
 
 
 class Refresher:
-    """Refreshes a warehouse from a lake at a fixed interval.
+    """Runs a ``refresh``, full or incremental, at a fixed interval.
 
     Spark's trigger never overlaps batches and does not make up for missed ones, so neither a slow
     refresh nor downtime causes a pile-up. A refresh that fails is logged and leaves the published
-    marts as they were; the next one tries again.
+    marts readable; the next one tries again.
     """
 
-    def __init__(self, lake: Lake, warehouse: Warehouse, max_bad_lines: int | None = 0):
-        self._lake = lake
-        self._warehouse = warehouse
-        self._max_bad_lines = max_bad_lines
+    def __init__(self, spark: SparkSession, refresh: Callable[[], object]):
+        self._spark = spark
+        self._refresh = refresh
         self._query: StreamingQuery | None = None
         self._changed = threading.Condition()
         self._begun = self._ended = 0
-        self._stopping = False
+        self._last = math.inf
         self._failure: Exception | None = None
 
     def start(self, interval: timedelta = REFRESH_INTERVAL) -> StreamingQuery:
-        spark = self._warehouse.spark
-        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        writer = paced(ticks, scratch_folder(spark, "ticks"), interval)
-        self._stopping = False
+        ticks = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = paced(ticks, scratch_folder(self._spark, "ticks"), interval)
+        self._last = math.inf
         self._query = writer.foreachBatch(self._on_tick).start()
         return self._query
 
-    def await_next(self) -> None:
-        """Wait until a refresh that begins after this call has ended, and raise its failure."""
+    def await_next(self, last: bool = False) -> None:
+        """Wait until a refresh that begins after this call has ended, and raise its failure.
+
+        If it is to be the ``last``, no other begins after it.
+        """
         with self._changed:
-            self._await_end_of(self._begun + 1)
+            awaited = self._begun + 1
+            if last:
+                self._last = awaited
+            while not self._changed.wait_for(lambda: self._ended >= awaited, timeout=1):
+                if not self._query.isActive:
+                    raise self._query.exception() or RuntimeError("the refresher was stopped")
             if self._failure:
                 raise self._failure
 
     def stop(self) -> None:
         """Let a running refresh end, then stop."""
         with self._changed:
-            self._stopping = True
+            self._last = self._begun
             self._changed.wait_for(lambda: self._ended == self._begun)
         self._query.stop()
 
-    def _await_end_of(self, number: int) -> None:
-        while not self._changed.wait_for(lambda: self._ended >= number, timeout=1):
-            if not self._query.isActive:
-                raise self._query.exception() or RuntimeError("the refresher was stopped")
-
     def _on_tick(self, _tick: DataFrame, _number: int) -> None:
         with self._changed:
-            if self._stopping:
+            if self._begun >= self._last:
                 return
             self._begun += 1
         failure = None
         try:
-            refresh(self._lake, self._warehouse, self._max_bad_lines)
+            self._refresh()
         except Exception as error:
             log.exception("refresh failed; the next one will try again")
             failure = error

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,11 +36,11 @@ class RunningJobs:
     lake_writer: StreamingQuery
     refresher: Refresher
 
-    def settle(self) -> None:
-        """Wait until the marts show every response that has landed so far."""
+    def settle(self, last: bool = False) -> None:
+        """Wait until the marts show every response landed so far; ``last`` ends refreshing there."""
         self.publisher.processAllAvailable()
         self.lake_writer.processAllAvailable()
-        self.refresher.await_next()
+        self.refresher.await_next(last)
 
 
 class ArrivalsSystem:
@@ -69,7 +70,7 @@ class ArrivalsSystem:
             stops.callback(publisher.stop)
             lake_writer = start_lake_writer(self.topic.read_stream(), self.lake, intervals.commit)
             stops.callback(lake_writer.stop)
-            refresher = Refresher(self.lake, self.warehouse)
+            refresher = Refresher(self.warehouse.spark, partial(refresh, self.lake, self.warehouse))
             refresher.start(intervals.refresh)
             stops.callback(refresher.stop)
             yield RunningJobs(publisher, lake_writer, refresher)

@@ -31,6 +31,15 @@ LISTING = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a process that is killed."""
+
+
+def stop(*_arguments, **_settings):
+    """Takes the place of the step at which a process is killed."""
+    raise Stopped
+
+
 def at(clock: str, day: int = 0) -> datetime:
     """A UTC time of day, ``day`` days after 1 March 2026. All times in tests are naive UTC."""
     return datetime.fromisoformat(f"{START.date()} {clock}") + timedelta(days=day)

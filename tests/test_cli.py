@@ -6,6 +6,8 @@ from datetime import timedelta
 import pytest
 
 from apronlake.cli import build_parser, main
+from apronlake.plans.incremental_warehouse import IncrementalWarehouse
+from apronlake.plans.raw_load import IncrementalLoad
 from apronlake.plans.warehouse import Warehouse
 from apronlake.sources.topics import FolderTopic
 from apronlake.streaming.live_tables import LiveArrivals
@@ -28,6 +30,8 @@ def test_the_jobs_meet_through_their_folders(spark, tmp_path, run):
         "publish --responses @responses --format json --topic @topic --folder @publisher --once",
         "write-lake --topic @topic --lake @lake --once",
         "live arrivals --topic @topic --folder @live --once",
+        "follow-lake --lake @lake --folder @following --once",
+        "load-days --lake @lake --folder @days --once",
         "compact-lake --lake @lake --output @compact --quarantine @quarantine",
         "load-raw --lake @compact --warehouse @warehouse",
         "build-models --warehouse @warehouse",
@@ -39,6 +43,11 @@ def test_the_jobs_meet_through_their_folders(spark, tmp_path, run):
     mart = Warehouse.in_folder(spark, str(tmp_path / "warehouse")).marts["recent_arrivals"].read()
     assert rows(mart, "flight_number", "ingested_at") == [("A 1", at("09:55"))]
     assert rows(LiveArrivals(spark, str(tmp_path / "live")).read()) == rows(mart)
+    following = IncrementalWarehouse(spark, str(tmp_path / "following"))
+    assert rows(following.marts.tables["recent_arrivals"].read(), *mart.columns) == rows(mart)
+    by_day = IncrementalLoad.in_folder(spark, str(tmp_path / "days"))
+    assert rows(by_day.raw.read()) == rows(following.raw.read())
+    assert rows(by_day.summary(), "row_count", "times_loaded") == [(1, 1)]
     original, republished = rows(FolderTopic(spark, str(tmp_path / "topic")).read(), "payload")
     assert republished == original
 

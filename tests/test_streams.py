@@ -4,6 +4,7 @@ import json
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from apronlake import schemas
 from apronlake.operators.messages import decode
 from apronlake.operators.polls import FAILED_OUTCOMES
 from apronlake.plans.raw_load import LoadRefused
-from apronlake.plans.warehouse import Warehouse
+from apronlake.plans.warehouse import Warehouse, refresh
 from apronlake.queries.topic import topic_to_lake
 from apronlake.sources.dataset import Dataset
 from apronlake.sources.lakes import FolderLake
@@ -96,7 +97,7 @@ def test_the_refresher_carries_on_after_a_failed_refresh(spark, tmp_path):
     file.parent.mkdir()
     file.write_text("{bad")
     warehouse = Warehouse.in_folder(spark, str(tmp_path / "warehouse"))
-    refresher = Refresher(FolderLake(spark, str(file.parent)), warehouse)
+    refresher = Refresher(spark, partial(refresh, FolderLake(spark, str(file.parent)), warehouse))
     refresher.start(BRISK)
     try:
         with pytest.raises(LoadRefused):

@@ -7,6 +7,7 @@ import pytest
 from apronlake import schemas
 from apronlake.operators.models import MARTS, define_models
 from apronlake.operators.snapshots import latest, stage
+from apronlake.plans.backfills import store_history
 from apronlake.plans.incremental import (
     SCHEDULED_DAY,
     IncrementalMarts,
@@ -17,6 +18,8 @@ from apronlake.plans.raw_load import LoadRefused
 from apronlake.plans.warehouse import Warehouse, refresh
 from apronlake.sources.dataset import Dataset
 from tests.support import (
+    Stopped,
+    assert_matches_sql,
     assert_same_rows,
     at,
     data_files,
@@ -24,25 +27,23 @@ from tests.support import (
     payload,
     rows,
     snapshot,
+    stop,
     table_lake,
 )
 
 
-class Stopped(Exception):
-    """Stands for a process that is killed."""
-
-
-def stop(*_arguments, **_settings):
-    raise Stopped
+@pytest.fixture
+def database(spark):
+    name = f"airport_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return name
 
 
 @pytest.fixture(params=["folder", "database"])
 def warehouse(request, spark, tmp_path):
     if request.param == "folder":
         return Warehouse.in_folder(spark, str(tmp_path))
-    database = f"airport_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database}")
-    return Warehouse.in_database(spark, database)
+    return Warehouse.in_database(spark, request.getfixturevalue("database"))
 
 
 def numbers(warehouse) -> set:
@@ -71,6 +72,19 @@ def test_a_rerun_repairs_a_refresh_that_stopped_among_the_marts(spark, warehouse
     assert warehouse.raw.read().count() == 2
 
 
+def test_views_in_a_database_serve_other_sessions_and_follow_the_raw_table(
+    spark, messy_dir, database
+):
+    warehouse = Warehouse.in_database(spark, database)
+    store_history(frame(spark, [snapshot()]), warehouse.raw)
+    warehouse.publish_views()
+    store_history(Dataset(spark, messy_dir).table("raw_arrivals"), warehouse.raw)
+    client = spark.newSession()
+    client.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    for view in ("stage_arrivals", "latest_arrivals"):
+        assert_matches_sql(client.sql(f"SELECT * FROM {database}.{view}"), messy_dir, view)
+
+
 def test_upserts_in_any_order_and_repeated_give_the_latest_state(spark, messy_dir, tmp_path):
     staged = Dataset(spark, messy_dir).snapshots()
     parts = staged.randomSplit([1.0, 1.0, 1.0], seed=1)
