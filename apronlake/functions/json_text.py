@@ -42,9 +42,13 @@ def read_members(text: Column, schema: StructType) -> Column:
 
 
 def unquote_nan(value: Column, text: Column) -> Column:
-    """Undo the quotes that Spark puts around a bare NaN of ``text`` when it reads it as text."""
-    was_bare = (value == '"NaN"') & ~text.rlike(r'\\(?:"|u0022)NaN')
-    return F.when(was_bare, "NaN").otherwise(value)
+    """Undo the quotes that Spark puts around a bare NaN of ``text`` when it reads it as text.
+
+    The search sits inside the rare branch. In the condition, Spark would notice that all fields
+    share it, and run it up front for every row.
+    """
+    unquoted = F.when(text.rlike(r'\\(?:"|u0022)NaN'), value).otherwise("NaN")
+    return F.when(value == '"NaN"', unquoted).otherwise(value)
 
 
 def write_json(value: Column) -> Column:
@@ -72,22 +76,18 @@ def is_json(text: Column) -> Column:
 def is_json_object(text: Column, members: Column) -> Column:
     """Whether text is exactly one JSON object, given what ``read_members`` made of it.
 
-    Nearly every message parses cleanly and ends at its first closing brace, which settles the
-    matter. Only the others are parsed a second time.
+    Nearly every message parses cleanly, spells no infinity and ends at its first closing brace,
+    which settles the matter. Only the others are parsed a second time.
     """
     clean = members.isNotNull() & members[MISFIT].isNull()
-    flat = text.endswith("}") & (F.array_size(F.split(text, r"\}", 3)) == 2)
+    plain = text.rlike(r"\A(?:[^}I]++|I(?!NF|nfinity))*+\}\z")
     opens_object = text.rlike(rf"\A[{_JSON_WHITE_SPACE}]*+\{{")
-    return (
-        F.when(clean & flat, ~_has_bare_infinity(text))
-        .when(opens_object, is_json(text))
-        .otherwise(False)
-    )
+    return F.when(clean & plain, True).when(opens_object, is_json(text)).otherwise(False)
 
 
 def _has_bare_infinity(text: Column) -> Column:
     """Allowing NaN makes Spark allow ``Infinity`` and ``INF`` too; find them outside strings."""
-    suspect = text.contains("Infinity") | text.contains("INF")
+    suspect = text.rlike("I(?:NF|nfinity)")
     return suspect & F.regexp_replace(text, _STRING_LITERAL, "").contains("I")
 
 
