@@ -18,10 +18,12 @@ from apronlake.plans.raw_load import RAW_TABLE_NAME, IncrementalLoad, LoadRefuse
 from apronlake.plans.warehouse import Warehouse, build_models, refresh, run_checks
 from apronlake.queries import all_queries
 from apronlake.session import build_session
+from apronlake.sources.files import Location
 from apronlake.sources.lakes import DatedLake, FolderLake
 from apronlake.sources.responses import stream_responses
 from apronlake.sources.tables import FolderTable
 from apronlake.sources.topics import FolderTopic, KafkaTopic, Topic
+from apronlake.sources.versions import unused_paths
 from apronlake.streaming import live_tables
 from apronlake.streaming.disruptions import LiveDisruptions
 from apronlake.streaming.lake_follower import follow_lake
@@ -109,7 +111,9 @@ def _refresh(spark: SparkSession, settings: Settings) -> Verdict:
 
 def _follow_lake(spark: SparkSession, settings: Settings) -> Verdict:
     """Keep raw table, marts and checks current from the new lake files alone."""
-    warehouse = IncrementalWarehouse(spark, settings.folder, settings.max_bad_lines)
+    warehouse = IncrementalWarehouse(
+        spark, settings.folder, settings.max_bad_lines, settings.database
+    )
 
     def catch_up() -> bool:
         follow_lake(FolderLake(spark, settings.lake), f"{settings.folder}/progress", warehouse.add)
@@ -156,6 +160,14 @@ def _add_iata(spark: SparkSession, settings: Settings) -> None:
     migrate_to_iata(_warehouse(spark, settings).raw.read(), airports, airlines, settings.output)
 
 
+def _list_unused(spark: SparkSession, settings: Settings) -> None:
+    """Print the old table versions in a job's or warehouse's folder that are safe to remove."""
+    folder = Location(spark, settings.folder)
+    for table in folder.names("*"):
+        for path in unused_paths(folder / table):
+            print(path)
+
+
 def _query(spark: SparkSession, settings: Settings) -> None:
     """Run a ready-made query on a dataset folder."""
     result = all_queries()[settings.name](spark, settings.data)
@@ -238,19 +250,24 @@ def build_parser() -> Parser:
     sub.add_argument("--format", choices=["parquet", "json"], default="parquet")
     sub.add_argument("--threshold", type=float, default=STRICT_THRESHOLD, help="minutes of delay")
 
-    sub = command("write-lake", _write_lake, _topic_settings, _lake_settings, _pace(COMMIT_INTERVAL))
-    sub.add_argument("--submission", default=DEFAULT_SUBMISSION, help="a new name replays the topic")
+    consumer = (_topic_settings, _pace(COMMIT_INTERVAL))
+    sub = command("write-lake", _write_lake, _lake_settings, *consumer)
+    sub.add_argument("--submission", default=DEFAULT_SUBMISSION, help="a new one replays the topic")
 
     command("load-raw", _load_raw, _load_settings, _warehouse_settings)
     command("build-models", _build_models, _warehouse_settings)
     command("check", _check, _warehouse_settings)
     command("refresh", _refresh, _load_settings, _warehouse_settings, _pace(REFRESH_INTERVAL))
-    command("follow-lake", _follow_lake, _load_settings, _folder_settings, _pace(REFRESH_INTERVAL))
-    command("load-days", _load_days, _lake_settings, _folder_settings, _pace(REFRESH_INTERVAL))
 
-    consumer = (_topic_settings, _folder_settings, _pace(COMMIT_INTERVAL))
-    command("live", _live, *consumer).add_argument("table", choices=LIVE_TABLES)
-    command("live-countries", _live_countries, *consumer).add_argument("--airports", required=True)
+    follower = (_folder_settings, _pace(REFRESH_INTERVAL))
+    sub = command("follow-lake", _follow_lake, _load_settings, *follower)
+    sub.add_argument("--database", help="catalog database in which to list marts and report")
+    command("load-days", _load_days, _lake_settings, *follower)
+
+    sub = command("live", _live, _folder_settings, *consumer)
+    sub.add_argument("table", choices=LIVE_TABLES)
+    sub = command("live-countries", _live_countries, _folder_settings, *consumer)
+    sub.add_argument("--airports", required=True, help="Parquet code list")
 
     sub = command("compact-lake", _compact_lake, _lake_settings)
     sub.add_argument("--output", required=True, help="folder of the new lake")
@@ -263,6 +280,8 @@ def build_parser() -> Parser:
     sub.add_argument("--airlines", required=True, help="Parquet code list")
     sub.add_argument("--output", required=True, help="folder of the new table")
 
+    command("list-unused", _list_unused, _folder_settings)
+
     queries = all_queries()
     sub = command("query", _query)
     sub.add_argument("name", choices=queries, metavar="NAME")

@@ -20,7 +20,7 @@ from apronlake.operators.snapshots import PRECEDENCE, latest, with_calendar
 from apronlake.schemas import FLIGHT_KEY
 from apronlake.session import precomputed, run_together
 from apronlake.sources.days import Day, distinct_days, on_days
-from apronlake.sources.tables import DEFAULT_RETENTION, VersionedTable
+from apronlake.sources.versions import DEFAULT_RETENTION, VersionedTable
 
 SCHEDULED_DAY = "scheduled_arrival_date"
 
@@ -30,11 +30,12 @@ def by_scheduled_day(
     path: str,
     schema: StructType,
     retention: timedelta | None = DEFAULT_RETENTION,
+    catalog_name: str | None = None,
 ) -> VersionedTable:
     """A versioned table laid out by scheduled date, which is added if ``schema`` lacks it."""
     if SCHEDULED_DAY not in schema.names:
         schema = schemas.record(*schema, schemas.STAGED[SCHEDULED_DAY])
-    return VersionedTable(spark, path, schema, SCHEDULED_DAY, retention)
+    return VersionedTable(spark, path, schema, SCHEDULED_DAY, retention, catalog_name)
 
 
 def merge_into(
@@ -79,14 +80,18 @@ def merge_actions(before: DataFrame, after: DataFrame, touched: Collection[Day])
 
 
 class IncrementalMarts:
-    """The three marts under a folder, laid out and refreshed by scheduled date."""
+    """The three marts under a folder, laid out and refreshed by scheduled date.
+
+    With a catalog ``database``, SQL clients also find them there.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
+        def table(name: str, schema: StructType) -> VersionedTable:
+            full_name = database and f"{database}.{name}"
+            return by_scheduled_day(spark, f"{folder}/{name}", schema, catalog_name=full_name)
 
-    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.tables = {
-            name: by_scheduled_day(spark, f"{folder}/{name}", mart.schema)
-            for name, mart in MARTS.items()
-        }
+        self.tables = {name: table(name, mart.schema) for name, mart in MARTS.items()}
 
     def rebuild(self, staged: DataFrame) -> None:
         """Build all dates from the whole history of snapshots."""

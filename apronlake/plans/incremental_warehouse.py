@@ -21,7 +21,7 @@ from apronlake.schemas import DATE, LONG, TEXT, record
 from apronlake.sources.batches import BatchFolder
 from apronlake.sources.days import Day, on_days
 from apronlake.sources.lakes import Lake
-from apronlake.sources.tables import VersionedTable
+from apronlake.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +37,27 @@ DAILY_TALLY = record(
 
 
 class IncrementalWarehouse:
-    """The raw table, the marts and the check report under a folder, fed with new lake files."""
+    """The raw table, the marts and the check report under a folder, fed with new lake files.
 
-    def __init__(self, spark: SparkSession, folder: str, max_bad_lines: int | None = 0):
+    With a catalog ``database``, SQL clients also find the marts and the report there.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_bad_lines: int | None = 0,
+        database: str | None = None,
+    ):
         self.raw = raw_table(spark, f"{folder}/{RAW_TABLE_NAME}")
         self.bad_lines = BatchFolder(spark, f"{folder}/bad_lines", schemas.BAD_LINE)
-        self.marts = IncrementalMarts(spark, folder)
-        self.report = VersionedTable(spark, f"{folder}/check_report", schemas.CHECK_REPORT)
+        self.marts = IncrementalMarts(spark, folder, database)
+        self.report = VersionedTable(
+            spark,
+            f"{folder}/check_report",
+            schemas.CHECK_REPORT,
+            catalog_name=database and f"{database}.check_report",
+        )
         self._tallies = VersionedTable(spark, f"{folder}/check_tallies", DAILY_TALLY)
         self._max_bad_lines = max_bad_lines
 

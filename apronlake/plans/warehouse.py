@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from apronlake import schemas
 from apronlake.operators.checks import all_passed, check_report
@@ -21,14 +22,18 @@ from apronlake.plans.raw_load import RAW_TABLE_NAME, raw_table, reload_raw
 from apronlake.session import precomputed, run_together
 from apronlake.sources.lakes import Lake
 from apronlake.sources.scratch import checkpoint
-from apronlake.sources.tables import CatalogTable, FolderTable, Table, VersionedTable
+from apronlake.sources.tables import CatalogTable, FolderTable, Table
+from apronlake.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The stored tables of one airport, and the catalog ``database`` of its views, if any."""
+    """The stored tables of one airport, and the catalog ``database`` of its views, if any.
+
+    Marts and report are versioned, so they stay readable during a refresh.
+    """
 
     spark: SparkSession
     raw: Table
@@ -41,7 +46,7 @@ class Warehouse:
     def in_folder(
         cls, spark: SparkSession, folder: str, raw_name: str = RAW_TABLE_NAME
     ) -> "Warehouse":
-        """Tables under a folder. Marts and report are versioned, so they stay readable."""
+        """Tables under a folder, without a catalog."""
         return cls(
             spark,
             raw_table(spark, f"{folder}/{raw_name}"),
@@ -58,15 +63,18 @@ class Warehouse:
         cls, spark: SparkSession, database: str, raw_name: str = RAW_TABLE_NAME
     ) -> "Warehouse":
         """Tables and views of an existing catalog database, which SQL clients find by name."""
+        folder = spark.catalog.getDatabase(database).locationUri
+
+        def published(name: str, schema: StructType) -> Table:
+            location, full_name = f"{folder}/{name}", f"{database}.{name}"
+            return VersionedTable(spark, location, schema, catalog_name=full_name)
+
         return cls(
             spark,
             raw_table(spark, f"{database}.{raw_name}", CatalogTable),
             CatalogTable(spark, f"{database}.bad_lines", schemas.BAD_LINE),
-            {
-                name: CatalogTable(spark, f"{database}.{name}", mart.schema)
-                for name, mart in MARTS.items()
-            },
-            CatalogTable(spark, f"{database}.check_report", schemas.CHECK_REPORT),
+            {name: published(name, mart.schema) for name, mart in MARTS.items()},
+            published("check_report", schemas.CHECK_REPORT),
             database,
         )
 

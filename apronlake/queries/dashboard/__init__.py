@@ -6,7 +6,7 @@ from apronlake.operators import marts
 from apronlake.operators.models import MARTS
 from apronlake.sources.dataset import Dataset
 from apronlake.sources.scratch import scratch_folder
-from apronlake.sources.tables import VersionedTable
+from apronlake.sources.versions import VersionedTable
 
 
 def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -19,6 +19,10 @@ class Location:
         child._path, child.path = self._path.suffix(f"/{name}"), f"{self.path}/{name}"
         return child
 
+    def uri(self) -> str:
+        """The path in full, for readers with another working folder or default file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -26,6 +30,10 @@ class Location:
         """The bytes of a file, or of all files under a folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified(self) -> float:
+        """When it last changed, in seconds since the epoch."""
+        return self._files.getFileStatus(self._path).getModificationTime() / 1000
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of this folder's entries that match a glob; none if it is missing."""
         matches = self._files.globStatus((self / pattern)._path) or []

@@ -1,11 +1,8 @@
 """Stored tables with a declared schema, which can be replaced whole or day by day."""
 
-import json
-import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -14,9 +11,6 @@ from apronlake.session import session_settings
 from apronlake.sources.days import Day, day_folder, folder_day, on_days
 from apronlake.sources.files import Location
 
-# How long a reader may keep using a version of a table after it was replaced.
-DEFAULT_RETENTION = timedelta(hours=1)
-
 
 class Table(ABC):
     """A table at ``location``, partitioned by ``day_column`` and sorted by ``cluster_by``."""
@@ -135,97 +129,3 @@ class CatalogTable(Table):
         dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
         with session_settings(rows.sparkSession, dynamic):
             in_table_order.write.insertInto(self.location, overwrite=True)
-
-
-class VersionedTable(Table):
-    """Parquet folders behind a pointer, for tables that are read while or as they are rewritten.
-
-    A write goes to a new ``version=`` folder. It takes effect when a numbered file appears under
-    ``_current`` that says which version holds each day. Readers therefore see a change entirely
-    or not at all, a job may read the table that it is replacing, and a job that dies halfway
-    loses nothing. There must be one writer at a time.
-
-    A writer removes the versions that it wrote itself once they have been out of use for
-    ``retention``, or never if that is None. It leaves those of earlier processes alone.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType,
-        day_column: str | None = None,
-        retention: timedelta | None = DEFAULT_RETENTION,
-    ):
-        super().__init__(spark, location, schema, day_column)
-        self.retention = retention
-        self._root = Location(spark, location)
-        self._own_last_used: dict[str, float] = {}
-        self._own_in_use: set[str] = set()
-
-    def read(self) -> DataFrame:
-        _, versions = self._current()
-        return self._scan(versions)
-
-    def read_days(self, days: Collection[Day]) -> DataFrame:
-        _, versions = self._current()
-        return self._scan({day: versions[day] for day in self._day_folders(days) & versions.keys()})
-
-    def days(self) -> list[Day]:
-        """The days that have rows."""
-        _, versions = self._current()
-        return [folder_day(day) for day in sorted(versions)]
-
-    def replace(self, rows: DataFrame) -> None:
-        number, _ = self._current()
-        self._switch(number + 1, self._write_version(rows))
-
-    def replace_days(self, rows: DataFrame, emptying: Collection[Day] = ()) -> None:
-        """Replace the days that occur in ``rows``; the other days in ``emptying`` lose all rows."""
-        number, versions = self._current()
-        kept = {day: versions[day] for day in versions.keys() - self._day_folders(emptying)}
-        self._switch(number + 1, kept | self._write_version(rows))
-
-    def unused_versions(self) -> list[str]:
-        """Version folders that no longer hold any of the table, for housekeeping to remove."""
-        _, versions = self._current()
-        unused = set(self._root.names("version=*")) - set(versions.values())
-        return [f"{self._root.path}/{name}" for name in sorted(unused)]
-
-    def _current(self) -> tuple[int, dict[str, str]]:
-        """The number of the last change, and the version folder of each day folder since."""
-        pointers = (self._root / "_current").names("*.json")
-        if not pointers:
-            return 0, {}
-        versions = json.loads((self._root / f"_current/{pointers[-1]}").read_text())
-        return int(pointers[-1].removesuffix(".json")), versions
-
-    def _scan(self, versions: dict[str, str]) -> DataFrame:
-        return self._read_folders([f"{version}/{day}" for day, version in versions.items()])
-
-    def _write_version(self, rows: DataFrame) -> dict[str, str]:
-        version = f"version=v{uuid.uuid4().hex}"
-        folder = self._root / version
-        self._writer(rows).parquet(folder.path)
-        self._own_in_use.add(version)
-        days = folder.names(f"{self.day_column}=*") if self.day_column else [""]
-        return dict.fromkeys(days, version)
-
-    def _switch(self, number: int, versions: dict[str, str]) -> None:
-        pointer = f"_current/{number:012d}.json"
-        draft = self._root / f"_current/{uuid.uuid4().hex}.draft"
-        draft.create_text(json.dumps(versions, indent=0, sort_keys=True))
-        draft.move_to(self._root / pointer)
-        self._own_in_use.add(pointer)
-        self._expire_own(in_use={pointer, *versions.values()})
-
-    def _expire_own(self, in_use: set[str]) -> None:
-        if self.retention is None:
-            return
-        now = time.monotonic()
-        self._own_last_used |= dict.fromkeys(self._own_in_use - in_use, now)
-        self._own_in_use &= in_use
-        for name, last_used in list(self._own_last_used.items()):
-            if now - last_used >= self.retention.total_seconds():
-                (self._root / name).remove()
-                del self._own_last_used[name]

@@ -12,7 +12,7 @@ from apronlake.operators.frames import look_up, require
 from apronlake.plans.incremental import merge_into
 from apronlake.schemas import DATE, DOUBLE, FLIGHT_KEY, INSTANT, LONG, TEXT, record
 from apronlake.sources.days import Day, distinct_days
-from apronlake.sources.tables import VersionedTable
+from apronlake.sources.versions import VersionedTable
 from apronlake.streaming.live_tables import FLIGHT, LiveTable
 
 MAX_GAP = timedelta(minutes=30)

@@ -26,7 +26,7 @@ from apronlake.schemas import DATE, DOUBLE, FLAG, FLIGHT_KEY, INSTANT, LONG, TEX
 from apronlake.session import cached, precomputed, run_together
 from apronlake.sources.batches import BatchFolder
 from apronlake.sources.days import distinct_days
-from apronlake.sources.tables import VersionedTable
+from apronlake.sources.versions import VersionedTable
 from apronlake.streaming.runs import for_each_batch
 from apronlake.timings import COMMIT_INTERVAL
 

@@ -12,11 +12,14 @@ from apronlake.operators.messages import decode, parse_times
 from apronlake.operators.snapshots import clean
 from apronlake.plans.incremental import merge_into
 from apronlake.schemas import DATE, INSTANT, LONG, record
-from apronlake.session import cached
-from apronlake.sources.tables import VersionedTable
+from apronlake.session import cached, session_settings
+from apronlake.sources.versions import VersionedTable
 from apronlake.streaming.runs import for_each_batch
 from apronlake.timings import COMMIT_INTERVAL, REFRESH_INTERVAL
 
+# Only per-task totals are shuffled, and each shuffle partition commits a state store per batch.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
+
 
 class TopicHealth:
     """Counts messages, rejects, late snapshots and failed staging checks per window of broker time.
@@ -65,7 +68,8 @@ class TopicHealth:
             )
             .withColumn("window_date", utc_date("window_start"))
         )
-        return for_each_batch(windows, self._progress, interval, self._store, "update")
+        with session_settings(messages.sparkSession, _FEW_STATE_STORES):
+            return for_each_batch(windows, self._progress, interval, self._store, "update")
 
     def read(self) -> DataFrame:
         return self._windows.read().drop("window_date")

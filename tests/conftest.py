@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def database(spark) -> str:
+    """A new database of the session's in-memory catalog."""
+    name = f"airport_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return name
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample datasets."""

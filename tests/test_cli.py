@@ -20,7 +20,7 @@ def run(spark, tmp_path):
     return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()], spark)
 
 
-def test_the_jobs_meet_through_their_folders(spark, tmp_path, run):
+def test_the_jobs_meet_through_their_folders(spark, tmp_path, database, run):
     response = {"response_id": 1, "feed_id": 1, "polled_at": "2026-03-01T09:55:00"}
     response |= {"http_status": 200, "body": json.dumps({"arrivals": [LISTING]})}
     (tmp_path / "responses").mkdir()
@@ -30,12 +30,13 @@ def test_the_jobs_meet_through_their_folders(spark, tmp_path, run):
         "publish --responses @responses --format json --topic @topic --folder @publisher --once",
         "write-lake --topic @topic --lake @lake --once",
         "live arrivals --topic @topic --folder @live --once",
-        "follow-lake --lake @lake --folder @following --once",
+        f"follow-lake --lake @lake --folder @following --database {database} --once",
         "load-days --lake @lake --folder @days --once",
         "compact-lake --lake @lake --output @compact --quarantine @quarantine",
         "load-raw --lake @compact --warehouse @warehouse",
         "build-models --warehouse @warehouse",
         "check --warehouse @warehouse",
+        "list-unused --folder @warehouse",
         "republish --warehouse @warehouse --topic @topic",
     ]
     assert [run(command) for command in commands] == [0] * len(commands)
@@ -44,7 +45,7 @@ def test_the_jobs_meet_through_their_folders(spark, tmp_path, run):
     assert rows(mart, "flight_number", "ingested_at") == [("A 1", at("09:55"))]
     assert rows(LiveArrivals(spark, str(tmp_path / "live")).read()) == rows(mart)
     following = IncrementalWarehouse(spark, str(tmp_path / "following"))
-    assert rows(following.marts.tables["recent_arrivals"].read(), *mart.columns) == rows(mart)
+    assert rows(spark.table(f"{database}.recent_arrivals"), *mart.columns) == rows(mart)
     by_day = IncrementalLoad.in_folder(spark, str(tmp_path / "days"))
     assert rows(by_day.raw.read()) == rows(following.raw.read())
     assert rows(by_day.summary(), "row_count", "times_loaded") == [(1, 1)]

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from apronlake.schemas import BYTES, DATE, INSTANT, INT, LONG, TEXT, record
 from apronlake.sources.batches import BatchFolder
+from apronlake.sources.files import Location
 from apronlake.sources.scratch import scratch_folder, shared_folder
-from apronlake.sources.tables import CatalogTable, FolderTable, VersionedTable
+from apronlake.sources.tables import CatalogTable, FolderTable
 from apronlake.sources.topics import FolderTopic, kafka_messages
+from apronlake.sources.versions import VersionedTable, unused_paths
 from tests.support import at, data_files, frame, rows
 
 SCHEMA = record(day=DATE, value=LONG)
@@ -83,13 +85,55 @@ def test_a_day_of_a_versioned_table_can_be_emptied(spark, tmp_path, three_days):
 
 def test_a_writer_expires_only_its_own_unused_versions(spark, tmp_path, three_days):
     VersionedTable(spark, str(tmp_path), SCHEMA, "day").replace(three_days)
-    inherited = [str(folder) for folder in tmp_path.glob("version=*")]
+    inherited = [*tmp_path.glob("_current/*.json"), *tmp_path.glob("version=*")]
     table = VersionedTable(spark, str(tmp_path), SCHEMA, "day", retention=timedelta(0))
     table.replace(three_days)
     table.replace_days(frame(spark, [(FIRST, 4)], SCHEMA))
     table.replace_days(frame(spark, [(FIRST, 5)], SCHEMA))
     assert values(table.read()) == [2, 3, 5]
-    assert table.unused_versions() == inherited
+    assert unused_paths(Location(spark, str(tmp_path)), timedelta(0)) == list(map(str, inherited))
+
+
+def test_unused_paths_spare_recent_readers_and_a_running_write(spark, tmp_path, three_days):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, "day")
+    table.replace(three_days)
+    replaced = [*tmp_path.glob("_current/*.json"), *tmp_path.glob(f"version=*/day={FIRST}")]
+    table.replace_days(frame(spark, [(FIRST, 4)], SCHEMA))
+    (tmp_path / "version=running").mkdir()
+    assert unused_paths(Location(spark, str(tmp_path))) == []
+    assert unused_paths(Location(spark, str(tmp_path)), timedelta(0)) == list(map(str, replaced))
+
+
+@pytest.mark.parametrize("day_column", [None, "day"])
+def test_a_catalog_name_follows_the_table_under_a_reader(spark, tmp_path, three_days, day_column):
+    name, folder = f"t_{uuid.uuid4().hex}", str(tmp_path / "the team's table")
+    table = VersionedTable(spark, folder, SCHEMA, day_column, catalog_name=name)
+    table.replace(three_days)
+    being_read = data_files(tmp_path)
+    assert values(spark.table(name)) == [1, 2, 3]
+    table.replace(frame(spark, [(SECOND, 4), (None, 5)], SCHEMA))
+    assert set(rows(spark.newSession().table(name), "day", "value")) == {(SECOND, 4), (None, 5)}
+    table.replace(frame(spark, [(FIRST, 6)], SCHEMA))
+    assert values(spark.table(name)) == [6]
+    assert being_read.items() < data_files(tmp_path).items()
+
+
+def test_a_catalog_table_with_its_own_data_is_not_taken_over(spark, tmp_path, three_days):
+    owner = CatalogTable(spark, f"t_{uuid.uuid4().hex}", SCHEMA, "day")
+    owner.replace(three_days)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, "day", catalog_name=owner.location)
+    with pytest.raises(ValueError, match="is taken"):
+        table.replace(frame(spark, [], SCHEMA))
+    assert values(owner.read()) == [1, 2, 3]
+
+
+def test_appending_a_batch_again_completes_it_and_adds_nothing_twice(spark, tmp_path, three_days):
+    table = FolderTable(spark, str(tmp_path), SCHEMA, "day")
+    table.append(three_days.where("value = 1"), "a")
+    assert table.append(three_days, "a") == [str(FIRST), str(SECOND), None]
+    assert table.append(three_days.where("value = 3"), "b") == [None]
+    assert values(table.read()) == [1, 2, 3, 3]
+    assert values(table.read_days([None])) == [3, 3]
 
 
 def test_a_batch_is_appended_once_and_only_when_whole(spark, tmp_path, three_days):

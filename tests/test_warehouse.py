@@ -1,7 +1,5 @@
 """Full and incremental refreshes. The broken lines here are made up for the tests."""
 
-import uuid
-
 import pytest
 
 from apronlake import schemas
@@ -32,13 +30,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def database(spark):
-    name = f"airport_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name}")
-    return name
-
-
 @pytest.fixture(params=["folder", "database"])
 def warehouse(request, spark, tmp_path):
     if request.param == "folder":
@@ -55,7 +46,8 @@ def test_failed_checks_hold_nothing_back_but_a_refused_load_does(spark, warehous
     assert refresh(table_lake(spark, [payload()]), warehouse)
     assert not refresh(table_lake(spark, [payload(), payload(flight_number=None)]), warehouse)
     assert numbers(warehouse) == {"A 1", None}
-    assert spark.sql("SELECT * FROM latest_arrivals").count() == 2
+    prefix = f"{warehouse.database}." if warehouse.database else ""
+    assert spark.sql(f"SELECT * FROM {prefix}latest_arrivals").count() == 2
     with pytest.raises(LoadRefused):
         refresh(table_lake(spark, [payload(flight_number="B 2"), "{bad"]), warehouse)
     assert numbers(warehouse) == {"A 1", None}
