@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apronlake.functions.times import HOUR, SECOND, elapsed, period_start, utc_date
-from apronlake.operators.frames import require, union_all
+from apronlake.functions.times import DAY, HOUR, MINUTE, SECOND, elapsed, period_start, utc_date
+from apronlake.operators.frames import look_up, require, union_all
+from apronlake.operators.lake_lines import check_lines, is_good
 from apronlake.operators.polls import poll_failed
 from apronlake.operators.quantiles import quantile, rank_values
 from apronlake.operators.sequences import in_sequence
@@ -16,6 +17,9 @@ from apronlake.schemas import FLIGHT_KEY, SNAPSHOT_KEY
 from apronlake.sources.scratch import checkpoint
 from apronlake.timings import POLL_INTERVAL, REFRESH_INTERVAL
 
+# The watermarks whose effect ``lateness_losses`` shows by default.
+ALLOWED_LATENESS = (REFRESH_INTERVAL, HOUR, DAY)
+
 
 def poll_outages(polls: DataFrame, coverage: timedelta = POLL_INTERVAL) -> DataFrame:
     """The gaps between a feed's successful polls, each of which covers ``coverage`` either side.
@@ -90,6 +94,46 @@ def latest_with_copies(staged: DataFrame) -> DataFrame:
     return per_flight.select(*FLIGHT_KEY, "newest.*", "snapshots")
 
 
+def lateness_losses(
+    delivered: DataFrame, allowances: Sequence[timedelta] = ALLOWED_LATENESS
+) -> DataFrame:
+    """What a consumer would lose by dropping snapshots that reach the topic late.
+
+    A snapshot is late if its ``appended_at`` lies more than the allowance after its poll. A flight
+    is *missing* if all its snapshots are late, and *outdated* if a timely one takes the place of
+    its newest. All allowances share one aggregate per flight.
+    """
+    snapshot, lag = F.struct(*PRECEDENCE), elapsed("ingested_at", "appended_at", MINUTE)
+
+    def outcome(allowance: timedelta) -> Column:
+        late = (lag > allowance / MINUTE).eqNullSafe(True)
+        return F.struct(
+            F.lit(allowance / MINUTE).alias("allowed_minutes"),
+            F.count_if(late).alias("late_snapshots"),
+            (F.max(F.when(~late, snapshot)) != F.max(snapshot)).alias("outdated"),
+        )
+
+    outcomes = F.array(*map(outcome, allowances)).alias("outcomes")
+    per_flight = clean(delivered).groupBy(*FLIGHT_KEY).agg(outcomes).select(F.inline("outcomes"))
+    return per_flight.groupBy("allowed_minutes").agg(
+        F.sum("late_snapshots").alias("late_snapshots"),
+        F.count("*").alias("flights"),
+        F.count_if(F.isnull("outdated")).alias("missing_flights"),
+        F.count_if("outdated").alias("outdated_flights"),
+    )
+
+
+def stranded_lines(uncommitted: DataFrame, committed: DataFrame) -> DataFrame:
+    """The good lines of uncommitted files whose text is in no committed file.
+
+    Only digests of the committed lines are shuffled, and copies of a line are merged beforehand.
+    """
+    digest = F.unhex(F.sha2("line_text", 256)).alias("digest")
+    candidates = check_lines(uncommitted).where(is_good()).select(*uncommitted.columns, digest)
+    known = committed.select(digest).distinct()
+    return look_up(candidates, known, ["digest"], "left_anti").drop("digest")
+
+
 def layer_reconciliation(topic: DataFrame, lake: DataFrame, raw: DataFrame) -> DataFrame:
     """Per ingestion day, the snapshots that each layer lacks or has in excess of the one before."""
     layers = {"topic": clean(topic), "lake": clean(lake), "raw": clean(raw)}

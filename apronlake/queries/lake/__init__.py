@@ -89,6 +89,12 @@ def lake_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_audits.lake_freshness(_good_lines(spark, data_dir))
 
 
+def stranded_lake_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good lines that only uncommitted files hold, and that clearing those away would lose."""
+    lake = Dataset(spark, data_dir).lake()
+    return delivery_audits.stranded_lines(lake.uncommitted_lines(), lake.lines())
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots lost or multiplied between topic, lake and raw table, day by day."""
     return delivery_audits.layer_reconciliation(

@@ -44,6 +44,12 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_audits.message_schema_drift(messages.decode(_messages(spark, data_dir)))
 
 
+def late_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights that would be missing or outdated if late snapshots were dropped."""
+    accepted = messages.decode(_messages(spark, data_dir)).where("accepted")
+    return delivery_audits.lateness_losses(messages.parse_times(accepted))
+
+
 def republish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the raw table's snapshots to a new topic, and read them back with their payloads."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))

@@ -48,6 +48,10 @@ class TableLake:
     def number_lines(self, picked: DataFrame, lines: DataFrame) -> DataFrame:
         return picked
 
+    def uncommitted_lines(self) -> DataFrame:
+        """The lines of files that were abandoned or are still open."""
+        return self.all_lines.join(self.commits, "file_id", "left_anti")
+
     def increments(self, cutoffs: Sequence[datetime]) -> list["TableLake"]:
         """Split by commit time: the files before each cutoff in turn, and then the rest."""
         parts = []

@@ -17,7 +17,7 @@ LAZY_QUERIES = """
     snapshot_key_repeats business_rule_audit airline_punctuality delay_cube weekday_hour_profile
     frequent_delayed_routes arrival_congestion arrivals_board_as_of flight_state_history
     status_transitions estimate_accuracy unfinished_flights flight_delay_streaks
-    hourly_delay_forecast
+    hourly_delay_forecast late_snapshots stranded_lake_lines
 """.split()
 
 
@@ -55,6 +55,12 @@ def test_a_filter_on_decoded_messages_does_not_parse_them_again(plan):
     assert plan("topic_snapshots").count("from_json(StructField(flight_number") == 1
 
 
+@pytest.mark.parametrize("name", ["quality_report", "not_null_failures"])
+def test_the_four_models_past_staging_share_one_ranking_of_history(spark, messy_dir, name):
+    executed = executed_plan(QUERIES[name](spark, messy_dir))
+    assert len(re.findall("WindowGroupLimit.*Partial", executed)) == 1
+
+
 def test_scans_read_only_what_is_needed(plan):
     assert "ReadSchema: struct<status_bucket:string>" in plan("accepted_values_failures")
     assert "LessThan(scheduled_arrival_utc" in plan("hourly_delay_forecast")

@@ -1,13 +1,14 @@
 """Staging, the latest state, the marts and the checks, on a worked example."""
 
 import random
+from datetime import datetime
 
 import pytest
 
 from apronlake import schemas
 from apronlake.operators import checks, marts
 from apronlake.operators.models import MARTS, define_models
-from apronlake.operators.snapshots import PRECEDENCE, latest, stage
+from apronlake.operators.snapshots import CALENDAR, PRECEDENCE, latest, stage
 from apronlake.sources.dataset import Dataset
 from tests.support import assert_same_rows, at, dicts, frame, rows, snapshot
 
@@ -47,6 +48,12 @@ def test_the_newest_snapshot_wins_whole(flights):
     ]
 
 
+def test_calendar_fields_are_utc_also_before_the_epoch(spark):
+    instants = [at("00:00"), at("23:59:59.999999"), datetime(1969, 12, 31, 23, 59, 59, 999999)]
+    raw = frame(spark, [snapshot(scheduled_arrival_utc=t, ingested_at=t) for t in instants])
+    assert rows(stage(raw), *CALENDAR) == [(t.date(), t.date(), t.hour) for t in instants]
+
+
 def test_marts_group_by_the_exact_schedule(flights):
     assert sorted(rows(marts.delay_distribution(flights))) == [
         (at("10:00"), "OR01", "Origin 1", 3, 1, 7.5, 20.0),
