@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apronlake.functions.delays import flight_counts
-from apronlake.functions.times import micros
+from apronlake.functions.times import MICROSECOND
 from apronlake.operators.frames import look_up, require
-from apronlake.operators.skew import in_overlapping_slices
+from apronlake.operators.running import totals_up_to
+from apronlake.operators.skew import by_second, in_overlapping_periods
 from apronlake.schemas import FLIGHT_KEY
 
 _SCHEDULE = "scheduled_arrival_utc"
@@ -25,29 +26,25 @@ def arrival_congestion(
     scheduled up to ``prior`` earlier, and ``prior_delayed_flights`` are the delayed among them.
 
     No flights are paired. They are counted per scheduled instant, and the count for a range is
-    the difference of two running totals within a slice of time.
+    the difference of two running totals within a period of a few hours.
     """
     operating = require(flights, _SCHEDULE).where(~F.col("status").eqNullSafe("cancelled"))
     instants = operating.groupBy(_SCHEDULE).agg(*flight_counts())
-    timeline = Window.partitionBy("slice").orderBy(F.unix_micros(_SCHEDULE))
-
-    def between(count: str, first: int, last: int) -> Column:
-        through_last, before_first = (
-            F.sum(count).over(timeline.rangeBetween(Window.unboundedPreceding, end))
-            for end in (last, first - 1)
-        )
-        return F.coalesce(through_last, F.lit(0)) - F.coalesce(before_first, F.lit(0))
-
     reach = max(nearby, prior)
-    traffic = in_overlapping_slices(instants, _SCHEDULE, reach, 4 * reach).select(
+    periods = in_overlapping_periods(instants, _SCHEDULE, reach, 4 * reach)
+    totals = {
+        "through_nearby": ("total_flights", nearby),
+        "before_nearby": ("total_flights", -nearby - MICROSECOND),
+        "before_now": ("total_flights", -MICROSECOND),
+        "before_prior": ("total_flights", -prior - MICROSECOND),
+        "delayed_before_now": ("delayed_flights", -MICROSECOND),
+        "delayed_before_prior": ("delayed_flights", -prior - MICROSECOND),
+    }
+    counted = totals_up_to(periods, ["period"], _SCHEDULE, totals, by_second)
+    traffic = counted.where("at_home").selectExpr(
         _SCHEDULE,
-        "at_home",
-        (between("total_flights", -micros(nearby), micros(nearby)) - 1).alias("nearby_flights"),
-        between("total_flights", -micros(prior), -1).alias("prior_flights"),
-        between("delayed_flights", -micros(prior), -1).alias("prior_delayed_flights"),
-    )
-    return look_up(
-        operating.select(*FLIGHT_KEY, "delay_minutes"),
-        traffic.where("at_home").drop("at_home"),
-        [_SCHEDULE],
+        "through_nearby - before_nearby - 1 AS nearby_flights",
+        "before_now - before_prior AS prior_flights",
+        "delayed_before_now - delayed_before_prior AS prior_delayed_flights",
     )
+    return look_up(operating.select(*FLIGHT_KEY, "delay_minutes"), traffic, [_SCHEDULE])

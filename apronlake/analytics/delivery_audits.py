@@ -34,7 +34,7 @@ def poll_outages(polls: DataFrame, coverage: timedelta = POLL_INTERVAL) -> DataF
         "polled_at",
         F.col("ok"),
         starts_run=lambda _previous, succeeded: succeeded,
-    )
+    ).withColumnRenamed("state", "ok")
     gaps = steps.groupBy("feed_id", "run_no").agg(
         F.max(F.when(F.col("ok"), F.col("polled_at"))).alias("last_success_at"),
         F.max_by("next_at", "polled_at").alias("next_success_at"),

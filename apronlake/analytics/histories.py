@@ -48,7 +48,7 @@ def state_history(staged: DataFrame) -> DataFrame:
     """One row per version of each flight's state, with the period in which it held."""
     steps = _poll_by_poll(staged, F.struct(*_VERSIONED))
     version = [*FLIGHT_KEY, F.col("run_no").cast("int").alias("version_no")]
-    return steps.groupBy(*version, *_VERSIONED).agg(
+    return steps.select("*", "state.*").groupBy(*version, *_VERSIONED).agg(
         F.min("ingested_at").alias("valid_from"),
         F.max_by("next_at", "ingested_at").alias("valid_to"),
         F.count("*").alias("observations"),
@@ -58,7 +58,7 @@ def state_history(staged: DataFrame) -> DataFrame:
 def status_transitions(staged: DataFrame) -> DataFrame:
     """How often flights go from one status to another, or stay, between consecutive polls."""
     steps = require(_poll_by_poll(staged, F.col("status")), "previous")
-    move = [F.col("previous.state").alias("from_status"), F.col("status").alias("to_status")]
+    move = [F.col("previous.state").alias("from_status"), F.col("state").alias("to_status")]
     per_flight = steps.groupBy(*move, *FLIGHT_KEY).agg(
         F.count("*").alias("transitions"),
         F.sum(elapsed("previous.at", "ingested_at", MINUTE)).alias("gap_minutes"),
@@ -133,13 +133,19 @@ def delay_streaks(flights: DataFrame, min_flights: int = 3) -> DataFrame:
     """The runs in which a flight number was delayed at least ``min_flights`` times in a row."""
     number, schedule = FLIGHT_KEY
     numbered = require(flights, schedule).where(F.col(number) != "")
-    outcomes = numbered.select(*FLIGHT_KEY, "delay_minutes", is_delayed().alias("delayed"))
-    steps = in_sequence(checkpoint(outcomes), [number], schedule, F.col("delayed"))
+    outcome = F.struct(is_delayed().alias("delayed"), "delay_minutes").alias("outcome")
+    steps = in_sequence(
+        checkpoint(numbered.select(*FLIGHT_KEY, outcome)),
+        [number],
+        schedule,
+        F.col("outcome"),
+        starts_run=lambda previous, current: previous["delayed"] != current["delayed"],
+    )
     runs = steps.groupBy(number, "run_no").agg(
         F.min(schedule).alias("first_scheduled_utc"),
         F.max(schedule).alias("last_scheduled_utc"),
-        F.count_if("delayed").alias("flights"),
-        F.max("delay_minutes").alias("max_delay_minutes"),
+        F.count_if("state.delayed").alias("flights"),
+        F.max("state.delay_minutes").alias("max_delay_minutes"),
         F.bool_or(F.isnull("next_at")).alias("ongoing"),
     )
     return runs.where(F.col("flights") >= min_flights).drop("run_no")

@@ -6,35 +6,43 @@ with a nearby schedule that first appeared soonest after it was last seen.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apronlake.functions.times import DAY, MINUTE, elapsed, micros
+from apronlake.functions.times import MICROSECOND, MINUTE, elapsed
 from apronlake.operators.frames import require
 from apronlake.operators.graphs import follow_chains
-from apronlake.operators.skew import in_overlapping_slices
+from apronlake.operators.running import running, totals_up_to
+from apronlake.operators.skew import SLICE_ROWS, Slicer, with_hot_keys_sliced
 from apronlake.schemas import FLIGHT_KEY, SNAPSHOT_KEY
+from apronlake.session import cached
 
 MAX_SHIFT = timedelta(minutes=180)
 
 _NUMBER, _SCHEDULE = FLIGHT_KEY
-_NEIGHBOURHOOD = (_NUMBER, "slice")
 
 
-def rescheduled_flights(staged: DataFrame, max_shift: timedelta = MAX_SHIFT) -> DataFrame:
+def rescheduled_flights(
+    staged: DataFrame, max_shift: timedelta = MAX_SHIFT, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Each listing that has a successor, with its next and final schedule and the moves between."""
+
+    def link(part: DataFrame, slicer: Slicer | None) -> DataFrame:
+        return _successors(_with_neighbours(part, max_shift, slicer), slicer).select(
+            F.struct(_NUMBER, _SCHEDULE).alias("node"),
+            F.struct(_NUMBER, F.col("next_scheduled_utc").alias(_SCHEDULE)).alias("successor"),
+        )
+
     listings = (
         require(staged, *SNAPSHOT_KEY)
         .where(F.col(_NUMBER) != "")
         .groupBy(*FLIGHT_KEY)
         .agg(F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"))
     )
-    links = _successors(_with_neighbours(listings, max_shift)).select(
-        F.struct(_NUMBER, _SCHEDULE).alias("node"),
-        F.struct(_NUMBER, F.col("next_scheduled_utc").alias(_SCHEDULE)).alias("successor"),
-    )
+    with cached(listings):
+        chains = follow_chains(with_hot_keys_sliced(listings, [_NUMBER], link, slice_rows))
     final = F.col("end")[_SCHEDULE]
-    return follow_chains(links).select(
+    return chains.select(
         "node.*",
         F.col("successor")[_SCHEDULE].alias("next_scheduled_utc"),
         final.alias("final_scheduled_utc"),
@@ -43,27 +51,26 @@ def rescheduled_flights(staged: DataFrame, max_shift: timedelta = MAX_SHIFT) ->
     )
 
 
-def _with_neighbours(listings: DataFrame, max_shift: timedelta) -> DataFrame:
-    """Number each day's listings by schedule, so that those nearby are a range of positions.
+def _with_neighbours(listings: DataFrame, max_shift: timedelta, slicer: Slicer | None) -> DataFrame:
+    """Number each flight number's listings by schedule, so that those nearby are a range.
 
-    The range runs from ``low`` until just before ``high``. Most listings are alone in theirs and
-    are dropped here.
+    The range of positions runs from ``low`` until just before ``high``. Most listings are alone in
+    theirs and are dropped here. No range that holds a listing is longer than its ``span``.
     """
-    by_schedule = Window.partitionBy(*_NEIGHBOURHOOD).orderBy(F.unix_micros(_SCHEDULE))
-
-    def listings_up_to(offset: int) -> Column:
-        return F.count("*").over(by_schedule.rangeBetween(Window.unboundedPreceding, offset))
-
-    positions = {
-        "position": listings_up_to(-1),
-        "low": listings_up_to(-micros(max_shift) - 1),
-        "high": listings_up_to(micros(max_shift)),
+    offsets = {
+        "position": -MICROSECOND,
+        "low": -max_shift - MICROSECOND,
+        "high": max_shift,
+        "lowest": -2 * max_shift - MICROSECOND,
+        "highest": 2 * max_shift,
     }
-    numbered = in_overlapping_slices(listings, _SCHEDULE, max_shift, DAY).withColumns(positions)
-    return numbered.where(F.col("high") - F.col("low") > 1)
+    totals = {name: ("listings", offset) for name, offset in offsets.items()}
+    counted = listings.withColumn("listings", F.lit(1))
+    numbered = totals_up_to(counted, [_NUMBER], _SCHEDULE, totals, slicer)
+    return numbered.where("high - low > 1").withColumn("span", F.expr("highest - lowest"))
 
 
-def _successors(listings: DataFrame) -> DataFrame:
+def _successors(listings: DataFrame, slicer: Slicer | None) -> DataFrame:
     """Find each listing's successor without comparing it to every neighbour.
 
     Positions are grouped into aligned blocks of 1, 2, 4 and so on, and any range is covered by at
@@ -72,37 +79,29 @@ def _successors(listings: DataFrame) -> DataFrame:
     range. Going back in time through a block, the best offer so far answers each question. That
     takes ``n log n`` rows for ``n`` listings close together, where pairs would take ``n * n``.
     """
-    low, high = F.col("low"), F.col("high")
-
-    # No block of a cover is longer than the longest range.
-    span = F.max(high - low).over(Window.partitionBy(*_NEIGHBOURHOOD))
-    levels = listings.withColumn("span", span).withColumn(
-        "level", F.explode(F.sequence(F.lit(0), F.length(F.bin("span")) - 1))
-    )
-
+    level = F.explode(F.sequence(F.lit(0), F.length(F.bin("span")) - 1))
     size = F.pow(2, "level")
-    first, end = F.ceil(low / size), F.floor(high / size)
-    may_ask = F.col("at_home") & (first < end)
+    first, end = F.ceil(F.col("low") / size), F.floor(F.col("high") / size)
 
     def event(block: Column, asks: bool) -> Column:
         at = F.col("last_seen" if asks else "first_seen")
         return F.struct(block.alias("block"), at.alias("at"), F.lit(asks).alias("asks"))
 
-    events = F.array(
+    own_events = F.array(
         event(F.floor(F.col("position") / size), asks=False),
-        F.when(may_ask & (first % 2 == 1), event(first, asks=True)),
-        F.when(may_ask & (end % 2 == 1), event(end - 1, asks=True)),
+        F.when((first < end) & (first % 2 == 1), event(first, asks=True)),
+        F.when((first < end) & (end % 2 == 1), event(end - 1, asks=True)),
     )
-    back_in_time = (
-        Window.partitionBy(*_NEIGHBOURHOOD, "level", "block")
-        .orderBy(F.desc("at"), F.desc("asks"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = (
+        listings.withColumn("level", level)
+        .select(*FLIGHT_KEY, "level", F.inline(own_events))
+        .where("block IS NOT NULL")
+        .withColumn("best", F.when(~F.col("asks"), F.struct("at", _SCHEDULE)))
     )
-    offer = F.when(~F.col("asks"), F.struct("at", _SCHEDULE))
+    back_in_time = [F.desc("at"), F.desc("asks"), _SCHEDULE]
     return (
-        levels.select(*_NEIGHBOURHOOD, _SCHEDULE, "level", F.inline(F.array_compact(events)))
-        .withColumn("best", F.min(offer).over(back_in_time))
-        .where(F.col("asks") & F.col("best").isNotNull())
-        .groupBy(*_NEIGHBOURHOOD, _SCHEDULE)
+        running(events, [_NUMBER, "level", "block"], back_in_time, F.min, ["best"], slicer)
+        .where("asks AND best IS NOT NULL")
+        .groupBy(*FLIGHT_KEY)
         .agg(F.min("best")[_SCHEDULE].alias("next_scheduled_utc"))
     )

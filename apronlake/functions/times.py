@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -26,7 +27,7 @@ _MICROSECOND_WIDTH = len("yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 def micros(length: timedelta) -> int:
     """The length of a period in microseconds."""
-    return length // timedelta(microseconds=1)
+    return length // MICROSECOND
 
 
 def period_number(instant: Column | str, length: timedelta) -> Column:

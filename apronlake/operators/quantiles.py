@@ -9,45 +9,32 @@ counted, ranked piecewise, and picked by rank in an ordinary aggregate::
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronlake.operators.frames import look_up
+from apronlake.operators.running import running
+from apronlake.operators.skew import SLICE_ROWS, Slicer, with_hot_keys_sliced
+from apronlake.sources.scratch import checkpoint
 
-# Bins are about 0.4% of their values wide, so all doubles together fill under 400,000 of them.
-_BINS_PER_E_FOLD = 256
 
-
-def rank_values(counts: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+def rank_values(
+    counts: DataFrame, keys: Sequence[str], value: str, count: str, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Add the ranks that each value holds in its group: ``rank_from`` up to ``rank_until``.
 
     ``counts`` has one row per group and finite value, and says in ``count`` how often it occurs.
-    A row with a count of 0 holds no rank, and its value may be null. Values are sorted within
-    narrow bins; across a whole group, only the bins' totals are.
+    A row with a count of 0 holds no rank, and its value may be null.
     """
-    magnitude = F.floor(F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
-    binned = counts.withColumn("_bin", F.signum(value).cast("long") * magnitude)
-    bin_key = [*keys, "_bin"]
-
-    bins_up_to = Window.partitionBy(*keys).orderBy("_bin")
-    offsets = (
-        binned.groupBy(*bin_key)
-        .agg(F.sum(count).alias("size"))
-        .select(
-            *bin_key,
-            (F.sum("size").over(bins_up_to) - F.col("size")).alias("_offset"),
-            F.sum("size").over(Window.partitionBy(*keys)).alias("group_size"),
-        )
-    )
-
-    values_up_to = Window.partitionBy(*bin_key).orderBy(value)
-    rank_until = F.col("_offset") + F.sum(count).over(values_up_to)
-    return look_up(binned, offsets, bin_key).select(
-        *counts.columns,
-        (rank_until - F.col(count)).alias("rank_from"),
-        rank_until.alias("rank_until"),
-        "group_size",
-    )
+
+    def rank(part: DataFrame, slicer: Slicer | None) -> DataFrame:
+        own = part.withColumn("rank_until", F.col(count))
+        ranked = running(own, keys, [value], F.sum, ["rank_until"], slicer)
+        return ranked.withColumn("rank_from", F.col("rank_until") - F.col(count))
+
+    counts = checkpoint(counts)
+    sizes = counts.groupBy(*keys).agg(F.sum(count).alias("group_size"))
+    return look_up(with_hot_keys_sliced(counts, keys, rank, slice_rows), sizes, keys)
 
 
 def quantile(value: str, fraction: float) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apronlake.operators.frames import first_per
-from apronlake.operators.skew import SLICE_ROWS, split_hot_keys
+from apronlake.operators.skew import SLICE_ROWS, Slicer, with_hot_keys_sliced
 
 RunRule = Callable[[Column, Column], Column]
 
@@ -25,7 +25,7 @@ def in_sequence(
     tie_break: Sequence[str] = (),
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Relate each row to its neighbours in time within its key. The added columns:
+    """Each key's ``state`` at each time, related to its neighbours in time by these columns:
 
     * ``previous``: the ``at`` (time) and ``state`` of the row before, null for the first;
     * ``next_at``: the time of the row after, null for the last;
@@ -34,23 +34,26 @@ def in_sequence(
     Keys and times must not be null. If a key can have several rows at one time, give a
     ``tie_break`` order as SQL sort terms; only the first in that order is kept.
 
-    Ordinary keys take one shuffle and one window. Hot keys are ordered in slices, which spread
-    over the cluster and are then stitched together. ``rows`` are read more than once.
+    Ordinary keys take one shuffle and one sort. Hot keys are ordered in slices, which spread over
+    the cluster and are then stitched together. ``rows`` are read more than once.
     """
-    columns = [*rows.columns, "previous", "next_at", "run_no"]
-    step = F.struct(F.col(time).alias("at"), state.alias("state"))
-    ordinary, hot = split_hot_keys(rows, keys, time, slice_rows)
 
-    if tie_break:
-        ordinary = _first_at_each_time(ordinary, keys, time, tie_break)
-    linked = _link(ordinary.withColumn("_step", step), keys, time, starts_run).select(*columns)
-    if hot is None:
-        return linked
+    def relate(part: DataFrame, slicer: Slicer | None) -> DataFrame:
+        if tie_break and slicer:
+            part = first_per(part, [*keys, time], tie_break)
+        elif tie_break:
+            part = _first_at_each_time(part, keys, time, tie_break)
+        steps = part.select(*keys, time, state.alias("state"))
+        if slicer is None:
+            return _link(steps, keys, time, starts_run)
+        slices = _link(slicer(steps, keys, [time]), [*keys, "slice"], time, starts_run)
+        return _stitch(slices, keys, time, starts_run)
 
-    if tie_break:
-        hot = first_per(hot, [*keys, time], tie_break)
-    slices = _link(hot.withColumn("_step", step), [*keys, "slice"], time, starts_run)
-    return linked.unionByName(_stitch(slices, keys, starts_run).select(*columns))
+    return with_hot_keys_sliced(rows, keys, relate, slice_rows)
+
+
+def _step(time: str) -> Column:
+    return F.struct(F.col(time).alias("at"), "state")
 
 
 def _first_at_each_time(
@@ -66,21 +69,21 @@ def _link(steps: DataFrame, group: Sequence[str], time: str, starts_run: RunRule
     """Add the columns as if each group were a whole history."""
     in_order = Window.partitionBy(*group).orderBy(time)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens_run = F.isnull("previous") | starts_run(F.col("previous.state"), F.col("_step.state"))
+    opens_run = F.isnull("previous") | starts_run(F.col("previous.state"), F.col("state"))
     return steps.withColumns(
-        {"previous": F.lag("_step").over(in_order), "next_at": F.lead(time).over(in_order)}
+        {"previous": F.lag(_step(time)).over(in_order), "next_at": F.lead(time).over(in_order)}
     ).withColumn("run_no", F.count_if(opens_run).over(so_far))
 
 
-def _stitch(slices: DataFrame, keys: Sequence[str], starts_run: RunRule) -> DataFrame:
+def _stitch(slices: DataFrame, keys: Sequence[str], time: str, starts_run: RunRule) -> DataFrame:
     """Tell each slice what precedes and follows it. Only one summary per slice is put in order."""
     slice_key = [*keys, "slice"]
     summaries = (
         slices.where(F.isnull("previous") | F.isnull("next_at"))
         .groupBy(*slice_key)
         .agg(
-            F.min("_step").alias("first"),
-            F.max("_step").alias("last"),
+            F.min(_step(time)).alias("first"),
+            F.max(_step(time)).alias("last"),
             F.max("run_no").alias("runs"),
         )
     )
@@ -93,10 +96,9 @@ def _stitch(slices: DataFrame, keys: Sequence[str], starts_run: RunRule) -> Data
         F.lead("first.at").over(across).alias("_after"),
         (runs_to_end - F.col("runs")).alias("_earlier_runs"),
     )
-    return slices.join(seams, slice_key).withColumns(
-        {
-            "previous": F.coalesce("previous", "_before"),
-            "next_at": F.coalesce("next_at", "_after"),
-            "run_no": F.col("_earlier_runs") + F.col("run_no"),
-        }
-    )
+    stitched = {
+        "previous": F.coalesce("previous", "_before"),
+        "next_at": F.coalesce("next_at", "_after"),
+        "run_no": F.col("_earlier_runs") + F.col("run_no"),
+    }
+    return slices.join(seams, slice_key).withColumns(stitched).select(*slices.drop("slice").columns)

@@ -1,58 +1,79 @@
-"""Finding the keys that hold too many rows for one task, and cutting them into slices of time."""
+"""Finding the keys that hold too many rows for one task, and cutting their rows into slices.
 
-from collections.abc import Sequence
+A window sorts all rows of a key in one task. The operators that need order therefore take an
+optional *slicer*, with which they work on stretches of a key's rows in parallel.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import timedelta
-from math import ceil
 
-from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apronlake.functions.times import period_number, shifted
+from apronlake.functions.times import SECOND, period_number, shifted
+from apronlake.sources.scratch import checkpoint
+
+Order = Sequence[Column | str]
+
+# Given rows, their keys and an order, adds a ``slice`` that never falls along a key's order.
+Slicer = Callable[[DataFrame, Sequence[str], Order], DataFrame]
 
 # Up to this many rows, a key is not worth splitting.
 SLICE_ROWS = 50_000
 
 # Rows are counted per bucket of their key's hash, so the counts stay few however many keys there
-# are. A large bucket is hot if it holds over one in _MAX_SLICES of the rows in large buckets, so
-# evenly spread data of any size has none.
+# are. A large bucket is hot if it holds over one in _MAX_HOT_BUCKETS of the rows in large buckets.
 _BUCKETS = 16_384
-_MAX_SLICES = 4_096
+_MAX_HOT_BUCKETS = 4_096
+
+
+def with_hot_keys_sliced(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame, Slicer | None], DataFrame],
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """Apply ``compute`` to the ordinary keys without a slicer, and to any hot keys with one."""
+    ordinary, hot = split_hot_keys(rows, keys, slice_rows)
+    result = compute(ordinary, None)
+    return result if hot is None else result.unionByName(compute(hot, in_even_slices))
 
 
 def split_hot_keys(
-    rows: DataFrame, keys: Sequence[str], time: str, slice_rows: int = SLICE_ROWS
+    rows: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of ordinary keys from those of hot keys, if there are any.
-
-    Hot rows get a ``slice`` that rises with ``time``. The cuts are quantiles of those rows, so the
-    slices are even whether a key's rows span a year or a minute. Measuring costs a pass over the
-    key columns, and one more if a key is hot.
-    """
+    """The rows of ordinary keys, and those of hot keys if any. Costs a pass over the keys."""
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
     large = dict(rows.groupBy(bucket).count().where(F.col("count") > slice_rows).collect())
-    limit = sum(large.values()) / _MAX_SLICES
-    hot_sizes = {number: size for number, size in large.items() if size > limit}
-    if not hot_sizes:
+    limit = sum(large.values()) / _MAX_HOT_BUCKETS
+    hot_buckets = [number for number, size in large.items() if size > limit]
+    if not hot_buckets:
         return rows, None
+    return rows.where(~bucket.isin(hot_buckets)), rows.where(bucket.isin(hot_buckets))
+
+
+def in_even_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """A slicer whose slices are equally large, however the rows bunch along the order.
+
+    Spark samples the cuts anew for every reader, so they are fixed by a checkpoint.
+    """
+    ranges = rows.repartitionByRange(*keys, *order)
+    return checkpoint(ranges.withColumn("slice", F.spark_partition_id()))
+
 
-    is_hot = bucket.isin(list(hot_sizes))
-    hot = rows.where(is_hot).withColumn("_micros", F.unix_micros(time))
-    slices = min(ceil(sum(hot_sizes.values()) / slice_rows), _MAX_SLICES)
-    slicer = QuantileDiscretizer(
-        inputCol="_micros", outputCol="slice", numBuckets=slices, relativeError=0.25 / slices
-    )
-    return rows.where(~is_hot), slicer.fit(hot).transform(hot).drop("_micros")
+def by_second(rows: DataFrame, _keys: Sequence[str], order: Order) -> DataFrame:
+    """A slicer for totals per instant. It need not measure: a second has a million instants."""
+    return rows.withColumn("slice", period_number(order[0], SECOND))
 
 
-def in_overlapping_slices(
-    rows: DataFrame, time: str, reach: timedelta, slice_length: timedelta
+def in_overlapping_periods(
+    rows: DataFrame, time: str, reach: timedelta, length: timedelta
 ) -> DataFrame:
-    """Copy each row into every ``slice`` of time within ``reach``; it is ``at_home`` in one.
+    """Copy each row into every ``period`` of time within ``reach``; it is ``at_home`` in one.
 
-    A range window over a slice then sees, for each row at home, all that one over the whole
-    timeline would see within that reach, but the slices are processed in parallel.
+    A range window over a period then sees, for each row at home, all that one over the whole
+    timeline would see within that reach, but the periods are processed in parallel.
     """
-    first, last = (period_number(shifted(time, by), slice_length) for by in (-reach, reach))
-    copies = rows.withColumn("slice", F.explode(F.sequence(first, last)))
-    return copies.withColumn("at_home", F.col("slice") == period_number(time, slice_length))
+    first, last = (period_number(shifted(time, by), length) for by in (-reach, reach))
+    copies = rows.withColumn("period", F.explode(F.sequence(first, last)))
+    return copies.withColumn("at_home", F.col("period") == period_number(time, length))

@@ -14,13 +14,27 @@ from apronlake.analytics.reschedules import rescheduled_flights
 from apronlake.operators.graphs import connected_components, follow_chains
 from apronlake.operators.quantiles import quantile, rank_values
 from apronlake.operators.sequences import in_sequence
-from apronlake.operators.skew import SLICE_ROWS, split_hot_keys
+from apronlake.operators.skew import SLICE_ROWS, in_even_slices, split_hot_keys
 from apronlake.schemas import DOUBLE, INSTANT, LONG, TEXT, record
+from apronlake.session import session_settings
 from apronlake.sources.dataset import Dataset
 from tests.support import START, assert_matches_sql, assert_same_rows, frame, land, rows, snapshot
 
 
-@pytest.mark.parametrize("slice_rows", [1, 45, 100_000])
+@pytest.fixture(autouse=True)
+def slices(request, spark):
+    """Cut even these tiny inputs into many slices, which Spark would otherwise merge into one."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(getattr(request, "param", 10)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.mark.parametrize(
+    ("slice_rows", "slices"), [(0, 306), (45, 7), (100_000, 7)], indirect=["slices"]
+)
 def test_sequences_do_not_depend_on_the_slice_size(spark, slice_rows):
     rng = random.Random(3)
     steps = sorted(
@@ -41,7 +55,7 @@ def test_sequences_do_not_depend_on_the_slice_size(spark, slice_rows):
         "time",
         F.col("value"),
         slice_rows=slice_rows,
-    ).select("key", "time", "value", "previous.*", "next_at", "run_no")
+    ).selectExpr("key", "time", "state AS value", "previous.*", "next_at", "run_no")
     assert_same_rows(rows(found), expected)
 
 
@@ -50,11 +64,12 @@ def test_a_hot_key_is_cut_evenly_however_its_rows_bunch_in_time(spark):
     trickle = [("hot", START + timedelta(days=n)) for n in range(1, 101)]
     others = [(f"key {n}", START) for n in range(20)]
     steps = frame(spark, burst + trickle + others, record(key=TEXT, time=INSTANT))
-    ordinary, hot = split_hot_keys(steps, ["key"], "time", slice_rows=100)
+    ordinary, hot = split_hot_keys(steps, ["key"], slice_rows=100)
     assert_same_rows(rows(ordinary), others)
-    sizes = [size for _, size in rows(hot.groupBy("slice").count())]
+    sliced = in_even_slices(hot, ["key"], ["time"])
+    sizes = [size for _, size in rows(sliced.groupBy("slice").count())]
     assert sum(sizes) == 1000 and max(sizes) <= 150
-    assert split_hot_keys(steps, ["key"], "time", slice_rows=1000)[1] is None
+    assert split_hot_keys(steps, ["key"], slice_rows=1000)[1] is None
 
 
 def test_the_history_of_a_stuck_flight_equals_that_from_one_window(spark, tmp_path):
@@ -72,7 +87,8 @@ def test_the_history_of_a_stuck_flight_equals_that_from_one_window(spark, tmp_pa
     assert_matches_sql(status_transitions(staged), tmp_path, "status_transitions")
 
 
-def test_quantiles_are_exact(spark):
+@pytest.mark.parametrize("slice_rows", [1, SLICE_ROWS])
+def test_quantiles_are_exact(spark, slice_rows):
     rng = random.Random(4)
     groups = {
         "spread": [rng.gauss(0, 1) * 10 ** rng.randint(-3, 6) for _ in range(500)],
@@ -85,7 +101,7 @@ def test_quantiles_are_exact(spark):
     values = [(key, value) for key, own in groups.items() for value in own]
     counts = frame(spark, values, record(key=TEXT, value=DOUBLE)).groupBy("key", "value").count()
     found = (
-        rank_values(counts, ["key"], "value", "count")
+        rank_values(counts, ["key"], "value", "count", slice_rows)
         .groupBy("key")
         .agg(*(quantile("value", fraction).alias(str(fraction)) for fraction in fractions))
     )
@@ -135,8 +151,9 @@ def crowded(spark, tmp_path_factory):
     return Dataset(spark, str(folder))
 
 
-def test_successors_in_a_crowd_equal_those_from_all_pairs(crowded):
-    found = rescheduled_flights(crowded.snapshots())
+@pytest.mark.parametrize("slice_rows", [1, SLICE_ROWS])
+def test_successors_in_a_crowd_equal_those_from_all_pairs(crowded, slice_rows):
+    found = rescheduled_flights(crowded.snapshots(), slice_rows=slice_rows)
     assert_matches_sql(found, crowded.folder, "rescheduled_flights")
 
 
