@@ -23,14 +23,9 @@ def delay_percentiles(flights: DataFrame) -> DataFrame:
     estimates = F.percentile_approx(
         "delay_minutes", [percent / 100 for percent in percents], PERCENTILE_ACCURACY
     )
-    return (
-        require(flights, "delay_minutes")
-        .groupBy("origin_icao")
-        .agg(
-            F.count("*").alias("flights"),
-            *(estimates[i].alias(f"p{percent}_delay_minutes") for i, percent in enumerate(percents)),
-        )
-    )
+    named = [estimates[i].alias(f"p{percent}_delay_minutes") for i, percent in enumerate(percents)]
+    measured = require(flights, "delay_minutes")
+    return measured.groupBy("origin_icao").agg(F.count("*").alias("flights"), *named)
 
 
 def daily_flight_sketches(staged: DataFrame, size_bits: int = SKETCH_SIZE_BITS) -> DataFrame:

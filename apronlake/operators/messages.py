@@ -45,15 +45,15 @@ def _decoded_fields(text_column: str) -> dict[str, Column]:
     return {"accepted": members.isNotNull(), **fields}
 
 
-def parse_times(decoded: DataFrame) -> DataFrame:
-    """Turn the three times into instants, null if unreadable; keep each text as ``<name>_text``."""
-    texts = {name: f"{name}_text" for name in schemas.TIME_FIELDS}
-    return evaluate_once(decoded.withColumnsRenamed(texts), **_parsed_times())
+def parse_times(decoded: DataFrame, names: tuple[str, ...] = schemas.TIME_FIELDS) -> DataFrame:
+    """Turn times into instants, null if unreadable; keep each text as ``<name>_text``."""
+    texts = {name: f"{name}_text" for name in names}
+    return evaluate_once(decoded.withColumnsRenamed(texts), **_parsed_times(names))
 
 
 @cache
-def _parsed_times() -> dict[str, Column]:
-    return {name: parse_instant(F.col(f"{name}_text")) for name in schemas.TIME_FIELDS}
+def _parsed_times(names: tuple[str, ...]) -> dict[str, Column]:
+    return {name: parse_instant(F.col(f"{name}_text")) for name in names}
 
 
 def accepted_snapshots(decoded: DataFrame) -> DataFrame:

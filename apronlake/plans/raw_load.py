@@ -73,10 +73,10 @@ def reload_raw(lake: Lake, raw: Table, quarantine: Table, max_bad_lines: int | N
     touched. More than ``max_bad_lines`` of them raise ``LoadRefused``; None allows any number.
     """
     with cached(check_for_loading(lake)) as checked:
-        quarantine.replace(bad_lines(lake, checked))
-        set_aside = quarantine.read().count()
-        if max_bad_lines is not None and set_aside > max_bad_lines:
-            raise LoadRefused(set_aside, max_bad_lines, quarantine.location)
+        set_aside, bad = checked.where(is_bad()).count(), bad_lines(lake, checked)
+        # Numbering bad lines takes a pass over all lines, which a clean lake is spared.
+        quarantine.replace(bad if set_aside else bad.limit(0))
+        _enforce_allowance(set_aside, max_bad_lines, quarantine.location)
         raw.replace(raw_rows(checked))
     log.info("reloaded %s; bad lines set aside: %d", raw.location, set_aside)
     return set_aside
@@ -91,14 +91,17 @@ def new_raw_rows(
     The bad lines go to ``quarantine`` first; more than ``max_bad_lines`` raise ``LoadRefused``.
     """
     with cached(check_for_loading(new_files)) as checked:
-        quarantine.append(bad_lines(new_files, checked), str(increment))
-        if max_bad_lines is not None:
-            set_aside = checked.where(is_bad()).count()
-            if set_aside > max_bad_lines:
-                raise LoadRefused(set_aside, max_bad_lines, quarantine.path)
+        if set_aside := checked.where(is_bad()).count():
+            quarantine.append(bad_lines(new_files, checked), str(increment))
+        _enforce_allowance(set_aside, max_bad_lines, quarantine.path)
         yield raw_rows(checked)
 
 
+def _enforce_allowance(set_aside: int, max_bad_lines: int | None, quarantine: str) -> None:
+    if max_bad_lines is not None and set_aside > max_bad_lines:
+        raise LoadRefused(set_aside, max_bad_lines, quarantine)
+
+
 @dataclass(frozen=True)
 class IncrementalLoad:
     """A raw table that is kept current from a lake laid out by ingestion date."""

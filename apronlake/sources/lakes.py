@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from apronlake import schemas
 from apronlake.operators.frames import look_up, union_all
 from apronlake.sources.batches import FILE_STREAM_OPTIONS
-from apronlake.sources.days import Day, on_days
+from apronlake.sources.days import Day, day_folder
 from apronlake.sources.files import Location
 
 ZONE = "zone"
@@ -82,8 +82,8 @@ class _FileLake:
         )
 
     @staticmethod
-    def _read(reader: Reader, folder: Location, **options: bool) -> DataFrame:
-        return reader.text(folder.path, lineSep="\n", **options).selectExpr(
+    def _read(reader: Reader, paths: str | list[str], **options: bool) -> DataFrame:
+        return reader.text(paths, lineSep="\n", **options).selectExpr(
             "*",
             "_metadata.file_path AS file_id",
             "_metadata.file_modification_time AS committed_at",
@@ -126,7 +126,7 @@ class FolderLake(_FileLake):
 
     def lines(self) -> DataFrame:
         if not self._submissions():
-            return self._as_lines(self._read(self.spark.read, self.root, recursiveFileLookup=True))
+            return self._as_lines(self._read_all(self.spark.read))
         return self._as_lines(self._whole_zone(ACCEPTED_ZONE))
 
     def streams(self) -> dict[str, DataFrame]:
@@ -136,7 +136,7 @@ class FolderLake(_FileLake):
             return self.spark.readStream.options(**FILE_STREAM_OPTIONS)
 
         if self._is_plain_folder():
-            return {"files": self._read(reader(), self.root, recursiveFileLookup=True)}
+            return {"files": self._read_all(reader())}
         return {
             name: self._zone(reader(), name, ACCEPTED_ZONE)
             for name in self._submissions()
@@ -167,12 +167,15 @@ class FolderLake(_FileLake):
     def _is_plain_folder(self) -> bool:
         return bool(self.root.names(_VISIBLE)) and not self._submissions()
 
+    def _read_all(self, reader: Reader) -> DataFrame:
+        return self._read(reader, self.root.path, recursiveFileLookup=True)
+
     def _whole_zone(self, zone: str) -> DataFrame:
         return union_all(self._zone(self.spark.read, name, zone) for name in self._submissions())
 
     def _zone(self, reader: Reader, submission: str, zone: str) -> DataFrame:
         """A submission that was adopted rather than written has no zones, and is all accepted."""
-        files = self._read(reader, self.root / submission)
+        files = self._read(reader, (self.root / submission).path)
         return files.where((F.col(ZONE) if ZONE in files.columns else F.lit(ACCEPTED_ZONE)) == zone)
 
 
@@ -198,10 +201,12 @@ class DatedLake(_FileLake):
 
     def lines(self, days: Collection[Day] | None = None) -> DataFrame:
         """The lines of all or some days, with the ``folder_date`` that they lie in."""
-        files = self._with_folders(self._read(self.spark.read, self.root))
+        folders = set(self.root.names("ingested_date=*"))
         if days is not None:
-            files = files.where(on_days("folder_date", days))
-        return self._as_lines(files, "folder_date")
+            folders &= {day_folder("ingested_date", day) for day in days}
+        reader = self.spark.read.option("basePath", self.root.path)
+        files = self._read(reader, [f"{self.root.path}/{name}" for name in sorted(folders)])
+        return self._as_lines(self._with_folders(files), "folder_date")
 
     def files(self) -> DataFrame:
         """The ``folder_date`` and ``increment`` of each file, from the listing alone."""

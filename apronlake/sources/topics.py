@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from apronlake.schemas import TEXT, record
 from apronlake.sources.batches import BatchFolder
@@ -59,6 +60,7 @@ class KafkaTopic:
     passed to the connector, for instance for authentication or ``maxOffsetsPerTrigger``.
     """
 
+    connector: ClassVar[str] = "kafka"
     spark: SparkSession
     servers: str
     name: str
@@ -66,19 +68,20 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         records = messages.select(F.col("payload").alias("value"))
-        records.write.format("kafka").options(topic=self.name, **self._connection()).save()
+        records.write.save(None, self.connector, "append", topic=self.name, **self._connection())
 
     def read(self) -> DataFrame:
-        return kafka_messages(self.spark.read.load(format="kafka", **self._subscription()))
+        return self._subscribe(self.spark.read)
 
     def read_stream(self) -> DataFrame:
-        return kafka_messages(self.spark.readStream.load(format="kafka", **self._subscription()))
+        return self._subscribe(self.spark.readStream)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _subscription(self) -> dict[str, str]:
-        return {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+    def _subscribe(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+        return kafka_messages(reader.load(format=self.connector, **options))
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

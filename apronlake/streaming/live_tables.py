@@ -19,7 +19,7 @@ from apronlake.functions.times import utc_date
 from apronlake.operators import marts
 from apronlake.operators.code_lists import with_listed
 from apronlake.operators.frames import require
-from apronlake.operators.messages import accepted_snapshots, decode, rejected_messages
+from apronlake.operators.messages import decode, parse_times, rejected_messages
 from apronlake.operators.snapshots import PRECEDENCE, stage, with_calendar
 from apronlake.plans.incremental import SCHEDULED_DAY, by_scheduled_day, merge_into, upsert_latest
 from apronlake.schemas import DATE, DOUBLE, FLAG, FLIGHT_KEY, INSTANT, LONG, TEXT, record
@@ -54,12 +54,15 @@ class LiveTable(ABC):
         return for_each_batch(messages, self._progress, interval, self._on_batch)
 
     def _on_batch(self, messages: DataFrame, batch: str) -> None:
-        payload_if_rejected = F.when(~F.col("accepted"), F.col("payload"))
-        with precomputed(decode(messages).withColumn("payload", payload_if_rejected)) as decoded:
+        payload_if_rejected = F.when(~F.col("accepted"), F.col("payload")).alias("payload")
+        decoded = parse_times(decode(messages)).select(
+            "message_id", "appended_at", "accepted", payload_if_rejected, *schemas.SNAPSHOT.names
+        )
+        with precomputed(decoded):
             run_together(
                 decoded.sparkSession,
                 lambda: self.rejected.append(rejected_messages(decoded), batch),
-                lambda: self.absorb(stage(accepted_snapshots(decoded)), batch),
+                lambda: self.absorb(stage(decoded.where("accepted")), batch),
             )
 
 

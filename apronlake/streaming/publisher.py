@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apronlake import schemas
@@ -48,7 +49,8 @@ class Publisher:
         return for_each_batch(responses, self._progress, interval, self._publish)
 
     def _publish(self, responses: DataFrame, batch: str) -> None:
-        with precomputed(read_polls(responses)) as polls:
+        body_if_failed = F.when(poll_failed(), F.col("body"))
+        with precomputed(read_polls(responses).withColumn("body", body_if_failed)) as polls:
             messages = encode(to_snapshots(polls, self._threshold_minutes))
             run_together(
                 polls.sparkSession,

@@ -37,7 +37,7 @@ class RunningJobs:
     refresher: Refresher
 
     def settle(self, last: bool = False) -> None:
-        """Wait until the marts show every response landed so far; ``last`` ends refreshing there."""
+        """Wait until the marts show every response landed so far; ``last`` ends the refreshes."""
         self.publisher.processAllAvailable()
         self.lake_writer.processAllAvailable()
         self.refresher.await_next(last)

@@ -56,7 +56,7 @@ class TopicHealth:
         accepted = F.col("accepted")
         late = F.col("appended_at") > shifted("ingested_at", self._late_after)
         windows = (
-            clean(parse_times(decode(messages)))
+            clean(parse_times(decode(messages), ("ingested_at",)))
             .groupBy(F.window("appended_at", self._length)["start"].alias("window_start"))
             .agg(
                 F.count("*").alias("messages"),

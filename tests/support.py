@@ -3,7 +3,7 @@
 import json
 import math
 from collections import Counter
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -123,16 +123,14 @@ def defined(folder, name: str) -> pa.Table:
     return duck(folder).sql(sql_definition(name)).to_arrow_table()
 
 
-def _plain(value):
-    if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(UTC).replace(tzinfo=None)
-    return value
-
-
 def dicts(result) -> list[dict]:
-    """The rows of a DataFrame or Arrow table."""
+    """The rows of a DataFrame or Arrow table, with instants as naive UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    return [{name: _plain(value) for name, value in row.items()} for row in table.to_pylist()]
+    naive = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+        for field in table.schema
+    ]
+    return table.cast(pa.schema(naive)).to_pylist()
 
 
 def rows(result, *columns: str) -> list[tuple]:
