@@ -2,70 +2,115 @@
 
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apronlake.operators.frames import require
-from apronlake.sources.scratch import checkpoint
+from apronlake.operators.frames import look_up, require
+from apronlake.sources.scratch import Steps, checkpoint
+
+# The most coefficients for which MLlib solves a regression directly.
+MAX_DIRECT_CODES = 4096
+
+TOLERANCE_MINUTES = 1e-4
+MAX_ITERATIONS = 1000
 
 _FACTORS = {"origin": "origin_icao", "airline": "airline_icao"}
 
 
-def origin_airline_effects(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
+def origin_airline_effects(
+    flights: DataFrame, penalty: float = 10.0, max_direct_codes: int = MAX_DIRECT_CODES
+) -> DataFrame:
     """Fit ``delay = overall mean + origin effect + airline effect`` by ridge regression.
 
     An origin that is served by tardy airlines looks bad in a plain average; its effect does not.
     ``penalty`` times the sum of squared effects is added to the squared error, which pulls
     effects that rest on few flights towards zero.
 
-    The flights of a route enter as one weighted row, which gives the same minimum. The penalty
-    enters as one more row per code that says its effect is zero. The model has one coefficient
-    per code; Spark solves it directly up to 4,096 codes, and iteratively beyond.
+    The flights of a route enter as one weighted row, which gives the same minimum. An MLlib model
+    holds all coefficients in one process, so beyond ``max_direct_codes`` they stay in a DataFrame.
     """
-    codes_of_route = F.array(
-        *(
-            F.struct(F.lit(factor).alias("factor"), F.col(column).alias("icao"))
-            for factor, column in _FACTORS.items()
-        )
-    )
+    route_codes = [F.concat(F.lit(f"{factor}:"), column) for factor, column in _FACTORS.items()]
     routes = checkpoint(
         require(flights, *_FACTORS.values(), "delay_minutes")
         .groupBy(*_FACTORS.values())
         .agg(F.count("*").alias("flights"), F.sum("delay_minutes").alias("delay_sum"))
-        .withColumn("codes", codes_of_route)
+        .select(F.array(*route_codes).alias("codes"), "flights", "delay_sum")
     )
-    mean, route_count = routes.agg(F.sum("delay_sum") / F.sum("flights"), F.count("*")).first()
     codes = (
-        routes.select(F.inline("codes"), "flights")
-        .groupBy("factor", "icao")
-        .agg(F.sum("flights").alias("flights"))
-        .withColumn("overall_mean_minutes", F.lit(mean).cast("double"))
+        routes.withColumn("code", F.explode("codes"))
+        .groupBy("code")
+        .agg(F.sum("flights").alias("flights"), F.sum("delay_sum").alias("delay_sum"))
     )
-    if route_count == 0:
-        return codes.withColumn("effect_minutes", F.lit(0.0))
+    mean, code_count = codes.agg(F.sum("delay_sum") / F.sum("flights"), F.count("*")).first()
+    overall = F.lit(mean).cast("double")
+    excess = F.col("delay_sum") - F.col("flights") * overall
+    routes, codes = (totals.withColumn("excess", excess) for totals in (routes, codes))
 
-    observed = routes.select(
-        _terms(F.col("codes")),
-        (F.col("delay_sum") / F.col("flights") - mean).alias("label"),
-        F.col("flights").cast("double").alias("weight"),
+    solve = _solve_directly if 0 < code_count <= max_direct_codes else _solve_iteratively
+    factor_and_icao = F.split("code", ":", 2)
+    return solve(routes, codes, penalty).select(
+        factor_and_icao[0].alias("factor"),
+        factor_and_icao[1].alias("icao"),
+        "flights",
+        overall.alias("overall_mean_minutes"),
+        F.col("effect").alias("effect_minutes"),
     )
-    single_codes = codes.select("*", _terms(F.array(F.struct("factor", "icao"))))
-    priors = single_codes.select("terms", F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
 
-    encoder = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=len(_FACTORS) * route_count
-    ).fit(observed)
+
+def _solve_directly(routes: DataFrame, codes: DataFrame, penalty: float) -> DataFrame:
+    """Weighted least squares, with one more row per code that says its effect is zero."""
+    observed = routes.selectExpr("codes", "excess / flights AS label", "double(flights) AS weight")
+    alone = codes.withColumn("codes", F.array("code"))
+    priors = alone.select("codes", F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
+    encoder = CountVectorizer(inputCol="codes", outputCol="features").fit(observed)
     model = LinearRegression(
-        weightCol="weight",
-        predictionCol="effect_minutes",
-        fitIntercept=False,
-        maxIter=1000,
-        tol=1e-12,
+        weightCol="weight", predictionCol="effect", fitIntercept=False, solver="normal"
     ).fit(encoder.transform(observed.unionByName(priors)))
-    return model.transform(encoder.transform(single_codes)).select(*codes.columns, "effect_minutes")
+    return model.transform(encoder.transform(alone))
+
 
+def _solve_iteratively(routes: DataFrame, codes: DataFrame, penalty: float) -> DataFrame:
+    """Conjugate gradients on the normal equations, scaled by their diagonal.
 
-def _terms(codes: Column) -> Column:
-    """One word per code, which tells an origin from an airline that is spelled the same."""
-    words = F.transform(codes, lambda code: F.concat_ws(":", code["factor"], code["icao"]))
-    return words.alias("terms")
+    No eigenvalue of those equations is below the penalty, so no effect is further from the truth
+    than the length of the residual divided by the penalty.
+    """
+    ends = routes.select(F.explode(F.array("codes", F.reverse("codes"))).alias("ends"), "flights")
+    links = ends.selectExpr("ends[0] AS code", "ends[1] AS other", "flights")
+    state = codes.withColumn("diagonal", F.col("flights") + penalty).selectExpr(
+        "*", "0D AS effect", "excess AS residual", "excess / diagonal AS direction"
+    )
+    steps = Steps(codes.sparkSession, "effects")
+    for _ in range(MAX_ITERATIONS):
+        state = steps.save(_with_image(state, links))
+        error, size, curvature, overlap, image_size = state.selectExpr(
+            "zeroifnull(sqrt(sum(residual * residual)))",
+            "sum(residual * residual / diagonal)",
+            "sum(direction * image)",
+            "sum(residual * image / diagonal)",
+            "sum(image * image / diagonal)",
+        ).first()
+        if error / penalty <= TOLERANCE_MINUTES:
+            return state
+        step = size / curvature
+        shrinkage = (size - 2 * step * overlap + step**2 * image_size) / size
+        residual = F.col("residual") - step * F.col("image")
+        state = state.withColumns(
+            {
+                "effect": F.col("effect") + step * F.col("direction"),
+                "residual": residual,
+                "direction": residual / F.col("diagonal") + shrinkage * F.col("direction"),
+            }
+        )
+    raise RuntimeError(f"the effects did not settle in {MAX_ITERATIONS} iterations")
+
+
+def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``image`` of each code's ``direction`` under the normal equations."""
+    pulls = (
+        look_up(links, state.selectExpr("code AS other", "direction"), ["other"])
+        .groupBy("code")
+        .agg(F.sum(F.col("flights") * F.col("direction")).alias("pull"))
+    )
+    image = F.col("diagonal") * F.col("direction") + F.col("pull")
+    return state.join(pulls, "code").withColumn("image", image).drop("pull")

@@ -1,6 +1,6 @@
 """Closures over links of any length, in a logarithmic number of joins.
 
-Each iteration is checkpointed to shared storage. That keeps plans short, and a lost executor
+Each iteration is written to shared storage. That keeps plans short, and a lost executor
 costs one step rather than the whole computation.
 """
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apronlake.operators.frames import look_up
-from apronlake.sources.scratch import checkpoint
+from apronlake.sources.scratch import Steps
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -17,8 +17,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     A node has at most one successor and there are no cycles. Every iteration extends an open path
     by the path that starts where it ends, which doubles its length.
     """
-    is_open = F.col("_open")
-    paths = checkpoint(
+    steps, is_open = Steps(links.sparkSession, "chains"), F.col("_open")
+    paths = steps.save(
         links.withColumns({"end": F.col("successor"), "hops": F.lit(1), "_open": F.lit(True)})
     )
     while not paths.where(is_open).isEmpty():
@@ -31,7 +31,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             F.coalesce("onward._open", F.lit(False)).alias("_open"),
         )
-        paths = checkpoint(paths.where(~is_open).unionByName(extended))
+        paths = steps.save(paths.where(~is_open).unionByName(extended))
     return paths.drop("_open")
 
 
@@ -42,9 +42,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     alternates large-star and small-star steps until only stars are left (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014); the number of edges never grows.
     """
-    links = checkpoint(_downhill(edges).distinct())
+    steps = Steps(edges.sparkSession, "components")
+    links = steps.save(_downhill(edges).distinct())
     while not _only_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = steps.save(_small_star(_large_star(links)))
     return links.withColumnRenamed("other", "component")
 
 

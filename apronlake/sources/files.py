@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
 from copy import copy
 
 from pyspark.sql import SparkSession
@@ -36,8 +37,15 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of this folder's entries that match a glob; none if it is missing."""
-        matches = self._files.globStatus((self / pattern)._path) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return [match.getPath().getName() for match in self._sorted_matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others from the JVM one by one."""
+        matches = self._sorted_matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
+    def _sorted_matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus((self / pattern)._path) or []
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -40,3 +40,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+class Steps:
+    """The successive states of an iteration, each written as a table in the shared folder.
+
+    A checkpoint would not do. It keeps the size that Spark estimated rather than measured, every
+    self-join squares that number, and after a dozen steps the planner hangs on multiplying it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = Location(spark, scratch_folder(spark, purpose))
+        self._saved = 0
+
+    def save(self, state: DataFrame) -> DataFrame:
+        """Write and read back the next state. The one before it can no longer be read."""
+        table = self._folder / f"step-{self._saved + 1}"
+        state.write.parquet(table.path)
+        if self._saved:
+            (self._folder / f"step-{self._saved}").remove()
+        self._saved += 1
+        return state.sparkSession.read.schema(state.schema).parquet(table.path)

@@ -81,11 +81,11 @@ class VersionedTable(Table):
 
     def _current(self) -> tuple[int, Versions]:
         """The number of the last change, and the versions in use since."""
-        pointers = (self._root / POINTERS).names("*.json")
-        if not pointers:
+        pointer = (self._root / POINTERS).last_name("*.json")
+        if pointer is None:
             return 0, {}
-        versions = json.loads((self._root / POINTERS / pointers[-1]).read_text())
-        return int(pointers[-1].removesuffix(".json")), versions
+        versions = json.loads((self._root / POINTERS / pointer).read_text())
+        return int(pointer.removesuffix(".json")), versions
 
     def _write_version(self, rows: DataFrame) -> Versions:
         version = f"version=v{uuid.uuid4().hex}"

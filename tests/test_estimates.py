@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from apronlake.analytics import sketches
 from apronlake.learning.clusters import PROFILE, cluster_profiles
 from apronlake.learning.delay_risk import backtest_delay_risk
+from apronlake.learning.effects import origin_airline_effects
 from apronlake.learning.final_delay import backtest_final_delay
 from apronlake.learning.forecast import backtest_forecast
 from apronlake.operators.snapshots import latest, stage
@@ -79,14 +80,20 @@ def test_sketches_of_many_flights_are_close_bounded_and_blind_to_repeats(spark):
 
 
 def test_effects_solve_the_ridge_equations(spark, data_dir):
+    assert_solves_the_ridge_equations(learning.origin_airline_effects(spark, data_dir), data_dir)
+
+
+def test_effects_of_too_many_codes_for_one_model_solve_them_too(spark, data_dir):
+    effects = origin_airline_effects(Dataset(spark, data_dir).flights(), max_direct_codes=1)
+    assert_solves_the_ridge_equations(effects, data_dir)
+
+
+def assert_solves_the_ridge_equations(effects, data_dir):
     flights = flights_of(data_dir).dropna(subset=["origin_icao", "airline_icao", "delay_minutes"])
     design = pd.get_dummies(flights[["origin_icao", "airline_icao"]], ["origin", "airline"])
     x, mean = design.to_numpy(float), flights.delay_minutes.mean()
     exact = np.linalg.solve(x.T @ x + 10 * np.eye(x.shape[1]), x.T @ (flights.delay_minutes - mean))
-    found = {
-        f"{factor}_{icao}": values
-        for factor, icao, *values in rows(learning.origin_airline_effects(spark, data_dir))
-    }
+    found = {f"{factor}_{icao}": values for factor, icao, *values in rows(effects)}
     assert found == {
         code: pytest.approx([design[code].sum(), mean, effect], abs=1e-4)
         for code, effect in zip(design.columns, exact, strict=True)

@@ -134,6 +134,11 @@ def test_components_of_a_long_path_a_star_and_a_tangle(spark):
     assert_same_rows(rows(found), [pair for pair in least.items() if pair[0] != pair[1]])
 
 
+def test_a_path_that_takes_many_steps_is_one_component(spark):
+    path = spark.range(10_000).selectExpr("id AS node", "id + 1 AS other")
+    assert rows(connected_components(path).groupBy("component").count()) == [(0, 10_000)]
+
+
 @pytest.fixture(scope="module")
 def crowded(spark, tmp_path_factory):
     """One flight number with hundreds of schedules in the hours around a midnight."""

@@ -4,6 +4,7 @@ import pytest
 
 from apronlake.queries import all_queries
 from apronlake.sources.batches import BatchFolder
+from apronlake.sources.scratch import Steps
 from apronlake.sources.tables import FolderTable
 from tests.support import assert_matches_sql
 
@@ -39,8 +40,8 @@ def lose_executors_after(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("name", ["rescheduled_flights", "origin_alias_groups"])
-def test_iterations_go_on_from_shared_checkpoints(spark, messy_dir, lose_executors_after, name):
-    lose_executors_after(type(spark.range(1)), "checkpoint")
+def test_iterations_go_on_from_their_stored_steps(spark, messy_dir, lose_executors_after, name):
+    lose_executors_after(Steps, "save")
     assert_matches_sql(all_queries()[name](spark, messy_dir), messy_dir, name)
 
 
