@@ -119,10 +119,12 @@ def member_types(text: Column) -> Column:
 def read_elements(text: Column, member: str, schema: StructType) -> Column:
     """Parse the array under ``member`` one element at a time; non-objects become null.
 
-    Parsed in one go, a single element of the wrong type would void the whole array.
+    Parsed in one go, a single element of the wrong type would void the whole array. The fields of
+    ``schema`` are text, in which a bare NaN reads as it was spelled.
     """
     marked_member = _STRING_MARK + member
-    elements = read_json(text, f"`{member}` array<string>")[member]
+    nan_as_text = F.regexp_replace(text, f"{_STRING_LITERAL}|(NaN)", '"$1$2"')
+    elements = read_json(nan_as_text, f"`{member}` array<string>")[member]
     marked = read_json(mark_strings(text), f"`{marked_member}` array<string>")[marked_member]
     return F.zip_with(
         elements,
