@@ -30,7 +30,7 @@ _JSON_TABLES = {
 }
 
 # How much compressed JSON is worth a task, and the least that Spark gives one by default.
-_JSON_BYTES_PER_TASK = 192 * 1024
+_JSON_BYTES_PER_TASK = 64 * 1024
 _MIN_SPLIT_BYTES = 4 * 1024**2
 
 

@@ -23,7 +23,7 @@ from apronlake.operators.messages import decode, parse_times, rejected_messages
 from apronlake.operators.snapshots import PRECEDENCE, stage, with_calendar
 from apronlake.plans.incremental import SCHEDULED_DAY, by_scheduled_day, merge_into, upsert_latest
 from apronlake.schemas import DATE, DOUBLE, FLAG, FLIGHT_KEY, INSTANT, LONG, TEXT, record
-from apronlake.session import cached, precomputed, run_together
+from apronlake.session import precomputed, run_together
 from apronlake.sources.batches import BatchFolder
 from apronlake.sources.days import distinct_days
 from apronlake.sources.versions import VersionedTable
@@ -96,11 +96,10 @@ class UniqueSnapshots(LiveTable):
         self.output = BatchFolder(spark, f"{folder}/output", schemas.RECENT_ARRIVALS)
 
     def absorb(self, staged: DataFrame, batch: str) -> None:
-        with cached(staged.select(*self.REMEMBERED.names).distinct()) as snapshots:
-            if days := distinct_days(snapshots, "ingested_date"):
-                sent = self._sent.read_days(days)
-                self.output.append(snapshots.subtract(sent), batch)
-                self._sent.replace_days(sent.unionByName(snapshots).distinct())
+        if days := distinct_days(staged, "ingested_date"):
+            snapshots, sent = staged.select(*self.REMEMBERED.names), self._sent.read_days(days)
+            self.output.append(snapshots.distinct().subtract(sent), batch)
+            self._sent.replace_days(sent.unionByName(snapshots).distinct())
 
     def read(self) -> DataFrame:
         return self.output.read()
