@@ -76,18 +76,22 @@ def is_json(text: Column) -> Column:
 def is_json_object(text: Column, members: Column) -> Column:
     """Whether text is exactly one JSON object, given what ``read_members`` made of it.
 
-    Nearly every message parses cleanly, spells no infinity and ends at its first closing brace,
-    which settles the matter. Only the others are parsed a second time.
+    Nearly every message parses cleanly and ends at its first closing brace, which settles the
+    matter. Only the others are parsed a second time.
     """
     clean = members.isNotNull() & members[MISFIT].isNull()
-    plain = text.rlike(r"\A(?:[^}I]++|I(?!NF|nfinity))*+\}\z")
+    flat = text.endswith("}") & (F.array_size(F.split(text, r"\}", 3)) == 2)
     opens_object = text.rlike(rf"\A[{_JSON_WHITE_SPACE}]*+\{{")
-    return F.when(clean & plain, True).when(opens_object, is_json(text)).otherwise(False)
+    return (
+        F.when(clean & flat, ~_has_bare_infinity(text))
+        .when(opens_object, is_json(text))
+        .otherwise(False)
+    )
 
 
 def _has_bare_infinity(text: Column) -> Column:
     """Allowing NaN makes Spark allow ``Infinity`` and ``INF`` too; find them outside strings."""
-    suspect = text.rlike("I(?:NF|nfinity)")
+    suspect = text.contains("Infinity") | text.contains("INF")
     return suspect & F.regexp_replace(text, _STRING_LITERAL, "").contains("I")
 
 

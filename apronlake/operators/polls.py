@@ -36,7 +36,7 @@ def read_polls(responses: DataFrame) -> DataFrame:
     otherwise. Only a ``sent`` poll has listings, even if an error body lists flights.
     """
     status, members = F.col("http_status"), F.col("members")
-    well_typed = members[MISFIT].isNull() & ~F.col("body").rlike("NaN")
+    well_typed = members[MISFIT].isNull() & ~F.col("body").contains("NaN")
     arrivals = F.when(well_typed, members["arrivals"]).otherwise(
         read_elements(F.col("body"), "arrivals", schemas.LISTING)
     )
