@@ -20,6 +20,7 @@ from apronlake.plans.warehouse import publish_in_session, store_report
 from apronlake.schemas import DATE, LONG, TEXT, record
 from apronlake.sources.batches import BatchFolder
 from apronlake.sources.days import Day, on_days
+from apronlake.sources.files import Location
 from apronlake.sources.lakes import Lake
 from apronlake.sources.versions import VersionedTable
 
@@ -49,6 +50,8 @@ class IncrementalWarehouse:
         max_bad_lines: int | None = 0,
         database: str | None = None,
     ):
+        if Location(spark, folder).names("bad_lines/part-*"):
+            raise ValueError(f"{folder} is laid out for the full refresh; choose a new folder")
         self.raw = raw_table(spark, f"{folder}/{RAW_TABLE_NAME}")
         self.bad_lines = BatchFolder(spark, f"{folder}/bad_lines", schemas.BAD_LINE)
         self.marts = IncrementalMarts(spark, folder, database)

@@ -46,8 +46,12 @@ class CatalogEntry:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()})"
             f" USING parquet {layout} {_location(folder)}"
         )
-        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+        catalog = self.spark.catalog
+        if catalog.getTable(self.name).tableType != "EXTERNAL":
             raise ValueError(f"{self.name} is taken by a view or by a table with data of its own")
+        partitioned = any(column.isPartition for column in catalog.listColumns(self.name))
+        if partitioned != bool(self.day_column):
+            raise ValueError(f"{self.name} is taken by a table with another layout")
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")

@@ -101,6 +101,12 @@ def test_a_refused_increment_waits_for_a_larger_allowance(spark, tmp_path, follo
     assert rows(lenient.bad_lines.read(), "line_no", "line_text") == [(2, "{bad")]
 
 
+def test_the_folder_of_a_full_refresh_is_refused(spark, tmp_path):
+    refresh(table_lake(spark, [payload()]), Warehouse.in_folder(spark, str(tmp_path)))
+    with pytest.raises(ValueError, match="choose a new folder"):
+        IncrementalWarehouse(spark, str(tmp_path))
+
+
 def test_periodic_runs_hand_over_each_file_once_however_old(spark, tmp_path, follow):
     handed_over = []
 

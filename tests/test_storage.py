@@ -127,6 +127,13 @@ def test_a_catalog_table_with_its_own_data_is_not_taken_over(spark, tmp_path, th
     assert values(owner.read()) == [1, 2, 3]
 
 
+def test_a_catalog_name_does_not_pass_to_a_table_with_another_layout(spark, tmp_path, three_days):
+    name = f"t_{uuid.uuid4().hex}"
+    VersionedTable(spark, str(tmp_path / "a"), SCHEMA, "day", catalog_name=name).replace(three_days)
+    with pytest.raises(ValueError, match="another layout"):
+        VersionedTable(spark, str(tmp_path / "b"), SCHEMA, catalog_name=name).replace(three_days)
+
+
 def test_appending_a_batch_again_completes_it_and_adds_nothing_twice(spark, tmp_path, three_days):
     table = FolderTable(spark, str(tmp_path), SCHEMA, "day")
     table.append(three_days.where("value = 1"), "a")
