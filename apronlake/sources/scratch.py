@@ -6,10 +6,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from apronlake.session import session_settings
 from apronlake.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, the shuffle files that led to it only take up the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -56,8 +60,14 @@ class Steps:
     def save(self, state: DataFrame) -> DataFrame:
         """Write and read back the next state. The one before it can no longer be read."""
         table = self._folder / f"step-{self._saved + 1}"
-        state.write.parquet(table.path)
+        with session_settings(state.sparkSession, _RELEASE_SHUFFLES):
+            state.write.parquet(table.path)
         if self._saved:
             (self._folder / f"step-{self._saved}").remove()
         self._saved += 1
         return state.sparkSession.read.schema(state.schema).parquet(table.path)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` once as a table in the shared folder, for several readers to scan."""
+    return Steps(rows.sparkSession, purpose).save(rows)
