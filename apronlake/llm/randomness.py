@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from apronlake.llm.columns import let, literal, text_of
 from apronlake.llm.sampling import bounded_sample
+from apronlake.operators.frames import evaluate_once
 
 _CLASSES = (ascii_uppercase, ascii_lowercase, digits, "+/=_-")
 ALPHABET = "".join(_CLASSES)
@@ -127,12 +128,9 @@ def labelled_samples(
     )
     number = F.when(F.hash(seed) % 4 == 0, F.pmod(F.xxhash64(seed), F.lit(2100)).cast("string"))
     phrase = F.concat_ws(" ", part(seed), F.lower(word), part(seed, word), number)
-    labelled = F.array(
-        F.struct(F.array(word, _any(_name_styles(phrase))).alias("values"), F.lit(False).alias("is_random")),
-        F.struct(F.array(_any(_encodings(F.sha1(seed)))).alias("values"), F.lit(True).alias("is_random")),
-    )
-    seeds = from_texts.unionByName(from_list)
-    return seeds.select(F.inline(labelled)).select(F.explode("values").alias("value"), "is_random")
+    seeds = evaluate_once(from_texts.unionByName(from_list), phrase=phrase, digest=F.sha1(seed))
+    values = F.array(_any(_encodings(F.col("digest"))), _any(_name_styles(F.col("phrase"))), word)
+    return seeds.select(F.posexplode(values)).selectExpr("col AS value", "pos = 0 AS is_random")
 
 
 def _any(choices: list[Column]) -> Column:
@@ -143,7 +141,9 @@ def _name_styles(phrase: Column) -> list[Column]:
     joined = [F.replace(phrase, F.lit(" "), F.lit(glue)) for glue in ("_", "-", "/", "")]
     pascal = F.replace(F.initcap(phrase), F.lit(" "))
     camel = F.overlay(pascal, F.substring(phrase, 1, 1), 1)
-    return [*joined, pascal, camel, F.upper(joined[0]), F.upper(joined[-1])]
+    rules = [F.rpad("word", 12, line) for line in "-=_/+"]
+    ruled = F.elt(F.length(phrase) % len(rules) + 1, *rules)
+    return [*joined, pascal, camel, F.upper(joined[0]), F.upper(joined[-1]), ruled]
 
 
 def _encodings(hexadecimal: Column) -> list[Column]:
