@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,10 @@ HASHED_FEATURES = 2**16
 
 # The inverse variance of the prior on each coefficient; its pull fades as flights accumulate.
 PRIOR_PRECISION = 3.0
-MAX_ITERATIONS = 25
+
+# The fit ends when the loss stops falling by this share. One that never gets there is an error.
+TOLERANCE = 1e-8
+MAX_ITERATIONS = 5000
 
 # Further digits would only reflect the order in which tasks happened to finish.
 PROBABILITY_DIGITS = 4
@@ -53,17 +56,25 @@ def predict_delay_risk(past: DataFrame, coming: DataFrame) -> DataFrame:
         (flights,) = examples.agg(F.sum("count")).first()
         if not flights:
             return coming.withColumn("delay_probability", F.lit(0.5))
-        model = LogisticRegression(
-            weightCol="count",
-            regParam=PRIOR_PRECISION / flights,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-        ).fit(examples)
+        model = _fit(examples, flights)
     probability = F.round(vector_to_array("probability")[1], PROBABILITY_DIGITS)
     scored = model.transform(hasher.transform(coming.withColumns(traits)))
     return scored.select(*coming.columns, probability.alias("delay_probability"))
 
 
+def _fit(examples: DataFrame, flights: int) -> LogisticRegressionModel:
+    model = LogisticRegression(
+        weightCol="count",
+        regParam=PRIOR_PRECISION / flights,
+        standardization=False,
+        tol=TOLERANCE,
+        maxIter=MAX_ITERATIONS,
+    ).fit(examples)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the risk model did not settle in {MAX_ITERATIONS} iterations")
+    return model
+
+
 def backtest_delay_risk(flights: DataFrame, cutoff: datetime) -> DataFrame:
     """Train on the flights scheduled before ``cutoff``; score the rest beside their outcome."""
     labelled = require(flights, *FLIGHT_KEY).where(has_known_bucket())

@@ -1,33 +1,27 @@
 """How much of the delay is due to the origin, and how much to the airline."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apronlake.operators.frames import look_up, require
 from apronlake.sources.scratch import Steps, checkpoint
 
-# The most coefficients for which MLlib solves a regression directly.
-MAX_DIRECT_CODES = 4096
-
+# The fit ends when no effect can be further off than this. One that never gets there is an error.
 TOLERANCE_MINUTES = 1e-4
 MAX_ITERATIONS = 1000
 
 _FACTORS = {"origin": "origin_icao", "airline": "airline_icao"}
 
 
-def origin_airline_effects(
-    flights: DataFrame, penalty: float = 10.0, max_direct_codes: int = MAX_DIRECT_CODES
-) -> DataFrame:
+def origin_airline_effects(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Fit ``delay = overall mean + origin effect + airline effect`` by ridge regression.
 
     An origin that is served by tardy airlines looks bad in a plain average; its effect does not.
     ``penalty`` times the sum of squared effects is added to the squared error, which pulls
     effects that rest on few flights towards zero.
 
-    The flights of a route enter as one weighted row, which gives the same minimum. An MLlib model
-    holds all coefficients in one process, so beyond ``max_direct_codes`` they stay in a DataFrame.
+    The flights of a route enter as one weighted row, which gives the same minimum. The effects stay
+    in a DataFrame throughout, so there can be any number of codes.
     """
     route_codes = [F.concat(F.lit(f"{factor}:"), column) for factor, column in _FACTORS.items()]
     routes = checkpoint(
@@ -46,9 +40,8 @@ def origin_airline_effects(
     excess = F.col("delay_sum") - F.col("flights") * overall
     routes, codes = (totals.withColumn("excess", excess) for totals in (routes, codes))
 
-    solve = _solve_directly if 0 < code_count <= max_direct_codes else _solve_iteratively
     factor_and_icao = F.split("code", ":", 2)
-    return solve(routes, codes, penalty).select(
+    return _solve(routes, codes, penalty).select(
         factor_and_icao[0].alias("factor"),
         factor_and_icao[1].alias("icao"),
         "flights",
@@ -57,19 +50,7 @@ def origin_airline_effects(
     )
 
 
-def _solve_directly(routes: DataFrame, codes: DataFrame, penalty: float) -> DataFrame:
-    """Weighted least squares, with one more row per code that says its effect is zero."""
-    observed = routes.selectExpr("codes", "excess / flights AS label", "double(flights) AS weight")
-    alone = codes.withColumn("codes", F.array("code"))
-    priors = alone.select("codes", F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
-    encoder = CountVectorizer(inputCol="codes", outputCol="features").fit(observed)
-    model = LinearRegression(
-        weightCol="weight", predictionCol="effect", fitIntercept=False, solver="normal"
-    ).fit(encoder.transform(observed.unionByName(priors)))
-    return model.transform(encoder.transform(alone))
-
-
-def _solve_iteratively(routes: DataFrame, codes: DataFrame, penalty: float) -> DataFrame:
+def _solve(routes: DataFrame, codes: DataFrame, penalty: float) -> DataFrame:
     """Conjugate gradients on the normal equations, scaled by their diagonal.
 
     No eigenvalue of those equations is below the penalty, so no effect is further from the truth

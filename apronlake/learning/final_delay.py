@@ -14,6 +14,7 @@ from apronlake.analytics.histories import settled_flights
 from apronlake.functions.delays import band, is_estimate
 from apronlake.functions.times import MINUTE, elapsed
 from apronlake.operators.frames import look_up
+from apronlake.operators.quantiles import quantile, rank_values
 from apronlake.operators.snapshots import observations
 from apronlake.schemas import FLIGHT_KEY
 from apronlake.session import cached
@@ -29,9 +30,6 @@ STAGES = (
     (("airline_icao", "lead_band"), 20),
 )
 
-# Medians are over whole minutes within this limit, so a cell of any size needs only 361 counters.
-MAX_CORRECTION_MINUTES = 180
-
 
 def first_estimates(staged: DataFrame) -> DataFrame:
     """Each flight's earliest estimate, with what else that snapshot tells."""
@@ -58,9 +56,7 @@ def predict_final_delay(past: DataFrame, coming: DataFrame) -> DataFrame:
     ``past`` holds first estimates with the ``final_delay_minutes`` that followed them.
     """
     predicted = F.col("predicted_delay_minutes")
-    unexplained = F.rint(F.col("final_delay_minutes") - predicted)
-    limit = F.lit(MAX_CORRECTION_MINUTES)
-    typical = F.median(F.greatest(-limit, F.least(unexplained, limit)))
+    unexplained = (F.col("final_delay_minutes") - predicted).alias("unexplained")
 
     with cached(past):
         past, coming = (
@@ -68,8 +64,11 @@ def predict_final_delay(past: DataFrame, coming: DataFrame) -> DataFrame:
             for rows in (past, coming)
         )
         for keys, half_weight in STAGES:
-            weight = F.count("*") / (F.count("*") + half_weight)
-            table = checkpoint(past.groupBy(*keys).agg((typical * weight).alias("correction")))
+            counts = past.groupBy(*keys, unexplained).count()
+            ranked = rank_values(counts, keys, "unexplained", "count")
+            weight = F.sum("count") / (F.sum("count") + half_weight)
+            correction = (quantile("unexplained", 0.5) * weight).alias("correction")
+            table = checkpoint(ranked.groupBy(*keys).agg(correction))
             corrected = predicted + F.coalesce("correction", F.lit(0.0))
             past, coming = (
                 look_up(rows, table, keys, "left")

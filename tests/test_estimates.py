@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from apronlake.analytics import sketches
+from apronlake.learning import delay_risk
 from apronlake.learning.clusters import PROFILE, cluster_profiles
 from apronlake.learning.delay_risk import backtest_delay_risk
 from apronlake.learning.effects import origin_airline_effects
@@ -83,9 +84,13 @@ def test_effects_solve_the_ridge_equations(spark, data_dir):
     assert_solves_the_ridge_equations(learning.origin_airline_effects(spark, data_dir), data_dir)
 
 
-def test_effects_of_too_many_codes_for_one_model_solve_them_too(spark, data_dir):
-    effects = origin_airline_effects(Dataset(spark, data_dir).flights(), max_direct_codes=1)
-    assert_solves_the_ridge_equations(effects, data_dir)
+def test_the_same_solver_serves_thousands_of_codes(spark):
+    """Origins alternate between 1 and -1 minute, so each effect is that over 1 + the penalty."""
+    flights = spark.range(6000).selectExpr(
+        "string(id) AS origin_icao", "'AL1' AS airline_icao", "1D - id % 2 * 2 AS delay_minutes"
+    )
+    effects = dict(rows(origin_airline_effects(flights), "icao", "effect_minutes"))
+    assert effects == pytest.approx({"AL1": 0} | {str(n): (-1) ** n / 11 for n in range(6000)})
 
 
 def assert_solves_the_ridge_equations(effects, data_dir):
@@ -170,6 +175,25 @@ def test_delay_risk_with_hardly_any_past(spark, past, risk):
     assert rows(scored, "delay_probability") == [(risk,)]
 
 
+def test_a_risk_model_that_does_not_reach_its_tolerance_is_not_used(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(delay_risk, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        learning.delay_risk_model(spark, messy_dir)
+
+
+def test_a_correction_of_ten_hours_is_learned(spark):
+    def flight(number: int, day: int) -> list[dict]:
+        key = {"flight_number": f"A {number}", "scheduled_arrival_utc": at("10:00", day)}
+        return [
+            snapshot(**key, ingested_at=at("09:55", day), delay_minutes=10.0),
+            snapshot(**key, ingested_at=at("20:15", day), delay_minutes=610.0, status="arrived"),
+        ]
+
+    past = [seen for number in range(500) for seen in flight(number, day=0)]
+    predicted = backtest_final_delay(stage(frame(spark, past + flight(0, day=20))), DEFAULT_CUTOFF)
+    assert rows(predicted, "predicted_delay_minutes") == [(pytest.approx(610, abs=0.5),)]
+
+
 def test_corrected_delays_beat_the_first_estimates(spark, sample_dir):
     result = learning.final_delay_model(spark, sample_dir)
     assert_matches_sql(result.drop("predicted_delay_minutes"), sample_dir, "first_and_final_delays")
