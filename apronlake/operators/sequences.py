@@ -34,15 +34,13 @@ def in_sequence(
     Keys and times must not be null. If a key can have several rows at one time, give a
     ``tie_break`` order as SQL sort terms; only the first in that order is kept.
 
-    Ordinary keys take one shuffle and one sort. Hot keys are ordered in slices, which spread over
-    the cluster and are then stitched together. ``rows`` are read more than once.
+    Ties are settled before a key's rows are gathered. Hot keys are ordered in slices, which spread
+    over the cluster and are then stitched together. ``rows`` are read more than once.
     """
 
     def relate(part: DataFrame, slicer: Slicer | None) -> DataFrame:
-        if tie_break and slicer:
+        if tie_break:
             part = first_per(part, [*keys, time], tie_break)
-        elif tie_break:
-            part = _first_at_each_time(part, keys, time, tie_break)
         steps = part.select(*keys, time, state.alias("state"))
         if slicer is None:
             return _link(steps, keys, time, starts_run)
@@ -56,15 +54,6 @@ def _step(time: str) -> Column:
     return F.struct(F.col(time).alias("at"), "state")
 
 
-def _first_at_each_time(
-    rows: DataFrame, keys: Sequence[str], time: str, tie_break: Sequence[str]
-) -> DataFrame:
-    """Settle ties within each key's history, in the shuffle and sort that linking needs anyway."""
-    history = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join([time, *tie_break])}"
-    marked = rows.selectExpr("*", f"lag({time}) OVER ({history}) <=> {time} AS _outranked")
-    return marked.where("NOT _outranked").drop("_outranked")
-
-
 def _link(steps: DataFrame, group: Sequence[str], time: str, starts_run: RunRule) -> DataFrame:
     """Add the columns as if each group were a whole history."""
     in_order = Window.partitionBy(*group).orderBy(time)

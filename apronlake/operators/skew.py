@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronlake.functions.times import SECOND, period_number, shifted
-from apronlake.sources.scratch import checkpoint
+from apronlake.sources.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -21,11 +21,6 @@ Slicer = Callable[[DataFrame, Sequence[str], Order], DataFrame]
 # Up to this many rows, a key is not worth splitting.
 SLICE_ROWS = 50_000
 
-# Rows are counted per bucket of their key's hash, so the counts stay few however many keys there
-# are. A large bucket is hot if it holds over one in _MAX_HOT_BUCKETS of the rows in large buckets.
-_BUCKETS = 16_384
-_MAX_HOT_BUCKETS = 4_096
-
 
 def with_hot_keys_sliced(
     rows: DataFrame,
@@ -42,14 +37,17 @@ def with_hot_keys_sliced(
 def split_hot_keys(
     rows: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if any. Costs a pass over the keys."""
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-    large = dict(rows.groupBy(bucket).count().where(F.col("count") > slice_rows).collect())
-    limit = sum(large.values()) / _MAX_HOT_BUCKETS
-    hot_buckets = [number for number, size in large.items() if size > limit]
-    if not hot_buckets:
+    """The rows of ordinary keys, and those of keys with more than ``slice_rows`` if there are any.
+
+    Costs a count per key. The hot keys stay a table, which Spark broadcasts if it is small enough.
+    """
+    names = [f"_hot_{key}" for key in keys]
+    sizes = rows.groupBy(*keys).count().toDF(*names, "size")
+    hot = materialize(sizes.where(F.col("size") > slice_rows).drop("size"), "hot-keys")
+    if hot.isEmpty():
         return rows, None
-    return rows.where(~bucket.isin(hot_buckets)), rows.where(bucket.isin(hot_buckets))
+    same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, names, strict=True)]
+    return rows.join(hot, same_key, "left_anti"), rows.join(hot, same_key, "left_semi")
 
 
 def in_even_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -59,6 +59,13 @@ def test_sequences_do_not_depend_on_the_slice_size(spark, slice_rows):
     assert_same_rows(rows(found), expected)
 
 
+def test_a_hot_key_is_found_by_its_own_size_among_millions_of_rows(spark):
+    key = F.when(F.col("id") >= 1500, F.floor(F.col("id") / 50))
+    ordinary, hot = split_hot_keys(spark.range(10_001_500).select(key.alias("key")), ["key"], 50)
+    assert rows(hot.groupBy("key").count()) == [(None, 1500)]
+    assert ordinary.count() == 10_000_000
+
+
 def test_a_hot_key_is_cut_evenly_however_its_rows_bunch_in_time(spark):
     burst = [("hot", START + timedelta(microseconds=n)) for n in range(900)]
     trickle = [("hot", START + timedelta(days=n)) for n in range(1, 101)]
