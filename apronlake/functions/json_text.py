@@ -4,6 +4,8 @@ The dialect is standard JSON plus a bare ``NaN``, which Python producers write f
 number.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
@@ -20,6 +22,14 @@ _JSON_WHITE_SPACE = " \t\r\n"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
+# Text that Spark may have made of a number, an array or an object.
+_NOT_A_STRING = r'\A(?:[\[{"]|[-\d.E]++\z)'
+
+# In quoted form a string is "|text" and a number "1.50|". These undo that: for a string, for a
+# number, and for each number and string in an array or object.
+_STRING_OR_NUMBER = rf"{_STRING_LITERAL}|(NaN|-?\d[-+.\deE]*+)"
+_QUOTED = r'(?s)\A\|(.*)|\A([^"|]+)\|\z|"([^"|]+)\|"|(")\|((?:[^"\\]++|\\.)*+")'
+
 # The first character of a value in marked text tells its type. Spark re-spells NaN in quotes.
 _TYPE_BY_FIRST_CHARACTER = {
     _STRING_MARK: "string",
@@ -41,14 +51,20 @@ def read_members(text: Column, schema: StructType) -> Column:
     return read_json(text, StructType([*schema, StructField(MISFIT, StringType())]))
 
 
-def unquote_nan(value: Column, text: Column) -> Column:
-    """Undo the quotes that Spark puts around a bare NaN of ``text`` when it reads it as text.
+def read_quoted(text: Column, members: Column, names: Sequence[str]) -> Column:
+    """The text fields ``names`` for ``as_spelled``; null if ``members`` clearly holds only strings.
 
-    The search sits inside the rare branch. In the condition, Spark would notice that all fields
-    share it, and run it up front for every row.
+    Spark reads a number in a text field through a double, which loses digits and quotes NaN. So
+    the rare texts that may have one are parsed again, with every number turned into a string.
     """
-    unquoted = F.when(text.rlike(r'\\(?:"|u0022)NaN'), value).otherwise("NaN")
-    return F.when(value == '"NaN"', unquoted).otherwise(value)
+    in_doubt = F.greatest(F.lit(False), *(members[name].rlike(_NOT_A_STRING) for name in names))
+    quoted = F.regexp_replace(text, _STRING_OR_NUMBER, '"$2|$1"')
+    return F.when(in_doubt, read_json(quoted, ", ".join(f"`|{name}` string" for name in names)))
+
+
+def as_spelled(quoted: Column, name: str) -> Column:
+    """A field of ``read_quoted``: a string's text, or any other value as compact JSON."""
+    return F.regexp_replace(quoted[f"|{name}"], _QUOTED, "$1$2$3$4$5")
 
 
 def write_json(value: Column) -> Column:

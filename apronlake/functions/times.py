@@ -4,7 +4,7 @@ Spark's ``to_date``, ``hour``, ``date_trunc`` and ``date_format`` follow the ses
 The expressions here work on epoch microseconds instead, so they agree in every session.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +21,11 @@ _ISO_INSTANT = (
 )
 _DATE_WIDTH = len("yyyy-MM-dd")
 _MINUTE_WIDTH = len("yyyy-MM-dd HH:mm")
-_SECOND_WIDTH = len("yyyy-MM-dd HH:mm:ss")
-_MICROSECOND_WIDTH = len("yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+# The UTC years 1 to 9999, which are all that four digits can spell, in seconds since the epoch.
+_FIRST_SECOND, _LAST_SECOND = (
+    (end - datetime(1970, 1, 1)) // SECOND for end in (datetime.min, datetime.max)
+)
 
 
 def micros(length: timedelta) -> int:
@@ -85,7 +88,8 @@ def parse_instant(text: Column) -> Column:
     """Read ISO-8601 text as an instant; UTC unless it says otherwise, null if unreadable.
 
     Spark's cast alone would take ``10:05`` for today, refuse ``10:05Z`` and put zoneless text in
-    the session's zone. So the shape is checked first, and seconds and zone are filled in.
+    the session's zone. So the shape is checked first, and seconds and zone are filled in. An offset
+    that carries the instant out of the years 1 to 9999 makes it impossible, like 30 February.
     """
     with_seconds = F.when(F.substring(text, _MINUTE_WIDTH + 1, 1) == ":", text).otherwise(
         F.overlay(text, F.lit(":00"), _MINUTE_WIDTH + 1, 0)
@@ -96,13 +100,15 @@ def parse_instant(text: Column) -> Column:
         .when(has_zone, with_seconds)
         .otherwise(F.concat(with_seconds, F.lit("Z")))
     )
-    return F.when(text.rlike(_ISO_INSTANT), complete.try_cast("timestamp_ltz"))
+    instant = complete.try_cast("timestamp_ltz")
+    from_middle = F.abs(2 * F.unix_seconds(instant) - (_FIRST_SECOND + _LAST_SECOND))
+    possible = text.between("0002", "9999") | (from_middle <= _LAST_SECOND - _FIRST_SECOND)
+    return F.when(text.rlike(_ISO_INSTANT) & possible, instant)
 
 
 def format_instant(instant: Column | str) -> Column:
     """Write ``yyyy-MM-ddTHH:mm:ss+00:00``, with six fraction digits unless they are all zero."""
-    clock = F.overlay(utc_clock(instant).cast("string"), F.lit("T"), _DATE_WIDTH + 1)
-    padded = F.when(F.octet_length(clock) == _SECOND_WIDTH, clock).otherwise(
-        F.rpad(clock, _MICROSECOND_WIDTH, "0")
-    )
-    return F.concat(padded, F.lit("+00:00"))
+    clock = utc_clock(period_start(instant, SECOND)).cast("string")
+    fraction = F.pmod(F.unix_micros(instant), F.lit(micros(SECOND)))
+    digits = F.when(fraction > 0, F.concat(F.lit("."), F.lpad(fraction, 6, "0"))).otherwise("")
+    return F.concat(F.replace(clock, F.lit(" "), F.lit("T")), digits, F.lit("+00:00"))

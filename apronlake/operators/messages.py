@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from apronlake import schemas
 from apronlake.functions.delays import finite
-from apronlake.functions.json_text import is_blank, is_json, unquote_nan, write_json
+from apronlake.functions.json_text import as_spelled, is_blank, is_json, read_quoted, write_json
 from apronlake.functions.times import format_instant, parse_instant
 from apronlake.operators.frames import evaluate_once, with_json_object
 
+_TEXT_FIELDS = [name for name in schemas.MESSAGE.names if name != "delay_minutes"]
+
 
 def message_json() -> Column:
     """The message fields of a row as one line of JSON."""
@@ -34,13 +36,21 @@ def decode(messages: DataFrame, text_column: str = "payload") -> DataFrame:
     are ignored, and times stay text. The fields of a row that is not accepted are all null.
     """
     parsed = with_json_object(messages, text_column, schemas.MESSAGE)
-    return parsed.withColumns(_decoded_fields(text_column)).drop("members")
+    reread = parsed.withColumn("_quoted", _quoted_fields(text_column))
+    return reread.withColumns(_decoded_fields()).drop("members", "_quoted")
+
+
+@cache
+def _quoted_fields(text_column: str) -> Column:
+    return read_quoted(F.col(text_column), F.col("members"), _TEXT_FIELDS)
 
 
 @cache
-def _decoded_fields(text_column: str) -> dict[str, Column]:
-    members, text = F.col("members"), F.col(text_column)
-    fields = {name: unquote_nan(members[name], text) for name in schemas.MESSAGE.names}
+def _decoded_fields() -> dict[str, Column]:
+    members = F.col("members")
+    fields = {name: members[name] for name in schemas.MESSAGE.names}
+    for name in _TEXT_FIELDS:
+        fields[name] = F.coalesce(as_spelled(F.col("_quoted"), name), members[name])
     fields["delay_minutes"] = finite(members["delay_minutes"])
     return {"accepted": members.isNotNull(), **fields}
 

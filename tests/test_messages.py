@@ -57,6 +57,38 @@ def test_other_values_in_text_fields_become_compact_json(spark):
     assert found == [("12", '{"a":[1,true]}', "NaN")]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    spellings = {
+        "[NaN]": "[NaN]",
+        "1e999": "1e999",
+        "0.12345678901234567890": "0.12345678901234567890",
+        "-0": "-0",
+        "NaN": "NaN",
+        '{"1|" : [ -1.50, "2", "|", "\\"3|\\"", null ]}': '{"1|":[-1.50,"2","|","\\"3|\\"",null]}',
+        '"[\\"1|\\"]\\n"': '["1|"]\n',
+        '"12|"': "12|",
+        '""': "",
+        "true": "true",
+        "null": None,
+    }
+    texts = [f'{{"status": {value}, "origin_name": "\\"NaN"}}' for value in spellings]
+    found = rows(decoded(spark, *texts), "status", "origin_name")
+    assert found == [(spelling, '"NaN') for spelling in spellings.values()]
+
+
+def test_an_offset_that_leaves_the_calendar_makes_a_time_unreadable(spark):
+    published = {
+        "9999-12-31T23:59:59-01:00": None,
+        "9999-12-31T22:59:59.999999-01:00": "9999-12-31T23:59:59.999999+00:00",
+        "0001-01-01T00:00:00+01:00": None,
+        "0001-01-01T00:59:59.999999+01:00": None,
+        "0001-01-01T01:00:00+01:00": "0001-01-01T00:00:00+00:00",
+    }
+    texts = [json.dumps({"ingested_at": time}) for time in published]
+    encoded = messages.encode(messages.accepted_snapshots(decoded(spark, *texts)))
+    assert [json.loads(text)["ingested_at"] for (text,) in rows(encoded)] == [*published.values()]
+
+
 def test_rejected_messages_get_a_reason(spark):
     reasons = {
         None: "empty",
