@@ -1,14 +1,12 @@
 """A dataset: a folder with one Parquet table per layer, each named ``<table>.parquet``."""
 
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from apronlake import schemas
 from apronlake.operators.snapshots import latest, stage
 from apronlake.sources.batches import FILE_STREAM_OPTIONS
-from apronlake.sources.files import Location
 from apronlake.sources.lakes import TableLake
 
 TABLES = {
@@ -22,17 +20,6 @@ TABLES = {
     "airlines": schemas.AIRLINE,
 }
 
-# The tables that hold JSON text, and the columns that identify their rows.
-_JSON_TABLES = {
-    "poll_responses": ("response_id",),
-    "topic_messages": ("message_id",),
-    "lake_lines": ("file_id", "line_no"),
-}
-
-# How much compressed JSON is worth a task, and the least that Spark gives one by default.
-_JSON_BYTES_PER_TASK = 64 * 1024
-_MIN_SPLIT_BYTES = 4 * 1024**2
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -45,14 +32,14 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self._spread(name, self.spark.read.schema(TABLES[name]).parquet(self.path(name)))
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, present and future."""
         reader = self.spark.readStream.schema(TABLES[name]).options(**FILE_STREAM_OPTIONS)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self._spread(name, reader.parquet(pattern))
+        return reader.parquet(pattern)
 
     def lake(self) -> TableLake:
         return TableLake(self.table("lake_lines"), self.table("lake_commits"))
@@ -64,16 +51,3 @@ class Dataset:
     def flights(self) -> DataFrame:
         """The latest state of the raw table."""
         return latest(self.snapshots())
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal out JSON that is too small on disk to be read by more than half of the cores.
-
-        It compresses well and is costly to parse. A table of any real size is left as it is.
-        """
-        if name not in _JSON_TABLES:
-            return rows
-        size = Location(self.spark, self.path(name)).size()
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
-        if tasks <= 2 * ceil(size / _MIN_SPLIT_BYTES):
-            return rows
-        return rows.repartition(tasks, *_JSON_TABLES[name])

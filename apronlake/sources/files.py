@@ -27,10 +27,6 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes of a file, or of all files under a folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def modified(self) -> float:
         """When it last changed, in seconds since the epoch."""
         return self._files.getFileStatus(self._path).getModificationTime() / 1000
