@@ -12,8 +12,9 @@ from pyspark.sql import SparkSession
 from apronlake import schemas
 from apronlake.functions.delays import STRICT_THRESHOLD
 from apronlake.plans.backfills import migrate_to_iata, republish
-from apronlake.plans.compaction import compact_lake
+from apronlake.plans.compaction import COMPACTION_REPORT, compact_lake
 from apronlake.plans.incremental_warehouse import IncrementalWarehouse
+from apronlake.plans.lake_repair import repair_lake
 from apronlake.plans.raw_load import RAW_TABLE_NAME, IncrementalLoad, LoadRefused, reload_raw
 from apronlake.plans.warehouse import Warehouse, build_models, refresh, run_checks
 from apronlake.queries import all_queries
@@ -26,11 +27,12 @@ from apronlake.sources.topics import FolderTopic, KafkaTopic, Topic
 from apronlake.sources.versions import unused_paths
 from apronlake.streaming import live_tables
 from apronlake.streaming.disruptions import LiveDisruptions
-from apronlake.streaming.lake_follower import follow_lake
+from apronlake.streaming.lake_follower import follow_lake, refresh_incrementally
 from apronlake.streaming.lake_writer import DEFAULT_SUBMISSION, start_lake_writer
 from apronlake.streaming.publisher import Publisher
 from apronlake.streaming.refresher import Refresher
 from apronlake.streaming.runs import CATCH_UP, finish
+from apronlake.streaming.system import ArrivalsSystem, Intervals, SystemSettings
 from apronlake.streaming.topic_health import TopicHealth
 from apronlake.timings import COMMIT_INTERVAL, POLL_INTERVAL, REFRESH_INTERVAL
 
@@ -114,12 +116,40 @@ def _follow_lake(spark: SparkSession, settings: Settings) -> Verdict:
     warehouse = IncrementalWarehouse(
         spark, settings.folder, settings.max_bad_lines, settings.database
     )
+    lake = FolderLake(spark, settings.lake)
+    return _at_pace(spark, settings, partial(refresh_incrementally, lake, warehouse))
+
+
+def _run(spark: SparkSession, settings: Settings) -> Verdict:
+    """Run publisher, lake writer and refresh together; with --once, print each layer's records."""
+    chosen = SystemSettings(
+        threshold_minutes=settings.threshold,
+        max_bad_lines=settings.max_bad_lines,
+        incremental=settings.refresh == "incremental",
+        database=settings.database,
+        lake=settings.lake,
+        warehouse=settings.warehouse,
+    )
+    system = ArrivalsSystem(spark, settings.folder, _topic(spark, settings), chosen)
+    responses = stream_responses(spark, settings.responses, settings.format)
+    if settings.interval is CATCH_UP:
+        passed = system.catch_up(responses)
+        system.account().show(truncate=False)
+        return passed
+    commit = min(settings.interval, COMMIT_INTERVAL)
+    with system.running(responses, Intervals(settings.interval, commit, settings.interval)) as jobs:
+        jobs.await_termination()
+    return None
 
-    def catch_up() -> bool:
-        follow_lake(FolderLake(spark, settings.lake), f"{settings.folder}/progress", warehouse.add)
-        return warehouse.run_checks()
 
-    return _at_pace(spark, settings, catch_up)
+def _repair_lake(spark: SparkSession, settings: Settings) -> None:
+    """Append the topic's snapshots that the lake lacks, and refresh the warehouse."""
+    messages, lake = _topic(spark, settings).read(), FolderLake(spark, settings.lake)
+    quarantine = FolderTable(
+        spark, f"{settings.folder}/unusable_messages", schemas.REJECTED_MESSAGE
+    )
+    flights = repair_lake(messages, lake, _warehouse(spark, settings), quarantine)
+    flights.write.mode("append").parquet(f"{settings.folder}/repaired_flights")
 
 
 def _load_days(spark: SparkSession, settings: Settings) -> None:
@@ -142,10 +172,12 @@ def _live_countries(spark: SparkSession, settings: Settings) -> None:
 
 
 def _compact_lake(spark: SparkSession, settings: Settings) -> None:
-    """Copy the lake into few files under date folders."""
+    """Copy the lake into few files under date folders, with a report on each date in _report."""
     quarantine = FolderTable(spark, settings.quarantine, schemas.BAD_LINE)
     source, target = FolderLake(spark, settings.lake), DatedLake(spark, settings.output)
-    compact_lake(source, target, quarantine).orderBy("ingested_date").show(truncate=False)
+    report = compact_lake(source, target, quarantine).orderBy("ingested_date")
+    FolderTable(spark, f"{settings.output}/_report/dates", COMPACTION_REPORT).replace(report)
+    report.show(report.count(), truncate=False)
 
 
 def _republish(spark: SparkSession, settings: Settings) -> None:
@@ -209,14 +241,22 @@ def _warehouse_settings(parser: Parser) -> None:
     parser.add_argument("--raw-table", default=RAW_TABLE_NAME, help="default: %(default)s")
 
 
-def _load_settings(parser: Parser) -> None:
-    def allowance(text: str) -> int | None:
-        return None if text == "any" else int(text)
+def _allowance(text: str) -> int | None:
+    return None if text == "any" else int(text)
+
 
+def _load_settings(parser: Parser, allowance: str = "0") -> None:
     _lake_settings(parser)
-    parser.add_argument(
-        "--max-bad-lines", type=allowance, default=0, help="a number or 'any'; default: 0"
-    )
+    explanation = "a number or 'any'; default: %(default)s"
+    parser.add_argument("--max-bad-lines", type=_allowance, default=allowance, help=explanation)
+
+
+def _publisher_settings(parser: Parser) -> None:
+    _topic_settings(parser)
+    _folder_settings(parser)
+    parser.add_argument("--responses", required=True, help="folder of landed responses")
+    parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    parser.add_argument("--threshold", type=float, default=STRICT_THRESHOLD, help="in minutes")
 
 
 def _pace(default: timedelta) -> Callable[[Parser], None]:
@@ -245,10 +285,13 @@ def build_parser() -> Parser:
             add_to(sub)
         return sub
 
-    sub = command("publish", _publish, _topic_settings, _folder_settings, _pace(POLL_INTERVAL))
-    sub.add_argument("--responses", required=True, help="folder of landed responses")
-    sub.add_argument("--format", choices=["parquet", "json"], default="parquet")
-    sub.add_argument("--threshold", type=float, default=STRICT_THRESHOLD, help="minutes of delay")
+    lenient_load = partial(_load_settings, allowance="any")
+    sub = command("run", _run, _publisher_settings, lenient_load, _pace(REFRESH_INTERVAL))
+    sub.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
+    sub.add_argument("--database", help="catalog database in which to list tables and views")
+    sub.add_argument("--refresh", choices=["incremental", "full"], default="incremental")
+
+    command("publish", _publish, _publisher_settings, _pace(POLL_INTERVAL))
 
     consumer = (_topic_settings, _pace(COMMIT_INTERVAL))
     sub = command("write-lake", _write_lake, _lake_settings, *consumer)
@@ -261,7 +304,7 @@ def build_parser() -> Parser:
 
     follower = (_folder_settings, _pace(REFRESH_INTERVAL))
     sub = command("follow-lake", _follow_lake, _load_settings, *follower)
-    sub.add_argument("--database", help="catalog database in which to list marts and report")
+    sub.add_argument("--database", help="catalog database in which to list tables and views")
     command("load-days", _load_days, _lake_settings, *follower)
 
     sub = command("live", _live, _folder_settings, *consumer)
@@ -273,6 +316,8 @@ def build_parser() -> Parser:
     sub.add_argument("--output", required=True, help="folder of the new lake")
     sub.add_argument("--quarantine", required=True, help="folder for the bad lines")
 
+    places = (_topic_settings, _lake_settings, _warehouse_settings, _folder_settings)
+    command("repair-lake", _repair_lake, *places)
     command("republish", _republish, _warehouse_settings, _topic_settings)
 
     sub = command("add-iata", _add_iata, _warehouse_settings)

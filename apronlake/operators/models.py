@@ -24,8 +24,9 @@ class Mart:
 
 STAGING_VIEW = "stage_arrivals"
 LATEST_VIEW = "latest_arrivals"
+ARRIVALS_MART = "recent_arrivals"
 MARTS = {
-    "recent_arrivals": Mart(schemas.RECENT_ARRIVALS, marts.recent_arrivals),
+    ARRIVALS_MART: Mart(schemas.RECENT_ARRIVALS, marts.recent_arrivals),
     "delay_distribution": Mart(schemas.DELAY_DISTRIBUTION, marts.delay_distribution),
     "delay_trend": Mart(schemas.DELAY_TREND, marts.delay_trend),
 }

@@ -55,6 +55,11 @@ def with_calendar(snapshots: DataFrame) -> DataFrame:
     return snapshots.selectExpr(*_staged_columns(CALENDAR))
 
 
+def calendar_sql(table: str) -> str:
+    """``with_calendar`` as a query on a named table."""
+    return f"SELECT {', '.join(_staged_columns(CALENDAR))} FROM {table}"
+
+
 def stage(raw: DataFrame) -> DataFrame:
     """Every raw snapshot, cleaned and with its calendar fields. No row is dropped."""
     return raw.selectExpr(*_staged_columns(CLEANED | CALENDAR))

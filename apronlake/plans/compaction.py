@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apronlake.operators.frames import look_up
-from apronlake.operators.lake_lines import is_good
-from apronlake.plans.raw_load import bad_lines, check_for_copying
-from apronlake.schemas import DATE, LONG, record
-from apronlake.session import cached, run_together
+from apronlake.operators.lake_lines import check_lines, is_bad, is_good
+from apronlake.plans.raw_load import lines_set_aside
+from apronlake.schemas import DATE, LONG, SNAPSHOT, record
+from apronlake.session import run_together
 from apronlake.sources.lakes import DatedLake, Lake
-from apronlake.sources.scratch import checkpoint
+from apronlake.sources.scratch import checkpoint, materialized
 from apronlake.sources.tables import Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -34,20 +34,26 @@ def compact_lake(
     A date gets one file per ``file_bytes`` of text, but never more files than it came from. The
     source is only read, and a rerun replaces the earlier copy. The copy is read back and counted
     against the source; a difference raises ``CompactionMismatch``.
+
+    No file of lines can hold a line feed within a line. Such a line is copied with a space in its
+    place, and its original text is kept in ``quarantine`` for the reason ``line_feed``.
     """
-    with cached(check_for_copying(source)) as checked:
+    dated = check_lines(source.lines()).drop(*SNAPSHOT.names)
+    respelled = is_good() & F.col("line_text").contains("\n")
+    reason = F.when(respelled, "line_feed").when(is_bad(), F.col("verdict"))
+    with materialized(dated, "checked-lines") as checked:
         good = checked.where(is_good())
         taken = checkpoint(_measure(good, "ingested_date"))
         run_together(
             target.spark,
-            lambda: quarantine.replace(bad_lines(source, checked)),
+            lambda: quarantine.replace(lines_set_aside(source, checked, reason)),
             lambda: target.store(_into_files(good, taken, file_bytes), BASE_INCREMENT),
         )
     return _verified(taken, _measure(target.lines(), "folder_date"))
 
 
-def _measure(lines: DataFrame, day_column: str) -> DataFrame:
-    return lines.groupBy(F.col(day_column).alias("ingested_date")).agg(
+def _measure(lines: DataFrame, period_column: str) -> DataFrame:
+    return lines.groupBy(F.col(period_column).alias("ingested_date")).agg(
         F.count("*").alias("line_count"),
         F.sum(F.octet_length("line_text")).alias("text_bytes"),
         F.count_distinct("file_id").alias("files"),

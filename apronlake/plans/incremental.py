@@ -6,7 +6,6 @@ out by that date can be brought up to date by rewriting only the dates that new
 
 from collections.abc import Callable, Collection
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,12 @@ from pyspark.sql.types import StructType
 from apronlake import schemas
 from apronlake.functions.times import utc_date
 from apronlake.operators.frames import look_up
-from apronlake.operators.models import MARTS
+from apronlake.operators.models import ARRIVALS_MART, MARTS
 from apronlake.operators.snapshots import PRECEDENCE, latest, with_calendar
+from apronlake.plans.warehouse import store_marts
 from apronlake.schemas import FLIGHT_KEY
-from apronlake.session import precomputed, run_together
-from apronlake.sources.days import Day, distinct_days, on_days
+from apronlake.session import cached
+from apronlake.sources.periods import Period, distinct_periods, in_periods
 from apronlake.sources.versions import DEFAULT_RETENTION, VersionedTable
 
 SCHEDULED_DAY = "scheduled_arrival_date"
@@ -39,34 +39,41 @@ def by_scheduled_day(
 
 
 def merge_into(
-    table: VersionedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> list[Day]:
-    """Rewrite the days that ``rows`` touch as ``combine`` of their stored and new rows.
+    table: VersionedTable,
+    rows: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    on_change: Callable[[DataFrame, list[Period]], None] | None = None,
+) -> list[Period]:
+    """Merge ``rows`` into a table by ``combine``; rewrite and return the periods that change.
 
     If ``combine`` disregards order and repeats, then so does the table: a merge can be retried,
-    and merges can come in any order. ``rows`` may be read twice. Returns the touched days.
-    """
-    rows = rows.select(*table.schema.names)
-    if not table.days():
-        table.replace(combine(rows))
-        return table.days()
-    days = distinct_days(rows, table.day_column)
-    if days:
-        table.replace_days(combine(table.read_days(days).unionByName(rows)))
-    return days
-
+    and merges can come in any order. ``rows`` are read twice.
 
-def upsert_latest(state: VersionedTable, staged: DataFrame) -> list[Day]:
+    ``on_change`` gets the new contents of the changed periods before they are stored. A retry that
+    finds nothing left to change thus has nothing left to derive from it either.
+    """
+    rows, column = rows.select(*table.schema.names), table.period_column
+    stored = table.read_periods(distinct_periods(rows, column) if table.periods() else [])
+    with cached(combine(stored.unionByName(rows)).select(*table.schema.names)) as merged:
+        if changed := distinct_periods(merged.subtract(stored), column):
+            contents = merged.where(in_periods(column, changed))
+            if on_change:
+                on_change(contents, changed)
+            table.replace_periods(contents)
+    return changed
+
+
+def upsert_latest(state: VersionedTable, staged: DataFrame) -> list[Period]:
     """Insert new flights, and replace the stored ones that a snapshot in ``staged`` outranks."""
     return merge_into(state, staged, latest)
 
 
-def merge_actions(before: DataFrame, after: DataFrame, touched: Collection[Day]) -> DataFrame:
+def merge_actions(before: DataFrame, after: DataFrame, touched: Collection[Period]) -> DataFrame:
     """Label each flight of a latest-state table ``inserted``, ``updated`` or ``unchanged``.
 
     Only the ``touched`` days can differ between the two versions, so only they are compared.
     """
-    was_touched, state = on_days(SCHEDULED_DAY, touched), F.struct(*PRECEDENCE)
+    was_touched, state = in_periods(SCHEDULED_DAY, touched), F.struct(*PRECEDENCE)
     former = before.where(was_touched).select(*FLIGHT_KEY, state.alias("former"))
     action = (
         F.when(F.col("former").isNull(), "inserted")
@@ -95,28 +102,30 @@ class IncrementalMarts:
 
     def rebuild(self, staged: DataFrame) -> None:
         """Build all dates from the whole history of snapshots."""
-        self._write(latest(staged), VersionedTable.replace)
 
-    def absorb(self, staged: DataFrame) -> list[Day]:
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            self.tables[name].replace(_with_scheduled_day(rows))
+            return self.tables[name].read()
+
+        store_marts(latest(staged), store)
+
+    def absorb(self, staged: DataFrame) -> list[Period]:
         """Rebuild the dates that new snapshots touch, and return them.
 
         The arrivals mart is the latest state, so it stands in for those dates' history. Whichever
         marts a stopped run had already written, a rerun arrives at the same three.
         """
-        days = distinct_days(staged, SCHEDULED_DAY)
+        days = distinct_periods(staged, SCHEDULED_DAY)
+
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            self.tables[name].replace_periods(_with_scheduled_day(rows))
+            return self.tables[name].read_periods(days)
+
         if days:
-            known = with_calendar(self.tables["recent_arrivals"].read_days(days))
-            self._write(latest(known.unionByName(staged)), VersionedTable.replace_days)
+            known = with_calendar(self.tables[ARRIVALS_MART].read_periods(days))
+            store_marts(latest(known.unionByName(staged)), store)
         return days
 
-    def _write(
-        self, flights: DataFrame, write: Callable[[VersionedTable, DataFrame], None]
-    ) -> None:
-        day = utc_date("scheduled_arrival_utc")
-        with precomputed(flights):
-            marts = {name: mart.build(flights) for name, mart in MARTS.items()}
-            writes = [
-                partial(write, self.tables[name], rows.withColumn(SCHEDULED_DAY, day))
-                for name, rows in marts.items()
-            ]
-            run_together(self._spark, *writes)
+
+def _with_scheduled_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SCHEDULED_DAY, utc_date("scheduled_arrival_utc"))

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from apronlake import schemas
 from apronlake.operators.checks import report_on_tallies, tally_checks
-from apronlake.operators.models import LATEST_VIEW, STAGING_VIEW
-from apronlake.operators.snapshots import stage, with_calendar
+from apronlake.operators.models import ARRIVALS_MART, LATEST_VIEW, MARTS, STAGING_VIEW
+from apronlake.operators.snapshots import calendar_sql, stage, stage_sql, with_calendar
 from apronlake.plans.incremental import SCHEDULED_DAY, IncrementalMarts
 from apronlake.plans.raw_load import RAW_TABLE_NAME, new_raw_rows, raw_table
-from apronlake.plans.warehouse import publish_in_session, store_report
+from apronlake.plans.warehouse import publish_in_database, publish_in_session, store_report
 from apronlake.schemas import DATE, LONG, TEXT, record
 from apronlake.sources.batches import BatchFolder
-from apronlake.sources.days import Day, on_days
+from apronlake.sources.catalog import CatalogEntry, publish_view
 from apronlake.sources.files import Location
 from apronlake.sources.lakes import Lake
+from apronlake.sources.periods import Period, in_periods
 from apronlake.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,7 @@ DAILY_TALLY = record(
 class IncrementalWarehouse:
     """The raw table, the marts and the check report under a folder, fed with new lake files.
 
-    With a catalog ``database``, SQL clients also find the marts and the report there.
+    With a catalog ``database``, SQL clients find all of them there, and the two views.
     """
 
     def __init__(
@@ -52,6 +53,7 @@ class IncrementalWarehouse:
     ):
         if Location(spark, folder).names("bad_lines/part-*"):
             raise ValueError(f"{folder} is laid out for the full refresh; choose a new folder")
+        self.folder = folder
         self.raw = raw_table(spark, f"{folder}/{RAW_TABLE_NAME}")
         self.bad_lines = BatchFolder(spark, f"{folder}/bad_lines", schemas.BAD_LINE)
         self.marts = IncrementalMarts(spark, folder, database)
@@ -63,6 +65,8 @@ class IncrementalWarehouse:
         )
         self._tallies = VersionedTable(spark, f"{folder}/check_tallies", DAILY_TALLY)
         self._max_bad_lines = max_bad_lines
+        self._spark, self._database = spark, database
+        self._batches = database and self._list_in(database)
 
     def add(self, new_files: Lake, increment: int | str) -> None:
         """Append new files to the raw table, and rebuild the dates of the marts that they touch.
@@ -72,6 +76,8 @@ class IncrementalWarehouse:
         """
         with new_raw_rows(new_files, increment, self.bad_lines, self._max_bad_lines) as rows:
             ingested = self.raw.append(rows, str(increment))
+            if self._batches:
+                self._batches.add_batch(ingested, str(increment))
             scheduled = self.marts.absorb(stage(rows))
         self._recount(ingested, scheduled)
         log.info("increment %s rebuilt %d dates of the marts", increment, len(scheduled))
@@ -81,20 +87,48 @@ class IncrementalWarehouse:
         return store_report(report_on_tallies(self._tallies.read()), self.report)
 
     def publish_views(self) -> dict[str, DataFrame]:
-        """Define the two views in the session. The latest state is stored, so it is not ranked."""
-        flights = with_calendar(self.marts.tables["recent_arrivals"].read())
-        return publish_in_session({STAGING_VIEW: stage(self.raw.read()), LATEST_VIEW: flights})
+        """Define the two views, lasting if there is a database, and read them by name.
 
-    def _recount(self, ingested: Collection[Day], scheduled: Collection[Day]) -> None:
+        The latest state is stored, so reading its view ranks nothing.
+        """
+        if self._database is None:
+            flights = with_calendar(self.marts.tables[ARRIVALS_MART].read())
+            return publish_in_session({STAGING_VIEW: stage(self.raw.read()), LATEST_VIEW: flights})
+        views = {
+            STAGING_VIEW: stage_sql(f"{self._database}.{RAW_TABLE_NAME}"),
+            LATEST_VIEW: calendar_sql(f"{self._database}.{ARRIVALS_MART}"),
+        }
+        return publish_in_database(self._spark, self._database, views)
+
+    def read_marts(self) -> dict[str, DataFrame]:
+        return {
+            name: self.marts.tables[name].read().select(*mart.schema.names)
+            for name, mart in MARTS.items()
+        }
+
+    def _list_in(self, database: str) -> CatalogEntry:
+        """Publish what there is so far. The raw table is a view that hides its batch folders."""
+        folder = Location(self._spark, self.raw.location)
+        folder.make_folder()
+        name, schema = f"{database}.{RAW_TABLE_NAME}", record(*self.raw.schema, batch=TEXT)
+        batches = CatalogEntry(self._spark, f"{name}_batches", schema, self.raw.period_column)
+        batches.publish_batches(folder.uri())
+        for mart in self.marts.tables.values():
+            mart.publish()
+        publish_view(self._spark, name, f"SELECT * EXCEPT (batch) FROM {batches.name}")
+        self.publish_views()
+        return batches
+
+    def _recount(self, ingested: Collection[Period], scheduled: Collection[Period]) -> None:
         """Tally the checks anew on the days of the raw table and of the marts that changed."""
         marts = {
-            name: table.read_days(scheduled).withColumn("day", F.col(SCHEDULED_DAY))
+            name: table.read_periods(scheduled).withColumn("day", F.col(SCHEDULED_DAY))
             for name, table in self.marts.tables.items()
         }
-        staged = stage(self.raw.read_days(ingested)).withColumn("day", F.col("ingested_date"))
-        changed = {STAGING_VIEW: staged, LATEST_VIEW: marts["recent_arrivals"], **marts}
-        outdated = F.when(F.col("model") == STAGING_VIEW, on_days("day", ingested)).otherwise(
-            on_days("day", scheduled)
+        staged = stage(self.raw.read_periods(ingested)).withColumn("day", F.col("ingested_date"))
+        changed = {STAGING_VIEW: staged, LATEST_VIEW: marts[ARRIVALS_MART], **marts}
+        outdated = F.when(F.col("model") == STAGING_VIEW, in_periods("day", ingested)).otherwise(
+            in_periods("day", scheduled)
         )
         kept, recounted = self._tallies.read().where(~outdated), tally_checks(changed, per=["day"])
         self._tallies.replace(kept.unionByName(recounted).hint("rebalance"))

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,15 +14,16 @@ from apronlake.operators.frames import look_up
 from apronlake.operators.lake_lines import check_lines, is_bad, is_good, raw_rows
 from apronlake.session import cached, run_together
 from apronlake.sources.batches import BatchFolder
-from apronlake.sources.days import Day, distinct_days
 from apronlake.sources.lakes import DatedLake, Lake
+from apronlake.sources.periods import Period, distinct_periods
+from apronlake.sources.scratch import materialized
 from apronlake.sources.tables import FolderTable, Table
 
 log = logging.getLogger(__name__)
 
 RAW_TABLE_NAME = "raw_arrivals"
 
-# Within a day's files, rows are sorted by the columns that dashboards filter on.
+# Within a day, rows are sorted by the columns that dashboards filter on.
 RAW_CLUSTERING = ("origin_icao", "status_bucket")
 
 
@@ -35,49 +36,47 @@ class LoadRefused(Exception):
 
 
 def raw_table(
-    spark: SparkSession,
-    location: str,
-    kind: type[Table] = FolderTable,
-    schema: StructType = schemas.RAW_TABLE,
-) -> Table:
-    """A table of snapshots, partitioned by ingestion day and clustered within each."""
-    return kind(spark, location, schema, "ingested_date", RAW_CLUSTERING)
+    spark: SparkSession, location: str, schema: StructType = schemas.RAW_TABLE
+) -> FolderTable:
+    """A plain folder of snapshots, partitioned by ingestion day and clustered within each."""
+    return FolderTable(spark, location, schema, "ingested_date", RAW_CLUSTERING)
 
 
 def bad_lines(lake: Lake, checked: DataFrame) -> DataFrame:
     """The quarantine records for the bad ones among a lake's checked lines."""
-    return lake.number_lines(checked.where(is_bad()), checked).select(
+    return lines_set_aside(lake, checked, F.when(is_bad(), F.col("verdict")))
+
+
+def lines_set_aside(lake: Lake, checked: DataFrame, reason: Column) -> DataFrame:
+    """The quarantine records for those of a lake's checked lines that have a ``reason``."""
+    return lake.number_lines(checked.where(reason.isNotNull()), checked).select(
         F.col("file_id").cast("string"),
         F.col("line_no").cast("long"),
-        F.col("verdict").alias("reason"),
+        reason.alias("reason"),
         "bad_field",
         "line_text",
     )
 
 
 def check_for_loading(lake: Lake) -> DataFrame:
-    """A lake's checked lines, in which only the bad ones keep their text. That halves the cache."""
+    """A lake's checked lines, in which only the bad ones keep their text, to halve their size."""
     return check_lines(lake.lines()).withColumn("line_text", F.when(is_bad(), F.col("line_text")))
 
 
-def check_for_copying(lake: Lake) -> DataFrame:
-    """A lake's checked lines with their text and date, but without their other typed fields."""
-    return check_lines(lake.lines()).drop(*schemas.SNAPSHOT.names)
-
-
 def reload_raw(lake: Lake, raw: Table, quarantine: Table, max_bad_lines: int | None = 0) -> int:
     """Replace ``raw`` with all good lines of the lake, and return the number of bad ones.
 
     The lake is the source of truth and repeats are resolved downstream, so a rerun adds no rows.
     Every line is validated, and every bad one is put in ``quarantine``, before the table is
     touched. More than ``max_bad_lines`` of them raise ``LoadRefused``; None allows any number.
+    The lake is parsed once, into shared storage, so executors never have to hold it.
     """
-    with cached(check_for_loading(lake)) as checked:
+    with materialized(check_for_loading(lake), "checked-lines") as checked:
         set_aside, bad = checked.where(is_bad()).count(), bad_lines(lake, checked)
         # Numbering bad lines takes a pass over all lines, which a clean lake is spared.
         quarantine.replace(bad if set_aside else bad.limit(0))
         _enforce_allowance(set_aside, max_bad_lines, quarantine.location)
-        raw.replace(raw_rows(checked))
+        raw.replace(checked.where(is_good()))
     log.info("reloaded %s; bad lines set aside: %d", raw.location, set_aside)
     return set_aside
 
@@ -86,7 +85,7 @@ def reload_raw(lake: Lake, raw: Table, quarantine: Table, max_bad_lines: int | N
 def new_raw_rows(
     new_files: Lake, increment: int | str, quarantine: BatchFolder, max_bad_lines: int | None = None
 ) -> Iterator[DataFrame]:
-    """Provide the good lines of new lake files as raw-table rows, for the duration of a block.
+    """Provide the good lines of new lake files, typed, for the duration of a block.
 
     The bad lines go to ``quarantine`` first; more than ``max_bad_lines`` raise ``LoadRefused``.
     """
@@ -94,7 +93,7 @@ def new_raw_rows(
         if set_aside := checked.where(is_bad()).count():
             quarantine.append(bad_lines(new_files, checked), str(increment))
         _enforce_allowance(set_aside, max_bad_lines, quarantine.path)
-        yield raw_rows(checked)
+        yield checked.where(is_good())
 
 
 def _enforce_allowance(set_aside: int, max_bad_lines: int | None, quarantine: str) -> None:
@@ -118,21 +117,23 @@ class IncrementalLoad:
             BatchFolder(spark, f"{folder}/bad_lines_by_increment", schemas.BAD_LINE),
         )
 
-    def add(self, new_files: Lake, increment: int | str) -> list[Day]:
+    def add(self, new_files: Lake, increment: int | str) -> list[Period]:
         """Add ``new_files`` to the dated lake; reload and return the days that they touch.
 
         A day is reloaded from all of its lines so far, so late lines land in the right day.
         Running the same increment again, finished or not, adds nothing twice.
         """
-        with cached(check_for_copying(new_files)) as checked:
+        with cached(check_lines(new_files.lines())) as checked:
             good = checked.where(is_good())
-            days = distinct_days(good, "ingested_date")
+            days = distinct_periods(good, "ingested_date")
+            earlier = check_lines(self.dated_lake.lines(days, without_increment=increment))
             run_together(
                 self.raw.spark,
                 lambda: self.quarantine.append(bad_lines(new_files, checked), str(increment)),
                 lambda: self.dated_lake.store(good.hint("rebalance", "ingested_date"), increment),
             )
-        self.raw.replace_days(raw_rows(check_lines(self.dated_lake.lines(days))))
+            with cached(raw_rows(earlier)) as earlier_rows:
+                self.raw.replace_periods(earlier_rows.unionByName(raw_rows(good)))
         log.info("increment %s reloaded %d days of %s", increment, len(days), self.raw.location)
         return days
 

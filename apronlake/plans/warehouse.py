@@ -1,7 +1,7 @@
 """The warehouse and its full refresh: reload the raw table, publish the models, check them."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,15 +11,17 @@ from pyspark.sql.types import StructType
 from apronlake import schemas
 from apronlake.operators.checks import all_passed, check_report
 from apronlake.operators.models import (
+    ARRIVALS_MART,
     LATEST_VIEW,
     MARTS,
     STAGING_VIEW,
     define_views,
     summarize_models,
 )
-from apronlake.operators.snapshots import latest_sql, stage_sql
-from apronlake.plans.raw_load import RAW_TABLE_NAME, raw_table, reload_raw
-from apronlake.session import precomputed, run_together
+from apronlake.operators.snapshots import latest_sql, stage_sql, with_calendar
+from apronlake.plans.raw_load import RAW_CLUSTERING, RAW_TABLE_NAME, reload_raw
+from apronlake.session import run_together
+from apronlake.sources.catalog import publish_view
 from apronlake.sources.lakes import Lake
 from apronlake.sources.scratch import checkpoint
 from apronlake.sources.tables import CatalogTable, FolderTable, Table
@@ -30,9 +32,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The stored tables of one airport, and the catalog ``database`` of its views, if any.
+    """The stored tables of one airport, and the catalog ``database`` that lists them, if any.
 
-    Marts and report are versioned, so they stay readable during a refresh.
+    Raw table, marts and report are versioned, so they and the views stay readable during a refresh.
     """
 
     spark: SparkSession
@@ -41,42 +43,40 @@ class Warehouse:
     marts: Mapping[str, Table]
     report: Table
     database: str | None = None
+    raw_name: str = RAW_TABLE_NAME
 
     @classmethod
     def in_folder(
-        cls, spark: SparkSession, folder: str, raw_name: str = RAW_TABLE_NAME
+        cls,
+        spark: SparkSession,
+        folder: str,
+        raw_name: str = RAW_TABLE_NAME,
+        database: str | None = None,
     ) -> "Warehouse":
-        """Tables under a folder, without a catalog."""
-        return cls(
-            spark,
-            raw_table(spark, f"{folder}/{raw_name}"),
-            FolderTable(spark, f"{folder}/bad_lines", schemas.BAD_LINE),
-            {
-                name: VersionedTable(spark, f"{folder}/{name}", mart.schema)
-                for name, mart in MARTS.items()
-            },
-            VersionedTable(spark, f"{folder}/check_report", schemas.CHECK_REPORT),
+        """Tables under a folder. With an existing ``database``, SQL clients find them by name."""
+
+        def versioned(name: str, schema: StructType, **layout) -> Table:
+            listed = database and f"{database}.{name}"
+            return VersionedTable(spark, f"{folder}/{name}", schema, catalog_name=listed, **layout)
+
+        raw = versioned(
+            raw_name, schemas.RAW_TABLE, period_column="ingested_date", cluster_by=RAW_CLUSTERING
         )
+        if database:
+            bad_lines = CatalogTable(spark, f"{database}.bad_lines", schemas.BAD_LINE)
+        else:
+            bad_lines = FolderTable(spark, f"{folder}/bad_lines", schemas.BAD_LINE)
+        marts = {name: versioned(name, mart.schema) for name, mart in MARTS.items()}
+        report = versioned("check_report", schemas.CHECK_REPORT)
+        return cls(spark, raw, bad_lines, marts, report, database, raw_name)
 
     @classmethod
     def in_database(
         cls, spark: SparkSession, database: str, raw_name: str = RAW_TABLE_NAME
     ) -> "Warehouse":
-        """Tables and views of an existing catalog database, which SQL clients find by name."""
+        """Tables and views of an existing catalog database, in that database's own folder."""
         folder = spark.catalog.getDatabase(database).locationUri
-
-        def published(name: str, schema: StructType) -> Table:
-            location, full_name = f"{folder}/{name}", f"{database}.{name}"
-            return VersionedTable(spark, location, schema, catalog_name=full_name)
-
-        return cls(
-            spark,
-            raw_table(spark, f"{database}.{raw_name}", CatalogTable),
-            CatalogTable(spark, f"{database}.bad_lines", schemas.BAD_LINE),
-            {name: published(name, mart.schema) for name, mart in MARTS.items()},
-            published("check_report", schemas.CHECK_REPORT),
-            database,
-        )
+        return cls.in_folder(spark, folder, raw_name, database)
 
     def publish_views(self) -> dict[str, DataFrame]:
         """Define the staging and latest-state views, and read them by name.
@@ -85,10 +85,14 @@ class Warehouse:
         """
         if self.database is None:
             return publish_in_session(define_views(self.raw.read()))
-        staging, newest = (f"{self.database}.{name}" for name in (STAGING_VIEW, LATEST_VIEW))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {staging} AS {stage_sql(self.raw.location)}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {newest} AS {latest_sql(staging)}")
-        return {STAGING_VIEW: self.spark.table(staging), LATEST_VIEW: self.spark.table(newest)}
+        return publish_in_database(
+            self.spark,
+            self.database,
+            {
+                STAGING_VIEW: stage_sql(f"{self.database}.{self.raw_name}"),
+                LATEST_VIEW: latest_sql(f"{self.database}.{STAGING_VIEW}"),
+            },
+        )
 
     def read_marts(self) -> dict[str, DataFrame]:
         return {name: table.read() for name, table in self.marts.items()}
@@ -101,12 +105,16 @@ def publish_in_session(views: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: view.sparkSession.table(name) for name, view in views.items()}
 
 
+def publish_in_database(
+    spark: SparkSession, database: str, queries: Mapping[str, str]
+) -> dict[str, DataFrame]:
+    """Make queries available to every session as views of a database, and read them by name."""
+    return {name: publish_view(spark, f"{database}.{name}", sql) for name, sql in queries.items()}
+
+
 def build_models(warehouse: Warehouse) -> DataFrame:
     """Publish the two views and replace the three marts; return the control totals of all five."""
-    views = warehouse.publish_views()
-    with precomputed(views[LATEST_VIEW]) as flights:
-        _replace_marts(warehouse, flights)
-        return checkpoint(summarize_models(views | warehouse.read_marts()))
+    return checkpoint(summarize_models(_publish_models(warehouse)))
 
 
 def run_checks(warehouse: Warehouse) -> bool:
@@ -123,10 +131,7 @@ def refresh(lake: Lake, warehouse: Warehouse, max_bad_lines: int | None = 0) ->
     stopped anywhere. Marts and checks share one ranking of history.
     """
     reload_raw(lake, warehouse.raw, warehouse.bad_lines, max_bad_lines)
-    views = warehouse.publish_views()
-    with precomputed(views[LATEST_VIEW]) as flights:
-        _replace_marts(warehouse, flights)
-        return store_report(check_report(views | warehouse.read_marts()), warehouse.report)
+    return store_report(check_report(_publish_models(warehouse)), warehouse.report)
 
 
 def store_report(report: DataFrame, table: Table) -> bool:
@@ -138,9 +143,34 @@ def store_report(report: DataFrame, table: Table) -> bool:
     return passed
 
 
-def _replace_marts(warehouse: Warehouse, flights: DataFrame) -> None:
-    writes = [
-        partial(warehouse.marts[name].replace, mart.build(flights)) for name, mart in MARTS.items()
-    ]
-    run_together(warehouse.spark, *writes)
+def _publish_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Publish views and marts, and return all five with the latest state as it was stored."""
+    views = warehouse.publish_views()
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        warehouse.marts[name].replace(rows)
+        return warehouse.marts[name].read()
+
+    stored = store_marts(views[LATEST_VIEW], store)
     log.info("published %s", ", ".join(MARTS))
+    return views | stored
+
+
+def store_marts(
+    flights: DataFrame, store: Callable[[str, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """Hand each mart of the latest state to ``store``, which returns it as it was written.
+
+    The arrivals mart holds the whole latest state. It is stored first and the others are built from
+    it, so history is ranked once and nothing is cached. Returns the marts and that stored state.
+    """
+    stored = {}
+
+    def build(name: str, state: DataFrame) -> None:
+        stored[name] = store(name, MARTS[name].build(state))
+
+    build(ARRIVALS_MART, flights)
+    state = with_calendar(stored[ARRIVALS_MART])
+    others = (partial(build, name, state) for name in MARTS if name != ARRIVALS_MART)
+    run_together(flights.sparkSession, *others)
+    return {LATEST_VIEW: state, **{name: stored[name] for name in MARTS}}

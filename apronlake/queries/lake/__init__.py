@@ -11,12 +11,13 @@ from apronlake.analytics import delivery_audits
 from apronlake.operators.lake_lines import check_lines, is_good
 from apronlake.plans.backfills import migrate_to_iata, store_history
 from apronlake.plans.compaction import compact_lake
+from apronlake.plans.lake_repair import repair_lake
 from apronlake.plans.raw_load import IncrementalLoad, LoadRefused, reload_raw
 from apronlake.plans.warehouse import Warehouse
 from apronlake.queries.topic import topic_snapshots
-from apronlake.schemas import BAD_LINE
+from apronlake.schemas import BAD_LINE, REJECTED_MESSAGE
 from apronlake.sources.dataset import Dataset
-from apronlake.sources.lakes import DatedLake
+from apronlake.sources.lakes import DatedLake, FolderLake
 from apronlake.sources.scratch import scratch_folder
 from apronlake.sources.tables import FolderTable
 
@@ -84,6 +85,19 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lake_repair_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore to a copy of the lake the topic's snapshots that it lacks; list their flights."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "repair")
+    lake = FolderLake(spark, f"{folder}/lake")
+    data.lake().copy_to(lake)
+    return repair_lake(
+        data.table("topic_messages"),
+        lake,
+        Warehouse.in_folder(spark, f"{folder}/warehouse"),
+        FolderTable(spark, f"{folder}/unusable_messages", REJECTED_MESSAGE),
+    )
+
+
 def lake_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long snapshots take from their poll to a committed lake file, hour by hour."""
     return delivery_audits.lake_freshness(_good_lines(spark, data_dir))

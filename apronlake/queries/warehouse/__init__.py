@@ -1,15 +1,18 @@
 """Queries that build the warehouse: its models, its refreshes and the system end to end."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from apronlake import schemas
 from apronlake.functions.delays import INDUSTRY_THRESHOLD
+from apronlake.operators.frames import union_all
 from apronlake.operators.snapshots import rebucket, stage
 from apronlake.plans import incremental
 from apronlake.plans import warehouse as jobs
@@ -18,11 +21,13 @@ from apronlake.plans.incremental_warehouse import IncrementalWarehouse
 from apronlake.plans.raw_load import new_raw_rows
 from apronlake.queries.lake import DEFAULT_CUTOFFS
 from apronlake.sources.batches import BatchFolder
+from apronlake.sources.catalog import create_database
 from apronlake.sources.dataset import Dataset
-from apronlake.sources.days import Day, on_days
-from apronlake.sources.scratch import scratch_folder
+from apronlake.sources.periods import Period, in_periods
+from apronlake.sources.scratch import materialize, scratch_folder
 from apronlake.sources.tables import FolderTable
-from apronlake.streaming.system import ArrivalsSystem, Intervals
+from apronlake.sources.topics import TableTopic
+from apronlake.streaming.system import ArrivalsSystem, Intervals, SystemSettings
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +35,8 @@ log = logging.getLogger(__name__)
 BRISK_INTERVALS = Intervals(*[timedelta(milliseconds=500)] * 3)
 DASHBOARD_INTERVAL = timedelta(seconds=2)
 
+DEFAULT_RESTART = datetime(2026, 4, 15, 11, tzinfo=UTC)
+
 
 def stage_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging model: every raw snapshot, cleaned and with its calendar fields."""
@@ -101,6 +108,31 @@ def refresh_beside_live_stream(
     return trend.read()
 
 
+def whole_system_run(
+    spark: SparkSession,
+    data_dir: str,
+    restart_at: datetime = DEFAULT_RESTART,
+    incremental_refresh: bool = True,
+) -> DataFrame:
+    """Run the system on the existing topic, restart it for the later polls; count every layer."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "system")
+    database = f"apronlake_{uuid.uuid4().hex}"
+    create_database(spark, database, f"{folder}/database")
+    settings = SystemSettings(INDUSTRY_THRESHOLD, None, incremental_refresh, database)
+    topic = TableTopic(spark, f"{folder}/topic")
+    topic.restore(data.table("topic_messages"), "existing")
+    landed = BatchFolder(spark, f"{folder}/responses", schemas.POLL_RESPONSE)
+
+    early, accounts = F.col("polled_at") < restart_at, []
+    for run_no, new_polls in enumerate([early, ~early], 1):
+        landed.append(data.table("poll_responses").where(new_polls), str(run_no))
+        system = ArrivalsSystem(spark, folder, topic, settings)
+        system.catch_up(landed.read_stream())
+        account = system.account().select(F.lit(run_no).alias("run_no"), "*")
+        accounts.append(materialize(account, "account"))
+    return union_all(accounts)
+
+
 def latest_state_upsert(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS
 ) -> DataFrame:
@@ -112,7 +144,7 @@ def latest_state_upsert(
     )
     state.replace(data.flights())
     before = state.read()
-    touched: set[Day] = set()
+    touched: set[Period] = set()
     for number, new_files in enumerate(data.lake().increments(cutoffs), 1):
         with new_raw_rows(new_files, number, quarantine) as rows:
             touched.update(incremental.upsert_latest(state, stage(rows)))
@@ -128,4 +160,5 @@ def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     with new_raw_rows(data.lake(), 1, quarantine) as rows:
         touched = marts.absorb(stage(rows))
     distribution = marts.tables["delay_distribution"].read()
-    return distribution.withColumn("rebuilt", on_days(SCHEDULED_DAY, touched)).drop(SCHEDULED_DAY)
+    rebuilt = in_periods(SCHEDULED_DAY, touched)
+    return distribution.withColumn("rebuilt", rebuilt).drop(SCHEDULED_DAY)

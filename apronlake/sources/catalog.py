@@ -1,12 +1,12 @@
-"""External catalog tables, through which SQL clients read a versioned table by name."""
+"""External catalog tables and views, through which SQL clients read stored tables by name."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from apronlake.sources.days import folder_day
+from apronlake.sources.periods import Period, folder_period, period_folder
 
 
 @dataclass(frozen=True)
@@ -16,32 +16,44 @@ class CatalogEntry:
     spark: SparkSession
     name: str
     schema: StructType
-    day_column: str | None
+    period_column: str | None
 
     def follow(self, root: str, before: Mapping[str, str], after: Mapping[str, str]) -> None:
-        """Point the table, or each day that changed, at its version folder under ``root``.
+        """Point the table, or each period that changed, at its version folder under ``root``.
 
-        If this is interrupted, the job's rerun writes the same days again and so completes it.
+        If this is interrupted, the job's rerun writes the same periods again and so completes it.
         """
-        if self.day_column is None:
+        if self.period_column is None:
             folder = f"{root}/{after['']}"
             self._create(folder)
             self._alter(f"SET {_location(folder)}")
             return
 
-        self._create(root)
-        known = {day for (day,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        for day in known - after.keys():
-            self._alter(f"DROP {self._partition(day)}")
-        for day, version in after.items():
-            location = _location(f"{root}/{version}/{day}")
-            if day not in known:
-                self._alter(f"ADD {self._partition(day)} {location}")
-            elif version != before.get(day):
-                self._alter(f"{self._partition(day)} SET {location}")
-
-    def _create(self, folder: str) -> None:
-        layout = f"PARTITIONED BY ({self.day_column})" if self.day_column else ""
+        self._create(root, self.period_column)
+        known = {period for (period,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        for period in known - after.keys():
+            self._alter(f"DROP {self._partition(period)}")
+        for period, version in after.items():
+            location = _location(f"{root}/{version}/{period}")
+            if period not in known:
+                self._alter(f"ADD {self._partition(period)} {location}")
+            elif version != before.get(period):
+                self._alter(f"{self._partition(period)} SET {location}")
+
+    def publish_batches(self, root: str) -> None:
+        """List a table that is appended to, with the ``batch=`` folders that it has so far."""
+        self._create(root, self.period_column, "batch")
+        if self.spark.sql(f"SHOW PARTITIONS {self.name}").isEmpty():
+            self._alter("RECOVER PARTITIONS")
+
+    def add_batch(self, periods: Iterable[Period], batch: str) -> None:
+        """List the folders that a batch added to such a table; a repeat changes nothing."""
+        for period in periods:
+            partition = self._partition(period_folder(self.period_column, period), batch=batch)
+            self._alter(f"ADD IF NOT EXISTS {partition}")
+
+    def _create(self, folder: str, *partitioning: str) -> None:
+        layout = f"PARTITIONED BY ({', '.join(partitioning)})" if partitioning else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()})"
             f" USING parquet {layout} {_location(folder)}"
@@ -49,16 +61,28 @@ class CatalogEntry:
         catalog = self.spark.catalog
         if catalog.getTable(self.name).tableType != "EXTERNAL":
             raise ValueError(f"{self.name} is taken by a view or by a table with data of its own")
-        partitioned = any(column.isPartition for column in catalog.listColumns(self.name))
-        if partitioned != bool(self.day_column):
+        found = {column.name for column in catalog.listColumns(self.name) if column.isPartition}
+        if found != set(partitioning):
             raise ValueError(f"{self.name} is taken by a table with another layout")
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
-    def _partition(self, day_folder: str) -> str:
-        day = folder_day(day_folder)
-        return f"PARTITION ({self.day_column} = {repr(day) if day else 'NULL'})"
+    def _partition(self, folder: str, **below: str) -> str:
+        values = {self.period_column: folder_period(folder), **below}
+        terms = (f"{name} = {repr(value) if value else 'NULL'}" for name, value in values.items())
+        return f"PARTITION ({', '.join(terms)})"
+
+
+def create_database(spark: SparkSession, name: str, folder: str) -> None:
+    """Add a database to the session's catalog."""
+    spark.sql(f"CREATE DATABASE {name} {_location(folder)}")
+
+
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Define a lasting view and read it. Replacing it instead would drop it for a moment."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+    return spark.table(name)
 
 
 def _location(folder: str) -> str:

@@ -1,5 +1,6 @@
 """The append-only lake of newline-delimited JSON, which is the source of truth."""
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -13,8 +14,8 @@ from pyspark.sql.streaming import DataStreamReader
 from apronlake import schemas
 from apronlake.operators.frames import look_up, union_all
 from apronlake.sources.batches import FILE_STREAM_OPTIONS
-from apronlake.sources.days import Day, day_folder
 from apronlake.sources.files import Location
+from apronlake.sources.periods import Period, period_folder
 
 ZONE = "zone"
 ACCEPTED_ZONE = "accepted"
@@ -52,6 +53,10 @@ class TableLake:
         """The lines of files that were abandoned or are still open."""
         return self.all_lines.join(self.commits, "file_id", "left_anti")
 
+    def copy_to(self, lake: "FolderLake") -> None:
+        """Write the committed lines as files. A line feed becomes a tab; JSON treats both alike."""
+        lake.append(self.lines().select(F.translate("line_text", "\n", "\t")), "copy")
+
     def increments(self, cutoffs: Sequence[datetime]) -> list["TableLake"]:
         """Split by commit time: the files before each cutoff in turn, and then the rest."""
         parts = []
@@ -148,6 +153,13 @@ class FolderLake(_FileLake):
         records = self._whole_zone(REJECTED_ZONE)
         return records.select(F.inline(F.array(F.from_json("value", schemas.REJECTED_MESSAGE))))
 
+    def append(self, lines: DataFrame, purpose: str) -> None:
+        """Commit a column of lines all at once, in a folder of their own that no writer owns."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        draft = self.root / f"_drafts/{name}"
+        lines.write.text(draft.path)
+        draft.move_to(self.root / (name if self._is_plain_folder() else f"submission={name}"))
+
     def open_submission(self, name: str) -> tuple[str, str]:
         """The output folder and the progress folder of a submission, new or resumed."""
         if self._is_plain_folder():
@@ -199,14 +211,19 @@ class DatedLake(_FileLake):
         writer = files.write.partitionBy("ingested_date", "increment")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(self.root.path)
 
-    def lines(self, days: Collection[Day] | None = None) -> DataFrame:
+    def lines(
+        self, days: Collection[Period] | None = None, without_increment: int | str | None = None
+    ) -> DataFrame:
         """The lines of all or some days, with the ``folder_date`` that they lie in."""
         folders = set(self.root.names("ingested_date=*"))
         if days is not None:
-            folders &= {day_folder("ingested_date", day) for day in days}
-        reader = self.spark.read.option("basePath", self.root.path)
+            folders &= {period_folder("ingested_date", day) for day in days}
+        reader = self.spark.read.option("basePath", self.root.path) if folders else self.spark.read
         files = self._read(reader, [f"{self.root.path}/{name}" for name in sorted(folders)])
-        return self._as_lines(self._with_folders(files), "folder_date")
+        files = self._with_folders(files)
+        if without_increment is not None:
+            files = files.where(F.col("increment").cast("string") != str(without_increment))
+        return self._as_lines(files, "folder_date")
 
     def files(self) -> DataFrame:
         """The ``folder_date`` and ``increment`` of each file, from the listing alone."""

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,7 +69,21 @@ class Steps:
         self._saved += 1
         return state.sparkSession.read.schema(state.schema).parquet(table.path)
 
+    def discard(self) -> None:
+        """Remove the last state too."""
+        self._folder.remove()
+
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` once as a table in the shared folder, for several readers to scan."""
     return Steps(rows.sparkSession, purpose).save(rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize`` for the duration of a block; for more rows than executors can cache."""
+    steps = Steps(rows.sparkSession, purpose)
+    try:
+        yield steps.save(rows)
+    finally:
+        steps.discard()

@@ -1,61 +1,70 @@
-"""Stored tables with a declared schema, which can be replaced whole or day by day."""
+"""Stored tables with a declared schema, which can be replaced whole or period by period."""
 
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from apronlake.session import session_settings
-from apronlake.sources.days import Day, day_folder, folder_day, on_days
 from apronlake.sources.files import Location
+from apronlake.sources.periods import Period, folder_period, in_periods, period_folder
 
 
 class Table(ABC):
-    """A table at ``location``, partitioned by ``day_column`` and sorted by ``cluster_by``."""
+    """A table at ``location``, partitioned by ``period_column`` and sorted by ``cluster_by``."""
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
         schema: StructType,
-        day_column: str | None = None,
+        period_column: str | None = None,
         cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
-        self.day_column = day_column
+        self.period_column = period_column
         self.cluster_by = cluster_by
 
     @abstractmethod
     def read(self) -> DataFrame:
         """All rows."""
 
-    def read_days(self, days: Collection[Day]) -> DataFrame:
-        """The rows of some days, without opening the files of any other."""
-        return self.read().where(on_days(self.day_column, days))
+    def read_periods(self, periods: Collection[Period]) -> DataFrame:
+        """The rows of some periods, without opening the files of any other."""
+        return self.read().where(in_periods(self.period_column, periods))
 
     @abstractmethod
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only contents."""
 
     @abstractmethod
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, and leave the files of all others alone."""
+    def replace_periods(self, rows: DataFrame) -> None:
+        """Replace the periods that occur in ``rows``, and leave the files of all others alone."""
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather each day into few files. Rebalancing splits a large day over many tasks."""
-        rows = rows.select(*self.schema.names)
-        if self.day_column is None:
-            return rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
-        gathered = rows.hint("rebalance", self.day_column)
-        return gathered.sortWithinPartitions(self.day_column, *self.cluster_by)
+        """Gather each period into few files, and split a large one over many tasks.
+
+        The files of a clustered table hold consecutive ranges of its keys, so that a filter skips
+        most of them. A hash of the row, with any columns that the table lacks, ends the range key
+        and so spreads a hot key over several files. Finding the ranges reads ``rows`` once more.
+        """
+        order = [name for name in (self.period_column, *self.cluster_by) if name]
+        if self.cluster_by:
+            hashed = rows.select(*self.schema.names, F.xxhash64(*rows.columns).alias("_spread"))
+            rows = hashed.repartitionByRange(*order, "_spread").drop("_spread")
+        else:
+            rows = rows.select(*self.schema.names)
+            rows = rows.hint("rebalance", *order) if order else rows
+        return rows.sortWithinPartitions(*order) if order else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = self._laid_out(rows).write
-        return writer.partitionBy(self.day_column) if self.day_column else writer
+        return writer.partitionBy(self.period_column) if self.period_column else writer
 
     def _read_folders(self, names: Collection[str]) -> DataFrame:
         """The rows in some Parquet folders under ``location``; no other folder is even listed."""
@@ -65,8 +74,8 @@ class Table(ABC):
         stored = reader.parquet(*(f"{self.location}/{name}" for name in names))
         return stored.select(*self.schema.names)
 
-    def _day_folders(self, days: Collection[Day]) -> set[str]:
-        return {day_folder(self.day_column, day) for day in days}
+    def _period_folders(self, periods: Collection[Period]) -> set[str]:
+        return {period_folder(self.period_column, period) for period in periods}
 
 
 class FolderTable(Table):
@@ -80,31 +89,31 @@ class FolderTable(Table):
         stored = self.spark.read.schema(self.schema).parquet(self.location)
         return stored.select(*self.schema.names)
 
-    def read_days(self, days: Collection[Day]) -> DataFrame:
-        stored = Location(self.spark, self.location).names(f"{self.day_column}=*")
-        return self._read_folders(self._day_folders(days).intersection(stored))
+    def read_periods(self, periods: Collection[Period]) -> DataFrame:
+        stored = Location(self.spark, self.location).names(f"{self.period_column}=*")
+        return self._read_folders(self._period_folders(periods).intersection(stored))
 
-    def append(self, rows: DataFrame, batch: str) -> list[Day]:
-        """Add ``rows`` as a ``batch=`` folder in each of their days, and return those days.
+    def append(self, rows: DataFrame, batch: str) -> list[Period]:
+        """Add ``rows`` as a ``batch=`` folder in each of their periods, and return those periods.
 
-        A day gets its folder all at once and only once, so a batch can be retried.
+        A period gets its folder all at once and only once, so a batch can be retried.
         """
         root = Location(self.spark, self.location)
         draft = root / f"_drafts/{uuid.uuid4().hex}"
         self._writer(rows).parquet(draft.path)
-        days = draft.names(f"{self.day_column}=*")
-        for day in days:
-            target = root / f"{day}/batch={batch}"
+        periods = draft.names(f"{self.period_column}=*")
+        for period in periods:
+            target = root / f"{period}/batch={batch}"
             if not target.exists():
-                (root / day).make_folder()
-                (draft / day).move_to(target)
+                (root / period).make_folder()
+                (draft / period).move_to(target)
         draft.remove()
-        return [folder_day(day) for day in days]
+        return [folder_period(period) for period in periods]
 
     def replace(self, rows: DataFrame) -> None:
         self._overwrite(rows, "static")
 
-    def replace_days(self, rows: DataFrame) -> None:
+    def replace_periods(self, rows: DataFrame) -> None:
         self._overwrite(rows, "dynamic")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
@@ -121,7 +130,7 @@ class CatalogTable(Table):
     def replace(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").saveAsTable(self.location)
 
-    def replace_days(self, rows: DataFrame) -> None:
+    def replace_periods(self, rows: DataFrame) -> None:
         if not self.spark.catalog.tableExists(self.location):
             self.replace(rows)
             return

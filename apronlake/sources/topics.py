@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from apronlake.schemas import TEXT, record
+from apronlake.schemas import TEXT, TOPIC_MESSAGE, record
 from apronlake.sources.batches import BatchFolder
 
 _OFFSET_BITS = 48
@@ -52,6 +52,27 @@ class FolderTopic:
         )
 
 
+class TableTopic:
+    """A topic in Parquet batches. Unlike lines of text, it can hold any payload, null included."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._batches = BatchFolder(spark, path, TOPIC_MESSAGE)
+
+    def publish(self, messages: DataFrame, batch: str) -> None:
+        stamps = {"message_id": F.lit(None).cast("long"), "appended_at": F.current_timestamp()}
+        self.restore(messages.withColumns(stamps), batch)
+
+    def restore(self, messages: DataFrame, batch: str) -> None:
+        """Append the messages of another topic with their ids and times."""
+        self._batches.append(messages, batch)
+
+    def read(self) -> DataFrame:
+        return self._batches.read()
+
+    def read_stream(self) -> DataFrame:
+        return self._batches.read_stream()
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka-compatible broker; needs the ``spark-sql-kafka`` package.

@@ -7,15 +7,15 @@ a dashboard is reading, nor for a table that is rewritten from its own rows.
 import json
 import time
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from apronlake.sources.catalog import CatalogEntry
-from apronlake.sources.days import Day, folder_day
 from apronlake.sources.files import Location
+from apronlake.sources.periods import Period, folder_period
 from apronlake.sources.tables import Table
 
 # How long a reader may keep using a version of a table after it was replaced.
@@ -23,7 +23,7 @@ DEFAULT_RETENTION = timedelta(hours=1)
 
 POINTERS = "_current"
 
-# The version folder that holds each day folder. A table without days has one, named "".
+# The version folder that holds each period folder. A table without periods has one, named "".
 Versions = dict[str, str]
 
 
@@ -31,7 +31,7 @@ class VersionedTable(Table):
     """Parquet folders behind a pointer. There must be one writer at a time.
 
     A write goes to a new ``version=`` folder. It takes effect when a numbered file appears under
-    ``_current`` that says which version holds each day. Readers therefore see a change entirely
+    ``_current`` that says which version holds each period. Readers therefore see a change entirely
     or not at all, and a job that dies halfway loses nothing. With a ``catalog_name``, SQL clients
     find the current folders under that name.
 
@@ -44,14 +44,15 @@ class VersionedTable(Table):
         spark: SparkSession,
         location: str,
         schema: StructType,
-        day_column: str | None = None,
+        period_column: str | None = None,
         retention: timedelta | None = DEFAULT_RETENTION,
         catalog_name: str | None = None,
+        cluster_by: Sequence[str] = (),
     ):
-        super().__init__(spark, location, schema, day_column)
+        super().__init__(spark, location, schema, period_column, cluster_by)
         self.retention = retention
         self._root = Location(spark, location)
-        self._entry = catalog_name and CatalogEntry(spark, catalog_name, schema, day_column)
+        self._entry = catalog_name and CatalogEntry(spark, catalog_name, schema, period_column)
         self._own_last_used: dict[str, float] = {}
         self._own_in_use: set[str] = set()
 
@@ -59,24 +60,29 @@ class VersionedTable(Table):
         _, versions = self._current()
         return self._read_folders(_data_folders(versions))
 
-    def read_days(self, days: Collection[Day]) -> DataFrame:
+    def read_periods(self, periods: Collection[Period]) -> DataFrame:
         _, versions = self._current()
-        chosen = {day: versions[day] for day in self._day_folders(days) & versions.keys()}
-        return self._read_folders(_data_folders(chosen))
+        stored = self._period_folders(periods) & versions.keys()
+        return self._read_folders(_data_folders({period: versions[period] for period in stored}))
 
-    def days(self) -> list[Day]:
-        """The days that have rows."""
+    def periods(self) -> list[Period]:
+        """The periods that have rows."""
         _, versions = self._current()
-        return [folder_day(day) for day in sorted(versions)]
+        return [folder_period(period) for period in sorted(versions)]
+
+    def publish(self) -> None:
+        """List a table with periods under its catalog name now, rather than at its next change."""
+        _, versions = self._current()
+        self._entry.follow(self._root.uri(), versions, versions)
 
     def replace(self, rows: DataFrame) -> None:
         number, before = self._current()
         self._switch(number + 1, before, self._write_version(rows))
 
-    def replace_days(self, rows: DataFrame, emptying: Collection[Day] = ()) -> None:
-        """Replace the days that occur in ``rows``; the other days in ``emptying`` lose all rows."""
+    def replace_periods(self, rows: DataFrame, emptying: Collection[Period] = ()) -> None:
+        """Replace the periods that occur in ``rows``; the others in ``emptying`` lose all rows."""
         number, before = self._current()
-        kept = {day: before[day] for day in before.keys() - self._day_folders(emptying)}
+        kept = {period: before[period] for period in before.keys() - self._period_folders(emptying)}
         self._switch(number + 1, before, kept | self._write_version(rows))
 
     def _current(self) -> tuple[int, Versions]:
@@ -91,8 +97,8 @@ class VersionedTable(Table):
         version = f"version=v{uuid.uuid4().hex}"
         folder = self._root / version
         self._writer(rows).parquet(folder.path)
-        days = folder.names(f"{self.day_column}=*") if self.day_column else [""]
-        written = dict.fromkeys(days, version)
+        periods = folder.names(f"{self.period_column}=*") if self.period_column else [""]
+        written = dict.fromkeys(periods, version)
         self._own_in_use |= {version, *_data_folders(written)}
         return written
 
@@ -133,11 +139,12 @@ def unused_paths(table: Location, retention: timedelta = DEFAULT_RETENTION) -> l
     for version in table.names("version=*"):
         folder = table / version
         if version in in_use.values():
-            outdated += [folder / day for day in folder.names("*=*") if in_use.get(day) != version]
+            replaced = (period for period in folder.names("*=*") if in_use.get(period) != version)
+            outdated += [folder / period for period in replaced]
         elif folder.modified() < since:
             outdated.append(folder)
     return [unused.path for unused in outdated]
 
 
 def _data_folders(versions: Versions) -> list[str]:
-    return [f"{version}/{day}" for day, version in versions.items()]
+    return [f"{version}/{period}" for period, version in versions.items()]

@@ -1,22 +1,24 @@
 """Disruption episodes: stretches of time in which an origin's flights keep being seen delayed."""
 
 from collections.abc import Collection
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apronlake.functions.delays import INDUSTRY_THRESHOLD
-from apronlake.functions.times import period_number, shifted, utc_date
+from apronlake.functions.times import HOUR, SECOND, period_number, shifted
 from apronlake.operators.frames import look_up, require
 from apronlake.plans.incremental import merge_into
-from apronlake.schemas import DATE, DOUBLE, FLIGHT_KEY, INSTANT, LONG, TEXT, record
-from apronlake.sources.days import Day, distinct_days
-from apronlake.sources.versions import VersionedTable
-from apronlake.streaming.live_tables import FLIGHT, LiveTable
+from apronlake.schemas import DOUBLE, FLIGHT_KEY, INSTANT, LONG, TEXT, record
+from apronlake.session import cached
+from apronlake.sources.periods import Period, distinct_periods, hour_of, in_periods
+from apronlake.streaming.live_tables import FLIGHT, LiveTable, hourly_table
 
 MAX_GAP = timedelta(minutes=30)
 
+_EPOCH = datetime(1970, 1, 1)
+
 SIGHTING = record(
     *FLIGHT,
     origin_icao=TEXT,
@@ -24,7 +26,6 @@ SIGHTING = record(
     first_seen_at=INSTANT,
     last_seen_at=INSTANT,
     delay_minutes=DOUBLE,
-    ingested_date=DATE,
 )
 EPISODE = record(
     origin_icao=TEXT,
@@ -32,7 +33,6 @@ EPISODE = record(
     last_seen_at=INSTANT,
     flights=LONG,
     peak_delay_minutes=DOUBLE,
-    started_date=DATE,
 )
 
 
@@ -42,6 +42,7 @@ class LiveDisruptions(LiveTable):
     Time is cut into slots as long as the gap, so that a slot lies in one episode, and the state
     holds one *sighting* per origin, slot and flight. Unlike ``session_window``, which sorts all
     rows of an origin in one task, only the slots' first and last times are put in order.
+    Episodes are stored under the hour in which they end, so those long over are never read.
     """
 
     def __init__(
@@ -54,51 +55,58 @@ class LiveDisruptions(LiveTable):
         super().__init__(spark, folder)
         self._threshold = threshold_minutes
         self._gap = max_gap
-        self._sightings = VersionedTable(spark, f"{folder}/sightings", SIGHTING, "ingested_date")
-        self._episodes = VersionedTable(spark, f"{folder}/episodes", EPISODE, "started_date")
+        self._sightings = hourly_table(spark, f"{folder}/sightings", SIGHTING)
+        self._episodes = hourly_table(spark, f"{folder}/episodes", EPISODE)
 
     def absorb(self, staged: DataFrame, batch: str) -> None:
         delayed = staged.where(F.col("delay_minutes") > self._threshold)
         seen = require(delayed, "origin_icao", "ingested_at").withColumns(
             {
+                "hour": hour_of("ingested_at"),
                 "slot": period_number("ingested_at", self._gap),
                 "first_seen_at": F.col("ingested_at"),
                 "last_seen_at": F.col("ingested_at"),
             }
         )
-        if touched := merge_into(self._sightings, seen, self._per_sighting):
-            self._regroup(touched)
+        merge_into(self._sightings, seen, self._per_sighting, self._regroup)
 
     def read(self) -> DataFrame:
-        return self._episodes.read().drop("started_date")
+        return self._episodes.read().drop("hour")
 
     @staticmethod
     def _per_sighting(seen: DataFrame) -> DataFrame:
-        return seen.groupBy("ingested_date", "origin_icao", "slot", *FLIGHT_KEY).agg(
+        return seen.groupBy("hour", "origin_icao", "slot", *FLIGHT_KEY).agg(
             F.min("first_seen_at").alias("first_seen_at"),
             F.max("last_seen_at").alias("last_seen_at"),
             F.max("delay_minutes").alias("delay_minutes"),
         )
 
-    def _regroup(self, touched: Collection[Day]) -> None:
-        """Rebuild the episodes that come within a gap of the touched days; no others can change.
+    def _regroup(self, sightings: DataFrame, hours: list[Period]) -> None:
+        """Rebuild the episodes that come within a gap of the changed hours; no others can change.
 
-        Those may reach into further days, whose sightings are read too. Episodes that this cuts
-        short are not near a touched day, so their stored rows are kept instead.
+        Those may reach into further hours, whose sightings are read too. Episodes that this cuts
+        short are not near a changed hour, so their stored rows are kept instead.
         """
-        affected = self._near(touched)
-        spanned = F.explode(F.sequence("started_date", utc_date("last_seen_at"))).alias("day")
-        further = distinct_days(self._episodes.read().where(affected).select(spanned), "day")
-        days = {*touched, *further}
-        rebuilt = self._group(self._sightings.read_days(days)).where(affected)
-        kept = self._episodes.read_days(days).where(~affected)
-        self._episodes.replace_days(kept.unionByName(rebuilt), emptying=days)
-
-    def _near(self, days: Collection[Day]) -> Column:
-        first_day = utc_date(shifted("started_at", -self._gap))
-        last_day = utc_date(shifted("last_seen_at", self._gap))
-        dates = F.lit(list(days)).cast("array<date>")
-        return F.exists(dates, lambda day: day.between(first_day, last_day))
+        earliest = _hour_before(min(hours), self._gap)
+        recent = self._episodes.read_periods([h for h in self._episodes.periods() if h >= earliest])
+        affected = self._near(hours)
+        former = recent.where(affected)
+        numbers = F.sequence(*(period_number(end, HOUR) for end in ("started_at", "last_seen_at")))
+        spanned = F.transform(numbers, lambda n: hour_of(F.timestamp_seconds(n * (HOUR // SECOND))))
+        further = distinct_periods(former.select(F.explode(spanned).alias("hour")), "hour")
+        context = self._sightings.read_periods({*further} - {*hours})
+
+        with cached(self._group(sightings.unionByName(context)).where(affected)) as rebuilt:
+            both = former.unionByName(rebuilt).groupBy(*former.columns).count()
+            if changed := distinct_periods(both.where("count = 1"), "hour"):
+                episodes = recent.where(~affected).unionByName(rebuilt)
+                self._episodes.replace_periods(episodes.where(in_periods("hour", changed)), changed)
+
+    def _near(self, hours: Collection[Period]) -> Column:
+        first = period_number(shifted("started_at", -self._gap), HOUR)
+        last = period_number(shifted("last_seen_at", self._gap), HOUR)
+        numbers = [(datetime.fromisoformat(hour) - _EPOCH) // HOUR for hour in hours]
+        return F.exists(F.lit(numbers), lambda number: number.between(first, last))
 
     def _group(self, sightings: DataFrame) -> DataFrame:
         slot_key = ["origin_icao", "slot"]
@@ -117,5 +125,10 @@ class LiveDisruptions(LiveTable):
                 F.count_distinct(F.struct(*FLIGHT_KEY)).alias("flights"),
                 F.max("delay_minutes").alias("peak_delay_minutes"),
             )
-            .withColumn("started_date", utc_date("started_at"))
+            .withColumn("hour", hour_of("last_seen_at"))
         )
+
+
+def _hour_before(hour: str, gap: timedelta) -> str:
+    start = max(datetime.fromisoformat(hour), datetime.min + gap)
+    return (start - gap).isoformat(timespec="hours")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from apronlake.plans.incremental_warehouse import IncrementalWarehouse
 from apronlake.sources.lakes import FolderLake, Lake, NewFiles
 from apronlake.streaming.runs import CATCH_UP, finish, for_each_batch
 
@@ -32,3 +33,9 @@ def follow_lake(lake: FolderLake, progress: str, add: Callable[[Lake, str], obje
             if failures:
                 raise failures[0] from None
             raise
+
+
+def refresh_incrementally(lake: FolderLake, warehouse: IncrementalWarehouse) -> bool:
+    """Feed a warehouse the lake's new files, and tell whether all checks passed."""
+    follow_lake(lake, f"{warehouse.folder}/progress", warehouse.add)
+    return warehouse.run_checks()

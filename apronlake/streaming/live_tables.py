@@ -1,9 +1,10 @@
 """Tables that follow the topic directly, without waiting for the warehouse refresh.
 
 Snapshots can arrive days late and none may be dropped, so no watermark could ever release state.
-These jobs therefore keep their state in stored tables laid out by day, not in Spark's state store:
-a batch costs only the days that it touches, however long the history grows. All state is merged by
-minimum and maximum, so repeats, delivery order and a retried batch make no difference.
+These jobs therefore keep their state in stored tables laid out by hour, not in Spark's state store.
+A batch reads the hours that it touches and writes those that it changes, however long the history
+grows. All state is merged by minimum and maximum, so repeats, delivery order and a retried batch
+make no difference.
 """
 
 from abc import ABC, abstractmethod
@@ -12,20 +13,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from apronlake import schemas
 from apronlake.functions.delays import INDUSTRY_THRESHOLD, is_delayed
-from apronlake.functions.times import utc_date
 from apronlake.operators import marts
 from apronlake.operators.code_lists import with_listed
 from apronlake.operators.frames import require
 from apronlake.operators.messages import decode, parse_times, rejected_messages
-from apronlake.operators.snapshots import PRECEDENCE, stage, with_calendar
-from apronlake.plans.incremental import SCHEDULED_DAY, by_scheduled_day, merge_into, upsert_latest
-from apronlake.schemas import DATE, DOUBLE, FLAG, FLIGHT_KEY, INSTANT, LONG, TEXT, record
-from apronlake.session import precomputed, run_together
+from apronlake.operators.snapshots import PRECEDENCE, latest, stage, with_calendar
+from apronlake.plans.incremental import merge_into
+from apronlake.schemas import DOUBLE, FLAG, FLIGHT_KEY, INSTANT, LONG, TEXT, record
+from apronlake.session import cached, precomputed, run_together
 from apronlake.sources.batches import BatchFolder
-from apronlake.sources.days import distinct_days
+from apronlake.sources.periods import Period, distinct_periods, hour_of
+from apronlake.sources.tables import FolderTable
 from apronlake.sources.versions import VersionedTable
 from apronlake.streaming.runs import for_each_batch
 from apronlake.timings import COMMIT_INTERVAL
@@ -33,6 +35,19 @@ from apronlake.timings import COMMIT_INTERVAL
 FLIGHT = record(*(schemas.SNAPSHOT[name] for name in FLIGHT_KEY))
 
 
+def hourly_table(spark: SparkSession, path: str, schema: StructType) -> VersionedTable:
+    """A table with the columns of ``schema``, laid out by a further one, ``hour``."""
+    return VersionedTable(spark, path, record(*schema, hour=TEXT), "hour")
+
+
+def _by_scheduled_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hour", hour_of("scheduled_arrival_utc"))
+
+
+def _newest(snapshots: DataFrame) -> DataFrame:
+    return _by_scheduled_hour(latest(snapshots))
+
+
 class LiveTable(ABC):
     """A consumer of the topic that keeps its tables, quarantine and progress under ``folder``."""
 
@@ -61,23 +76,27 @@ class LiveTable(ABC):
         with precomputed(decoded):
             run_together(
                 decoded.sparkSession,
-                lambda: self.rejected.append(rejected_messages(decoded), batch),
+                lambda: self._quarantine(rejected_messages(decoded), batch),
                 lambda: self.absorb(stage(decoded.where("accepted")), batch),
             )
 
+    def _quarantine(self, rejected: DataFrame, batch: str) -> None:
+        if not rejected.isEmpty():
+            self.rejected.append(rejected, batch)
+
 
 class LiveArrivals(LiveTable):
     """The arrivals table: the newest snapshot of every flight."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._flights = by_scheduled_day(spark, f"{folder}/flights", schemas.RECENT_ARRIVALS)
+        self._flights = hourly_table(spark, f"{folder}/flights", schemas.RECENT_ARRIVALS)
 
     def absorb(self, staged: DataFrame, batch: str) -> None:
-        upsert_latest(self._flights, staged)
+        merge_into(self._flights, _by_scheduled_hour(staged), _newest)
 
     def read(self) -> DataFrame:
-        return self._flights.read().drop(SCHEDULED_DAY)
+        return self._flights.read().drop("hour")
 
 
 class UniqueSnapshots(LiveTable):
@@ -88,18 +107,20 @@ class UniqueSnapshots(LiveTable):
     whereas a streaming ``dropDuplicates`` would send a flood of them to one task.
     """
 
-    REMEMBERED = record(*schemas.RECENT_ARRIVALS, ingested_date=DATE)
+    REMEMBERED = record(*schemas.RECENT_ARRIVALS, hour=TEXT)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._sent = VersionedTable(spark, f"{folder}/sent", self.REMEMBERED, "ingested_date")
+        self._sent = FolderTable(spark, f"{folder}/sent", self.REMEMBERED, "hour")
         self.output = BatchFolder(spark, f"{folder}/output", schemas.RECENT_ARRIVALS)
 
     def absorb(self, staged: DataFrame, batch: str) -> None:
-        if days := distinct_days(staged, "ingested_date"):
-            snapshots, sent = staged.select(*self.REMEMBERED.names), self._sent.read_days(days)
-            self.output.append(snapshots.distinct().subtract(sent), batch)
-            self._sent.replace_days(sent.unionByName(snapshots).distinct())
+        snapshots = staged.withColumn("hour", hour_of("ingested_at")).select(*self.REMEMBERED.names)
+        sent = self._sent.read_periods(distinct_periods(snapshots, "hour"))
+        with cached(snapshots.distinct().subtract(sent)) as new:
+            if not new.isEmpty():
+                self.output.append(new, batch)
+                self._sent.append(new, batch)
 
     def read(self) -> DataFrame:
         return self.output.read()
@@ -110,16 +131,20 @@ class LiveHourlyTrend(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._flights = by_scheduled_day(spark, f"{folder}/flights", schemas.RECENT_ARRIVALS)
-        self._trend = by_scheduled_day(spark, f"{folder}/trend", schemas.HOURLY_TREND)
+        self._flights = hourly_table(spark, f"{folder}/flights", schemas.RECENT_ARRIVALS)
+        self._trend = hourly_table(spark, f"{folder}/trend", schemas.HOURLY_TREND)
 
     def absorb(self, staged: DataFrame, batch: str) -> None:
-        if days := upsert_latest(self._flights, staged):
-            flights = with_calendar(self._flights.read_days(days))
-            self._trend.replace_days(marts.delay_by_hour(flights))
+        merge_into(self._flights, _by_scheduled_hour(staged), _newest, self._recount)
 
     def read(self) -> DataFrame:
-        return self._trend.read()
+        return self._trend.read().drop("hour")
+
+    def _recount(self, flights: DataFrame, _hours: list[Period]) -> None:
+        hours = F.unix_date("scheduled_arrival_date") * 24 + F.col("scheduled_arrival_hour")
+        start = F.timestamp_seconds(hours * 3600)
+        trend = marts.delay_by_hour(with_calendar(flights))
+        self._trend.replace_periods(trend.withColumn("hour", hour_of(start)))
 
 
 class LiveDelayAlerts(LiveTable):
@@ -149,8 +174,8 @@ class LiveDelayAlerts(LiveTable):
     ):
         super().__init__(spark, folder)
         self._threshold = threshold_minutes
-        self._tracked = by_scheduled_day(spark, f"{folder}/flights", self.TRACKED_FLIGHT)
-        self._alerts = by_scheduled_day(spark, f"{folder}/alerts", self.ALERT)
+        self._tracked = hourly_table(spark, f"{folder}/flights", self.TRACKED_FLIGHT)
+        self._alerts = hourly_table(spark, f"{folder}/alerts", self.ALERT)
 
     def absorb(self, staged: DataFrame, batch: str) -> None:
         above = F.col("delay_minutes") > self._threshold
@@ -161,29 +186,29 @@ class LiveDelayAlerts(LiveTable):
                 "newest": F.struct(*PRECEDENCE),
             }
         )
-        if days := merge_into(self._tracked, seen, self._per_flight):
-            self._alerts.replace_days(self._raised(self._tracked.read_days(days)))
+        merge_into(self._tracked, _by_scheduled_hour(seen), self._per_flight, self._raise_alerts)
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop(SCHEDULED_DAY)
+        return self._alerts.read().drop("hour")
 
     @staticmethod
     def _per_flight(seen: DataFrame) -> DataFrame:
-        return seen.groupBy(*FLIGHT_KEY, SCHEDULED_DAY).agg(
+        return seen.groupBy(*FLIGHT_KEY, "hour").agg(
             F.min("raised_at").alias("raised_at"),
             F.max("peak_delay_minutes").alias("peak_delay_minutes"),
             F.max("newest").alias("newest"),
         )
 
-    def _raised(self, tracked: DataFrame) -> DataFrame:
+    def _raise_alerts(self, tracked: DataFrame, _hours: list[Period]) -> None:
         delay = F.col("newest.delay_minutes")
-        return require(tracked, "raised_at").withColumns(
+        alerts = require(tracked, "raised_at").withColumns(
             {
                 "current_status": F.col("newest.status"),
                 "current_delay_minutes": delay,
                 "still_delayed": (delay > self._threshold).eqNullSafe(True),
             }
         )
+        self._alerts.replace_periods(alerts)
 
 
 class LiveCountryWindows(LiveTable):
@@ -199,7 +224,6 @@ class LiveCountryWindows(LiveTable):
         country=TEXT,
         delayed=FLAG,
         delay_minutes=DOUBLE,
-        window_date=DATE,
     )
     COUNTRY_WINDOW = record(
         window_start=INSTANT,
@@ -207,9 +231,8 @@ class LiveCountryWindows(LiveTable):
         flights=LONG,
         delayed_flights=LONG,
         max_delay_minutes=DOUBLE,
-        window_date=DATE,
     )
-    _GROUP = ("window_date", "window_start", "country")
+    _GROUP = ("hour", "window_start", "country")
 
     def __init__(
         self,
@@ -222,32 +245,30 @@ class LiveCountryWindows(LiveTable):
         super().__init__(spark, folder)
         self._airports = airports
         self._window = F.window("ingested_at", length, step)
-        self._seen = VersionedTable(spark, f"{folder}/flights", self.WINDOW_FLIGHT, "window_date")
-        self._windows = VersionedTable(
-            spark, f"{folder}/windows", self.COUNTRY_WINDOW, "window_date"
-        )
+        self._seen = hourly_table(spark, f"{folder}/flights", self.WINDOW_FLIGHT)
+        self._windows = hourly_table(spark, f"{folder}/windows", self.COUNTRY_WINDOW)
 
     def absorb(self, staged: DataFrame, batch: str) -> None:
         identified = require(staged, *schemas.SNAPSHOT_KEY)
         seen = (
             with_listed(identified, "origin_icao", self._airports, country=F.col("country"))
             .withColumn("window_start", self._window["start"])
-            .withColumns({"window_date": utc_date("window_start"), "delayed": is_delayed()})
+            .withColumns({"hour": hour_of("window_start"), "delayed": is_delayed()})
         )
-        if days := merge_into(self._seen, seen, self._per_flight):
-            self._windows.replace_days(self._per_country(self._seen.read_days(days)))
+        merge_into(self._seen, seen, self._per_flight, self._recount)
 
     def read(self) -> DataFrame:
-        return self._windows.read().drop("window_date")
+        return self._windows.read().drop("hour")
 
     def _per_flight(self, seen: DataFrame) -> DataFrame:
         return seen.groupBy(*self._GROUP, *FLIGHT_KEY).agg(
             F.bool_or("delayed").alias("delayed"), F.max("delay_minutes").alias("delay_minutes")
         )
 
-    def _per_country(self, flights: DataFrame) -> DataFrame:
-        return flights.groupBy(*self._GROUP).agg(
+    def _recount(self, flights: DataFrame, _hours: list[Period]) -> None:
+        windows = flights.groupBy(*self._GROUP).agg(
             F.count("*").alias("flights"),
             F.count_if("delayed").alias("delayed_flights"),
             F.max("delay_minutes").alias("max_delay_minutes"),
         )
+        self._windows.replace_periods(windows)

@@ -7,11 +7,18 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from apronlake.functions.delays import STRICT_THRESHOLD
+from apronlake.operators.frames import union_all
+from apronlake.operators.models import LATEST_VIEW, MARTS, STAGING_VIEW, summarize_models
+from apronlake.plans.incremental_warehouse import IncrementalWarehouse
+from apronlake.plans.raw_load import RAW_TABLE_NAME
 from apronlake.plans.warehouse import Warehouse, refresh
 from apronlake.sources.lakes import FolderLake
 from apronlake.sources.topics import FolderTopic, Topic
+from apronlake.streaming.lake_follower import refresh_incrementally
 from apronlake.streaming.lake_writer import start_lake_writer
 from apronlake.streaming.publisher import Publisher
 from apronlake.streaming.refresher import Refresher
@@ -42,21 +49,54 @@ class RunningJobs:
         self.lake_writer.processAllAvailable()
         self.refresher.await_next(last)
 
+    def await_termination(self) -> None:
+        """Wait until the publisher or the lake writer ends, and raise its failure."""
+        while not (self.publisher.awaitTermination(1) or self.lake_writer.awaitTermination(1)):
+            continue
+
+
+@dataclass(frozen=True)
+class SystemSettings:
+    """How the system works. Lake and warehouse lie in its own folder unless they are named here."""
+
+    threshold_minutes: float = STRICT_THRESHOLD
+    # The lake is append-only, so with a limit one bad line too many stops every later refresh.
+    max_bad_lines: int | None = None
+    incremental: bool = False
+    database: str | None = None
+    lake: str | None = None
+    warehouse: str | None = None
 
-class ArrivalsSystem:
-    """All layers under one folder. The jobs meet only through the topic and the lake."""
 
-    def __init__(self, spark: SparkSession, folder: str, topic: Topic | None = None):
+class ArrivalsSystem:
+    """Publisher, lake writer and refresh. The jobs meet only through the topic and the lake."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        topic: Topic | None = None,
+        settings: SystemSettings = SystemSettings(),
+    ):
+        self._spark, self._database = spark, settings.database
         self.topic = topic or FolderTopic(spark, f"{folder}/topic")
-        self.publisher = Publisher(spark, f"{folder}/publisher", self.topic)
-        self.lake = FolderLake(spark, f"{folder}/lake")
-        self.warehouse = Warehouse.in_folder(spark, f"{folder}/warehouse")
+        self.publisher = Publisher(
+            spark, f"{folder}/publisher", self.topic, settings.threshold_minutes
+        )
+        self.lake = FolderLake(spark, settings.lake or f"{folder}/lake")
+        tables, allowance = settings.warehouse or f"{folder}/warehouse", settings.max_bad_lines
+        if settings.incremental:
+            self.warehouse = IncrementalWarehouse(spark, tables, allowance, settings.database)
+            self._refresh = partial(refresh_incrementally, self.lake, self.warehouse)
+        else:
+            self.warehouse = Warehouse.in_folder(spark, tables, database=settings.database)
+            self._refresh = partial(refresh, self.lake, self.warehouse, allowance)
 
     def catch_up(self, responses: DataFrame) -> bool:
         """Carry the responses not yet seen through all layers; tell whether all checks passed."""
         finish(self.publisher.start(responses, CATCH_UP))
         finish(start_lake_writer(self.topic.read_stream(), self.lake, CATCH_UP))
-        return refresh(self.lake, self.warehouse)
+        return self._refresh()
 
     @contextmanager
     def running(self, responses: DataFrame, intervals: Intervals) -> Iterator[RunningJobs]:
@@ -70,7 +110,35 @@ class ArrivalsSystem:
             stops.callback(publisher.stop)
             lake_writer = start_lake_writer(self.topic.read_stream(), self.lake, intervals.commit)
             stops.callback(lake_writer.stop)
-            refresher = Refresher(self.warehouse.spark, partial(refresh, self.lake, self.warehouse))
+            refresher = Refresher(self._spark, self._refresh)
             refresher.start(intervals.refresh)
             stops.callback(refresher.stop)
             yield RunningJobs(publisher, lake_writer, refresher)
+
+    def account(self) -> DataFrame:
+        """The records in every ``layer`` after a refresh, and for the models the delayed flights.
+
+        The topic must equal rejected messages plus lake, and the lake bad lines plus raw table.
+        With a database, raw table and models are read by the names that clients use.
+        """
+        if self._database:
+            names = (RAW_TABLE_NAME, STAGING_VIEW, LATEST_VIEW, *MARTS)
+            models = {name: self._spark.table(f"{self._database}.{name}") for name in names}
+            raw = models.pop(RAW_TABLE_NAME)
+        else:
+            models = self.warehouse.publish_views() | self.warehouse.read_marts()
+            raw = self.warehouse.raw.read()
+        layers = {
+            "failed_polls": self.publisher.failed_polls.read(),
+            "topic": self.topic.read(),
+            "rejected_messages": self.lake.rejected_messages(),
+            "lake": self.lake.lines(),
+            "bad_lines": self.warehouse.bad_lines.read(),
+            "raw_table": raw,
+        }
+        counts = [
+            rows.select(F.lit(name).alias("layer"), F.count("*").alias("row_count"))
+            for name, rows in layers.items()
+        ]
+        totals = summarize_models(models).withColumnRenamed("model", "layer")
+        return union_all([*counts, totals]).select("layer", "row_count", "delayed_flights")

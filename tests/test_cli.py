@@ -11,7 +11,7 @@ from apronlake.plans.raw_load import IncrementalLoad
 from apronlake.plans.warehouse import Warehouse
 from apronlake.sources.topics import FolderTopic
 from apronlake.streaming.live_tables import LiveArrivals
-from tests.support import LISTING, assert_matches_sql, at, rows
+from tests.support import LISTING, assert_matches_sql, at, data_files, land, payload, rows
 
 
 @pytest.fixture
@@ -46,6 +46,10 @@ def test_the_jobs_meet_through_their_folders(spark, tmp_path, database, run):
     assert rows(LiveArrivals(spark, str(tmp_path / "live")).read()) == rows(mart)
     following = IncrementalWarehouse(spark, str(tmp_path / "following"))
     assert rows(spark.table(f"{database}.recent_arrivals"), *mart.columns) == rows(mart)
+    client = spark.newSession()
+    assert rows(client.table(f"{database}.raw_arrivals")) == rows(following.raw.read())
+    for view in ("stage_arrivals", "latest_arrivals"):
+        assert rows(client.table(f"{database}.{view}"), *mart.columns) == rows(mart)
     by_day = IncrementalLoad.in_folder(spark, str(tmp_path / "days"))
     assert rows(by_day.raw.read()) == rows(following.raw.read())
     assert rows(by_day.summary(), "row_count", "times_loaded") == [(1, 1)]
@@ -53,6 +57,58 @@ def test_the_jobs_meet_through_their_folders(spark, tmp_path, database, run):
     assert republished == original
 
 
+@pytest.mark.parametrize("refresh", ["full", "incremental"])
+def test_one_command_runs_and_resumes_the_whole_system(spark, tmp_path, database, run, refresh):
+    (tmp_path / "topic").mkdir()
+    (tmp_path / "topic/foreign").write_text(payload(ingested_at="TBD") + "\n{torn\n")
+    command = (
+        "run --responses @poll_responses.parquet --topic @topic --lake @lake --warehouse @warehouse"
+        f" --folder @jobs --database {database} --refresh {refresh} --threshold 15 --once"
+    )
+    for polls, clock in enumerate(["09:50", "09:55"], 1):
+        body = json.dumps({"arrivals": [LISTING]})
+        land(tmp_path, "poll_responses", [(polls, 1, at(clock), 200, body)])
+        assert run(command) == 0
+        client = spark.newSession()
+        assert client.table(f"{database}.raw_arrivals").count() == polls
+        newest = rows(client.table(f"{database}.latest_arrivals"), "status_bucket", "ingested_at")
+        assert newest == [("on_time", at(clock))]
+        assert client.table(f"{database}.check_report").where("passed").count() == 8
+
+
+def test_a_repair_appends_what_the_lake_lacks_and_only_once(spark, tmp_path, run):
+    respelled = payload(ingested_at="2026-03-01 10:55+01:00", delay_minutes=5)
+    lost = [payload(ingested_at=at("10:00")), *[payload(flight_number="B 2")] * 2]
+    unusable = [payload(ingested_at="TBD"), "[]"]
+    for folder, lines in {"lake": [payload()], "topic": [respelled, *lost, *unusable]}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part-0").write_text("\n".join(lines))
+
+    command = "repair-lake --topic @topic --lake @lake --warehouse @warehouse --folder @repair"
+    before = data_files(tmp_path / "lake")
+    assert run(command) == 0
+    repaired = data_files(tmp_path / "lake")
+    assert run(command) == 0
+    assert before.items() < repaired.items() == data_files(tmp_path / "lake").items()
+
+    flights, set_aside = (
+        spark.read.parquet(f"{tmp_path}/repair/{name}")
+        for name in ("repaired_flights", "unusable_messages")
+    )
+    effects = sorted(rows(flights, "flight_number", "restored_snapshots", "effect"))
+    assert effects == [("A 1", 1, "corrected"), ("B 2", 1, "added")]
+    assert sorted(rows(set_aside, "reason")) == [("bad_time",), ("not_object",)]
+
+
+def test_the_compaction_report_is_stored_and_printed_whole(spark, tmp_path, run, capsys):
+    (tmp_path / "lake").mkdir()
+    lines = [payload(ingested_at=at("09:00", day)) for day in range(30)]
+    (tmp_path / "lake/lines").write_text("\n".join(lines))
+    assert run("compact-lake --lake @lake --output @compact --quarantine @quarantine") == 0
+    assert spark.read.parquet(f"{tmp_path}/compact/_report/dates").count() == 30
+    assert capsys.readouterr().out.count("2026-03-") == 30
+
+
 def test_a_refused_load_or_a_failed_check_sets_the_exit_code(tmp_path, run):
     (tmp_path / "lake").mkdir()
     (tmp_path / "lake/torn").write_text("{bad")

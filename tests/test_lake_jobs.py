@@ -1,6 +1,7 @@
 """Loading and compacting the lake. The broken lines here are made up for the tests."""
 
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -61,6 +62,29 @@ def test_the_raw_table_is_partitioned_and_clustered(spark, messy_dir, tmp_path,
         assert keys == sorted(keys, key=lambda key: [(v is not None, v) for v in key])
 
 
+def test_the_files_of_a_large_day_hold_ranges_of_origins(spark, tmp_path, raw, quarantine):
+    origins = [f"OR{number % 40:02d}" for number in range(400)] + ["OR20"] * 400
+    many_files = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, many_files):
+        lake = table_lake(spark, [payload(origin_icao=origin) for origin in origins])
+        reload_raw(lake, raw, quarantine)
+    files = [pq.ParquetFile(file).read()["origin_icao"] for file in data_files(tmp_path / "raw")]
+    ranges = sorted((file[0].as_py(), file[-1].as_py()) for file in files)
+    assert len(files) == 8 and max(map(len, files)) < 200
+    assert all(before[1] <= after[0] for before, after in pairwise(ranges))
+    assert ranges.count(("OR20", "OR20")) >= 2
+
+
+def test_reload_and_compaction_cache_nothing(spark, tmp_path, raw, quarantine, monkeypatch):
+    lake = table_lake(spark, [payload(), "{bad"])
+    monkeypatch.setattr(type(lake.all_lines), "persist", pytest.fail)
+    assert reload_raw(lake, raw, quarantine, max_bad_lines=1) == 1
+    assert compact_lake(lake, DatedLake(spark, str(tmp_path / "dated")), quarantine).count() == 1
+
+
 def test_lines_of_a_split_file_keep_their_numbers(spark, tmp_path, raw, quarantine):
     rng, folder = random.Random(2), tmp_path / "lake"
     lines = [rng.choice([payload()] * 8 + ["", f"bad line {n}"]) for n in range(1, 400)]
@@ -119,6 +143,14 @@ def test_compaction_keeps_bytes_and_splits_only_large_days(spark, tmp_path, quar
     assert Path(undated).read_bytes() == f"{odd}\n".encode() * 200
 
 
+def test_compaction_keeps_the_original_of_a_line_with_a_line_feed(spark, tmp_path, quarantine):
+    target = DatedLake(spark, str(tmp_path / "dated"))
+    compact_lake(table_lake(spark, ["{\n}", "{\n"]), target, quarantine)
+    assert rows(target.lines(), "line_text") == [("{ }",)]
+    kept = sorted(rows(quarantine.read(), "line_no", "reason", "line_text"))
+    assert kept == [(1, "line_feed", "{\n}"), (2, "not_object", "{\n")]
+
+
 def test_compaction_notices_lines_that_it_did_not_copy(spark, tmp_path, quarantine):
     stray = tmp_path / "dated/ingested_date=2020-01-01/increment=0"
     stray.mkdir(parents=True)

@@ -11,21 +11,29 @@ from apronlake.streaming.disruptions import LiveDisruptions
 from apronlake.streaming.live_tables import LiveArrivals, LiveDelayAlerts, UniqueSnapshots
 from apronlake.streaming.runs import CATCH_UP, finish
 from tests.messy import land_code_lists, messy_messages
-from tests.support import assert_matches_sql, at, forget_last_commit, frame, land, rows, snapshot
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        live.stream_latest_state,
-        live.stream_unique_snapshots,
-        live.stream_hourly_trend,
-        live.stream_delay_alerts,
-        live.stream_topic_health,
-        live.stream_disruption_sessions,
-        live.stream_country_delay_windows,
-    ],
+from tests.support import (
+    assert_matches_sql,
+    at,
+    data_files,
+    forget_last_commit,
+    frame,
+    land,
+    payload,
+    rows,
+    snapshot,
 )
+
+STORED_BY_HOUR = [
+    live.stream_latest_state,
+    live.stream_unique_snapshots,
+    live.stream_hourly_trend,
+    live.stream_delay_alerts,
+    live.stream_disruption_sessions,
+    live.stream_country_delay_windows,
+]
+
+
+@pytest.mark.parametrize("query", [*STORED_BY_HOUR, live.stream_topic_health])
 def test_shuffled_batches_with_stops_and_a_retry_equal_one_batch(spark, tmp_path, query):
     messages, work = messy_messages(seed=2), tmp_path / "work"
     land_code_lists(tmp_path)
@@ -38,6 +46,27 @@ def test_shuffled_batches_with_stops_and_a_retry_equal_one_batch(spark, tmp_path
     assert_matches_sql(query(spark, str(tmp_path), str(work)), tmp_path, query.__name__)
 
 
+@pytest.mark.parametrize("query", STORED_BY_HOUR)
+def test_a_batch_writes_only_the_hours_that_it_changes(spark, tmp_path, query):
+    def seen(hour: str, minute: str, delay: float) -> str:
+        times = {"scheduled_arrival_utc": at(f"{hour}:00"), "ingested_at": at(f"{hour}:{minute}")}
+        return payload(**times, delay_minutes=delay)
+
+    def files_after(*payloads: str) -> dict[str, int]:
+        land(tmp_path, "topic_messages", [(1, at("23:00"), text) for text in payloads])
+        result = query(spark, str(tmp_path), str(tmp_path / "work"))
+        assert_matches_sql(result, tmp_path, query.__name__)
+        return data_files(tmp_path / "work")
+
+    land_code_lists(tmp_path)
+    history = seen("06", "50", 20), seen("15", "50", 20)
+    files = files_after(*history)
+    assert files_after(*history) == files
+    revised = files_after(*history, seen("15", "55", 45))
+    assert files.items() < revised.items()
+    assert all("hour=2026-03-01T15" in file for file in revised.keys() - files.keys())
+
+
 def test_rejected_messages_are_quarantined(spark, messy_dir, tmp_path):
     table = LiveArrivals(spark, str(tmp_path))
     finish(table.start(Dataset(spark, messy_dir).stream("topic_messages"), CATCH_UP))

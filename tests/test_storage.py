@@ -48,21 +48,21 @@ def test_replacing_a_table_leaves_nothing_of_it(spark, table):
 
 def test_replacing_days_keeps_the_files_of_the_others(spark, table):
     untouched = {file for file in table.read().inputFiles() if str(FIRST) in file}
-    table.replace_days(frame(spark, [(SECOND, 4), (None, 5)], SCHEMA))
+    table.replace_periods(frame(spark, [(SECOND, 4), (None, 5)], SCHEMA))
     assert values(table.read()) == [1, 4, 5]
     assert untouched and untouched < set(table.read().inputFiles())
 
 
 def test_reading_days(table):
-    assert values(table.read_days([str(FIRST), None, "2030-01-01"])) == [1, 3]
-    assert values(table.read_days([])) == []
+    assert values(table.read_periods([str(FIRST), None, "2030-01-01"])) == [1, 3]
+    assert values(table.read_periods([])) == []
 
 
 def test_a_versioned_table_can_be_rewritten_from_itself_under_a_reader(spark, tmp_path, three_days):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, "day")
     table.replace(three_days)
     reader = table.read()
-    table.replace_days(table.read().withColumn("value", F.col("value") * 10))
+    table.replace_periods(table.read().withColumn("value", F.col("value") * 10))
     assert values(reader) == [1, 2, 3]
     assert values(table.read()) == [10, 20, 30]
 
@@ -79,7 +79,7 @@ def test_a_failed_write_leaves_a_versioned_table_as_it_was(spark, tmp_path, thre
 def test_a_day_of_a_versioned_table_can_be_emptied(spark, tmp_path, three_days):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, "day")
     table.replace(three_days)
-    table.replace_days(frame(spark, [(FIRST, 4)], SCHEMA), emptying=[str(FIRST), None])
+    table.replace_periods(frame(spark, [(FIRST, 4)], SCHEMA), emptying=[str(FIRST), None])
     assert values(table.read()) == [2, 4]
 
 
@@ -88,8 +88,8 @@ def test_a_writer_expires_only_its_own_unused_versions(spark, tmp_path, three_da
     inherited = [*tmp_path.glob("_current/*.json"), *tmp_path.glob("version=*")]
     table = VersionedTable(spark, str(tmp_path), SCHEMA, "day", retention=timedelta(0))
     table.replace(three_days)
-    table.replace_days(frame(spark, [(FIRST, 4)], SCHEMA))
-    table.replace_days(frame(spark, [(FIRST, 5)], SCHEMA))
+    table.replace_periods(frame(spark, [(FIRST, 4)], SCHEMA))
+    table.replace_periods(frame(spark, [(FIRST, 5)], SCHEMA))
     assert values(table.read()) == [2, 3, 5]
     assert unused_paths(Location(spark, str(tmp_path)), timedelta(0)) == list(map(str, inherited))
 
@@ -98,16 +98,18 @@ def test_unused_paths_spare_recent_readers_and_a_running_write(spark, tmp_path,
     table = VersionedTable(spark, str(tmp_path), SCHEMA, "day")
     table.replace(three_days)
     replaced = [*tmp_path.glob("_current/*.json"), *tmp_path.glob(f"version=*/day={FIRST}")]
-    table.replace_days(frame(spark, [(FIRST, 4)], SCHEMA))
+    table.replace_periods(frame(spark, [(FIRST, 4)], SCHEMA))
     (tmp_path / "version=running").mkdir()
     assert unused_paths(Location(spark, str(tmp_path))) == []
     assert unused_paths(Location(spark, str(tmp_path)), timedelta(0)) == list(map(str, replaced))
 
 
-@pytest.mark.parametrize("day_column", [None, "day"])
-def test_a_catalog_name_follows_the_table_under_a_reader(spark, tmp_path, three_days, day_column):
+@pytest.mark.parametrize("period_column", [None, "day"])
+def test_a_catalog_name_follows_the_table_under_a_reader(
+    spark, tmp_path, three_days, period_column
+):
     name, folder = f"t_{uuid.uuid4().hex}", str(tmp_path / "the team's table")
-    table = VersionedTable(spark, folder, SCHEMA, day_column, catalog_name=name)
+    table = VersionedTable(spark, folder, SCHEMA, period_column, catalog_name=name)
     table.replace(three_days)
     being_read = data_files(tmp_path)
     assert values(spark.table(name)) == [1, 2, 3]
@@ -140,7 +142,7 @@ def test_appending_a_batch_again_completes_it_and_adds_nothing_twice(spark, tmp_
     assert table.append(three_days, "a") == [str(FIRST), str(SECOND), None]
     assert table.append(three_days.where("value = 3"), "b") == [None]
     assert values(table.read()) == [1, 2, 3, 3]
-    assert values(table.read_days([None])) == [3, 3]
+    assert values(table.read_periods([None])) == [3, 3]
 
 
 def test_a_batch_is_appended_once_and_only_when_whole(spark, tmp_path, three_days):

@@ -2,9 +2,11 @@
 
 import json
 import threading
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -16,6 +18,7 @@ from apronlake.operators.polls import FAILED_OUTCOMES
 from apronlake.plans.raw_load import LoadRefused
 from apronlake.plans.warehouse import Warehouse, refresh
 from apronlake.queries.topic import topic_to_lake
+from apronlake.queries.warehouse import refresh_beside_live_stream, responses_to_dashboard
 from apronlake.sources.dataset import Dataset
 from apronlake.sources.lakes import FolderLake
 from apronlake.sources.topics import FolderTopic
@@ -24,7 +27,17 @@ from apronlake.streaming.refresher import Refresher
 from apronlake.streaming.runs import CATCH_UP, finish
 from apronlake.streaming.system import ArrivalsSystem, Intervals
 from tests.messy import messy_messages, messy_responses
-from tests.support import assert_matches_sql, data_files, forget_last_commit, land, payload, rows
+from tests.support import (
+    LISTING,
+    assert_matches_sql,
+    at,
+    data_files,
+    forget_last_commit,
+    frame,
+    land,
+    payload,
+    rows,
+)
 
 BRISK = timedelta(milliseconds=200)
 
@@ -109,6 +122,37 @@ def test_the_refresher_carries_on_after_a_failed_refresh(spark, tmp_path):
     assert warehouse.marts["recent_arrivals"].read().count() == 1
 
 
+def test_a_slow_refresh_skips_the_runs_that_it_missed(spark):
+    starts = []
+
+    def slow_once():
+        starts.append(time.monotonic())
+        time.sleep(6 if len(starts) == 1 else 0)
+
+    refresher = Refresher(spark, slow_once)
+    refresher.start(timedelta(seconds=1))
+    try:
+        while len(starts) < 6:
+            refresher.await_next()
+    finally:
+        refresher.stop()
+    slow, *later = (after - before for before, after in pairwise(starts[:6]))
+    assert slow >= 6 and sum(later) > 2.5
+
+
+@pytest.mark.parametrize("query", [responses_to_dashboard, refresh_beside_live_stream])
+def test_an_unreadable_time_on_the_topic_blocks_no_refresh(spark, tmp_path, query):
+    system = ArrivalsSystem(spark, str(tmp_path / "system"))
+    unreadable = [(1, None, payload(revised_arrival_utc="TBD"))]
+    system.topic.publish(frame(spark, unreadable, schemas.TOPIC_MESSAGE), "foreign")
+    for polls in (1, 2):
+        body = json.dumps({"arrivals": [LISTING | {"number": f"B {polls}"}]})
+        land(tmp_path, "poll_responses", [(polls, 1, at("09:55"), 200, body)])
+        trend = query(spark, str(tmp_path), str(tmp_path / "system"))
+        assert rows(trend, "total_flights") == [(polls,)]
+    assert rows(system.warehouse.bad_lines.read(), "bad_field") == [("revised_arrival_utc",)]
+
+
 def test_the_dashboard_reads_whole_marts_while_all_jobs_run(spark, tmp_path: Path):
     responses, done = messy_responses(), threading.Event()
     land(tmp_path, "poll_responses", responses[:20])

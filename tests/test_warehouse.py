@@ -1,6 +1,10 @@
 """Full and incremental refreshes. The broken lines here are made up for the tests."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from apronlake import schemas
 from apronlake.operators.models import MARTS, define_models
@@ -64,6 +68,30 @@ def test_a_rerun_repairs_a_refresh_that_stopped_among_the_marts(spark, warehouse
     assert warehouse.raw.read().count() == 2
 
 
+def test_both_views_can_be_read_throughout_refreshes_and_after_a_failed_write(spark, warehouse):
+    prefix = f"{warehouse.database}." if warehouse.database else ""
+
+    def refresh_with(*sizes: int) -> None:
+        for size in sizes:
+            lines = [payload(flight_number=f"A {number}") for number in range(size)]
+            refresh(table_lake(spark, lines), warehouse)
+
+    def read_views() -> set[int]:
+        views = ("stage_arrivals", "latest_arrivals")
+        return {len(rows(spark.table(prefix + view))) for view in views}
+
+    refresh_with(1)
+    with ThreadPoolExecutor() as pool:
+        refreshing = pool.submit(refresh_with, 2, 3, 4)
+        while not refreshing.done():
+            assert read_views() <= {1, 2, 3, 4}
+        refreshing.result()
+    with pytest.raises(PySparkException):
+        lost = F.raise_error(F.lit("lost")).cast("string")
+        warehouse.raw.replace(warehouse.raw.read().withColumn("status", lost))
+    assert read_views() == {4}
+
+
 def test_views_in_a_database_serve_other_sessions_and_follow_the_raw_table(
     spark, messy_dir, database
 ):
