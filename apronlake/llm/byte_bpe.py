@@ -1,5 +1,8 @@
 """Byte-level BPE as Spark expressions: ranked merges folded over the bytes of distinct words.
 
+A merge only makes pairs of higher rank. So a word is encoded by looking up which tokens occur in
+it, and applying their merges once each in order of rank.
+
 Joining every word of every text to one table of encoded words would shuffle the corpus twice.
 Instead the common words are folded once and broadcast, and each document's other distinct words
 are folded where it lies, by the same expression. Python only splits texts and looks words up.
@@ -9,8 +12,8 @@ from base64 import b64decode, b64encode
 from collections.abc import Mapping
 from itertools import pairwise
 from pathlib import Path
+from zlib import crc32
 
-import numpy as np
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +26,18 @@ from apronlake.llm.sampling import thinned
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The broadcast table holds at most this many words, of at most this many characters.
-COMMON_WORDS = 400_000
+COMMON_WORDS = 500_000
 _COMMON_WORD_CHARS = 40
 
 # About how many documents are read to guess which words are common.
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 30_000
 
 # Spark searches a map from its start, so the rank map is kept as this many short maps.
-_BUCKETS = 16_381
+_BUCKETS = 65_521
+
+# During the fold every token is one character: a byte its Latin-1 one, and a merged token the one
+# whose code point is this much more than its rank. A merge is then a plain replacement.
+_MERGED_SYMBOLS = 0x10000
 
 
 class Vocabulary:
@@ -39,7 +46,10 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = dict(ranks)
         self.pattern = pattern
-        self._merges = {self._halves(token): rank for token, rank in ranks.items() if token[1:]}
+        self._merges = [{} for _ in range(_BUCKETS)]
+        for token in (token for token in ranks if len(token) > 1):
+            key, merge = token.hex().upper(), (token, *self._halves(token))
+            self._merges[crc32(key.encode()) % _BUCKETS][key] = "".join(map(self._symbol, merge))
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -47,7 +57,10 @@ class Vocabulary:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def _halves(self, token: bytes) -> tuple[int, int]:
+    def _symbol(self, token: bytes) -> str:
+        return chr(token[0] if len(token) == 1 else _MERGED_SYMBOLS + self.ranks[token])
+
+    def _halves(self, token: bytes) -> list[bytes]:
         """The two tokens that the merges of lower rank leave of ``token``."""
         own, parts = self.ranks[token], [bytes([byte]) for byte in token]
         while len(parts) > 2:
@@ -56,31 +69,39 @@ class Vocabulary:
                 raise ValueError(f"no merges of lower rank lead to the token {token!r}")
             at = pairs.index(min(pairs))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return self.ranks[parts[0]], self.ranks[parts[1]]
+        return parts
 
     def encode_word(self, word: Column) -> Column:
-        """The token ids of one word, given as an array of byte values."""
-        size = max(self.ranks.values()) + 1
-        buckets = [{} for _ in range(_BUCKETS)]
-        for (left, right), rank in self._merges.items():
-            buckets[(left * size + right) % _BUCKETS][left * size + right] = rank
-        rank_map = literal(buckets, "array<map<string, int>>").cast("array<map<long, int>>")
+        """The token ids of one non-empty word, given as binary."""
         byte_ids = literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
 
-        def pair_ranks(ids: Column) -> Column:
-            def rank(left: Column, at: Column) -> Column:
-                pair = left.cast("long") * size + F.get(ids, at + 1)
-                return F.get(rank_map, (pair % _BUCKETS).cast("int"))[pair]
+        def merged(symbols: Column, merge: Column) -> Column:
+            return F.replace(symbols, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
+
+        def rank(symbol: Column) -> Column:
+            return F.coalesce(F.get(byte_ids, F.ascii(symbol)), F.ascii(symbol) - _MERGED_SYMBOLS)
 
-            return F.transform(ids, rank)
+        merges = let(F.hex(word).cast("binary"), self._ranked_merges)
+        folded = F.aggregate(merges, F.decode(word, "ISO-8859-1"), merged)
+        return F.transform(F.split(folded, ""), rank)
 
-        def step(state: Column, _byte: Column) -> Column:
-            ids = state["ids"]
-            merged = let(pair_ranks(ids), lambda ranks: _merge_lowest(ids, ranks))
-            return F.when(state["done"], state).otherwise(merged)
+    def _ranked_merges(self, digits: Column) -> Column:
+        """Each token that occurs in a hexadecimal word, followed by its halves, by rank."""
+        rank_map = literal([short or None for short in self._merges], "array<map<string, string>>")
+        rank_map = rank_map.cast("array<map<binary, string>>")
+        longest = 2 * max(map(len, self.ranks))
 
-        start = _state(F.transform(word, lambda byte: F.get(byte_ids, byte)), done=False)
-        return F.aggregate(word, start, step)["ids"]
+        def starting(rest: Column) -> Column:
+            def merge(length: Column) -> Column:
+                key = F.substring(rest, 1, length)
+                return rank_map[F.crc32(key) % _BUCKETS][key]
+
+            return F.transform(F.sequence(F.lit(4), F.length(rest), F.lit(2)), merge)
+
+        starts = F.sequence(F.lit(1), F.length(digits) - 3, F.lit(2))
+        rests = F.transform(starts, lambda start: F.substring(digits, start, longest))
+        found = F.array_compact(F.array_distinct(F.flatten(F.transform(rests, starting))))
+        return F.when(F.length(digits) > 2, F.sort_array(found)).otherwise(F.array())
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. Null and unknown ids stand for nothing."""
@@ -93,41 +114,6 @@ class Vocabulary:
         return F.array_join(F.transform(ids, lambda rank: F.get(pieces, rank)), "").cast("binary")
 
 
-def _state(ids: Column, done: bool) -> Column:
-    return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
-
-
-def _merge_lowest(ids: Column, ranks: Column) -> Column:
-    """Merge every occurrence of the pair with the lowest rank, from the left.
-
-    A merge only makes pairs of higher rank, so this equals merging them one at a time, and a long
-    repetitive word takes a few steps rather than one per byte.
-    """
-
-    def merge(lowest: Column) -> Column:
-        def rewritten(starts: Column) -> Column:
-            def replacement(token: Column, at: Column) -> Column:
-                absorbed = F.get(starts, at - 1)
-                return F.when(starts[at], lowest).when(absorbed, None).otherwise(token)
-
-            return F.array_compact(F.transform(ids, replacement))
-
-        found = F.transform(ranks, lambda rank: rank.eqNullSafe(lowest))
-        second = F.array_position(ranks, lowest).cast("int")
-        starts = F.when(ids[second - 1] == ids[second], _without_overlaps(found)).otherwise(found)
-        merged = _state(let(starts, rewritten), done=False)
-        return F.when(lowest.isNull(), _state(ids, done=True)).otherwise(merged)
-
-    return let(F.array_min(ranks), merge)
-
-
-def _without_overlaps(flags: Column) -> Column:
-    """Clear every second flag of a run, as a pair of equal tokens can overlap itself."""
-    spelled = F.array_join(flags.cast("array<string>"), " ")
-    cleared = F.replace(spelled, F.lit("true true"), F.lit("true false"))
-    return F.split(cleared, " ").cast("array<boolean>")
-
-
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -139,48 +125,45 @@ def encode(
 
     ``common_words`` and ``sample_documents`` only decide where a word is folded, never its ids.
     """
-    split = regex.compile(vocabulary.pattern).findall
+    context, split = docs.sparkSession.sparkContext, regex.compile(vocabulary.pattern).findall
+
+    def spelled_ids(word: Column) -> Column:
+        """Ids are put together as text, each after a comma; that is far cheaper than as arrays."""
+        return F.concat_ws(",", F.lit(""), vocabulary.encode_word(word).cast("array<string>"))
+
     sample = thinned(docs.select(text_of(text_column).alias("text")), sample_documents)
     words = sample.select(F.explode(per_row(split, "array<string>", "text")).alias("word"))
-    common = docs.sparkSession.sparkContext.broadcast(_encode_common(words, vocabulary, common_words))
+    counts = words.where(F.length("word") <= _COMMON_WORD_CHARS).groupBy("word").count()
+    encoded = (
+        counts.where("count > 1")
+        .orderBy(F.desc("count"), "word")
+        .limit(common_words)
+        .repartition(context.defaultParallelism)
+        .select("word", spelled_ids(F.col("word").cast("binary")).alias("ids"))
+    )
+    common = context.broadcast(dict(zip(*encoded.toArrow().to_pydict().values())))
 
-    def look_up(text: str) -> tuple[np.ndarray, list[list[int]]]:
-        """The ids of the common words, with ``-n`` standing for the n-th of the others."""
-        known, others = common.value.get, {}
+    def drafted(text: str) -> tuple[str, list[int], list[str]]:
+        """The ids with a blank for each uncommon word, and which of the ``others`` fills each."""
+        known, fillers, others = common.value.get, [], {}
 
-        def stand_in(word: str) -> bytes:
-            return others.setdefault(word, (-len(others) - 1).to_bytes(4, "little", signed=True))
+        def blank(word: str) -> str:
+            fillers.append(others.setdefault(word, len(others)))
+            return " "
 
-        ids = b"".join([known(word) or stand_in(word) for word in split(text)])
-        return np.frombuffer(ids, "<i4"), [list(word.encode()) for word in others]
+        return "".join([known(word) or blank(word) for word in split(text)]), fillers, list(others)
 
     def completed(draft: Column) -> Column:
-        def spliced(folded: Column) -> Column:
-            def tokens(entry: Column) -> Column:
-                return F.when(entry >= 0, F.array(entry)).otherwise(F.element_at(folded, -entry))
-
-            return F.flatten(F.transform(draft["ids"], tokens))
+        def filled(folded: Column) -> Column:
+            def with_filler(run: Column, filler: Column) -> Column:
+                return F.concat_ws("", run, F.get(folded, filler))
 
-        return let(F.transform(draft["others"], vocabulary.encode_word), spliced)
+            runs = F.zip_with(F.split(draft["ids"], " "), draft["fillers"], with_filler)
+            return F.array_join(runs, "")
 
-    draft = per_row(look_up, "ids array<int>, others array<array<int>>", text_of(text_column))
-    return attach(docs, F.struct(let(draft, completed).alias("ids")), ["ids"])
+        spelled = let(F.transform(draft["others"], spelled_ids), filled)
+        return F.array_remove(F.split(spelled, ","), "").cast("array<int>")
 
-
-def _encode_common(words: DataFrame, vocabulary: Vocabulary, limit: int) -> dict[str, bytes]:
-    """The most frequent of the repeated words, each with its ids as little-endian integers."""
-    counts = words.where(F.length("word") <= _COMMON_WORD_CHARS).groupBy("word").count()
-    common = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(limit)
-    byte_values = F.transform(
-        F.regexp_extract_all(F.hex("word"), F.lit(".."), 0),
-        lambda digits: F.conv(digits, 16, 10).cast("int"),
-    )
-    encoded = (
-        common.repartition(words.sparkSession.sparkContext.defaultParallelism)
-        .select("word", let(byte_values, vocabulary.encode_word).alias("ids"))
-        .toArrow()
-    )
-    ids = encoded["ids"].combine_chunks()
-    packed = ids.values.to_numpy().astype("<i4").tobytes()
-    spans = pairwise(ids.offsets.to_pylist())
-    return {word: packed[4 * a : 4 * b] for word, (a, b) in zip(encoded["word"].to_pylist(), spans)}
+    draft_type = "ids string, fillers array<int>, others array<binary>"
+    ids = let(per_row(drafted, draft_type, text_of(text_column)), completed)
+    return attach(docs, F.struct(ids.alias("ids")), ["ids"])

@@ -114,10 +114,12 @@ class Layout:
                 notice = line(f"{pick(_FOOTER_PHRASES)} {self._text(3, 30)}")
                 return self._links(2) * self._chance(0.4) + notice
             case "form":
-                fields = f"<label>{self._text(1, 8, 0)}</label><button>{self._text(1, 2, 0)}</button>"
+                fields = f"<label>{self._text(1, 8, 0)}</label>"
+                fields += f"<button>{self._text(1, 2, 0)}</button>"
                 return line(self._text(4, 20)) * self._chance(0.5) + fields
             case "header":
-                name = pick(("<h1>{}</h1>", "<a>{}</a>", "<div>{}</div>")).format(self._text(1, 4, 0))
+                tag = pick(("h1", "a", "div"))
+                name = f"<{tag}>{self._text(1, 4, 0)}</{tag}>"
                 return name + f"<p>{self._text(3, 12)}</p>" * self._chance(0.4)
             case "links":
                 return heading + self._links(10)

@@ -112,7 +112,7 @@ def _enclosing(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
         F.min("at").alias("at"), F.min("slice").alias("opens"), F.max("slice").alias("closes")
     )
     later_slices = F.explode(F.sequence(F.col("opens") + 1, "closes")).alias("slice")
-    carried = reach.where("opens < closes").select("at", F.lit(1).alias("step"), "entry", later_slices)
+    carried = reach.where("opens < closes").select("at", F.expr("1 AS step"), "entry", later_slices)
 
     in_order = Window.partitionBy("slice").orderBy("at", step.desc())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -58,8 +58,8 @@ def test_ranks_that_are_no_sequence_of_merges_are_refused():
 def test_the_report_holds_the_digests_of_ids_and_texts(spark, data_root, library):
     def expected(doc):
         ids = library(doc["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc["text"]))
-        return doc["doc_id"], len(ids), *digests
+        texts = ",".join(map(str, ids)), doc["text"]
+        return doc["doc_id"], len(ids), *(sha256(text.encode()).hexdigest() for text in texts)
 
     folder = str(data_root / "sf0.001")
     found = sorted(rows(token_round_trip(spark, folder)))

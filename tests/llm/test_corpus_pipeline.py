@@ -104,7 +104,7 @@ def test_each_stage_catches_its_case_although_executors_are_lost(
     for (_, stage), change in zip(cleaning, changes, strict=True):
         docs = materialize(stage(spark, docs, folder), "stage")
         texts = {at: text for at, text in (texts | change).items() if text}
-        expected = [records[at] | {"text": text, "n_chars": len(text)} for at, text in texts.items()]
+        expected = [records[at] | {"text": texts[at], "n_chars": len(texts[at])} for at in texts]
         assert dicts(docs.orderBy("doc_id")) == expected
     packed = packing(spark, docs, folder)
     assert sorted(rows(packed, "doc_id", "sequence_id")) == [(0, 0), (3, 0), (5, 0)]

@@ -107,5 +107,5 @@ def test_held_out_pages_give_exactly_their_articles(spark, data_root, labeller):
     folder = str(data_root / "sf0.1")
     extracted = extract_main_text(read_table(spark, folder, "pages"), labeller)
     texts = dict(rows(extracted, "page_id", "text"))
-    exact = [texts[page["page_id"]] == article(page["html"]) for page in sample_rows(folder, "pages")]
-    assert np.mean(exact) > 0.998
+    pages = sample_rows(folder, "pages")
+    assert np.mean([texts[page["page_id"]] == article(page["html"]) for page in pages]) > 0.998

@@ -25,7 +25,8 @@ def test_held_out_documents_are_identified_and_their_labels_never_read(spark, sa
     assert all(0 <= score <= 1 for *_, score in found)
 
     relabelled = [doc | {"lang": "xx"} if doc["doc_id"] in held_out else doc for doc in docs]
-    write_table(tmp_path, "documents", relabelled, pq.read_schema(f"{sample_dir}/documents.parquet"))
+    schema = pq.read_schema(f"{sample_dir}/documents.parquet")
+    write_table(tmp_path, "documents", relabelled, schema)
     assert sorted(rows(document_languages(spark, str(tmp_path)))) == found
 
 
@@ -36,8 +37,9 @@ def test_more_languages_than_a_byte_has_bits_and_a_rare_one(spark):
         letters = [chr(0x4E00 + 4 * language + at) for at in range(6)]
         return " ".join("".join(rng.choices(letters, k=3)) for _ in range(words))
 
-    labelled = [(text(n), f"l{n}") for n in [*range(11), *[0] * 300]] + [(None, "l1"), ("abc", None)]
-    filters = fit_language_filters(table(spark, labelled, "text string, lang string"), "text", "lang", 5)
+    labelled = [(text(n), f"l{n}") for n in [*range(11), *[0] * 300]]
+    training = table(spark, [*labelled, (None, "l1"), ("abc", None)], "text string, lang string")
+    filters = fit_language_filters(training, documents_per_language=5)
     docs = documents(spark, [*map(text, range(10)), text(10, words=40_000), None, "", "1 + 2 ²"])
     found = sorted(rows(identify_languages(docs, filters), "doc_id", "lang_pred", "score"))
     assert [lang for _, lang, _ in found[:11]] == [f"l{n}" for n in range(11)]
@@ -50,8 +52,8 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(spark):
     sparse = fit_language_filters(half)
     noise = np.random.default_rng(0).random(sparse.planes.shape) < 0.85
     planes = sparse.planes | noise.astype(np.uint8) << 1
-    assert LanguageFilters(["en", "noise"], planes, np.zeros(2)).identify(text)[0] == "noise"
-    assert LanguageFilters(["en", "noise"], planes, np.array([0, 0.85**2])).identify(text)[0] == "en"
+    for rates, winner in (([0, 0], "noise"), ([0, 0.85**2], "en")):
+        assert LanguageFilters(["en", "noise"], planes, np.array(rates)).identify(text)[0] == winner
 
 
 def test_without_labels_nothing_is_determined(spark):

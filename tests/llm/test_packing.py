@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from apronlake.llm import packing
-from apronlake.llm.queries import PACKING_TOKENIZER, document_pieces, sequence_layout, tokenizer_file
+from apronlake.llm.queries import (
+    PACKING_TOKENIZER,
+    document_pieces,
+    sequence_layout,
+    tokenizer_file,
+)
 from tests.llm.support import ODD_TEXTS, documents, sample_rows, table
 from tests.support import dicts, rows
 
@@ -92,7 +97,8 @@ def test_a_sequence_that_ends_at_a_power_of_two_is_not_padded(spark):
     pieces = [(0, 0, 4, bytes(16)), (1, 0, 5, bytes(20))]
     packed = table(spark, pieces, "sequence_id long, offset long, length long, ids binary")
     sequences = sorted(rows(packing.assemble_sequences(packed, pad_id=7, capacity=8)))
-    assert [list(np.frombuffer(ids, "<u4")) for *_, ids in sequences] == [[0] * 4, [0] * 5 + [7] * 3]
+    tokens = [list(np.frombuffer(ids, "<u4")) for *_, ids in sequences]
+    assert tokens == [[0] * 4, [0] * 5 + [7] * 3]
 
 
 def test_the_report_packs_the_sample_with_little_padding(spark, sample_dir, token_ids):

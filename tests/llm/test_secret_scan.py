@@ -47,9 +47,10 @@ def test_pattern_spans_agree_with_a_regular_expression_library(spark, model):
     rng = random.Random(3)
     parts = ["token", "API_KEY", "ſecret", "=", ":", " ", '"', "😀", "\n", "AKIA", "0a1b2c3d", "Z9"]
     texts = ["".join(rng.choices(parts, [1] * 10 + [3, 4], k=60)) for _ in range(300)]
-    texts += [*ODD_TEXTS, "token=token: " + "x" * 12, "passwd: " + "x" * 11, "é0123456789abcdef" * 900]
-    found = findings(spark, model, texts)
-    assert [[s for s in spans if s[0] != "random"] for spans in found] == [*map(pattern_spans, texts)]
+    texts += [*ODD_TEXTS, "token=token: " + "x" * 12, "passwd: " + "x" * 11]
+    texts.append("é0123456789abcdef" * 900)
+    for text, spans in zip(texts, findings(spark, model, texts), strict=True):
+        assert [span for span in spans if span[0] != "random"] == pattern_spans(text)
 
 
 def test_the_model_finds_random_strings_that_no_pattern_knows(spark, model):

@@ -27,7 +27,7 @@ def all_pairs_groups(prints: dict[int, int]) -> dict[int, int]:
 def test_fingerprints_of_odd_and_very_long_texts(spark):
     texts = [*ODD_TEXTS, "A b C d e", "a b " * 70_000]
     found = documents(spark, texts).select("doc_id", simhash.fingerprint(F.col("text")))
-    assert [value % 2**64 for _, value in sorted(rows(found))] == list(map(plain_fingerprint, texts))
+    assert [value % 2**64 for _, value in sorted(rows(found))] == [*map(plain_fingerprint, texts)]
 
 
 def test_words_one_bit_apart_list_each_others_nearest_codeword(spark):
@@ -54,7 +54,8 @@ def test_every_link_is_found_also_in_a_crowd_that_spans_many_tiles(spark, monkey
 
 
 def test_one_document_of_each_group_stays(spark):
-    records = [(3, "a b c"), (1, "A  B c"), (1, "A  B c"), (5, None), (4, ""), (None, "x"), (6, "y")]
+    records = [(3, "a b c"), (1, "A  B c"), (1, "A  B c"), (5, None), (4, "")]
+    records += [(None, "x"), (6, "y")]
     docs = table(spark, records, "doc_id long, text string").withColumn("copy_id", F.lit(3))
     kept = rows(simhash.drop_near_duplicates(docs))
     assert sorted(kept, key=str) == [(1, "A  B c", 3), (4, "", 3), (6, "y", 3), (None, "x", 3)]
@@ -68,5 +69,6 @@ def test_a_distance_that_the_keys_do_not_cover_is_refused(spark):
 def test_the_report_agrees_with_comparing_all_pairs(spark, sample_dir):
     docs = sample_rows(sample_dir, "documents")
     prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in docs}
-    expected = [(doc, f"{prints[doc]:016x}", group) for doc, group in all_pairs_groups(prints).items()]
+    groups = all_pairs_groups(prints)
+    expected = [(doc, f"{prints[doc]:016x}", groups[doc]) for doc in prints]
     assert sorted(rows(near_duplicate_documents(spark, sample_dir))) == sorted(expected)

@@ -17,7 +17,7 @@ def judged(spark, urls, rules, **settings):
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = [
         ("http://example.org/en/2", "example.org", "/en/2", "org/", "allow"),
-        ("http://WWW.Example.ORG/en/10?x#y", "www.example.org", "/en/10", "example.org/en/1", "block"),
+        ("http://M.Example.ORG/en/10?x#y", "m.example.org", "/en/10", "example.org/en/1", "block"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://example.org", "example.org", "", None, "allow"),
