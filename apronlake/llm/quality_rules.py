@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -66,6 +67,8 @@ class QualityRules:
     max_marks_per_word: float = 0.5
     # Share of a line's words that may be menu separators.
     max_separator_share: float = 0.15
+    # Share of a line's words that may repeat the word before them.
+    max_stutter_share: float = 0.5
     # Lines longer than this are prose even if they mention a notice.
     notice_words: int = 25
     # A document needs this many words, and at most this percentage of them in repeated windows.
@@ -87,6 +90,8 @@ class QualityRules:
                 return "navigation"
             if _NOTICE.search(lowered):
                 return "boilerplate"
+        if sum(map(eq, words, words[1:])) > self.max_stutter_share * len(words):
+            return "stutter"
         fragment = len(words) < self.fragment_words and not words[-1].endswith(_SENTENCE_ENDS)
         marks = _symbols(line) + line.count(b"!!")
         return "punctuation" if fragment or marks > self.max_marks_per_word * len(words) else None
@@ -143,8 +148,8 @@ def apply_quality_rules(
     ``n_dup_lines`` (lines equal to an earlier one) and ``n_repeat_words``. ``base_failed`` marks a
     text that is too short or too repetitive, as an empty or null one is.
 
-    ``clean_text`` lacks the repeated lines and those that fail the navigation, boilerplate or
-    punctuation rule; ``removed_lines`` counts them by rule and ``lost_share`` weighs them. A
+    ``clean_text`` lacks the repeated lines and those that fail the navigation, boilerplate, stutter
+    or punctuation rule; ``removed_lines`` counts them by rule and ``lost_share`` weighs them. A
     document is ``kept`` unless it is ``base_failed`` or lost too much.
     """
     result_type = ", ".join(f"{name} {kind}" for name, kind in _RESULT.items())

@@ -47,12 +47,13 @@ def test_failing_lines_go_and_a_document_that_loses_too_much_goes_too(spark):
         "We use cookies to improve this site.",
         "BUY!! NOW!! AND!! SAVE!!",
         "Posted in general",
+        "Cheap cheap cheap cheap flights flights flights flights.",
     ]
     prose = [sentence(1, 40), "", f"Our privacy policy is mentioned in passing, {sentence(2, 30)}"]
     texts = ["\n".join([*junk[:2], *prose, *junk[2:], junk[0]]), "\n".join([*junk, sentence(3, 9)])]
     cleaned, ruined = dicts(apply_quality_rules(documents(spark, texts)).orderBy("doc_id"))
     assert cleaned["kept"] and cleaned["clean_text"] == "\n".join(prose)
-    removed = {"boilerplate": 1, "navigation": 2, "punctuation": 2, "repeated": 1}
+    removed = {"boilerplate": 1, "navigation": 2, "punctuation": 2, "repeated": 1, "stutter": 1}
     assert dict(cleaned["removed_lines"]) == removed
     assert ruined["lost_share"] > 0.5 and not ruined["base_failed"] and not ruined["kept"]
 
@@ -63,4 +64,4 @@ def test_the_report_measures_exactly_and_agrees_with_the_quality_labels(spark, s
         assert tuple(found[doc["doc_id"]][name] for name in MEASURES) == plain_measures(doc["text"])
     labels = [(found[row["doc_id"]], row["quality"]) for row in sample_rows(sample_dir, "labels")]
     agreed = [row["kept"] == good for row, good in labels if not row["base_failed"]]
-    assert sum(agreed) > 0.95 * len(agreed)
+    assert sum(agreed) > 0.99 * len(agreed)
