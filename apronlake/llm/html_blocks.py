@@ -27,6 +27,9 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# Words of class names that tell what an element contains or is about, not what it is.
+_ABOUT_CONTENTS = frozenset("category has layout no tag with".split())
+
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "body": {"head"},
@@ -44,7 +47,7 @@ class Block(NamedTuple):
     """A run of text between the boundaries of block elements."""
 
     text: str
-    # The tags above it, and the words of their classes, ids and roles with a leading dot.
+    # The tags above it, up to <main>, and a ``name_mark`` for each word of their names.
     path: frozenset[str]
     link_share: float
     # How many block elements ended and began since the block before, and the one that holds it.
@@ -63,6 +66,11 @@ class _Element(NamedTuple):
     container: int
 
 
+def name_mark(word: str) -> str:
+    """How a word of a class, id or role appears in a path: after a dot, and in the singular."""
+    return "." + word.removesuffix("s")
+
+
 def _marks(tag: str, attributes: str) -> set[str]:
     """What an element adds to the path. Names that describe the whole page are left out."""
     marks = {tag}
@@ -73,8 +81,8 @@ def _marks(tag: str, attributes: str) -> set[str]:
         if key in ("class", "id", "role"):
             for name in value.split():
                 words = [word.lower() for word in _NAME_WORD.findall(name)]
-                if not {"has", "with", "no"}.intersection(words):
-                    marks.update(f".{word}" for word in words)
+                if _ABOUT_CONTENTS.isdisjoint(words[:-1]):
+                    marks.update(map(name_mark, words))
         elif key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "")):
             marks.add(".hidden")
     return marks
@@ -111,7 +119,8 @@ class _Splitter:
 
         parent = self._open[-1]
         marks = _marks(tag, attributes)
-        path = parent.path if marks <= parent.path else parent.path | marks
+        outer = frozenset() if tag == "main" else parent.path
+        path = outer if marks <= outer else outer | marks
         self._elements += 1
         own = (tag, self._elements, parent.depth + 1, parent.block)
         self._open.append(_Element(tag, path, *(parent[2:] if tag in _INLINE else own)))

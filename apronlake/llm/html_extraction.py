@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from apronlake.llm import bilstm
 from apronlake.llm.batches import per_slice
 from apronlake.llm.columns import attach, text_of
-from apronlake.llm.html_blocks import Block, split_blocks
+from apronlake.llm.html_blocks import Block, name_mark, split_blocks
 from apronlake.llm.html_layouts import BOILERPLATE, Layout
 from apronlake.llm.sampling import bounded_sample
 
@@ -28,9 +28,9 @@ from apronlake.llm.sampling import bounded_sample
 # many layouts of their words.
 SAMPLE_PAGES = 200
 SAMPLE_PAGE_CHARS = 200_000
-LAYOUTS = 1200
+LAYOUTS = 1600
 
-_TOLERANCE = 0.003
+_TOLERANCE = 0.002
 _PATH_MARKS = 512
 _WORD_BUCKETS = 64
 _SHAPE_FEATURES = 10
@@ -40,7 +40,7 @@ _BOILERPLATE_MARKS = frozenset(
     mark
     for part, (tags, names) in BOILERPLATE.items()
     if part != "header"
-    for mark in [*tags.split(), *(f".{name}" for name in names.split())]
+    for mark in [*tags.split(), *map(name_mark, names.split())]
 )
 
 LabelledPage = tuple[list[Block], list[bool]]
@@ -82,9 +82,11 @@ def _features(blocks: list[Block], marks: dict[str, int]) -> np.ndarray:
     texts, paths, link_shares, closed, opened, containers = zip(*blocks)
 
     numbers = {path: number for number, path in enumerate(set(paths))}
+    # What encloses every part of a page, as some sites' one <form> does, tells none apart.
+    everywhere = frozenset.intersection(*numbers) if len(set(containers)) > 2 else frozenset()
     path_vectors = np.zeros((len(numbers), len(marks)), np.float32)
     for path, number in numbers.items():
-        path_vectors[number, [marks[mark] for mark in path if mark in marks]] = 1
+        path_vectors[number, [marks[mark] for mark in path - everywhere if mark in marks]] = 1
 
     words = [text.encode().lower().split() for text in texts]
     sizes = np.array([len(own) for own in words])
@@ -110,9 +112,11 @@ def _features(blocks: list[Block], marks: dict[str, int]) -> np.ndarray:
     return np.hstack([*parts, np.array(shape).T], dtype=np.float32)
 
 
-def _labelled_by_markup(blocks: list[Block]) -> LabelledPage:
-    paths = (block.path for block in blocks)
-    return blocks, ["article" in path and path.isdisjoint(_BOILERPLATE_MARKS) for path in paths]
+def _labelled_by_markup(blocks: list[Block]) -> LabelledPage | None:
+    """The labels of a page whose markup puts every block in an article or in boilerplate."""
+    labels = [block.path.isdisjoint(_BOILERPLATE_MARKS) for block in blocks]
+    explicit = all("article" in block.path for block in compress(blocks, labels))
+    return (blocks, labels) if explicit and any(labels) else None
 
 
 def _labelled_by_layout(layout: Layout) -> LabelledPage:
@@ -120,27 +124,26 @@ def _labelled_by_layout(layout: Layout) -> LabelledPage:
     return blocks, [block.text in layout.article for block in blocks]
 
 
+def training_pages(htmls: Sequence[str], layouts: int = LAYOUTS) -> list[LabelledPage]:
+    """The pages that their markup labels, and ``layouts`` more that are made of their words."""
+    pages = [split_blocks(html) for html in htmls]
+    words = [word for blocks in pages for block in blocks for word in block.text.split()]
+    words = [word for word in words if word.isalpha() and len(word) < 30] + list(ascii_lowercase)
+    random = Random(0)
+    laid_out = [_labelled_by_layout(Layout(words, random)) for _ in range(layouts)]
+    return [*filter(None, map(_labelled_by_markup, pages)), *laid_out]
+
+
 def fit_block_labeller(
     pages: DataFrame,
     html_column: str = "html",
     sample_pages: int = SAMPLE_PAGES,
     layouts: int = LAYOUTS,
 ) -> BlockLabeller:
-    """Fit a labeller to a crawl that has no labels, or even no pages.
-
-    Of a bounded sample, the pages that mark up an ``<article>`` are labelled by their markup. The
-    sample's words are also set in ``layouts`` other layouts, whose labels are known.
-    """
+    """Fit a labeller on the ``training_pages`` of a bounded sample, which may be empty."""
     sample = bounded_sample(pages.select(text_of(html_column).alias("html")), sample_pages)
     rows = sample.where(F.length("html") <= SAMPLE_PAGE_CHARS).collect()
-    sampled = [split_blocks(html) for (html,) in sorted(rows)]
-    marked_up = [page for page in map(_labelled_by_markup, sampled) if any(page[1])]
-
-    words = [word for blocks in sampled for block in blocks for word in block.text.split()]
-    words = [word for word in words if word.isalpha() and len(word) < 30] + list(ascii_lowercase)
-    random = Random(0)
-    laid_out = [_labelled_by_layout(Layout(words, random)) for _ in range(layouts)]
-    return BlockLabeller.fit(marked_up + laid_out)
+    return BlockLabeller.fit(training_pages(sorted(html for (html,) in rows), layouts))
 
 
 def extract_main_text(

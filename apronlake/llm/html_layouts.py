@@ -24,7 +24,9 @@ BOILERPLATE = {
     "sidebar": ("aside", "aside complementary popular rail recommended side sidebar widget"),
 }
 
+_POST = ("article section", ARTICLE[1])
 _NEUTRAL_NAMES = "block box col container grid inner item layout page row site wrapper".split()
+_PARAGRAPHS = ("<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>")
 _FOOTER_PHRASES = ("©", "© 2024", "Copyright", "All rights reserved.", "Powered by", "")
 _NOTICE_PHRASES = ("We use cookies.", "This site uses cookies.", "Subscribe now!", "", "")
 
@@ -36,7 +38,7 @@ class Layout:
         self._words, self._random = words, random
         self._semantic = random.choice((0, 0, 0.7, 1))
         self._named = random.choice((0, 0.7, 1, 1))
-        self._paragraph = random.choice(("p", "p", "p", "p", "div"))
+        self._paragraph = random.choices(_PARAGRAPHS, (6, 1.5, 1.5, 0.5))[0]
         self.article: set[str] = set()
 
         before = self._some(header=0.6, menu=0.85, notice=0.3, advert=0.4, form=0.15)
@@ -70,7 +72,8 @@ class Layout:
 
     def _wrapped(self, html: str) -> str:
         while self._chance(0.3):
-            html = f'<div class="{self._random.choice(_NEUTRAL_NAMES)}">{html}</div>'
+            tag = self._random.choice(("div", "div", "div", "section"))
+            html = f'<{tag} class="{self._random.choice(_NEUTRAL_NAMES)}">{html}</{tag}>'
         return html
 
     def _element(self, part: tuple[str, str], html: str, marked: bool = False) -> str:
@@ -79,6 +82,10 @@ class Layout:
         tag = self._random.choice(tags if semantic else ["div", "div", "section"])
         named = self._chance(self._named) or (marked and not semantic)
         name = self._random.choice(names if named else [*_NEUTRAL_NAMES, *[""] * 12])
+        if named and self._chance(0.3):
+            name += "-" + self._random.choice([*ARTICLE[1].split(), "page", "site"])
+        if named and part == ARTICLE and tag == "article" and self._chance(0.2):
+            name += " author"
         return f'<{tag} class="{name}">{self._wrapped(html)}</{tag}>'
 
     def _some(self, **chances: float) -> str:
@@ -88,6 +95,11 @@ class Layout:
         return "".join(map(self._boilerplate, parts))
 
     def _boilerplate(self, part: str, marked: bool = False) -> str:
+        """A part of the page. Some look just like an article, so that only their markup tells."""
+        telling = max(self._named, self._semantic)
+        if part not in ("byline", "header") and self._chance(0.12 * telling):
+            prose = (f"<p>{self._text(10, 80)}</p>" for _ in range(self._random.randint(1, 3)))
+            return self._element(BOILERPLATE[part], self._element(_POST, "".join(prose)), True)
         return self._element(BOILERPLATE[part], self._content(part), marked)
 
     def _links(self, most_words: int) -> str:
@@ -95,7 +107,8 @@ class Layout:
         links = [f"<a>{self._text(1, most_words, 0.1)}</a>" for _ in range(count)]
         if self._chance(0.4):
             return self._random.choice((" ", " | ")).join(links)
-        return "<ul><li>" + "<li>".join(links) + "</ul>"
+        tag = self._random.choice(("ul", "ul", "ol"))
+        return f"<{tag}><li>{'<li>'.join(links)}</{tag}>"
 
     def _content(self, part: str) -> str:
         pick = self._random.choice
@@ -109,7 +122,7 @@ class Layout:
             case "byline":
                 return self._text(2, 6, 0) + link
             case "comments":
-                return heading + self._comments()
+                return heading + pick(("{}", "{}", "<ol><li>{}</ol>")).format(self._comments())
             case "footer":
                 notice = line(f"{pick(_FOOTER_PHRASES)} {self._text(3, 30)}")
                 return self._links(2) * self._chance(0.4) + notice
@@ -122,43 +135,52 @@ class Layout:
                 name = f"<{tag}>{self._text(1, 4, 0)}</{tag}>"
                 return name + f"<p>{self._text(3, 12)}</p>" * self._chance(0.4)
             case "links":
-                return heading + self._links(10)
+                return heading + pick((self._links(10), self._teasers()))
             case "menu":
                 return self._links(2)
             case "notice":
                 button = f"<button>{self._text(1, 2, 0)}</button>" * self._chance(0.5)
                 return line(f"{pick(_NOTICE_PHRASES)} {self._text(6, 45)}{link}") + button
         about = f"<p>{self._text(8, 70)}</p>"
-        return heading + pick((about, self._links(10), about + self._links(10)))
+        return heading + pick((about, self._links(10), about + self._links(10), self._teasers()))
+
+    def _teasers(self) -> str:
+        tag = self._random.choice(("article", "div", "li"))
+        return "".join(
+            f"<{tag}><h3><a>{self._text(2, 10, 0.1)}</a></h3><p>{self._text(8, 40)}</p></{tag}>"
+            for _ in range(self._random.randint(1, 4))
+        )
 
     def _comments(self) -> str:
-        tag = self._random.choice(("div", "div", "li", "article"))
-        name = "comment" * self._chance(max(self._named, tag == "article"))
+        name = "comment" * self._chance(self._named)
+        tag = self._random.choice(("div", "div", "li", "article" if name else "div"))
+        inner = self._random.choice(("p", "p", "div"))
         body = self._random.choice(("body", "content", "text", "", "")) * bool(name)
         author = self._random.choice(("<div><a>{}</a> 12:30</div>", "<b>{}</b>", "<h4>{}</h4>"))
-        signed, reply = not name or self._chance(0.7), "<a>Reply</a>" * self._chance(0.4)
+        signed, reply = not name or self._chance(0.5), "<a>Reply</a>" * self._chance(0.4)
         return "".join(
             f'<{tag} class="{name}">{author.format(self._text(1, 3, 0)) * signed}'
-            f'<p class="{body}">{self._text(4, 80)}</p>{reply}</{tag}>'
+            f'<{inner} class="{body}">{self._text(4, 80)}</{inner}>{reply}</{tag}>'
             for _ in range(self._random.randint(1, 5))
         )
 
     def _article(self) -> str:
-        level = self._random.choice((1, 1, 1, 2))
-        title = f"<h{level}>{self._main(self._text(1, 14, 0.2))}</h{level}>" * self._chance(0.85)
+        tag = self._random.choices(("h1", "h2", "div"), (7, 2, 1))[0]
+        title = f"<{tag}>{self._main(self._text(1, 14, 0.2))}</{tag}>" * self._chance(0.85)
         if self._chance(0.15):
             title += self._boilerplate("byline", marked=True)
-        body = self._prose(round(20 ** self._random.random()))
+        body = self._wrapped(self._prose(round(20 ** self._random.random())))
         while self._chance(0.3):
             part = self._random.choice(("advert", "advert", "form", "links", "notice", "sidebar"))
             body += self._boilerplate(part, marked=part not in ("form", "links"))
             body += self._wrapped(self._prose(self._random.randint(1, 4)))
         if self._chance(0.25):
-            body = self._element(("section", ARTICLE[1]), body)
+            body = self._element(_POST, body)
         if self._chance(0.25):
             body += self._boilerplate(self._random.choice(("comments", "footer", "links")), True)
-        if self._chance(0.2 * self._semantic):
-            return f"<article><header>{title}</header>{body}</article>"
+        if self._chance(0.25 * self._semantic):
+            name = self._random.choice(ARTICLE[1].split()) + "-header"
+            title = f'<header class="{name * self._chance(self._named)}">{title}</header>'
         return self._element(ARTICLE, title + body)
 
     def _prose(self, blocks: int) -> str:
@@ -177,6 +199,6 @@ class Layout:
         if self._chance(0.15):
             link, rest = self._text(1, 5, 0), self._text(2, 30)
             self._main(f"{text} {link} {rest}")
-            return f"<{self._paragraph}>{text} <a>{link}</a> {rest}</{self._paragraph}>"
+            return self._paragraph.format(f"{text} <a>{link}</a> {rest}")
         emphasis = self._random.choice(("<b>", "<em>", "<span>", "<strong>")) * self._chance(0.1)
-        return f"<{self._paragraph}>{emphasis}{self._main(text)}</{self._paragraph}>"
+        return self._paragraph.format(emphasis + self._main(text))

@@ -37,6 +37,11 @@ LAYOUTS = {
         <p>{STORY[1]}</p><p>{STORY[2]}</p><form><label>Your address</label></form></div>
         <div class="comments"><div class="comment"><p>{OPINION}</p></div></div>
         <div class="sidebar"><p>{OPINION}</p></div><div class="footer">© Daily Tide</div>""",
+    "blog": f"""<form><div class="site-header"><h1>Daily Tide</h1><ul>{LINKS}</ul></div>
+        <div class="content-sidebar-wrap"><main><article class="post tag-ads">
+        <header class="entry-header"><h1>{TITLE}</h1></header><div>{PARAGRAPHS}</div></article>
+        <ol class="comment-list"><li><article class="comment-body"><p>{OPINION}</p></article></ol>
+        </main><aside class="sidebar">{OPINION}</aside></div></form>""",
     "unmarked": f"""<div class="x1"><ul>{LINKS}</ul></div><div><h1>{TITLE}</h1>{PARAGRAPHS}</div>
         <div><h3>Most read</h3><ul>{LINKS}</ul></div><div>© 2020 Daily Tide</div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td><h2>{TITLE}</h2>{PARAGRAPHS}
