@@ -183,15 +183,17 @@ def _links(min_cosine: float, stored: pa.Table, probes: pa.Table) -> list[np.nda
     width = max(_lengths(stored).max(), _lengths(probes).max())
     left, right = _padded(stored, width), _padded(probes, width)
     norms = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-    rows, columns = np.nonzero(left @ right.T / norms >= min_cosine)
-    pairs = np.stack([stored["node"].to_numpy()[rows], probes["node"].to_numpy()[columns]])
-    real = (pairs[0] != pairs[1]) & (_lengths(stored)[rows] == _lengths(probes)[columns])
-    rows, columns = rows[real], columns[real]
-
-    nodes, numbered = np.unique(pairs[:, real], return_inverse=True)
-    found, finder = numbered.reshape(2, -1)
-    one_way = (_cells(stored)[rows] != _cells(probes)[columns, :1]).all(axis=1)
+    nodes, numbered = np.unique(np.append(stored["node"], probes["node"]), return_inverse=True)
+    found, finder = np.split(numbered, [len(stored)])
+    linked = left @ right.T / norms >= min_cosine
+    linked &= (found[:, None] != finder) & (_lengths(stored)[:, None] == _lengths(probes))
+
+    homes, home = np.unique(_cells(probes)[:, 0], return_inverse=True)
+    one_way = (_cells(stored)[:, :, None] != homes).all(axis=1)[:, home]
     links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, finder, stored["copies"].to_numpy()[rows])
-    np.add.at(links, found, probes["copies"].to_numpy()[columns] * one_way)
-    return [nodes, nodes[least_reachable(len(nodes), found, finder)], links]
+    links[finder] += stored["copies"].to_numpy() @ linked
+    links[found] += (linked & one_way) @ probes["copies"].to_numpy()
+
+    rows, columns = np.nonzero(linked)
+    least = nodes[least_reachable(len(nodes), found[rows], finder[columns])]
+    return [values[(links > 0) | (least != nodes)] for values in (nodes, least, links)]
