@@ -28,6 +28,9 @@ ID_BYTES = 4
 # Pieces of one length are numbered in lanes of about this many, each in a task of its own.
 LANE_PIECES = 10_000
 
+# The same split, but long white space is crossed in strides, or the matcher would run out of stack.
+_SPLIT_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256}(?=\s\s))*\s+(?!\S)")
+
 _PIECES = "array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"
 _PLACES = ["size", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
 
@@ -52,7 +55,7 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
         for token, rank in definition["model"]["vocab"].items()
         if rank not in special
     }
-    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def cut_into_pieces(

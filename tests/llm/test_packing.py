@@ -93,6 +93,13 @@ def test_odd_and_very_long_texts_become_padded_sequences(spark, token_ids):
         assert sequences[number][4 * offset :].startswith(piece)
 
 
+def test_white_space_of_any_length_is_encoded_like_the_tokenizers_library_does(token_ids):
+    tokenizer = packing.load_tokenizer(tokenizer_file(PACKING_TOKENIZER))
+    texts = ["\n" * length + end for length in range(254, 260) for end in ("", "a", " a")]
+    for text in [*texts, "\n" * 1_100_000 + "a"]:
+        assert [*tokenizer.encode(text), 1] == token_ids(text)
+
+
 def test_a_sequence_that_ends_at_a_power_of_two_is_not_padded(spark):
     pieces = [(0, 0, 4, bytes(16)), (1, 0, 5, bytes(20))]
     packed = table(spark, pieces, "sequence_id long, offset long, length long, ids binary")
