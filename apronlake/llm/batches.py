@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -11,12 +11,20 @@ from pyspark.sql.types import DataType
 # Only this many rows of a batch exist as Python objects at a time.
 _SLICE_ROWS = 256
 
+# Spark's default lets a batch of texts reach 64 MB, of which a task holds several copies outside
+# the heap. This limit is given to a session that has not chosen its own.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
 
 def per_slice(function: Callable[..., Iterable], result_type: str, *inputs: Column | str) -> Column:
     """Apply a function that takes a list of values per input and gives one result per row.
 
     A struct is given as a tuple, and an array as a list or a numpy array.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
