@@ -26,8 +26,9 @@ def _recounted(docs: DataFrame, changed: str) -> DataFrame:
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the corpus has labels for."""
-    return keep_known_languages(docs, fit_language_filters(docs)).select(*DOCUMENT_COLUMNS)
+    """Drop the documents in none of the corpus's labelled languages, and label the unlabelled."""
+    known = keep_known_languages(docs, fit_language_filters(docs))
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
