@@ -22,9 +22,8 @@ from apronlake.session import build_session
 from apronlake.sources.files import Location
 from apronlake.sources.lakes import DatedLake, FolderLake
 from apronlake.sources.responses import stream_responses
-from apronlake.sources.tables import FolderTable
 from apronlake.sources.topics import FolderTopic, KafkaTopic, Topic
-from apronlake.sources.versions import unused_paths
+from apronlake.sources.versions import VersionedTable, unused_paths
 from apronlake.streaming import live_tables
 from apronlake.streaming.disruptions import LiveDisruptions
 from apronlake.streaming.lake_follower import follow_lake, refresh_incrementally
@@ -145,7 +144,7 @@ def _run(spark: SparkSession, settings: Settings) -> Verdict:
 def _repair_lake(spark: SparkSession, settings: Settings) -> None:
     """Append the topic's snapshots that the lake lacks, and refresh the warehouse."""
     messages, lake = _topic(spark, settings).read(), FolderLake(spark, settings.lake)
-    quarantine = FolderTable(
+    quarantine = VersionedTable(
         spark, f"{settings.folder}/unusable_messages", schemas.REJECTED_MESSAGE
     )
     flights = repair_lake(messages, lake, _warehouse(spark, settings), quarantine)
@@ -173,10 +172,10 @@ def _live_countries(spark: SparkSession, settings: Settings) -> None:
 
 def _compact_lake(spark: SparkSession, settings: Settings) -> None:
     """Copy the lake into few files under date folders, with a report on each date in _report."""
-    quarantine = FolderTable(spark, settings.quarantine, schemas.BAD_LINE)
+    quarantine = VersionedTable(spark, settings.quarantine, schemas.BAD_LINE)
     source, target = FolderLake(spark, settings.lake), DatedLake(spark, settings.output)
     report = compact_lake(source, target, quarantine).orderBy("ingested_date")
-    FolderTable(spark, f"{settings.output}/_report/dates", COMPACTION_REPORT).replace(report)
+    VersionedTable(spark, f"{settings.output}/_report", COMPACTION_REPORT).replace(report)
     report.show(report.count(), truncate=False)
 
 

@@ -23,7 +23,7 @@ from apronlake.sources.catalog import CatalogEntry, publish_view
 from apronlake.sources.files import Location
 from apronlake.sources.lakes import Lake
 from apronlake.sources.periods import Period, in_periods
-from apronlake.sources.versions import VersionedTable
+from apronlake.sources.versions import POINTERS, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ class IncrementalWarehouse:
         max_bad_lines: int | None = 0,
         database: str | None = None,
     ):
-        if Location(spark, folder).names("bad_lines/part-*"):
+        if Location(spark, f"{folder}/bad_lines/{POINTERS}").exists():
             raise ValueError(f"{folder} is laid out for the full refresh; choose a new folder")
         self.folder = folder
         self.raw = raw_table(spark, f"{folder}/{RAW_TABLE_NAME}")

@@ -24,7 +24,7 @@ from apronlake.session import run_together
 from apronlake.sources.catalog import publish_view
 from apronlake.sources.lakes import Lake
 from apronlake.sources.scratch import checkpoint
-from apronlake.sources.tables import CatalogTable, FolderTable, Table
+from apronlake.sources.tables import Table
 from apronlake.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 class Warehouse:
     """The stored tables of one airport, and the catalog ``database`` that lists them, if any.
 
-    Raw table, marts and report are versioned, so they and the views stay readable during a refresh.
+    All tables are versioned, so they and the views stay readable during a refresh.
     """
 
     spark: SparkSession
@@ -62,10 +62,7 @@ class Warehouse:
         raw = versioned(
             raw_name, schemas.RAW_TABLE, period_column="ingested_date", cluster_by=RAW_CLUSTERING
         )
-        if database:
-            bad_lines = CatalogTable(spark, f"{database}.bad_lines", schemas.BAD_LINE)
-        else:
-            bad_lines = FolderTable(spark, f"{folder}/bad_lines", schemas.BAD_LINE)
+        bad_lines = versioned("bad_lines", schemas.BAD_LINE)
         marts = {name: versioned(name, mart.schema) for name, mart in MARTS.items()}
         report = versioned("check_report", schemas.CHECK_REPORT)
         return cls(spark, raw, bad_lines, marts, report, database, raw_name)

@@ -1,7 +1,6 @@
 """Queries that build the warehouse: its models, its refreshes and the system end to end."""
 
 import logging
-import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
@@ -21,7 +20,7 @@ from apronlake.plans.incremental_warehouse import IncrementalWarehouse
 from apronlake.plans.raw_load import new_raw_rows
 from apronlake.queries.lake import DEFAULT_CUTOFFS
 from apronlake.sources.batches import BatchFolder
-from apronlake.sources.catalog import create_database
+from apronlake.sources.catalog import temporary_database
 from apronlake.sources.dataset import Dataset
 from apronlake.sources.periods import Period, in_periods
 from apronlake.sources.scratch import materialize, scratch_folder
@@ -116,20 +115,21 @@ def whole_system_run(
 ) -> DataFrame:
     """Run the system on the existing topic, restart it for the later polls; count every layer."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "system")
-    database = f"apronlake_{uuid.uuid4().hex}"
-    create_database(spark, database, f"{folder}/database")
-    settings = SystemSettings(INDUSTRY_THRESHOLD, None, incremental_refresh, database)
     topic = TableTopic(spark, f"{folder}/topic")
     topic.restore(data.table("topic_messages"), "existing")
     landed = BatchFolder(spark, f"{folder}/responses", schemas.POLL_RESPONSE)
 
     early, accounts = F.col("polled_at") < restart_at, []
-    for run_no, new_polls in enumerate([early, ~early], 1):
-        landed.append(data.table("poll_responses").where(new_polls), str(run_no))
-        system = ArrivalsSystem(spark, folder, topic, settings)
-        system.catch_up(landed.read_stream())
-        account = system.account().select(F.lit(run_no).alias("run_no"), "*")
-        accounts.append(materialize(account, "account"))
+    with temporary_database(spark) as database:
+        settings = SystemSettings(
+            INDUSTRY_THRESHOLD, incremental=incremental_refresh, database=database
+        )
+        for run_no, new_polls in enumerate([early, ~early], 1):
+            landed.append(data.table("poll_responses").where(new_polls), str(run_no))
+            system = ArrivalsSystem(spark, folder, topic, settings)
+            system.catch_up(landed.read_stream())
+            account = system.account().select(F.lit(run_no).alias("run_no"), "*")
+            accounts.append(materialize(account, "account"))
     return union_all(accounts)
 
 

@@ -1,12 +1,15 @@
 """External catalog tables and views, through which SQL clients read stored tables by name."""
 
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from apronlake.sources.periods import Period, folder_period, period_folder
+from apronlake.sources.scratch import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -74,9 +77,15 @@ class CatalogEntry:
         return f"PARTITION ({', '.join(terms)})"
 
 
-def create_database(spark: SparkSession, name: str, folder: str) -> None:
-    """Add a database to the session's catalog."""
-    spark.sql(f"CREATE DATABASE {name} {_location(folder)}")
+@contextmanager
+def temporary_database(spark: SparkSession) -> Iterator[str]:
+    """A new database of the session's catalog for the duration of a block."""
+    name = f"apronlake_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} {_location(scratch_folder(spark, 'database'))}")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:

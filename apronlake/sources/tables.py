@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from apronlake.session import session_settings
 from apronlake.sources.files import Location
 from apronlake.sources.periods import Period, folder_period, in_periods, period_folder
 
@@ -119,22 +118,3 @@ class FolderTable(Table):
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", mode)
         writer.mode("overwrite").parquet(self.location)
-
-
-class CatalogTable(Table):
-    """A table of the session's catalog, in the session's default format."""
-
-    def read(self) -> DataFrame:
-        return self.spark.table(self.location).select(*self.schema.names)
-
-    def replace(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").saveAsTable(self.location)
-
-    def replace_periods(self, rows: DataFrame) -> None:
-        if not self.spark.catalog.tableExists(self.location):
-            self.replace(rows)
-            return
-        in_table_order = self._laid_out(rows).select(*self.spark.table(self.location).columns)
-        dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-        with session_settings(rows.sparkSession, dynamic):
-            in_table_order.write.insertInto(self.location, overwrite=True)

@@ -6,10 +6,13 @@ from datetime import timedelta
 import pytest
 
 from apronlake.cli import build_parser, main
+from apronlake.plans.compaction import COMPACTION_REPORT
 from apronlake.plans.incremental_warehouse import IncrementalWarehouse
 from apronlake.plans.raw_load import IncrementalLoad
 from apronlake.plans.warehouse import Warehouse
+from apronlake.schemas import REJECTED_MESSAGE
 from apronlake.sources.topics import FolderTopic
+from apronlake.sources.versions import VersionedTable
 from apronlake.streaming.live_tables import LiveArrivals
 from tests.support import LISTING, assert_matches_sql, at, data_files, land, payload, rows
 
@@ -91,13 +94,11 @@ def test_a_repair_appends_what_the_lake_lacks_and_only_once(spark, tmp_path, run
     assert run(command) == 0
     assert before.items() < repaired.items() == data_files(tmp_path / "lake").items()
 
-    flights, set_aside = (
-        spark.read.parquet(f"{tmp_path}/repair/{name}")
-        for name in ("repaired_flights", "unusable_messages")
-    )
+    flights = spark.read.parquet(f"{tmp_path}/repair/repaired_flights")
+    set_aside = VersionedTable(spark, f"{tmp_path}/repair/unusable_messages", REJECTED_MESSAGE)
     effects = sorted(rows(flights, "flight_number", "restored_snapshots", "effect"))
     assert effects == [("A 1", 1, "corrected"), ("B 2", 1, "added")]
-    assert sorted(rows(set_aside, "reason")) == [("bad_time",), ("not_object",)]
+    assert sorted(rows(set_aside.read(), "reason")) == [("bad_time",), ("not_object",)]
 
 
 def test_the_compaction_report_is_stored_and_printed_whole(spark, tmp_path, run, capsys):
@@ -105,7 +106,8 @@ def test_the_compaction_report_is_stored_and_printed_whole(spark, tmp_path, run,
     lines = [payload(ingested_at=at("09:00", day)) for day in range(30)]
     (tmp_path / "lake/lines").write_text("\n".join(lines))
     assert run("compact-lake --lake @lake --output @compact --quarantine @quarantine") == 0
-    assert spark.read.parquet(f"{tmp_path}/compact/_report/dates").count() == 30
+    report = VersionedTable(spark, f"{tmp_path}/compact/_report", COMPACTION_REPORT)
+    assert report.read().count() == 30
     assert capsys.readouterr().out.count("2026-03-") == 30
 
 

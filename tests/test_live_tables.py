@@ -64,7 +64,8 @@ def test_a_batch_writes_only_the_hours_that_it_changes(spark, tmp_path, query):
     assert files_after(*history) == files
     revised = files_after(*history, seen("15", "55", 45))
     assert files.items() < revised.items()
-    assert all("hour=2026-03-01T15" in file for file in revised.keys() - files.keys())
+    in_tables = [file for file in revised.keys() - files.keys() if "/output/" not in file]
+    assert in_tables and all("hour=2026-03-01T15" in file for file in in_tables)
 
 
 def test_rejected_messages_are_quarantined(spark, messy_dir, tmp_path):

@@ -5,7 +5,7 @@ import pytest
 from apronlake.queries import all_queries
 from apronlake.sources.batches import BatchFolder
 from apronlake.sources.scratch import Steps
-from apronlake.sources.tables import FolderTable
+from apronlake.sources.versions import VersionedTable
 from tests.support import assert_matches_sql
 
 
@@ -48,7 +48,7 @@ def test_iterations_go_on_from_their_stored_steps(spark, messy_dir, lose_executo
 @pytest.mark.parametrize(
     ("name", "table", "write"),
     [
-        ("warehouse_refresh", FolderTable, "replace"),
+        ("warehouse_refresh", VersionedTable, "replace"),
         ("marts_incremental_refresh", BatchFolder, "append"),
     ],
 )

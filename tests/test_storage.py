@@ -13,7 +13,7 @@ from apronlake.schemas import BYTES, DATE, INSTANT, INT, LONG, TEXT, record
 from apronlake.sources.batches import BatchFolder
 from apronlake.sources.files import Location
 from apronlake.sources.scratch import scratch_folder, shared_folder
-from apronlake.sources.tables import CatalogTable, FolderTable
+from apronlake.sources.tables import FolderTable
 from apronlake.sources.topics import FolderTopic, kafka_messages
 from apronlake.sources.versions import VersionedTable, unused_paths
 from tests.support import at, data_files, frame, rows
@@ -31,10 +31,9 @@ def three_days(spark):
     return frame(spark, [(FIRST, 1), (SECOND, 2), (None, 3)], SCHEMA)
 
 
-@pytest.fixture(params=[FolderTable, CatalogTable, VersionedTable])
+@pytest.fixture(params=[FolderTable, VersionedTable])
 def table(request, spark, tmp_path, three_days):
-    location = f"t_{uuid.uuid4().hex}" if request.param is CatalogTable else str(tmp_path / "t")
-    stored = request.param(spark, location, SCHEMA, "day")
+    stored = request.param(spark, str(tmp_path / "t"), SCHEMA, "day")
     stored.replace(three_days)
     return stored
 
@@ -121,12 +120,12 @@ def test_a_catalog_name_follows_the_table_under_a_reader(
 
 
 def test_a_catalog_table_with_its_own_data_is_not_taken_over(spark, tmp_path, three_days):
-    owner = CatalogTable(spark, f"t_{uuid.uuid4().hex}", SCHEMA, "day")
-    owner.replace(three_days)
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, "day", catalog_name=owner.location)
+    name = f"t_{uuid.uuid4().hex}"
+    three_days.write.partitionBy("day").saveAsTable(name)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, "day", catalog_name=name)
     with pytest.raises(ValueError, match="is taken"):
         table.replace(frame(spark, [], SCHEMA))
-    assert values(owner.read()) == [1, 2, 3]
+    assert values(spark.table(name)) == [1, 2, 3]
 
 
 def test_a_catalog_name_does_not_pass_to_a_table_with_another_layout(spark, tmp_path, three_days):

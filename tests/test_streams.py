@@ -18,7 +18,11 @@ from apronlake.operators.polls import FAILED_OUTCOMES
 from apronlake.plans.raw_load import LoadRefused
 from apronlake.plans.warehouse import Warehouse, refresh
 from apronlake.queries.topic import topic_to_lake
-from apronlake.queries.warehouse import refresh_beside_live_stream, responses_to_dashboard
+from apronlake.queries.warehouse import (
+    refresh_beside_live_stream,
+    responses_to_dashboard,
+    whole_system_run,
+)
 from apronlake.sources.dataset import Dataset
 from apronlake.sources.lakes import FolderLake
 from apronlake.sources.topics import FolderTopic
@@ -153,6 +157,11 @@ def test_an_unreadable_time_on_the_topic_blocks_no_refresh(spark, tmp_path, quer
     assert rows(system.warehouse.bad_lines.read(), "bad_field") == [("revised_arrival_utc",)]
 
 
+def test_the_full_refresh_gives_the_same_account_of_the_layers(spark, messy_dir):
+    account = whole_system_run(spark, messy_dir, incremental_refresh=False)
+    assert_matches_sql(account, messy_dir, "whole_system_run")
+
+
 def test_the_dashboard_reads_whole_marts_while_all_jobs_run(spark, tmp_path: Path):
     responses, done = messy_responses(), threading.Event()
     land(tmp_path, "poll_responses", responses[:20])
