@@ -47,7 +47,7 @@ def test_failing_lines_go_and_a_document_that_loses_too_much_goes_too(spark):
         "We use cookies to improve this site.",
         "BUY!! NOW!! AND!! SAVE!!",
         "Posted in general",
-        "Cheap cheap cheap cheap flights flights flights flights.",
+        "Cheap cheap cheap cheap cheap flights flights flights flights.",
     ]
     prose = [sentence(1, 40), "", f"Our privacy policy is mentioned in passing, {sentence(2, 30)}"]
     texts = ["\n".join([*junk[:2], *prose, *junk[2:], junk[0]]), "\n".join([*junk, sentence(3, 9)])]
