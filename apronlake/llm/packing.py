@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from apronlake.llm.batches import per_row
 from apronlake.llm.byte_bpe import SPLIT_PATTERN
-from apronlake.llm.columns import text_of
+from apronlake.llm.columns import literal, text_of
 from apronlake.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 2048
 ID_BYTES = 4
 
 # Pieces of one length are numbered in lanes of about this many, each in a task of its own.
-LANE_PIECES = 10_000
+LANE_PIECES = 2000
 
 # The same split, but long white space is crossed in strides, or the matcher would run out of stack.
 _SPLIT_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256}(?=\s\s))*\s+(?!\S)")
@@ -175,13 +175,14 @@ def _places(histogram: Mapping[int, int], capacity: int) -> pa.Table:
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int], lane_pieces: int) -> DataFrame:
     """Each ``piece`` with its ``size`` and its ``rank``, from 0, among the pieces of that size."""
-    lanes = max(histogram.values(), default=0) // lane_pieces + 1
+    sizes = range(max(histogram, default=0) + 1)
+    lanes = literal([histogram.get(size, 0) // lane_pieces + 1 for size in sizes], "array<long>")
     keys = [name for name, kind in pieces.dtypes if kind != "binary" and "map<" not in kind]
     draw = F.xxhash64(*keys)
     drawn = pieces.select(
         F.struct("*").alias("piece"),
         F.col("length").alias("size"),
-        F.pmod(draw, F.lit(lanes)).alias("lane"),
+        F.pmod(draw, lanes[F.col("length")]).alias("lane"),
         draw.alias("draw"),
     )
     before = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
