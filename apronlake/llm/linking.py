@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from apronlake.operators.frames import look_up
 from apronlake.operators.graphs import connected_components
+from apronlake.sources.scratch import materialize
 
 # About how many stored rows and how many probes one comparison holds in memory.
 TILE_ROWS = 1024
@@ -33,7 +34,9 @@ def compare_in_tiles(
         F.ceil(F.count_if(stored) / tile_rows).alias("_height"),
         F.ceil(F.count_if(~stored) / tile_rows).alias("_width"),
     )
-    placed = look_up(rows, grids.where("_height > 0 AND _width > 0"), ["cell"])
+    # Stored, the grids have a known size; if it is small, the rows are not shuffled to meet them.
+    grids = materialize(grids.where("_height > 0 AND _width > 0"), "grids")
+    placed = look_up(rows, grids, ["cell"])
     across = F.when(stored, F.col("_width")).otherwise(F.col("_height"))
     copies = placed.withColumn("_copy", F.explode(F.sequence(F.lit(0), across - 1)))
 
@@ -71,11 +74,8 @@ def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     components = connected_components(edges)
     roots = components.select(F.col("component").alias("node"), "component").distinct()
     members = components.unionByName(roots)
-    ids = (
-        members.join(nodes, "node")
-        .groupBy("component")
-        .agg(F.min("least_id").alias("component_id"))
-    )
+    per_component = members.join(nodes, "node").groupBy("component")
+    ids = materialize(per_component.agg(F.min("least_id").alias("component_id")), "component-ids")
     linked = look_up(members, ids, ["component"]).drop("component")
     return nodes.join(linked, "node", "left").withColumn(
         "component_id", F.coalesce("component_id", "least_id")
