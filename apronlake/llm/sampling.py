@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apronlake.operators.frames import look_up
+from apronlake.sources.scratch import materialize
 
 _DRAWS = 2**40
 
@@ -24,7 +25,8 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
 
 def bounded_sample_per(rows: DataFrame, label: str, limit: int) -> DataFrame:
     """At most ``limit`` distinct rows for each ``label``, so that rare labels are not missed."""
-    counts = rows.groupBy(label).agg(F.count("*").alias("_rows"))
+    # Stored, the counts have a known size, so Spark broadcasts them before it shuffles any row.
+    counts = materialize(rows.groupBy(label).agg(F.count("*").alias("_rows")), "label-counts")
     drawn = look_up(rows, counts, [label]).where(_draw(rows) * F.col("_rows") < 2 * limit)
     place = F.row_number().over(Window.partitionBy(label).orderBy(_draw(rows)))
     ranked = drawn.select(*rows.columns).distinct().withColumn("_place", place)
