@@ -141,11 +141,13 @@ def encode(
         .repartition(context.defaultParallelism)
         .select("word", spelled_ids(F.col("word").cast("binary")).alias("ids"))
     )
-    common = context.broadcast(dict(zip(*encoded.toArrow().to_pydict().values())))
+    table, common = context.broadcast(encoded.toArrow()), {}
 
     def drafted(text: str) -> tuple[str, list[int], list[str]]:
         """The ids with a blank for each uncommon word, and which of the ``others`` fills each."""
-        known, fillers, others = common.value.get, [], {}
+        if not common:
+            common.update(zip(*(column.to_numpy() for column in table.value.columns)))
+        known, fillers, others = common.get, [], {}
 
         def blank(word: str) -> str:
             fillers.append(others.setdefault(word, len(others)))
