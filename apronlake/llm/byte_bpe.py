@@ -163,9 +163,9 @@ def encode(
             runs = F.zip_with(F.split(draft["ids"], " "), draft["fillers"], with_filler)
             return F.array_join(runs, "")
 
-        spelled = let(F.transform(draft["others"], spelled_ids), filled)
-        return F.array_remove(F.split(spelled, ","), "").cast("array<int>")
+        return let(F.transform(draft["others"], spelled_ids), filled)
 
     draft_type = "ids string, fillers array<int>, others array<binary>"
-    ids = let(per_row(drafted, draft_type, text_of(text_column)), completed)
+    spelled = let(per_row(drafted, draft_type, text_of(text_column)), completed)
+    ids = F.from_json(F.concat(F.overlay(spelled, F.lit("["), 1), F.lit("]")), "array<int>")
     return attach(docs, F.struct(ids.alias("ids")), ["ids"])
