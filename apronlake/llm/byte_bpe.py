@@ -35,6 +35,9 @@ SAMPLE_DOCUMENTS = 30_000
 # Spark searches a map from its start, so the rank map is kept as this many short maps.
 _BUCKETS = 65_521
 
+# A very long word is searched for tokens block by block, which bounds the memory that it takes.
+_BLOCK_DIGITS = 20_000
+
 # During the fold every token is one character: a byte its Latin-1 one, and a merged token the one
 # whose code point is this much more than its rank. A merge is then a plain replacement.
 _MERGED_SYMBOLS = 0x10000
@@ -98,9 +101,14 @@ class Vocabulary:
 
             return F.transform(F.sequence(F.lit(4), F.length(rest), F.lit(2)), merge)
 
-        starts = F.sequence(F.lit(1), F.length(digits) - 3, F.lit(2))
-        rests = F.transform(starts, lambda start: F.substring(digits, start, longest))
-        found = F.array_compact(F.array_distinct(F.flatten(F.transform(rests, starting))))
+        def with_block(found: Column, first: Column) -> Column:
+            starts = F.sequence(first, F.least(first + _BLOCK_DIGITS - 1, last), F.lit(2))
+            rests = F.transform(starts, lambda start: F.substring(digits, start, longest))
+            return F.array_union(found, F.flatten(F.transform(rests, starting)))
+
+        last = F.length(digits) - 3
+        blocks = F.sequence(F.lit(1), last, F.lit(_BLOCK_DIGITS))
+        found = F.array_compact(F.aggregate(blocks, F.array().cast("array<string>"), with_block))
         return F.when(F.length(digits) > 2, F.sort_array(found)).otherwise(F.array())
 
     def decode(self, ids: Column) -> Column:
