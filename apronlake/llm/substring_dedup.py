@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -81,7 +81,7 @@ def _repeats(texts: DataFrame, window_words: int) -> DataFrame:
 
     range_type = "array<struct<start: int, end: int, digest: binary>>"
     extended = per_row(partial(_extend, window_words), range_type, "text", "matches")
-    matched = texts.join(_matches(anchors, texts), _DOCUMENT)
+    matched = texts.join(_matches(steps.save(_chains(anchors)), texts), _DOCUMENT)
     ranges = steps.save(matched.select(*_DOCUMENT, F.inline(extended)))
 
     undecided = ranges.where("digest IS NOT NULL")
@@ -90,11 +90,10 @@ def _repeats(texts: DataFrame, window_words: int) -> DataFrame:
     return ranges.where("digest IS NULL").unionByName(late)
 
 
-def _matches(anchors: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per document, its shared seeds with the passages of their sources to extend them against.
+def _chains(anchors: DataFrame) -> DataFrame:
+    """A document's shared seeds, grouped by their source and by how far they are shifted from it.
 
-    A passage is placed at the ``offset`` where the document would hold it. Seeds whose source has
-    the document's own id come without one.
+    A seed is contested if it has a third occurrence, which may match further than the source does.
     """
     sources = (
         anchors.groupBy("seed")
@@ -109,12 +108,12 @@ def _matches(anchors: DataFrame, texts: DataFrame) -> DataFrame:
     followers = look_up(anchors.drop("byte_start", "byte_end"), sources, ["seed"]).where(
         "id > source.id OR variant != source.variant OR at != source.at"
     )
-    chains = followers.groupBy(
+    return followers.groupBy(
         *_DOCUMENT,
         source["id"].alias("source_id"),
         source["variant"].alias("source_variant"),
         (F.col("at") - source["at"]).alias("shift"),
-        F.floor(F.col("at") / _STRETCH_WORDS),
+        F.floor(F.col("at") / _STRETCH_WORDS).alias("stretch"),
     ).agg(
         F.min(source["first"]).alias("word_start"),
         F.min(source["byte_start"]).alias("byte_start"),
@@ -122,10 +121,20 @@ def _matches(anchors: DataFrame, texts: DataFrame) -> DataFrame:
         F.collect_set("at").alias("seeds"),
         F.collect_set(F.when(F.col("contested"), F.array("first", "last"))).alias("contested"),
     )
+
+
+def _matches(chains: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per document, its chains with the passages of their sources to extend them against.
+
+    A passage is placed at the ``offset`` where the document would hold it. Chains whose source has
+    the document's own id come without one.
+    """
+    start, end = F.col("byte_start"), F.col("byte_end")
+    passage = F.substring("text", start + 1, end - start).cast("string")
     source_key = ["source_id", "source_variant"]
     match = F.struct(
         (F.col("word_start") + F.col("shift")).alias("offset"),
-        F.when(F.col("id") > F.col("source_id"), _source_passage()).alias("passage"),
+        F.when(F.col("id") > F.col("source_id"), passage).alias("passage"),
         "seeds",
         "contested",
     )
@@ -133,11 +142,6 @@ def _matches(anchors: DataFrame, texts: DataFrame) -> DataFrame:
     return passages.groupBy(*_DOCUMENT).agg(F.collect_set(match).alias("matches"))
 
 
-def _source_passage() -> Column:
-    start, end = F.col("byte_start"), F.col("byte_end")
-    return F.substring("text", start + 1, end - start).cast("string")
-
-
 def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The byte offsets at which the words start, and those at which they end."""
     codes = np.frombuffer(b" %b " % text, np.uint8)
