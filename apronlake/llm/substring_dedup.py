@@ -7,6 +7,8 @@
 3. Matches are extended both ways over the words themselves; those that reach a window are repeats.
 4. Two later documents may agree with each other further than with the source. The windows around
    such seeds that no repeat covers are settled by their 128-bit digests, which loses no repeat.
+
+Where a document repeats itself, only the first occurrence takes part and the others share its fate.
 """
 
 from functools import partial
@@ -50,30 +52,31 @@ def remove_repeated_passages(
     the input. What stays keeps its white space, and a text that loses nothing stays as it is, null
     included. Rows that share an id do not cut each other; one with a null id takes no part.
     """
+    seed_words = max(1, window_words * 2 // 5)
+    weights = np.random.default_rng(0).integers(2**63, size=seed_words, dtype=np.uint64) * 2 + 1
     text = text_of(text_column).cast("binary")
     identity = [F.col(id_column), F.hash(text)]
     texts = docs.select(*identity, text).toDF(*_DOCUMENT, "text").where("id IS NOT NULL")
 
     names = [unused_name(docs, name) for name in ("cut_id", "cut_variant", "cuts")]
     cuts = (
-        _repeats(texts, window_words)
+        _repeats(texts, window_words, weights)
         .groupBy(*_DOCUMENT)
         .agg(F.collect_set(F.array("start", "end")))
         .toDF(*names)
     )
     marked = docs.join(cuts, [own == F.col(name) for own, name in zip(identity, names)], "left")
+    cut = partial(_cut, window_words, weights)
     result_type = f"`{text_column}` string, n_words long, n_removed long"
-    result = per_row(_cut, result_type, F.col(text_column).cast("binary"), names[-1])
+    result = per_row(cut, result_type, F.col(text_column).cast("binary"), names[-1])
     shortened = attach(marked, result, [text_column, "n_words", "n_removed"])
     return shortened.drop(*names)
 
 
-def _repeats(texts: DataFrame, window_words: int) -> DataFrame:
+def _repeats(texts: DataFrame, window_words: int, weights: np.ndarray) -> DataFrame:
     """Ranges of words, ``start`` to ``end``, that together cover all repeated windows."""
     steps = Steps(texts.sparkSession, "repeats")
-    seed_words = max(1, window_words * 2 // 5)
-    weights = np.random.default_rng(0).integers(2**63, size=seed_words, dtype=np.uint64) * 2 + 1
-    winnowed = per_row(partial(_winnow, window_words, weights), _ANCHORS, "text")
+    winnowed = per_row(partial(_distinct_anchors, window_words, weights), _ANCHORS, "text")
     fields = ["seed", *_ANCHOR_PLACE]
     anchors = steps.save(
         attach(texts, winnowed, fields).select(*_DOCUMENT, F.inline(F.arrays_zip(*fields)))
@@ -151,6 +154,7 @@ def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _winnow(window_words: int, weights: np.ndarray, text: bytes) -> tuple | None:
+    """A text's anchors, column by column. A seed's hash is a sum of its words' by ``weights``."""
     words = text.split()
     windows = len(words) - window_words + 1
     if windows < 1:
@@ -169,6 +173,23 @@ def _winnow(window_words: int, weights: np.ndarray, text: bytes) -> tuple | None
     return seeds[picked[first]].view(np.int64), *np.array(place, np.int32)
 
 
+def _originals(text: bytes, anchors: tuple) -> np.ndarray:
+    """For each anchor, the number of the first one whose windows cover the same bytes."""
+    seeds, *_, starts, ends = anchors
+    if len(set(seeds.tolist())) == len(seeds):
+        return np.arange(len(seeds))
+    seen, spans = {}, enumerate(zip(starts.tolist(), ends.tolist()))
+    return np.array([seen.setdefault(text[start:end], number) for number, (start, end) in spans])
+
+
+def _distinct_anchors(window_words: int, weights: np.ndarray, text: bytes) -> tuple | None:
+    if (anchors := _winnow(window_words, weights, text)) is None:
+        return None
+    originals = _originals(text, anchors)
+    is_original = originals == np.arange(len(originals))
+    return tuple(column[is_original] for column in anchors)
+
+
 def _extend(window_words: int, text: bytes, matches: list[dict]) -> list[tuple]:
     """A document's maximal repeats, and with a digest the contested windows outside them."""
     words = text.split()
@@ -201,13 +222,20 @@ def _agreement(
     return [(stops[right - 1] + 1, stops[right]) for right in set(np.searchsorted(stops, seeds))]
 
 
-def _cut(text: bytes | None, cuts: list[list[int]] | None) -> tuple[bytes | None, int, int]:
+def _cut(
+    window_words: int, weights: np.ndarray, text: bytes | None, cuts: list[list[int]] | None
+) -> tuple[bytes | None, int, int]:
     starts, ends = _word_bounds(text or b"")
     if not cuts:
         return text, len(starts), 0
-    kept = np.ones(len(starts), bool)
+    repeated = np.zeros(len(starts) - window_words + 1, bool)
     for start, end in cuts:
-        kept[start:end] = False
+        repeated[start : end - window_words + 1] = True
+    if not repeated.all():
+        _, _, first, last, _, _ = anchors = _winnow(window_words, weights, text)
+        back = np.repeat(first - first[_originals(text, anchors)], last - first + 1)
+        repeated = repeated[np.arange(len(repeated)) - back]
+    kept = ~sliding_window_view(np.pad(repeated, window_words - 1), len(starts)).any(axis=0)
 
     # A word takes the white space after it along.
     bounds = np.concatenate([[0], starts[1:], [len(text)]])

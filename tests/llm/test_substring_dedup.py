@@ -39,6 +39,7 @@ def by_seed_and_extend(spark, records, size: int) -> Counter:
 def test_dense_chance_repeats_with_repeated_and_null_ids(spark, size, alphabet):
     rng = random.Random(size)
     texts = [" ".join(map(str, rng.choices(alphabet, k=rng.randint(0, 60)))) for _ in range(80)]
+    texts += [f"{text} " * 3 for text in texts[:15]]
     records = [(rng.choice([None, *range(-5, 60)]), text) for text in texts + ODD_TEXTS * 2]
     records += records[:10]
     assert by_seed_and_extend(spark, records, size) == by_every_window(records, size)
@@ -57,6 +58,12 @@ def test_passages_at_the_threshold_and_those_that_only_later_documents_share(spa
     assert by_seed_and_extend(spark, records, 50) == expected
 
 
+def test_very_long_texts_that_repeat_themselves(spark):
+    texts = ["a b " * 100_000, "b a " * 50_000 + "c " + "a b " * 50_000, "c " * 200_000]
+    found = rows(remove_repeated_passages(documents(spark, texts)), "doc_id", "n_removed")
+    assert sorted(found) == [(0, 0), (1, 200_000), (2, 0)]
+
+
 def test_what_stays_keeps_its_white_space(spark):
     texts = [" a b c\n", "x\ty\na b\nc é\n\nz ", "a  b c", "a b c d", "w\na b c", None]
     result = remove_repeated_passages(documents(spark, texts), window_words=3)
