@@ -7,7 +7,7 @@ The cells only choose what is compared; every link is a cosine computed in doubl
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from math import isqrt
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from apronlake.llm.batches import per_slice
 from apronlake.llm.linking import TILE_ROWS, compare_in_tiles, least_reachable, with_component_ids
 from apronlake.llm.sampling import thinned
-from apronlake.operators.frames import look_up
+from apronlake.operators.frames import look_up, union_all
 from apronlake.sources.scratch import Steps, materialize
 
 MIN_COSINE = 0.9
@@ -28,6 +28,10 @@ SAMPLE_PER_CELL = 40
 # There are as many cells as a cell has vectors, as long as their centroids fit this broadcast.
 MAX_CENTROID_BYTES = 64 * 2**20
 
+# A vector is shuffled once for each cell that it visits. Cells are compared in waves, so that the
+# executors' disks hold about this many copies of the vectors at a time.
+COPIES_PER_WAVE = 2
+
 # The fit ends when a step raises the mean cosine to the nearest centroid by less than this.
 _TOLERANCE = 0.005
 
@@ -41,13 +45,15 @@ def near_duplicate_vectors(
     min_cosine: float = MIN_COSINE,
     sample_per_cell: int = SAMPLE_PER_CELL,
     tile_rows: int = TILE_ROWS,
+    copies_per_wave: int = COPIES_PER_WAVE,
 ) -> DataFrame:
     """One row per input row: its id, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     ``n_links`` counts the other rows found with at least ``min_cosine``, repeated rows included.
     The component is named by the least id that links reach, and the row with that id is kept.
     Vectors of different lengths never link, and a vector that is null, empty or zero, or has a
-    null or infinite or NaN component, links with nothing.
+    null or infinite or NaN component, links with nothing. ``tile_rows`` and ``copies_per_wave``
+    bound memory and disk, and change no result.
     """
     vector = F.col(vector_column)
     vectors = rows.select(F.col(id_column), F.when(_usable(vector), vector)).toDF("id", "vector")
@@ -60,23 +66,17 @@ def near_duplicate_vectors(
     )
     centroids = rows.sparkSession.sparkContext.broadcast(_fit_centroids(distinct, sample_per_cell))
     cells = per_slice(lambda batch: _nearest_cells(batch, centroids.value), "array<int>", "vector")
-    nodes = steps.save(distinct.withColumn("cells", cells))
+    nodes = steps.save(distinct.withColumns({"cells": cells, "digest": _digest("vector")}))
 
-    visits = F.posexplode(F.concat(F.slice("cells", 1, 1), "cells")).alias("visit", "cell")
-    members = nodes.select("*", visits).withColumn("stored", F.col("visit") == 0)
-    compared = compare_in_tiles(
-        members.drop("visit", "least_id"),
-        partial(_links, min_cosine),
-        "node long, other long, links long",
-        tile_rows,
-    )
-    found = materialize(compared, "vector-links")
+    waves = ceil((1 + _probed_cells(centroids.value)) / copies_per_wave)
+    found = _compare_in_waves(nodes, waves, min_cosine, tile_rows)
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = with_component_ids(nodes, found.select("node", "other")).join(totals, "node", "left")
 
     component = F.coalesce("component_id", "id")
     n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
-    return look_up(vectors, grouped, ["vector"], "left").select(
+    digests = vectors.select("id", _digest("vector").alias("digest"))
+    return look_up(digests, grouped, ["digest"], "left").select(
         F.col("id").alias(id_column),
         n_links.alias("n_links"),
         component.alias("component_id"),
@@ -84,6 +84,25 @@ def near_duplicate_vectors(
     )
 
 
+def _compare_in_waves(nodes: DataFrame, waves: int, min_cosine: float, tile_rows: int) -> DataFrame:
+    """The ``_links`` of all cells. Storing a wave's links releases its shuffle for the next."""
+    visits = F.posexplode(F.concat(F.slice("cells", 1, 1), "cells")).alias("visit", "cell")
+    visitors = nodes.select("node", "vector", "copies", "cells", visits)
+    members = visitors.withColumn("stored", F.col("visit") == 0).drop("visit")
+    compare, result_schema = partial(_links, min_cosine), "node long, other long, links long"
+
+    def links_of(wave: int) -> DataFrame:
+        due = members.where(F.col("cell") % waves == wave)
+        return materialize(compare_in_tiles(due, compare, result_schema, tile_rows), "vector-links")
+
+    return union_all(map(links_of, range(waves)))
+
+
+def _digest(vector_column: str) -> Column:
+    """128 bits that stand in for a vector, so that results find their rows without shuffling it."""
+    return F.array(*(F.xxhash64(F.lit(seed), vector_column) for seed in range(2)))
+
+
 def _usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     return finite & F.exists(vector, lambda x: x != 0)
@@ -105,10 +124,15 @@ def _directions(vectors: Sequence[Sequence[float]], dimensions: int) -> np.ndarr
     return (matrix / np.where(norms > 0, norms, 1)).astype(np.float32)
 
 
+def _probed_cells(centroids: np.ndarray) -> int:
+    """More cells have more borders, and so more are probed."""
+    return len(centroids).bit_length()
+
+
 def _nearest_cells(vectors: list[list[float]], centroids: np.ndarray) -> np.ndarray:
-    """Each vector's cells, nearest first. More cells have more borders, and so more are probed."""
+    """The cells that each vector probes, nearest first."""
     distances = -_directions(vectors, centroids.shape[1]) @ centroids.T
-    probes = len(centroids).bit_length()
+    probes = _probed_cells(centroids)
     return np.argpartition(distances, range(probes), axis=1)[:, :probes].astype(np.int32)
 
 

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from apronlake.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.support import least_connected, table
@@ -33,7 +34,8 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark):
     assert links.max() == 1 and links[:2000].mean() > 0.95 and not links[2000:2500].any()
 
 
-def test_a_crowd_over_many_tiles_with_copies_and_a_chain_agrees_with_all_pairs(spark):
+@pytest.mark.parametrize("copies_per_wave", [2, 100])
+def test_a_tiled_crowd_with_copies_and_a_chain_agrees_with_all_pairs(spark, copies_per_wave):
     rng = np.random.default_rng(1)
     others = unit(rng.normal(size=(150, 32)))
     crowd = at_cosine(others[[0] * 120], 0.95, rng)
@@ -44,7 +46,12 @@ def test_a_crowd_over_many_tiles_with_copies_and_a_chain_agrees_with_all_pairs(s
     linked = unit(vectors) @ unit(vectors).T >= 0.9
     groups = least_connected(range(len(vectors)), np.argwhere(linked).tolist())
     expected = [(at, linked[at].sum() - 1, group, at == group) for at, group in groups.items()]
-    assert deduplicated(spark, vectors, tile_rows=40) == expected
+    assert deduplicated(spark, vectors, tile_rows=40, copies_per_wave=copies_per_wave) == expected
+
+
+def test_vectors_that_differ_only_in_the_sign_of_a_zero_are_copies(spark):
+    vectors = np.array([[-0.0, 1.0], [0.0, 1.0], [1.0, -0.0]])
+    assert deduplicated(spark, vectors) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
 
 
 def test_unusable_vectors_link_with_nothing_not_even_their_copies(spark):
