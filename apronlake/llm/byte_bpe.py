@@ -14,16 +14,13 @@ from itertools import pairwise
 from pathlib import Path
 from zlib import crc32
 
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronlake.llm.batches import per_row
 from apronlake.llm.columns import attach, let, literal, text_of
 from apronlake.llm.sampling import thinned
-
-# How byte-level vocabularies split a text into the words that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from apronlake.llm.splitting import SPLIT_PATTERN, word_splitter
 
 # The broadcast table holds at most this many words, of at most this many characters.
 COMMON_WORDS = 500_000
@@ -133,7 +130,7 @@ def encode(
 
     ``common_words`` and ``sample_documents`` only decide where a word is folded, never its ids.
     """
-    context, split = docs.sparkSession.sparkContext, regex.compile(vocabulary.pattern).findall
+    context, split = docs.sparkSession.sparkContext, word_splitter(vocabulary.pattern)
 
     def spelled_ids(word: Column) -> Column:
         """Ids are put together as text, each after a comma; that is far cheaper than as arrays."""

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apronlake.llm.batches import per_row
-from apronlake.llm.byte_bpe import SPLIT_PATTERN
 from apronlake.llm.columns import literal, text_of
+from apronlake.llm.splitting import SPLIT_PATTERN
 from apronlake.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
