@@ -32,6 +32,9 @@ SAMPLE_DOCUMENTS = 30_000
 # Spark searches a map from its start, so the rank map is kept as this many short maps.
 _BUCKETS = 65_521
 
+# The first four bytes at a place in a word tell how long a token that starts there can be at most.
+_HEAD_DIGITS = 8
+
 # A very long word is searched for tokens block by block, which bounds the memory that it takes.
 _BLOCK_DIGITS = 20_000
 
@@ -47,9 +50,12 @@ class Vocabulary:
         self.ranks = dict(ranks)
         self.pattern = pattern
         self._merges = [{} for _ in range(_BUCKETS)]
+        self._longest = [_HEAD_DIGITS - 2] * _BUCKETS
         for token in (token for token in ranks if len(token) > 1):
             key, merge = token.hex().upper(), (token, *self._halves(token))
             self._merges[crc32(key.encode()) % _BUCKETS][key] = "".join(map(self._symbol, merge))
+            head = crc32(key[:_HEAD_DIGITS].encode()) % _BUCKETS
+            self._longest[head] = max(self._longest[head], len(key))
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -89,7 +95,11 @@ class Vocabulary:
         """Each token that occurs in a hexadecimal word, followed by its halves, by rank."""
         rank_map = literal([short or None for short in self._merges], "array<map<string, string>>")
         rank_map = rank_map.cast("array<map<binary, string>>")
-        longest = 2 * max(map(len, self.ranks))
+        longest = literal(self._longest, "array<int>")
+
+        def within_reach(start: Column) -> Column:
+            head = F.crc32(F.substring(digits, start, _HEAD_DIGITS)) % _BUCKETS
+            return F.substring(digits, start, longest[head])
 
         def starting(rest: Column) -> Column:
             def merge(length: Column) -> Column:
@@ -100,7 +110,7 @@ class Vocabulary:
 
         def with_block(found: Column, first: Column) -> Column:
             starts = F.sequence(first, F.least(first + _BLOCK_DIGITS - 1, last), F.lit(2))
-            rests = F.transform(starts, lambda start: F.substring(digits, start, longest))
+            rests = F.transform(starts, within_reach)
             return F.array_union(found, F.flatten(F.transform(rests, starting)))
 
         last = F.length(digits) - 3
