@@ -35,6 +35,9 @@ _HALF_BITS = 11
 # A little more than a fingerprint has on average, so that a cell mostly fits one tile.
 _PROBES_PER_FINGERPRINT = 26
 
+# Spark would size the tasks that make keys by the fingerprints, which are 30 times fewer.
+_FINGERPRINTS_PER_TASK = 200_000
+
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit SimHash of a text's word shingles, with A to Z lower-cased, as a signed long.
@@ -75,8 +78,10 @@ def near_duplicate_groups(
     prints = materialize(docs.select(F.col(id_column).alias("id"), node), "fingerprints")
     nodes = prints.groupBy("node").agg(F.min("id").alias("least_id"))
 
-    cells = prints.count() * _PROBES_PER_FINGERPRINT // tile_rows + 1
-    keys = _keys(nodes).withColumn("cell", F.pmod(F.xxhash64("key"), F.lit(cells)))
+    count = prints.count()
+    tasks = max(count // _FINGERPRINTS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
+    cell = F.pmod(F.xxhash64("key"), F.lit(count * _PROBES_PER_FINGERPRINT // tile_rows + 1))
+    keys = _keys(nodes.repartition(tasks)).withColumn("cell", cell)
     verify = partial(_verified_links, max_distance)
     edges = compare_in_tiles(keys, verify, "node long, other long", tile_rows)
     return look_up(prints, with_component_ids(nodes, edges), ["node"]).select(
