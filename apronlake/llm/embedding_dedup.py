@@ -1,13 +1,13 @@
 """Near-duplicate embeddings: spherical k-means cells, compared within cells in blocks.
 
 Equal vectors are counted first and take part once. Each distinct vector is stored in the cell of
-its nearest centroid and also probes the next nearest ones, so pairs across a border are found too.
+its nearest centroid and probes every cell that is near enough to hold a link, so none is missed.
 The cells only choose what is compared; every link is a cosine computed in double precision.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from math import ceil, isqrt
+from math import ceil, isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronlake.llm.batches import per_slice
-from apronlake.llm.linking import TILE_ROWS, compare_in_tiles, least_reachable, with_component_ids
+from apronlake.llm.linking import compare_in_tiles, least_reachable, with_component_ids
 from apronlake.llm.sampling import thinned
 from apronlake.operators.frames import look_up, union_all
 from apronlake.sources.scratch import Steps, materialize
@@ -28,8 +28,12 @@ SAMPLE_PER_CELL = 40
 # There are as many cells as a cell has vectors, as long as their centroids fit this broadcast.
 MAX_CENTROID_BYTES = 64 * 2**20
 
-# A vector is shuffled once for each cell that it visits. Cells are compared in waves, so that the
-# executors' disks hold about this many copies of the vectors at a time.
+# Small cells are joined into regions of about this many vectors, so that a vector is shuffled once
+# for all the cells that it probes there. Larger regions are cut into tiles of this size.
+TILE_ROWS = 4096
+
+# A vector is shuffled once for each region that it visits. Regions are compared in waves, so that
+# the executors' disks hold about this many visits per vector at a time.
 COPIES_PER_WAVE = 2
 
 # The fit ends when a step raises the mean cosine to the nearest centroid by less than this.
@@ -49,7 +53,7 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """One row per input row: its id, ``n_links``, ``component_id`` and whether it is ``kept``.
 
-    ``n_links`` counts the other rows found with at least ``min_cosine``, repeated rows included.
+    ``n_links`` counts all other rows with at least ``min_cosine``, repeated rows included.
     The component is named by the least id that links reach, and the row with that id is kept.
     Vectors of different lengths never link, and a vector that is null, empty or zero, or has a
     null or infinite or NaN component, links with nothing. ``tile_rows`` and ``copies_per_wave``
@@ -65,10 +69,16 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     centroids = rows.sparkSession.sparkContext.broadcast(_fit_centroids(distinct, sample_per_cell))
-    cells = per_slice(lambda batch: _nearest_cells(batch, centroids.value), "array<int>", "vector")
-    nodes = steps.save(distinct.withColumns({"cells": cells, "digest": _digest("vector")}))
+    regions = min(len(centroids.value), ceil(distinct.count() / tile_rows))
+    visited = per_slice(
+        lambda batch: _visited_regions(batch, centroids.value, regions, min_cosine),
+        "array<int>",
+        "vector",
+    )
+    nodes = steps.save(distinct.withColumns({"regions": visited, "digest": _digest("vector")}))
 
-    waves = ceil((1 + _probed_cells(centroids.value)) / copies_per_wave)
+    (mean_probes,) = nodes.agg(F.avg(F.size("regions"))).first()
+    waves = ceil((1 + (mean_probes or 0)) / copies_per_wave)
     found = _compare_in_waves(nodes, waves, min_cosine, tile_rows)
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = with_component_ids(nodes, found.select("node", "other")).join(totals, "node", "left")
@@ -85,9 +95,9 @@ def near_duplicate_vectors(
 
 
 def _compare_in_waves(nodes: DataFrame, waves: int, min_cosine: float, tile_rows: int) -> DataFrame:
-    """The ``_links`` of all cells. Storing a wave's links releases its shuffle for the next."""
-    visits = F.posexplode(F.concat(F.slice("cells", 1, 1), "cells")).alias("visit", "cell")
-    visitors = nodes.select("node", "vector", "copies", "cells", visits)
+    """The ``_links`` of all regions. Storing a wave's links releases its shuffle for the next."""
+    visits = F.posexplode(F.concat(F.slice("regions", 1, 1), "regions")).alias("visit", "cell")
+    visitors = nodes.select("node", "vector", "copies", F.col("regions")[0].alias("home"), visits)
     members = visitors.withColumn("stored", F.col("visit") == 0).drop("visit")
     compare, result_schema = partial(_links, min_cosine), "node long, other long, links long"
 
@@ -124,16 +134,30 @@ def _directions(vectors: Sequence[Sequence[float]], dimensions: int) -> np.ndarr
     return (matrix / np.where(norms > 0, norms, 1)).astype(np.float32)
 
 
-def _probed_cells(centroids: np.ndarray) -> int:
-    """More cells have more borders, and so more are probed."""
-    return len(centroids).bit_length()
-
+def _visited_regions(
+    vectors: list[list[float]], centroids: np.ndarray, regions: int, min_cosine: float
+) -> list[np.ndarray]:
+    """Each vector's own region, then every earlier one with a cell that may hold a link of it.
 
-def _nearest_cells(vectors: list[list[float]], centroids: np.ndarray) -> np.ndarray:
-    """The cells that each vector probes, nearest first."""
-    distances = -_directions(vectors, centroids.shape[1]) @ centroids.T
-    probes = _probed_cells(centroids)
-    return np.argpartition(distances, range(probes), axis=1)[:, :probes].astype(np.int32)
+    All vectors of another cell lie beyond the plane halfway between its centroid and the nearest.
+    The cell is left out only if that plane is further away than the widest angle of a link. Links
+    into later regions are found from their other end.
+    """
+    dimensions = centroids.shape[1]
+    cosines = _directions(vectors, dimensions) @ centroids.T
+    nearest = cosines.argmax(axis=1)
+    rounding = 8 * (dimensions + 2) * np.finfo(np.float32).eps
+    apart = np.sqrt(2 - 2 * centroids[nearest] @ centroids.T + rounding)
+    widest_sine = sqrt(1 - np.clip(min_cosine, 0, 1) ** 2)
+    in_reach = cosines.max(axis=1, keepdims=True) - cosines <= widest_sine * apart + rounding
+
+    region_of = np.arange(len(centroids), dtype=np.int32) % regions
+    # Cutting a vector changes its angles, so all longer ones meet in the first region.
+    homes = np.where([len(vector) > dimensions for vector in vectors], 0, region_of[nearest])
+    return [
+        np.append(home, np.unique(region_of[cells & (region_of < home)]))
+        for home, cells in zip(homes, in_reach)
+    ]
 
 
 def _fit_centroids(distinct: DataFrame, sample_per_cell: int) -> np.ndarray:
@@ -194,30 +218,33 @@ def _lengths(side: pa.Table) -> np.ndarray:
     return side["vector"].combine_chunks().value_lengths().to_numpy()
 
 
-def _cells(side: pa.Table) -> np.ndarray:
-    return side["cells"].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
-
-
 def _links(min_cosine: float, stored: pa.Table, probes: pa.Table) -> list[np.ndarray]:
     """For each linked node of a tile: the least node it reaches there, and its links to count.
 
-    A probe counts what it finds. A stored vector counts a probe only if it does not itself probe
-    that one's cell, where it would count it again.
+    A link counts for both its ends. Two vectors of one region meet twice, once in each role, so
+    there only the meeting counts in which the lesser node is stored.
     """
-    width = max(_lengths(stored).max(), _lengths(probes).max())
+    left_lengths, right_lengths = _lengths(stored), _lengths(probes)
+    width = max(left_lengths.max(), right_lengths.max())
     left, right = _padded(stored, width), _padded(probes, width)
-    norms = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+    left_norms, right_norms = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
     nodes, numbered = np.unique(np.append(stored["node"], probes["node"]), return_inverse=True)
     found, finder = np.split(numbered, [len(stored)])
-    linked = left @ right.T / norms >= min_cosine
-    linked &= (found[:, None] != finder) & (_lengths(stored)[:, None] == _lengths(probes))
-
-    homes, home = np.unique(_cells(probes)[:, 0], return_inverse=True)
-    one_way = (_cells(stored)[:, :, None] != homes).all(axis=1)[:, home]
-    links = np.zeros(len(nodes), np.int64)
-    links[finder] += stored["copies"].to_numpy() @ linked
-    links[found] += (linked & one_way) @ probes["copies"].to_numpy()
-
-    rows, columns = np.nonzero(linked)
-    least = nodes[least_reachable(len(nodes), found[rows], finder[columns])]
-    return [values[(links > 0) | (least != nodes)] for values in (nodes, least, links)]
+    copies = np.zeros(len(nodes), np.int64)
+    copies[numbered] = np.append(stored["copies"], probes["copies"])
+    from_afar = probes["home"].to_numpy() != probes["cell"].to_numpy()
+
+    links, least = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for start in range(0, len(probes), _SCORED_ROWS):
+        block = slice(start, start + _SCORED_ROWS)
+        cosines = right[block] @ left.T
+        cosines /= np.outer(right_norms[block], left_norms)
+        probe, row = np.divmod(np.flatnonzero(cosines >= min_cosine), len(stored))
+        probe += start
+        counts = from_afar[probe] | (found[row] < finder[probe])
+        counts &= left_lengths[row] == right_lengths[probe]
+        one, other = found[row[counts]], finder[probe[counts]]
+        np.add.at(links, one, copies[other])
+        np.add.at(links, other, copies[one])
+        least = least_reachable(len(nodes), least[one], least[other])[least]
+    return [values[links > 0] for values in (nodes, nodes[least], links)]

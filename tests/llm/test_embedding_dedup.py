@@ -25,6 +25,12 @@ def deduplicated(spark, vectors: np.ndarray, **settings) -> list[tuple]:
     return sorted(rows(near_duplicate_vectors(numbered, **settings)))
 
 
+def links_of_all_pairs(vectors: np.ndarray, min_cosine: float = 0.9) -> list[int]:
+    directions = unit(vectors)
+    blocks = np.array_split(directions, 60)
+    return [n - 1 for block in blocks for n in (block @ directions.T >= min_cosine).sum(axis=1)]
+
+
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark):
     rng = np.random.default_rng(0)
     origins = unit(rng.normal(size=(2500, 64)))
@@ -49,6 +55,29 @@ def test_a_tiled_crowd_with_copies_and_a_chain_agrees_with_all_pairs(spark, copi
     assert deduplicated(spark, vectors, tile_rows=40, copies_per_wave=copies_per_wave) == expected
 
 
+def test_a_crowd_that_spans_many_cells_keeps_all_its_links(spark):
+    rng = np.random.default_rng(2)
+    others = unit(rng.normal(size=(20_000, 64)))
+    vectors = np.vstack([at_cosine(others[[0] * 10_000], 0.99, rng), others])
+    _, links, groups, _ = zip(*deduplicated(spark, vectors))
+    expected = links_of_all_pairs(vectors)
+    assert sum(links) == sum(expected)
+    assert np.array_equal(links, expected) and set(groups[:10_000]) == {0}
+
+
+@pytest.mark.parametrize("min_cosine", [-0.5, 0.9, 0.99])
+def test_no_link_is_lost_at_a_border_or_among_vectors_of_unusual_length(spark, min_cosine):
+    rng = np.random.default_rng(3)
+    by_length = [rng.normal(size=shape) for shape in ((900, 3), (100, 2), (200, 4))]
+    by_length[-1][:, -1] = 30
+    records = list(enumerate(vector for vectors in by_length for vector in vectors.tolist()))
+    found = near_duplicate_vectors(
+        table(spark, records, COLUMNS), min_cosine=min_cosine, tile_rows=60, copies_per_wave=100
+    )
+    expected = [n for vectors in by_length for n in links_of_all_pairs(vectors, min_cosine)]
+    assert np.array_equal([row[1] for row in sorted(rows(found))], expected)
+
+
 def test_vectors_that_differ_only_in_the_sign_of_a_zero_are_copies(spark):
     vectors = np.array([[-0.0, 1.0], [0.0, 1.0], [1.0, -0.0]])
     assert deduplicated(spark, vectors) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
