@@ -7,6 +7,7 @@ languages that hold an n-gram. The language that holds the largest share of a te
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import sqrt
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,12 @@ MAX_LANGUAGES = 256
 # Text in a learned language scores far above this, and random letters below.
 MIN_SCORE = 0.35
 
+# Languages of one script share most letters and pairs of letters, so only the longer n-grams tell
+# an unlearned one. A language holds over 90% of those of its own prose, and about 25% of another's.
+_MIN_LONG_SHARE = 0.5
+_STANDARD_ERRORS = 3
+
+_SHORTEST_LONG_GRAM = 3
 _LONGEST_GRAM = 4
 _CHUNK_CHARS = 2**16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -46,22 +53,35 @@ class LanguageFilters:
 
     def identify(self, text: str) -> tuple[str, float]:
         """The best language and the share of the text's n-grams that it really holds."""
+        return self._best_match(_gram_hashes(text))[:2]
+
+    def is_foreign(self, text: str) -> bool:
+        """Whether every language holds clearly less than half of the text's 3- and 4-grams.
+
+        The share of a short text varies more by chance, so it has to fall further below.
+        """
+        _, share, total = self._best_match(_gram_hashes(text, _SHORTEST_LONG_GRAM))
+        deviation = sqrt(_MIN_LONG_SHARE * (1 - _MIN_LONG_SHARE))
+        return (_MIN_LONG_SHARE - share) * sqrt(total) > _STANDARD_ERRORS * deviation
+
+    def _best_match(self, chunks: Iterator[np.ndarray]) -> tuple[str, float, int]:
+        """The language that holds most of the n-grams, its share of them, and their number."""
         masks, total = np.zeros((len(self.planes), 256)), 0
-        for grams in _gram_hashes(text):
+        for grams in chunks:
             first, second = _slots(grams)
             for plane, counts in zip(self.planes, masks):
                 counts += np.bincount(plane.take(first) & plane.take(second), minlength=256)
             total += len(grams)
         if not total or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, total
 
         hits = (masks @ _BITS_OF_BYTE).ravel()[: len(self.languages)]
         shares = (hits / total - self.false_positive_rates) / (1 - self.false_positive_rates)
-        return self.languages[shares.argmax()], max(0.0, float(shares.max()))
+        return self.languages[shares.argmax()], max(0.0, float(shares.max())), total
 
 
-def _gram_hashes(text: str) -> Iterator[np.ndarray]:
-    """Hash all n-grams of the lower-cased letters, with one blank for whatever lies between."""
+def _gram_hashes(text: str, shortest: int = 1) -> Iterator[np.ndarray]:
+    """Hash the n-grams of the lower-cased letters, with one blank for whatever lies between."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
     letters = np.strings.isalpha(codes.view("<U1"))
     if not letters.any():
@@ -72,7 +92,7 @@ def _gram_hashes(text: str) -> Iterator[np.ndarray]:
         orders = [chunk * _MULTIPLIER]
         for shorter in range(1, _LONGEST_GRAM):
             orders.append((orders[-1][:-1] + chunk[shorter:]) * _MULTIPLIER)
-        yield np.concatenate([hashes[:_CHUNK_CHARS] for hashes in orders])
+        yield np.concatenate([hashes[:_CHUNK_CHARS] for hashes in orders[shortest - 1 :]])
 
 
 def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,4 +165,9 @@ def keep_known_languages(
 ) -> DataFrame:
     """Like ``identify_languages``, without the documents that are in no learned language."""
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return identify_languages(docs, filters, text_column).where(known)
+
+    def judge(text: str) -> tuple[str, float]:
+        return (UNDETERMINED, 0.0) if filters.is_foreign(text) else filters.identify(text)
+
+    result = per_row(judge, "lang_pred string, score double", text_of(text_column))
+    return attach(docs, result, ["lang_pred", "score"]).where(known)

@@ -4,6 +4,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from apronlake.llm.language_id import (
     LanguageFilters,
@@ -68,3 +69,16 @@ def test_the_filter_keeps_the_corpus_and_rejects_other_scripts_and_noise(spark,
     noise = "".join(random.Random(0).choices(string.ascii_lowercase + " ", k=500))
     foreign = documents(spark, ["Это совсем другой язык.", noise, "404", None])
     assert rows(keep_known_languages(foreign, filters)) == []
+
+
+@pytest.mark.parametrize("left_out", ["es", "de"])
+def test_an_unlearned_language_goes_while_short_documents_stay(spark, sample_dir, left_out):
+    corpus = read_table(spark, sample_dir, "documents")
+    filters = fit_language_filters(corpus.where(f"lang != '{left_out}' AND doc_id % 3 != 1"))
+    foreign = corpus.where(f"lang = '{left_out}'").select("text")
+    assert keep_known_languages(foreign, filters).count() <= 0.02 * foreign.count()
+
+    unseen = corpus.where(f"lang != '{left_out}' AND doc_id % 3 = 1")
+    openings = unseen.selectExpr("substring_index(text, ' ', 4) AS text")
+    short = openings.where(openings["text"].rlike(r"^[\p{L} ,.]+$"))
+    assert keep_known_languages(short, filters).count() == short.count() > 200
