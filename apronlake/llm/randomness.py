@@ -112,7 +112,8 @@ def labelled_samples(
     """``(value, is_random)`` rows for those who have no labelled secrets of their own.
 
     The words of at most ``sample_documents`` texts are ordinary, as are names made of them and of
-    programming words in the usual styles. Their digests, in the usual encodings, are random.
+    programming words in the usual styles, and dates and other grouped numbers. Their digests, in
+    the usual encodings, are random.
     """
     texts = bounded_sample(docs.select(text_of(text_column).alias("text")), sample_documents)
     in_texts = F.explode(F.regexp_extract_all("text", F.lit(r"(?<!\S)[A-Za-z][a-z]+\b"), 0))
@@ -129,7 +130,8 @@ def labelled_samples(
     number = F.when(F.hash(seed) % 4 == 0, F.pmod(F.xxhash64(seed), F.lit(2100)).cast("string"))
     phrase = F.concat_ws(" ", part(seed), F.lower(word), part(seed, word), number)
     seeds = evaluate_once(from_texts.unionByName(from_list), phrase=phrase, digest=F.sha1(seed))
-    values = F.array(_any(_encodings(F.col("digest"))), _any(_name_styles(F.col("phrase"))), word)
+    ordinary = _any(_name_styles(F.col("phrase"))), _any(_number_styles(word, seed)), word
+    values = F.array(_any(_encodings(F.col("digest"))), *ordinary)
     return seeds.select(F.posexplode(values)).selectExpr("col AS value", "pos = 0 AS is_random")
 
 
@@ -146,6 +148,13 @@ def _name_styles(phrase: Column) -> list[Column]:
     return [*joined, pascal, camel, F.upper(joined[0]), F.upper(joined[-1]), ruled]
 
 
+def _number_styles(word: Column, seed: Column) -> list[Column]:
+    numbers = [F.pmod(F.hash(seed, F.lit(limit)), F.lit(limit)) for limit in (10_000, 100, 32, 24)]
+    shapes = ["%04d-%02d-%02dT%02d", "%04d/%02d/%02d", "%04d%02d%02d_%02d", "+%d-%d-%d", "%d-%d-%d"]
+    named = [F.format_string(shape, word, *numbers[1:3]) for shape in ("%s%d_%d-%1$s", "%s-%d")]
+    return [*(F.format_string(shape, *numbers) for shape in shapes), *named]
+
+
 def _encodings(hexadecimal: Column) -> list[Column]:
     base64 = F.base64(F.unhex(hexadecimal))
     alphanumeric = F.translate(base64, "+/=", "")

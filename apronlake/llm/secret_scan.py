@@ -22,7 +22,7 @@ _ASSIGNMENT = (
 _MIN_VALUE_CHARS = 12
 _ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 _HEXADECIMAL = "[0-9a-f]{16,}"
-_TOKEN = r"(?<![\w+/=-])[\w+/=-]{20,}"
+_TOKEN = rf"(?<![\w+/=-])[\w+/=-]{{{_MIN_VALUE_CHARS},}}"
 
 # A token is reported if it is e to this power times likelier to be random than to be a name.
 MIN_LOG_RATIO = 10.0

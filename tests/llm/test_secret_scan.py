@@ -61,6 +61,19 @@ def test_the_model_finds_random_strings_that_no_pattern_knows(spark, model):
     assert sum(("random", 10, 42) in spans for spans in found) >= 195
 
 
+def test_the_model_finds_short_keys_and_leaves_short_names_alone(spark, model):
+    rng = random.Random(7)
+    # The keys and the phone number are made up for the test.
+    alphabet = string.ascii_letters + string.digits
+    keys = ["".join(rng.choices(alphabet, k=length)) for length in [*range(12, 20)] * 25]
+    names = ["getElementById", "MAX_RETRY_COUNT", "configuration", "utf8_decoder", "555-123-4567"]
+    names += ["2026-04-15T10:05Z", "x86_64-linux-gnu"]
+    found = findings(spark, model, [f"Bearer {token}" for token in names + keys])
+    assert found[: len(names)] == [[]] * len(names)
+    hits = [spans == [("random", 7, 7 + len(key))] for key, spans in zip(keys, found[len(names) :])]
+    assert sum(hits) >= 195
+
+
 def test_the_model_leaves_names_and_long_words_alone(spark, model):
     names = [
         "AbstractSingletonProxyFactoryBean",
