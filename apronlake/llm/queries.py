@@ -64,9 +64,13 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns'."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns'.
+
+    A pattern's span is its whole match, so that of an assignment includes the name.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    scanned = scan_for_secrets(docs, fit_randomness_model(labelled_samples(docs)))
+    model = fit_randomness_model(labelled_samples(docs))
+    scanned = scan_for_secrets(docs, model, whole_matches=True)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -29,16 +29,20 @@ MIN_LOG_RATIO = 10.0
 
 REDACTED = "[SECRET]"
 
-_SPANS = "array<struct<start: int, order: int, end: int, kind: string>>"
+_SPANS = "array<struct<start: int, order: int, end: int, kind: string, match_start: int>>"
 
 
 def secret_spans(
-    text: Column, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO
+    text: Column,
+    model: RandomnessModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    whole_matches: bool = False,
 ) -> Column:
     """The findings in a non-null text as ``(kind, start, end)``, ordered by start and then kind.
 
     Positions count code points from 0 and ends are exclusive. The span of an assignment is its
-    value. Spans of different kinds may overlap, but the model repeats no span of a pattern.
+    value, which is what to redact; with ``whole_matches`` it starts at the telling name. Spans of
+    different kinds may overlap, but the model repeats no secret or span of a pattern.
     """
 
     def value_length(match: Column) -> Column:
@@ -54,10 +58,10 @@ def secret_spans(
             echo = before["start"].eqNullSafe(span["start"]) & (before["end"] >= span["end"])
             return (span["kind"] != "random") | ~echo
 
-        def public(span: Column) -> Column:
-            return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+        return F.filter(spans, is_new)
 
-        return F.transform(F.filter(spans, is_new), public)
+    def public(span: Column) -> Column:
+        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
 
     if_it_assigns = F.when(text.contains("=") | text.contains(":"), text).otherwise("")
     found = F.concat(
@@ -66,7 +70,11 @@ def secret_spans(
         _spans("hex", text, _HEXADECIMAL, F.length),
         _spans("random", text, _TOKEN, length_if_random),
     )
-    return let(F.sort_array(found), without_echoes)
+    spans = let(F.sort_array(found), without_echoes)
+    if whole_matches:
+        widened = F.transform(spans, lambda span: span.withField("start", span["match_start"]))
+        spans = let(F.sort_array(widened), without_echoes)
+    return F.transform(spans, public)
 
 
 def _spans(
@@ -81,11 +89,12 @@ def _spans(
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
 
-        def span(end: Column, length: Column) -> Column:
-            fields = F.struct(end - length, F.lit(KINDS.index(kind)), end, F.lit(kind))
+        def span(end: Column, at: Column) -> Column:
+            length, match_start = lengths[at], end - F.length(matches[at])
+            fields = F.struct(end - length, F.lit(KINDS.index(kind)), end, F.lit(kind), match_start)
             return F.when(length.isNotNull(), fields)
 
-        spans = F.array_compact(F.zip_with(ends, lengths, span)).cast(_SPANS)
+        spans = F.array_compact(F.transform(ends, span)).cast(_SPANS)
         return F.when(F.array_max(lengths).isNotNull(), spans).otherwise(F.array().cast(_SPANS))
 
     def judged(matches: Column) -> Column:
@@ -100,9 +109,10 @@ def scan_for_secrets(
     model: RandomnessModel,
     text_column: str = "text",
     min_log_ratio: float = MIN_LOG_RATIO,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, the ``secret_spans`` of each whole text; none for a null text."""
-    spans = secret_spans(text_of(text_column), model, min_log_ratio)
+    spans = secret_spans(text_of(text_column), model, min_log_ratio, whole_matches)
     return attach(docs, F.struct(spans.alias("secrets")), ["secrets"])
 
 

@@ -21,9 +21,9 @@ PATTERNS = [
 ]
 
 
-def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
+def pattern_spans(text: str | None, group: int = 1) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in zip(PATTERN_KINDS, PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -112,10 +112,26 @@ def test_redaction_joins_overlapping_spans_and_keeps_the_rest(spark, model):
 
 def test_the_report_counts_the_patterns_and_adds_nothing_to_prose(spark, sample_dir):
     def expected(doc):
-        spans = pattern_spans(doc["text"])
+        spans = pattern_spans(doc["text"], group=0)
         counts = (sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS)
         spelled = ",".join(":".join(map(str, span)) for span in spans)
         return doc["doc_id"], *counts, sha256(spelled.encode()).hexdigest(), spelled
 
     found = sorted(rows(secret_findings(spark, sample_dir)))
     assert found == sorted(map(expected, sample_rows(sample_dir, "documents")))
+
+
+def test_the_report_spans_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # The keys are made up for the test.
+    expected = {
+        '😀 Token = "0123456789abcdef"': "assign:2:27,hex:11:27",
+        "passwd: short, 'API_KEY':AKIA0123456789ABCD": "assign:16:43,access:25:43",
+        "secret: q7Zp2XvK9mWb4RtY": "assign:0:24",
+        "secret=q7Zp2XvK9mWb4RtYc8NhJ3Ld": "assign:0:31",
+        "password = abcdefghijk": "",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_findings(spark, str(tmp_path)).orderBy("doc_id")
+    assert rows(found, "spans", "base_sha256") == [
+        (spans, sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
