@@ -53,10 +53,10 @@ LIVE_TABLES = {
 }
 
 
-def _topic(spark: SparkSession, settings: Settings) -> Topic:
+def _topic(spark: SparkSession, settings: Settings, compressed: bool = False) -> Topic:
     if settings.brokers:
         return KafkaTopic(spark, settings.brokers, settings.topic, dict(settings.broker_option))
-    return FolderTopic(spark, settings.topic)
+    return FolderTopic(spark, settings.topic, compressed)
 
 
 def _warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
@@ -181,7 +181,7 @@ def _compact_lake(spark: SparkSession, settings: Settings) -> None:
 
 def _republish(spark: SparkSession, settings: Settings) -> None:
     """Send the raw table's snapshots to a topic."""
-    republish(_warehouse(spark, settings).raw.read(), _topic(spark, settings))
+    republish(_warehouse(spark, settings).raw.read(), _topic(spark, settings, compressed=True))
 
 
 def _add_iata(spark: SparkSession, settings: Settings) -> None:

@@ -64,7 +64,7 @@ def poll_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_arrivals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the responses through the publisher, and read its messages back from the topic."""
     folder = work_dir or scratch_folder(spark, "publisher")
-    topic = FolderTopic(spark, f"{folder}/topic")
+    topic = FolderTopic(spark, f"{folder}/topic", compressed=True)
     responses = Dataset(spark, data_dir).stream("poll_responses")
     finish(Publisher(spark, folder, topic).start(responses, CATCH_UP))
     return decode(topic.read()).select(*schemas.MESSAGE.names)

@@ -52,7 +52,7 @@ def late_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def republish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the raw table's snapshots to a new topic, and read them back with their payloads."""
-    topic = FolderTopic(spark, scratch_folder(spark, "topic"))
+    topic = FolderTopic(spark, scratch_folder(spark, "topic"), compressed=True)
     republish(Dataset(spark, data_dir).table("raw_arrivals"), topic)
     return messages.decode(topic.read()).select(*schemas.MESSAGE.names, "payload")
 

@@ -1,6 +1,7 @@
 """An append-only folder that takes every batch exactly once."""
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,20 +21,26 @@ class BatchFolder:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        file_format: str = "parquet",
+        write_options: Mapping[str, str | int] | None = None,
     ):
         self.path = path
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = schema
         self._format = file_format
+        self._write_options = write_options or {}
 
     def append(self, rows: DataFrame, batch: str) -> None:
         target = self._root / f"batch-{batch}"
         if target.exists():
             return
         draft = self._root / f"_drafts/{uuid.uuid4().hex}"
-        rows.select(*self._schema.names).write.format(self._format).save(draft.path)
+        rows.select(*self._schema.names).write.save(draft.path, self._format, **self._write_options)
         draft.move_to(target)
 
     def read(self) -> DataFrame:

@@ -13,6 +13,14 @@ from apronlake.sources.batches import BatchFolder
 
 _OFFSET_BITS = 48
 
+# A gzip file is read by one task, so each holds a bounded number of messages.
+MESSAGES_PER_FILE = 250_000
+_COMPRESSED = {
+    "compression": "gzip",
+    "zlib.compress.level": "THREE",
+    "maxRecordsPerFile": MESSAGES_PER_FILE,
+}
+
 
 class Topic(Protocol):
     """A transport. Messages are read as ``message_id``, ``appended_at`` and ``payload``."""
@@ -28,10 +36,15 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A folder in place of a broker: one message per line, each batch delivered exactly once."""
+    """A folder in place of a broker: one message per line, each batch delivered exactly once.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._batches = BatchFolder(spark, path, record(payload=TEXT), "text")
+    Every message spells out the same keys, so a history of them is best sent ``compressed``.
+    Readers need not know: plain and compressed batches can share a folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compressed: bool = False):
+        options = _COMPRESSED if compressed else None
+        self._batches = BatchFolder(spark, path, record(payload=TEXT), "text", options)
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         self._batches.append(messages, batch)

@@ -79,7 +79,7 @@ class ArrivalsSystem:
         settings: SystemSettings = SystemSettings(),
     ):
         self._spark, self._database = spark, settings.database
-        self.topic = topic or FolderTopic(spark, f"{folder}/topic")
+        self.topic = topic or FolderTopic(spark, f"{folder}/topic", compressed=True)
         self.publisher = Publisher(
             spark, f"{folder}/publisher", self.topic, settings.threshold_minutes
         )

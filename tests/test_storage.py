@@ -1,5 +1,6 @@
 """Tables, batch folders, topics and working space."""
 
+import gzip
 import uuid
 from datetime import date, timedelta
 from pathlib import Path
@@ -9,14 +10,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from apronlake.queries.topic import republish_snapshots
 from apronlake.schemas import BYTES, DATE, INSTANT, INT, LONG, TEXT, record
 from apronlake.sources.batches import BatchFolder
 from apronlake.sources.files import Location
 from apronlake.sources.scratch import scratch_folder, shared_folder
 from apronlake.sources.tables import FolderTable
-from apronlake.sources.topics import FolderTopic, kafka_messages
+from apronlake.sources.topics import MESSAGES_PER_FILE, FolderTopic, kafka_messages
 from apronlake.sources.versions import VersionedTable, unused_paths
-from tests.support import at, data_files, frame, rows
+from tests.support import at, data_files, frame, land, rows, snapshot
 
 SCHEMA = record(day=DATE, value=LONG)
 FIRST, SECOND = date(2026, 3, 1), date(2026, 3, 2)
@@ -166,6 +168,25 @@ def test_a_folder_topic_holds_one_message_per_line(spark, tmp_path):
     assert topic.read().columns == ["message_id", "appended_at", "payload"]
 
 
+def test_republished_messages_take_a_fraction_of_their_length_on_disk(spark, tmp_path):
+    numbers = [f"É {number}" for number in range(2000)]
+    land(tmp_path, "raw_arrivals", [snapshot(flight_number=number) for number in numbers])
+    messages = republish_snapshots(spark, str(tmp_path))
+    assert sorted(rows(messages, "flight_number")) == sorted(zip(numbers))
+    stored = sum(Path(file.removeprefix("file:")).stat().st_size for file in messages.inputFiles())
+    assert 0 < stored < sum(len(text) for (text,) in rows(messages, "payload")) / 5
+
+
+def test_compressed_batches_are_cut_into_files_and_read_beside_plain_ones(spark, tmp_path):
+    plain = FolderTopic(spark, str(tmp_path))
+    plain.publish(frame(spark, [("é",)], record(payload=TEXT)), "live")
+    history = spark.range(MESSAGES_PER_FILE + 1, numPartitions=1).selectExpr("string(id) payload")
+    FolderTopic(spark, str(tmp_path), compressed=True).publish(history, "history")
+    texts = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("batch-history/part-*")]
+    assert sorted(text.count(b"\n") for text in texts) == [1, MESSAGES_PER_FILE]
+    assert sorted(rows(plain.read().select("payload"))) == sorted([("é",), *rows(history)])
+
+
 def test_broker_records_become_messages_with_distinct_ids(spark):
     schema = record(partition=INT, offset=LONG, timestamp=INSTANT, value=BYTES)
     records = frame(spark, [(0, 7, at("10:00"), "é".encode()), (1, 7, at("10:01"), None)], schema)
