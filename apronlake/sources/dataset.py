@@ -8,6 +8,7 @@ from apronlake import schemas
 from apronlake.operators.snapshots import latest, stage
 from apronlake.sources.batches import FILE_STREAM_OPTIONS
 from apronlake.sources.lakes import TableLake
+from apronlake.sources.scans import read_parquet
 
 TABLES = {
     "flight_boards": schemas.FLIGHT_BOARD,
@@ -32,7 +33,7 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return read_parquet(self.spark, TABLES[name], self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, present and future."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from apronlake.sources.files import Location
 from apronlake.sources.periods import Period, folder_period, in_periods, period_folder
+from apronlake.sources.scans import read_parquet
 
 
 class Table(ABC):
@@ -69,8 +70,8 @@ class Table(ABC):
         """The rows in some Parquet folders under ``location``; no other folder is even listed."""
         if not names:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
-        stored = reader.parquet(*(f"{self.location}/{name}" for name in names))
+        folders = (f"{self.location}/{name}" for name in names)
+        stored = read_parquet(self.spark, self.schema, *folders, basePath=self.location)
         return stored.select(*self.schema.names)
 
     def _period_folders(self, periods: Collection[Period]) -> set[str]:
@@ -85,7 +86,7 @@ class FolderTable(Table):
     """
 
     def read(self) -> DataFrame:
-        stored = self.spark.read.schema(self.schema).parquet(self.location)
+        stored = read_parquet(self.spark, self.schema, self.location)
         return stored.select(*self.schema.names)
 
     def read_periods(self, periods: Collection[Period]) -> DataFrame:
