@@ -17,6 +17,7 @@ SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 RANKING_QUERIES = [
     "delay_risk_model",
+    "arrivals_board_as_of",
 ]
 
 
