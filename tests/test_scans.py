@@ -18,6 +18,7 @@ SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 RANKING_QUERIES = [
     "delay_risk_model",
     "arrivals_board_as_of",
+    "approx_delay_percentiles",
 ]
 
 
