@@ -19,6 +19,7 @@ RANKING_QUERIES = [
     "delay_risk_model",
     "arrivals_board_as_of",
     "approx_delay_percentiles",
+    "arrival_congestion",
 ]
 
 
