@@ -20,6 +20,7 @@ RANKING_QUERIES = [
     "arrivals_board_as_of",
     "approx_delay_percentiles",
     "arrival_congestion",
+    "build_models",
 ]
 
 
