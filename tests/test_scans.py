@@ -21,6 +21,7 @@ RANKING_QUERIES = [
     "approx_delay_percentiles",
     "arrival_congestion",
     "build_models",
+    "delay_by_day",
 ]
 
 
