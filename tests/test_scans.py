@@ -22,6 +22,7 @@ RANKING_QUERIES = [
     "arrival_congestion",
     "build_models",
     "delay_by_day",
+    "delay_by_hour",
 ]
 
 
