@@ -23,6 +23,7 @@ RANKING_QUERIES = [
     "build_models",
     "delay_by_day",
     "delay_by_hour",
+    "delay_by_origin",
 ]
 
 
