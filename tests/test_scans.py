@@ -24,6 +24,7 @@ RANKING_QUERIES = [
     "delay_by_day",
     "delay_by_hour",
     "delay_by_origin",
+    "delay_cube",
 ]
 
 
