@@ -25,6 +25,7 @@ RANKING_QUERIES = [
     "delay_by_hour",
     "delay_by_origin",
     "delay_cube",
+    "delay_distribution",
 ]
 
 
