@@ -26,6 +26,7 @@ RANKING_QUERIES = [
     "delay_by_origin",
     "delay_cube",
     "delay_distribution",
+    "delay_histogram",
 ]
 
 
