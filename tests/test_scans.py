@@ -27,6 +27,7 @@ RANKING_QUERIES = [
     "delay_cube",
     "delay_distribution",
     "delay_histogram",
+    "delay_trend",
 ]
 
 
