@@ -28,6 +28,7 @@ RANKING_QUERIES = [
     "delay_distribution",
     "delay_histogram",
     "delay_trend",
+    "delayed_arrivals",
 ]
 
 
