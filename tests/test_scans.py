@@ -29,6 +29,7 @@ RANKING_QUERIES = [
     "delay_histogram",
     "delay_trend",
     "delayed_arrivals",
+    "frequent_delayed_routes",
 ]
 
 
