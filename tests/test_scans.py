@@ -30,6 +30,7 @@ RANKING_QUERIES = [
     "delay_trend",
     "delayed_arrivals",
     "frequent_delayed_routes",
+    "latest_arrivals",
 ]
 
 
