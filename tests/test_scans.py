@@ -31,6 +31,7 @@ RANKING_QUERIES = [
     "delayed_arrivals",
     "frequent_delayed_routes",
     "latest_arrivals",
+    "marts_incremental_refresh",
 ]
 
 
