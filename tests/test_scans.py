@@ -32,6 +32,7 @@ RANKING_QUERIES = [
     "frequent_delayed_routes",
     "latest_arrivals",
     "marts_incremental_refresh",
+    "not_null_failures",
 ]
 
 
