@@ -33,6 +33,7 @@ RANKING_QUERIES = [
     "latest_arrivals",
     "marts_incremental_refresh",
     "not_null_failures",
+    "origin_airline_effects",
 ]
 
 
