@@ -34,6 +34,7 @@ RANKING_QUERIES = [
     "marts_incremental_refresh",
     "not_null_failures",
     "origin_airline_effects",
+    "origin_delay_anomalies",
 ]
 
 
