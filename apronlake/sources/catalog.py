@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from apronlake.sources.periods import Period, folder_period, period_folder
+from apronlake.sources.scans import read_view
 from apronlake.sources.scratch import scratch_folder
 
 
@@ -91,7 +92,7 @@ def temporary_database(spark: SparkSession) -> Iterator[str]:
 def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Define a lasting view and read it. Replacing it instead would drop it for a moment."""
     spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
-    return spark.table(name)
+    return read_view(spark, name)
 
 
 def _location(folder: str) -> str:

@@ -18,6 +18,17 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str, **options
     the scan to ``spark``, whose settings stay as they are.
     """
     scan = _reading_session(spark).read.schema(schema).options(**options).parquet(*paths)
+    return _handed_to(spark, scan)
+
+
+def read_view(spark: SparkSession, name: str) -> DataFrame:
+    """All rows of a view, named with its database, in splits as small as ``read_parquet`` takes."""
+    reading = _reading_session(spark)
+    reading.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    return _handed_to(spark, reading.table(name))
+
+
+def _handed_to(spark: SparkSession, scan: DataFrame) -> DataFrame:
     return spark.range(0).select().limit(0).unionByName(scan, allowMissingColumns=True)
 
 

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from apronlake import schemas
+from apronlake.plans.backfills import store_history
+from apronlake.plans.warehouse import Warehouse
 from apronlake.queries import all_queries
 from apronlake.session import session_settings
 from apronlake.sources.dataset import Dataset
 from apronlake.sources.tables import FolderTable
-from tests.support import assert_same_rows, at, land, rows, snapshot
+from tests.support import assert_same_rows, at, frame, land, rows, snapshot
 
 FILES = 30
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -81,6 +83,20 @@ def test_smaller_splits_of_the_session_are_kept(spark, history):
         assert rows_per_task(history.snapshots()) == [1] * FILES
 
 
+def test_views_in_a_database_are_read_whole_in_small_splits_too(spark, database):
+    warehouse = Warehouse.in_database(spark, database)
+    polls = [snapshot(ingested_at=at("09:00", day)) for day in range(FILES)]
+    store_history(frame(spark, polls), warehouse.raw)
+    views = warehouse.publish_views()
+    assert rows_per_task(views["stage_arrivals"]) == [2] * (FILES // 2)
+    assert rows_per_task(spark.table(f"{database}.stage_arrivals")) == [FILES]
+    for name, view in views.items():
+        plain = spark.table(f"{database}.{name}")
+        assert view.sparkSession is spark
+        assert view.schema == plain.schema
+        assert_same_rows(rows(view), rows(plain))
+
+
 @pytest.mark.parametrize("name", RANKING_QUERIES)
 def test_history_is_ranked_a_few_files_at_a_time(spark, history, name):
     context, group = spark.sparkContext, uuid.uuid4().hex
